@@ -6,19 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def iso_date(text: Column) -> Column:
     """A real date written exactly yyyy-MM-dd, else null."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
 
 
 def date_from_number(number: Column) -> Column:
-    """A real date given as the eight-digit number yyyyMMdd, else null."""
-    digits = F.when(number.between(1000_01_01, 9999_12_31), number.cast("string"))
-    dash = F.lit("-")
-    text = F.concat(digits.substr(1, 4), dash, digits.substr(5, 2), dash, digits.substr(7, 2))
-    return text.try_cast("date")
+    """A real date given as the eight-digit number yyyyMMdd, else null. Arithmetic is much faster than parsing."""
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    # Counting on from New Year never fails, and an impossible date spills into another month or day.
+    reached = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+    return F.when(year.between(1000, 9999) & month.between(1, 12) & (F.dayofmonth(reached) == day), reached)
 
 
 def month_start(day: Column) -> Column:

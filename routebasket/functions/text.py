@@ -15,7 +15,10 @@ WHITE_SPACE = "".join(map(chr, LATIN_SPACES + WIDER_SPACES))
 
 def strip_text(text: Column) -> Column:
     """Remove outer white space of every kind; plain ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    spaces = F.lit(WHITE_SPACE)
+    # Trimming a set of characters is slow, and few labels need it.
+    is_padded = spaces.contains(F.substring(text, 1, 1)) | spaces.contains(F.substring(text, -1, 1))
+    return F.when(is_padded, F.btrim(text, spaces)).otherwise(text)
 
 
 def has_token(tokens: Column, token: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebasket.models.blocks import Block, group_table, normal_equations, solve, to_lists, to_matrix
-from routebasket.operators.partitioning import GroupBlocks
+from routebasket.operators.partitioning import GroupBlocks, rough_count
 from routebasket.settings import Model
 from routebasket.sources.storage import materialize
 
@@ -50,19 +50,22 @@ class Trial(NamedTuple):
 Report = Callable[[Block, int, Sequence[np.ndarray]], Mapping]
 
 
+def size_blocks(pairs: DataFrame, group: str, model: Model) -> GroupBlocks:
+    """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
+    cells = rough_count("customer_code") * (rough_count("sku") + model.factors**2)
+    return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, F.col("cells") / model.block_cells)
+
+
 def fit_groups(
-    pairs: DataFrame, group: str, trials: Sequence[Trial], model: Model, report: Report, columns: str
+    pairs: DataFrame, blocks: GroupBlocks, trials: Sequence[Trial], model: Model, report: Report, columns: str
 ) -> DataFrame:
     """Fit every trial in every group, and return the group with what ``report`` makes of each block.
 
-    ``pairs`` has one row per group, ``customer_code`` and ``sku``, and is read more than once.
-    ``columns`` declares the output of ``report``.
+    ``pairs`` has one row per group, ``customer_code`` and ``sku``. ``columns`` declares the output of ``report``.
     """
+    group = blocks.group
     pairs = pairs.select(group, "customer_code", "sku", *sorted({trial.rating for trial in trials}))
     schema = f"{group} {dict(pairs.dtypes)[group]}, {columns}"
-    sizes = pairs.groupBy(group).agg(*(F.approx_count_distinct(name, 0.1).alias(name) for name in ("customer_code", "sku")))
-    cells_per_customer = F.col("sku") + max(trial.factors for trial in trials) ** 2
-    blocks = GroupBlocks(sizes, group, F.col("customer_code") * cells_per_customer / model.block_cells)
     if blocks.split is None:
         return _fit_whole_groups(pairs, group, trials, model, report, schema)
     whole = _fit_whole_groups(pairs.join(blocks.split, group, "left_anti"), group, trials, model, report, schema)
@@ -119,8 +122,9 @@ def _fit_split_groups(
     by_block = blocks.assign(pairs).groupBy(group, "block")
 
     def on_blocks(state: DataFrame, task: Callable, result: str) -> DataFrame:
-        copies = blocks.copy(state).withColumnsRenamed({group: "state_group", "block": "state_block"})
-        return by_block.cogroup(copies.groupBy("state_group", "state_block")).applyInArrow(task, result)
+        copies = blocks.copy(state)
+        # The state derives from the pairs; naming its columns afresh lets Spark tell the two sides apart.
+        return by_block.cogroup(copies.toDF(*copies.columns).groupBy(group, "block")).applyInArrow(task, result)
 
     state_schema = f"{group} {dict(pairs.dtypes)[group]}, sku bigint, equations array<double>"
     added_up = vector_to_array(Summarizer.sum(array_to_vector("equations"))).alias("equations")
@@ -132,7 +136,7 @@ def _fit_split_groups(
     return on_blocks(state, finish, schema)
 
 
-def train_factors(pairs: DataFrame, group: str, rating: str, model: Model) -> DataFrame:
+def train_factors(pairs: DataFrame, blocks: GroupBlocks, rating: str, model: Model) -> DataFrame:
     """Each group's model, as the ``factors`` of every ``code`` of ``kind`` customer or sku."""
     trial = Trial(rating, model.factors, model.regularisation)
 
@@ -146,4 +150,4 @@ def train_factors(pairs: DataFrame, group: str, rating: str, model: Model) -> Da
             "factors": to_lists(np.vstack([customer_factors, fitted[0][:skus]]).astype(np.float32)),
         }
 
-    return fit_groups(pairs, group, [trial], model, export, "kind string, code bigint, factors array<float>")
+    return fit_groups(pairs, blocks, [trial], model, export, "kind string, code bigint, factors array<float>")

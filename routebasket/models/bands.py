@@ -9,10 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routebasket.settings import Model
 from routebasket.sources.storage import materialize
 
 
-def _best_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+def best_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """The largest value in each of the k clusters of least squared error, for ascending weighted values."""
     powers = weights * values.astype(float) ** np.arange(3)[:, None]
     through = np.cumsum(powers, axis=1)
@@ -33,7 +34,7 @@ def _best_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 def _maxima(k: Column) -> Column:
     @F.pandas_udf("array<int>")
     def band_maxima(frequencies: pd.Series, pairs: pd.Series, bands: pd.Series) -> pd.Series:
-        return pd.Series(map(_best_maxima, frequencies, pairs, bands), dtype=object)
+        return pd.Series(map(best_maxima, frequencies, pairs, bands), dtype=object)
 
     return band_maxima("histogram.frequency", "histogram.pairs", k)
 
@@ -78,6 +79,13 @@ def rate_by_band(pairs: DataFrame, group: str, bands: int) -> DataFrame:
     return pairs.join(cuts, group).withColumn("rating", banded_rating(bands))
 
 
+def rate(pairs: DataFrame, group: str, model: Model) -> DataFrame:
+    """Add the ``rating`` of the model's scheme to stored pairs."""
+    if model.rating == "frequency":
+        return pairs.withColumn("rating", F.col("frequency"))
+    return rate_by_band(pairs, group, model.bands)
+
+
 def band_quality(pairs: DataFrame, group: str, fewest: int, most: int) -> DataFrame:
     """Squared error and mean silhouette of each group's clusterings into ``fewest`` to ``most`` bands.
 

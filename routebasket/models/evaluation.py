@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.models.als import train_factors
+from routebasket.models.als import size_blocks, train_factors
 from routebasket.models.ranking import rank_products
 from routebasket.settings import Model
 from routebasket.sources.storage import materialize_all
@@ -18,9 +18,10 @@ def holdout_hits(pairs: DataFrame, group: str, model: Model, top: int) -> DataFr
     customer = [group, "customer_code"]
     is_seen = F.col("frequency") > 0
     training = pairs.where(is_seen)
+    blocks = size_blocks(training, group, model)
     by_buyers = Window.partitionBy(group).orderBy(F.desc("count"), "sku")
     learnt = materialize_all(
-        factors=train_factors(training, group, "frequency", model),
+        factors=train_factors(training, blocks, "frequency", model),
         popularity=training.groupBy(group, "sku").count().select(group, "sku", F.row_number().over(by_buyers).alias("place")),
     )
 
@@ -34,7 +35,7 @@ def holdout_hits(pairs: DataFrame, group: str, model: Model, top: int) -> DataFr
         .agg(F.collect_list("sku").alias("new_skus"), F.count_if(F.col("unseen_place") <= top).alias("popularity_hits"))
     )
     foreseen = (
-        rank_products(learnt["factors"], group, model, seen=training, top=top)
+        rank_products(learnt["factors"], blocks, seen=training, top=top)
         .groupBy(*customer)
         .agg(F.sort_array(F.collect_list(F.struct("model_rank", "sku")))["sku"].alias("top_skus"))
     )

@@ -1,16 +1,35 @@
 """The baseline ranker: all customers of a model group get its products in order of their number of buyers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.operators.interactions import model_group, model_groups
-from routebasket.operators.partitioning import GroupBlocks
-from routebasket.operators.sales import complete
+from routebasket.operators.interactions import model_group
+from routebasket.operators.partitioning import GroupBlocks, rough_count
+from routebasket.session import side_by_side
 from routebasket.settings import Model
+from routebasket.sources.storage import materialize
+
+
+@dataclass(frozen=True)
+class Popularity:
+    """The learnt baseline: each route's model group, and each group's products with score and rank."""
+
+    groups: DataFrame
+    blocks: GroupBlocks
+    ranking: DataFrame
 
+    def candidates(self, customers: DataFrame) -> DataFrame:
+        """Give each row of ``route`` and ``customer_code`` its group's whole ranking. Other columns come along.
 
-def popularity_ranking(lines: DataFrame, model: Model) -> DataFrame:
-    """``score`` and ``model_rank`` of each group's products, from lines in which a customer has one route."""
+        The join multiplies rows, which the size of its input does not reveal, so large groups are salted.
+        """
+        members = self.blocks.assign(customers.join(self.groups, "route"))
+        return members.join(self.blocks.copy(self.ranking), ["model_group", "block"]).drop("block")
+
+
+def _ranking(lines: DataFrame, model: Model) -> DataFrame:
     dated_buyer = F.when(F.col("sale_date").isNotNull(), F.col("customer_code"))
     by_route = lines.groupBy("route", "sku").agg(F.count_distinct(dated_buyer).alias("buyers"))
     group = model_group(F.count("*").over(Window.partitionBy("route")), model.min_route_skus)
@@ -21,21 +40,20 @@ def popularity_ranking(lines: DataFrame, model: Model) -> DataFrame:
         .agg(F.sum("buyers").cast("double").alias("score"))
     )
     by_score = Window.partitionBy("model_group").orderBy(F.desc("score"), "sku")
-    return scores.withColumn("model_rank", F.row_number().over(by_score))
+    return materialize(scores.withColumn("model_rank", F.row_number().over(by_score)))
 
 
-def group_members(lines: DataFrame, model: Model) -> DataFrame:
-    """The ``model_group`` of every customer with a dated line."""
-    customers = complete(lines, "sale_date").select("route", "customer_code").distinct()
-    return customers.join(model_groups(lines, model.min_route_skus), "route").drop("route")
+def _groups(lines: DataFrame, model: Model) -> tuple[DataFrame, GroupBlocks]:
+    skus = F.count_distinct("sku")
+    cells = rough_count("customer_code") * skus
+    routes = materialize(lines.groupBy("route").agg(model_group(skus, model.min_route_skus), cells.alias("cells")))
+    sizes = routes.groupBy("model_group").agg(F.sum("cells").alias("cells"))
+    return routes.drop("cells"), GroupBlocks(sizes, "model_group", F.col("cells") / model.block_cells)
 
 
-def offer_ranking(members: DataFrame, ranking: DataFrame, model: Model) -> DataFrame:
-    """Give each member its group's whole ranking. Other columns of the members come along.
-
-    The join multiplies rows, which the size of its input does not reveal, so large groups are salted.
-    """
-    tally = members.select("model_group", F.lit(True).alias("member")).union(ranking.select("model_group", F.lit(False)))
-    sizes = tally.groupBy("model_group").agg((F.count_if("member") * F.count_if(~F.col("member"))).alias("cells"))
-    blocks = GroupBlocks(sizes, "model_group", F.col("cells") / model.block_cells)
-    return blocks.assign(members).join(blocks.copy(ranking), ["model_group", "block"]).drop("block")
+def learn_popularity(lines: DataFrame, model: Model) -> Popularity:
+    """Learn the baseline from stored lines in which every customer has one route."""
+    (groups, blocks), ranking = side_by_side(
+        lines.sparkSession, lambda: _groups(lines, model), lambda: _ranking(lines, model)
+    )
+    return Popularity(groups, blocks, ranking)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from routebasket.models.blocks import best_first, group_table, to_matrix
 from routebasket.operators.partitioning import GroupBlocks
-from routebasket.settings import Model
 
 
 def rank_products(
-    factors: DataFrame, group: str, model: Model, seen: DataFrame | None = None, top: int | None = None
+    factors: DataFrame, blocks: GroupBlocks, seen: DataFrame | None = None, top: int | None = None
 ) -> DataFrame:
     """Score and rank a group's products for each of its customers, from stored ``train_factors``.
 
@@ -24,9 +23,7 @@ def rank_products(
         top: keep only this many per customer. Do not set it for candidates that go on to the rules,
             where a low-ranked product can be the only survivor of its category.
     """
-    is_customer = F.col("kind") == "customer"
-    sizes = factors.groupBy(group).agg((F.count_if(is_customer) * F.count_if(~is_customer)).alias("cells"))
-    blocks = GroupBlocks(sizes, group, F.col("cells") / model.block_cells)
+    group, is_customer = blocks.group, F.col("kind") == "customer"
     customers = blocks.assign(factors.where(is_customer).withColumnRenamed("code", "customer_code"))
     skus = blocks.copy(factors.where(~is_customer).withColumnRenamed("code", "sku"))
     members = customers.unionByName(skus, allowMissingColumns=True)

@@ -1,14 +1,14 @@
 """Cross-validation of the recommender's settings, group by group."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.models.als import Trial, fit_groups
+from routebasket.models.als import Trial, fit_groups, size_blocks
 from routebasket.models.bands import band_cuts, banded_rating
 from routebasket.models.blocks import Block, best_first
 from routebasket.settings import Model, RatingScheme
@@ -69,7 +69,8 @@ def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> Da
         }
 
     columns = "factors int, regularisation double, rating string, pairs bigint, reciprocal_ranks double"
-    per_block = fit_groups(_fold_ratings(pairs, group, grid.folds, model), group, trials, model, validate, columns)
+    blocks = size_blocks(pairs, group, replace(model, factors=max(grid.factors)))
+    per_block = fit_groups(_fold_ratings(pairs, group, grid.folds, model), blocks, trials, model, validate, columns)
     return per_block.groupBy(group, *SETTING_COLUMNS).agg(
         F.sum("pairs").alias("pairs"), (F.sum("reciprocal_ranks") / F.sum("pairs")).alias("mean_reciprocal_rank")
     )

@@ -24,10 +24,10 @@ NEW_CUSTOMER_DAYS = 365
 
 
 def first_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per customer, each column's first non-null value by sale date. Columns are chosen independently."""
+    """Per customer, each column's first non-null value by sale date, chosen independently, and ``first_sale``."""
     variants = lines.groupBy(*CUSTOMER, *columns).agg(F.min("sale_date").alias("since"))
     firsts = (earliest_value(F.col(name), F.col("since")).alias(name) for name in columns)
-    return variants.groupBy(*CUSTOMER).agg(*firsts)
+    return variants.groupBy(*CUSTOMER).agg(*firsts, F.min("since").alias("first_sale"))
 
 
 def tenure(created: Column, run_date: date) -> Column:

@@ -13,21 +13,16 @@ from pyspark.sql import functions as F
 
 from routebasket.functions.codes import customer_id, customer_key, last_token
 from routebasket.functions.values import ratio, total
-from routebasket.operators.sales import complete
 from routebasket.settings import Scope, Settings
-from routebasket.sources.order_files import date_of_order_file
+from routebasket.sources.order_files import with_run_date
 
 HISTORY_COLUMNS = ("run_date", "customer_id", "sku")
 
 
 def dated_orders(order_lines: DataFrame, scope: Scope) -> DataFrame:
     """The lines of properly named order files, with the ``run_date`` of the name, ``customer_id`` and ``sku``."""
-    derived = {
-        "run_date": date_of_order_file(F.col("file_name")),
-        "customer_id": customer_key(scope.country, F.col("compania"), F.col("cliente")),
-        "sku": F.col("producto"),
-    }
-    return complete(order_lines.withColumns(derived), "run_date")
+    key = customer_key(scope.country, F.col("compania"), F.col("cliente"))
+    return with_run_date(order_lines).withColumns({"customer_id": key, "sku": F.col("producto")})
 
 
 def with_customer_code(rows: DataFrame, scope: Scope) -> DataFrame:
@@ -41,14 +36,12 @@ def last_runs(history: DataFrame, settings: Settings, known_runs: Sequence[date]
 
     Runs are counted, not days. ``known_runs`` count too, even if they suggested nothing.
     """
-    dates = history.select("run_date")
-    if known_runs:
-        known = history.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(known_runs))))
-        dates = dates.union(known)
-    earlier = F.col("run_date") < F.lit(settings.target_date)
-    window = dates.where(earlier).distinct().orderBy(F.desc("run_date")).limit(settings.rules.suggested_runs)
-    # The limit above bounds the broadcast.
-    return history.join(F.broadcast(window), "run_date", "left_semi")
+    count, target_date = settings.rules.suggested_runs, settings.target_date
+    earlier = history.where(F.col("run_date") < F.lit(target_date))
+    # At most ``count`` dates come back, and as constants they prune a history that is stored by date.
+    latest = earlier.select("run_date").distinct().orderBy(F.desc("run_date")).take(count)
+    dates = {row.run_date for row in latest} | {day for day in known_runs if day < target_date}
+    return history.where(F.col("run_date").isin(sorted(dates, reverse=True)[:count]))
 
 
 def recently_suggested(history: DataFrame, settings: Settings) -> DataFrame:

@@ -12,6 +12,9 @@ from routebasket.operators.sales import complete
 
 POOL = "pool"
 
+# The columns of the sales lines that a ranker reads.
+INTERACTION_COLUMNS = ("route", "customer_code", "sku", "sale_date")
+
 
 def frequencies(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per customer and product: the number of distinct sale dates as ``frequency``, and the ``last_sale``."""

@@ -59,8 +59,8 @@ def order_lines(picks: DataFrame, settings: Settings) -> DataFrame:
 
 def customer_labels(lines: DataFrame, run_date: date) -> DataFrame:
     """``LABEL_COLUMNS``, regularity and tenure per customer. An irregular customer's trade is withheld."""
-    habits = regularity(lines, run_date).select(*CUSTOMER, "regularity")
-    labels = first_values(lines, LABEL_COLUMNS).join(habits, list(CUSTOMER), "left")
+    habits = regularity(lines, run_date).select(*CUSTOMER, "regularity_class", "regularity")
+    labels = first_values(lines, LABEL_COLUMNS).drop("first_sale").join(habits, list(CUSTOMER), "left")
     trade = F.when(F.col("regularity") == "Irregular", None).otherwise(F.col("trade"))
     return labels.withColumns({"trade": trade, "tenure": tenure(F.col("created"), run_date)}).drop("company")
 

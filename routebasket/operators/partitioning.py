@@ -46,6 +46,11 @@ def last_periods(periods: DataFrame, keys: Sequence[str], period: str, count: in
     return periods.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
 
 
+def rough_count(column: str) -> Column:
+    """Aggregate: distinct values to about a tenth, which is cheap and enough for sizing blocks."""
+    return F.approx_count_distinct(column, 0.1)
+
+
 class GroupBlocks:
     """Salting by size: the customers of each large group are hashed into as many blocks as it needs.
 
@@ -60,7 +65,7 @@ class GroupBlocks:
     def __init__(self, sizes: DataFrame, group: str, needed: Column) -> None:
         self.group = group
         split = sizes.select(group, F.ceil(needed).cast("int").alias("blocks")).where(F.col("blocks") > 1)
-        self.split = materialize(split) if split.count() else None
+        self.split = None if split.isEmpty() else materialize(split)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``block`` of each row's ``customer_code``."""

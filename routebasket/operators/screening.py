@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from routebasket.functions.values import or_false
 from routebasket.operators.customers import first_values
 from routebasket.operators.trend import NO_TREND_RANK, route_trends
-from routebasket.operators.weights import category_volumes, override_weights, tiered_weights
+from routebasket.operators.weights import override_weights
 from routebasket.settings import Settings
 from routebasket.sources.storage import materialize_all
 
@@ -28,14 +28,16 @@ RULE_LINE_COLUMNS = ("company", "customer_code", *CUSTOMER_CONTEXT, "sku", "cate
 
 @dataclass(frozen=True)
 class RuleLists:
-    """The lists that the rules consult. Repeats do no harm, and a rule that is off needs no list.
+    """The lists that the rules consult. A rule that is off needs none, and pairs and SKUs may repeat.
 
     Attributes:
+        weights: the computed ``weight`` of each ``subtrade`` and ``category``, once each.
         allowed, suggested: ``customer_code`` and ``sku`` pairs in the assortment, and offered lately.
         active, blocked: the ``sku`` of the allow list and of the block list.
         in_stock, available: ``branch`` and ``sku`` pairs with enough stock, and with warehouse inventory.
     """
 
+    weights: DataFrame
     allowed: DataFrame
     suggested: DataFrame
     active: DataFrame
@@ -77,10 +79,12 @@ def _memberships(key: list[str], **lists: DataFrame | None) -> DataFrame | None:
 
 def gather_facts(lines: DataFrame, lists: RuleLists, settings: Settings) -> RuleFacts:
     """Build the rules' lookups from the due customers' stored sales lines."""
-    categories = lines.groupBy("sku", "category").count().groupBy("sku").agg(F.min("category").alias("category"))
+    # A minimum of text taken straight over the lines would make Spark sort them all.
+    spellings = lines.select("sku", "category").distinct()
+    categories = spellings.groupBy("sku").agg(F.array_min(F.collect_list("category")).alias("category"))
     lookups = {
         "customers": first_values(lines, CUSTOMER_CONTEXT),
-        "weights": override_weights(tiered_weights(category_volumes(lines)), settings.rules.weight_override),
+        "weights": override_weights(lists.weights, settings.rules.weight_override),
         "skus": categories.join(_memberships(["sku"], active=lists.active, blocked=lists.blocked), "sku", "left"),
         "route_skus": route_trends(lines, settings).select("route", "sku", "last_sale", "trend_rank"),
         "branch_skus": _memberships(["branch", "sku"], in_stock=lists.in_stock, available=lists.available),

@@ -18,6 +18,9 @@ from routebasket.settings import Rules, Settings
 
 PICK_COLUMNS = ("customer_id", "category_rank", "category", "sku", "segment", "weight", "trend_rank", "model_rank")
 
+# What makes one of a customer's candidates better than another, lowest first.
+PREFERENCE = ("trend_rank", "model_rank", "sku")
+
 
 def within_quota(rank: Column, rules: Rules) -> Column:
     """Whether a rank is within the quota of the row's ``segment``."""
@@ -32,12 +35,18 @@ def is_offerable(settings: Settings) -> Column:
     return reduce(and_, tests, F.col("category").isNotNull())
 
 
+def rank_by_trend(survivors: DataFrame) -> DataFrame:
+    """Add ``offer_rank``: rising products first, and the ranker's order among those of the same trend."""
+    by_preference = Window.partitionBy("customer_id").orderBy(*PREFERENCE)
+    return survivors.withColumn("offer_rank", F.row_number().over(by_preference))
+
+
 def best_per_category(offerable: DataFrame) -> DataFrame:
     """Each customer's best product per category: by trend, then by the ranker's order.
 
     Products bought lately are never chosen, but their categories are in ``category_count``.
     """
-    preference = F.struct("bought", "trend_rank", "model_rank", "sku")
+    preference = F.struct("bought", *PREFERENCE)
     # A customer has at most one row per product, so this one shuffle is even and serves all later steps.
     by_customer = offerable.repartition("customer_code")
     best = by_customer.groupBy("customer_code", "category").agg(F.min(preference).alias("best"))

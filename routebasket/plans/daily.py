@@ -23,13 +23,13 @@ from routebasket.plans.ingestion import audit_input_files
 from routebasket.plans.modelling import train_and_rank
 from routebasket.plans.preparation import PREPARE_INPUTS, prepare
 from routebasket.plans.publishing import write_detail, write_orders
-from routebasket.plans.rules import Screening, rule_inputs
+from routebasket.plans.rules import Screening, load_facts, published_lately, rule_inputs
 from routebasket.plans.run import Run
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Source
 from routebasket.sources.schemas import OPTIONAL_COLUMNS
-from routebasket.sources.tables import read_csv, write_table
+from routebasket.sources.tables import read_csv, read_weights_json, write_table
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,11 @@ def _prepare_from_extract(run: Run) -> None:
 
 def _choose(run: Run) -> None:
     """Write the run's labelled picks, from its stored due sales and candidates."""
+    run.require_finished("prepare")
     run.require_finished("model")
-    lines = run.due_sales()
-    picks = Screening.of_candidates(run.table("candidates"), run.inputs, lines, run.settings).picks()
+    lines, weights = run.due_sales(), read_weights_json(run.spark, run.path("category_weights"))
+    facts = load_facts(run.inputs, run.settings, lines, published_lately(run.inputs, run.settings), weights)
+    picks = Screening.of_candidates(run.table("candidates"), facts, run.settings).picks()
     names = descriptions(read_csv(run.spark, run.path("active_products"), "sku bigint, description string"))
     write_table(label_picks(picks, customer_labels(lines, run.settings.run_date), names), run.path("picks"))
 

@@ -60,7 +60,7 @@ def sales_trend(spark: SparkSession, source: Source, *, settings: Settings = DEF
 def customer_profile(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive one profile per customer from sales lines that disagree."""
     lines = _batch(spark, source, settings).withColumn("created", date_from_number(F.col("created")))
-    profiles = customers.first_values(lines, PROFILE_COLUMNS)
+    profiles = customers.first_values(lines, PROFILE_COLUMNS).drop("first_sale")
     return profiles.withColumn("tenure", customers.tenure(F.col("created"), settings.run_date))
 
 

@@ -12,10 +12,10 @@ from routebasket.operators.sales import pilot_sales
 from routebasket.operators.stock import inventory_period
 from routebasket.operators.visits import is_served, scope_visits
 from routebasket.settings import DEFAULTS, Settings
-from routebasket.sources import delimited
-from routebasket.sources.delimited import Layout
+from routebasket.sources import delimited, layouts
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.landing import audit_files, enforce_audit, list_folder
+from routebasket.sources.layouts import Layout
 from routebasket.sources.order_files import read_order_folder
 from routebasket.sources.storage import materialize, output_folder
 from routebasket.sources.tables import write_csv, write_table
@@ -65,7 +65,7 @@ def ingest_sales_files(
     *,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = delimited.SALES_FILES,
+    layout: Layout = layouts.SALES_FILES,
 ) -> DataFrame:
     """Load the sales files into the typed table ``sales_lines``, setting damaged lines aside."""
     table = f"{output_folder(spark, output)}/sales_lines"
@@ -79,7 +79,7 @@ def ingest_visit_files(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = delimited.VISIT_FILES,
+    layout: Layout = layouts.VISIT_FILES,
 ) -> DataFrame:
     """Load the served company and channel from the visit plan files into ``visit_lines``."""
     table = f"{output_folder(spark, output)}/visit_lines"
@@ -93,7 +93,7 @@ def ingest_assortment_files(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = delimited.ASSORTMENT_FILES,
+    layout: Layout = layouts.ASSORTMENT_FILES,
 ) -> DataFrame:
     """Load the assortment files into ``assortment_lines``, and list the distinct pairs allowed for sale."""
     table = f"{output_folder(spark, output)}/assortment_lines"
@@ -107,7 +107,7 @@ def ingest_stock_files(
     *,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = delimited.STOCK_FILES,
+    layout: Layout = layouts.STOCK_FILES,
 ) -> DataFrame:
     """Load the stock files, whose columns are known by position, into ``stock_lines``, and pad their codes."""
     table = f"{output_folder(spark, output)}/stock_lines"

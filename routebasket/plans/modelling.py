@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from routebasket.functions.codes import customer_id
 from routebasket.models import bands
-from routebasket.models.als import train_factors
+from routebasket.models.als import size_blocks, train_factors
 from routebasket.models.evaluation import holdout_hits
 from routebasket.models.ranking import rank_products
 from routebasket.models.tuning import Grid, best_settings, cross_validate
-from routebasket.operators.interactions import dense_indexes, frequencies
+from routebasket.operators.interactions import INTERACTION_COLUMNS, dense_indexes, frequencies, model_groups
 from routebasket.operators.sales import company_lines, complete
-from routebasket.plans.preparation import prepare_due_sales
+from routebasket.plans.preparation import due_lines
 from routebasket.plans.run import Run
+from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.storage import materialize, output_folder
@@ -23,31 +24,42 @@ from routebasket.sources.tables import write_table
 CANDIDATE_COLUMNS = ("customer_id", "sku", "model_group", "score", "model_rank")
 
 
-def train_and_rank(run: Run) -> None:
-    """Write the run's factors and ranked candidates, from its stored model groups."""
-    run.require_finished("prepare")
+def _write_candidates(run: Run, lines: DataFrame) -> None:
     model = run.settings.model
-    pairs = materialize(frequencies(run.due_sales(), ["model_group"]).drop("last_sale"))
-    if model.rating == "banded":
-        trained = train_factors(bands.rate_by_band(pairs, "model_group", model.bands), "model_group", "rating", model)
-    else:
-        trained = train_factors(pairs, "model_group", "frequency", model)
-    ranked = rank_products(write_table(trained, run.path("factors")), "model_group", model)
-    candidates = ranked.withColumn("customer_id", customer_id(run.settings.scope))
+    pairs = materialize(frequencies(lines, ["model_group"]).drop("last_sale"))
+    rated, blocks = side_by_side(
+        run.spark, lambda: bands.rate(pairs, "model_group", model), lambda: size_blocks(pairs, "model_group", model)
+    )
+    factors = write_table(train_factors(rated, blocks, "rating", model), run.path("factors"))
+    candidates = rank_products(factors, blocks).withColumn("customer_id", customer_id(run.settings.scope))
     write_table(candidates.select(*CANDIDATE_COLUMNS), run.path("candidates"))
 
 
+def train_and_rank(run: Run) -> None:
+    """Write the run's factors and ranked candidates, from the model groups that stage one stored."""
+    run.require_finished("prepare")
+    _write_candidates(run, run.due_sales())
+
+
+def _train_from_inputs(run: Run) -> None:
+    lines = due_lines(run.inputs, run.settings, INTERACTION_COLUMNS)
+    _write_candidates(run, lines.join(materialize(model_groups(lines, run.settings.model.min_route_skus)), "route"))
+
+
 def generate_candidates(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Stage two: train a recommender per model group and rank all its products for each customer.
 
-    The model groups are those that stage one stored in ``output``. It is run first if it has not been.
+    It reads the model groups that stage one stored in ``output``. Where there are none, it takes just
+    the columns that it needs from the sales and the plan.
     """
     run = Run.of(spark, source, settings, output)
-    if not run.has_finished("prepare"):
-        prepare_due_sales(spark, run.inputs, settings=settings, output=run.output)
-    run.perform("model", train_and_rank)
+    if "prepare" in run.finished_stages():
+        run.perform("model", train_and_rank)
+    else:
+        run.inputs.require("sales_extract", "visit_plan")
+        run.perform("model", _train_from_inputs)
     return run.table("candidates")
 
 
@@ -84,7 +96,8 @@ def encode_model_ids(spark: SparkSession, source: Source, *, settings: Settings
 
 def latent_factors(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a recommender per route on raw frequency, and export the customer and product factors."""
-    return train_factors(materialize(_route_pairs(spark, source, settings)), "route", "frequency", settings.model)
+    pairs = materialize(_route_pairs(spark, source, settings))
+    return train_factors(pairs, size_blocks(pairs, "route", settings.model), "frequency", settings.model)
 
 
 def unseen_sku_candidates(
@@ -96,8 +109,9 @@ def unseen_sku_candidates(
     """
     folder = output_folder(spark, output)
     pairs = materialize(_route_pairs(spark, source, settings))
-    factors = write_table(train_factors(pairs, "route", "frequency", settings.model), f"{folder}/route_factors")
-    return write_table(rank_products(factors, "route", settings.model, seen=pairs), f"{folder}/unseen_candidates")
+    blocks = size_blocks(pairs, "route", settings.model)
+    factors = write_table(train_factors(pairs, blocks, "frequency", settings.model), f"{folder}/route_factors")
+    return write_table(rank_products(factors, blocks, seen=pairs), f"{folder}/unseen_candidates")
 
 
 def evaluate_ranker_holdout(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routebasket.operators.interactions import model_groups, route_sizes
@@ -20,6 +22,12 @@ from routebasket.sources.storage import materialize, materialize_all, output_fol
 PREPARE_INPUTS = ("sales_extract", "visit_plan", "product_master")
 
 
+def due_lines(inputs: Inputs, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the due customers' sales as a working table, so that the extract is read only once."""
+    due = materialize(due_customers(inputs.spark, inputs, settings=settings))
+    return materialize(planned_sales(inputs["sales_extract"], due, settings).select(*columns))
+
+
 def enrich_sales(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

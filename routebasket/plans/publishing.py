@@ -10,7 +10,8 @@ from routebasket.operators.history import dated_orders
 from routebasket.operators.orders import DETAIL_COLUMNS, LABEL_COLUMNS, customer_labels, label_picks, order_lines
 from routebasket.operators.products import active_products, descriptions
 from routebasket.operators.screening import RULE_LINE_COLUMNS
-from routebasket.plans.rules import Screening, due_lines, rule_inputs, suggested_lately
+from routebasket.plans.preparation import PREPARE_INPUTS, due_lines
+from routebasket.plans.rules import Screening, published_lately, rule_inputs, suggested_lately
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.history_table import HistoryTable
@@ -44,15 +45,20 @@ def publish_orders(
     return read_order_file(spark, f"{folder}/{ORDER_FOLDERS[0]}", settings.target_date)
 
 
+def popularity_detail(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The popularity picks with their labels, in the columns of the detail file."""
+    inputs.require(*PREPARE_INPUTS, *rule_inputs(settings.rules))
+    names = descriptions(active_products(inputs["product_master"], settings.scope))
+    lines = due_lines(inputs, settings, (*RULE_LINE_COLUMNS, *LABEL_COLUMNS))
+    picks = Screening.of_lines(inputs, settings, lines, published_lately(inputs, settings)).picks()
+    return label_picks(picks, customer_labels(lines, settings.run_date), names).select(*DETAIL_COLUMNS)
+
+
 def recommendation_detail(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write the analysts' dated detail file: each popularity pick with its product and customer labels."""
-    inputs = Inputs.of(spark, source)
-    names = descriptions(active_products(inputs["product_master"], settings.scope))
-    lines = due_lines(inputs, settings, (*RULE_LINE_COLUMNS, *LABEL_COLUMNS))
-    picks = Screening.by_popularity(inputs, settings, lines).picks()
-    detail = materialize(label_picks(picks, customer_labels(lines, settings.run_date), names).select(*DETAIL_COLUMNS))
+    detail = materialize(popularity_detail(Inputs.of(spark, source), settings))
     write_detail(detail, settings, output_folder(spark, output))
     return detail
 
@@ -66,11 +72,11 @@ def merge_run_into_history(
     """
     inputs = Inputs.of(spark, source)
     inputs.require(*rule_inputs(settings.rules))
-    lines = due_lines(inputs, settings)
+    lines = due_lines(inputs, settings, RULE_LINE_COLUMNS)
     table = HistoryTable(spark, f"{output_folder(spark, output)}/history")
     if not table.exists():
         table.create(dated_orders(inputs["order_history"], settings.scope))
     suggested = suggested_lately(table.read(), settings, table.runs())
-    picks = Screening.by_popularity(inputs, settings, lines, suggested).picks()
+    picks = Screening.of_lines(inputs, settings, lines, suggested).picks()
     table.replace_run(settings.target_date, materialize(picks.select("customer_id", "sku")))
     return table.read()

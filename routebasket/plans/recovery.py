@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.operators.history import HISTORY_COLUMNS, dated_orders
+from routebasket.operators.screening import RULE_LINE_COLUMNS
 from routebasket.operators.selection import PICK_COLUMNS
 from routebasket.plans.daily import suggest_orders
 from routebasket.plans.modelling import generate_candidates
-from routebasket.plans.preparation import prepare_due_sales
+from routebasket.plans.preparation import due_lines, prepare_due_sales
 from routebasket.plans.publishing import merge_run_into_history
 from routebasket.plans.rules import Screening, rule_inputs, suggested_lately
 from routebasket.plans.run import Run
@@ -60,7 +61,8 @@ def backfill_orders(
             known = F.isnull("sale_date") | (F.col("sale_date") <= F.lit(day.run_date))
             as_it_was = inputs.replacing(sales_extract=inputs["sales_extract"].where(known))
             suggested = suggested_lately(history, day, known_runs=list(folders))
-            write_table(Screening.by_popularity(as_it_was, day, suggested=suggested).picks().select(*PICK_COLUMNS), folder)
+            screened = Screening.of_lines(as_it_was, day, due_lines(as_it_was, day, RULE_LINE_COLUMNS), suggested)
+            write_table(screened.picks().select(*PICK_COLUMNS), folder)
         folders[day.target_date] = folder
         rebuilt = spark.read.option("basePath", table).parquet(*folders.values())
         history = before.union(rebuilt.select(F.col("target_date").cast("date"), "customer_id", "sku"))

@@ -11,23 +11,26 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routebasket.functions.codes import customer_id
-from routebasket.models import popularity
+from routebasket.models.popularity import learn_popularity
 from routebasket.operators import customers, screening, selection
 from routebasket.operators.history import dated_orders, last_runs, with_customer_code
+from routebasket.operators.interactions import INTERACTION_COLUMNS
 from routebasket.operators.products import allowed_pairs
-from routebasket.operators.sales import planned_sales
+from routebasket.operators.sales import complete
 from routebasket.operators.screening import RULE_LINE_COLUMNS, RuleFacts, RuleLists
 from routebasket.operators.selection import PICK_COLUMNS
 from routebasket.operators.stock import stock_cover
+from routebasket.operators.weights import category_volumes, tiered_weights
 from routebasket.plans.features import inventory_cover
 from routebasket.plans.modelling import CANDIDATE_COLUMNS
-from routebasket.plans.visits import due_customers
+from routebasket.plans.preparation import due_lines
 from routebasket.session import side_by_side
 from routebasket.settings import CORNER_SHOP_WEIGHTS, DEFAULTS, Rules, Settings
 from routebasket.sources.inputs import Inputs, Source
-from routebasket.sources.storage import materialize, materialize_all
+from routebasket.sources.storage import materialize
 
 
 def rule_inputs(rules: Rules) -> list[str]:
@@ -49,37 +52,40 @@ def suggested_lately(history: DataFrame, settings: Settings, known_runs: Sequenc
     return with_customer_code(last_runs(history, settings, known_runs), settings.scope)
 
 
-def load_facts(inputs: Inputs, lines: DataFrame, settings: Settings, suggested: DataFrame | None = None) -> RuleFacts:
-    """The rules' lookups for stored due sales. ``suggested`` defaults to the pairs barred by the order files."""
+def published_lately(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The pairs that the published order files bar from the next run."""
+    return suggested_lately(dated_orders(inputs["order_history"], settings.scope), settings)
+
+
+def load_facts(
+    inputs: Inputs, settings: Settings, lines: DataFrame, suggested: DataFrame, weights: DataFrame | None = None
+) -> RuleFacts:
+    """The rules' lookups for stored due sales. Their weights are worked out unless stage one hands them over."""
     rules = settings.rules
-    if suggested is None:
-        suggested = suggested_lately(dated_orders(inputs["order_history"], settings.scope), settings)
-    optional = {}
+    lists = {
+        "weights": tiered_weights(category_volumes(lines)) if weights is None else weights,
+        "allowed": allowed_pairs(inputs["customer_assortment"], settings.scope),
+        "suggested": suggested,
+        "active": inputs["active_skus"],
+    }
     if rules.stock_basis is not None:
-        optional["in_stock"] = stock_cover(lines, inputs["stock_snapshot"], settings).where("in_stock")
+        lists["in_stock"] = stock_cover(lines, inputs["stock_snapshot"], settings).where("in_stock")
     if rules.check_inventory:
-        optional["available"] = inventory_cover(inputs.spark, inputs, settings=settings).where("available")
+        lists["available"] = inventory_cover(inputs.spark, inputs, settings=settings).where("available")
     if rules.check_block_list:
-        optional["blocked"] = inputs["blocked_skus"]
+        lists["blocked"] = inputs["blocked_skus"]
     if rules.segment_source != "plan":
         segments = materialize(customers.file_segments(inputs["customer_segments"]))
         lines = customers.attach_segments(lines.withColumn("customer_id", customer_id(settings.scope)), segments)
     if rules.segment_source == "file_demoted":
         lines = customers.demote_lines(lines)
-    allowed = allowed_pairs(inputs["customer_assortment"], settings.scope)
-    return screening.gather_facts(lines, RuleLists(allowed, suggested, inputs["active_skus"], **optional), settings)
-
-
-def due_lines(inputs: Inputs, settings: Settings, columns: Sequence[str] = RULE_LINE_COLUMNS) -> DataFrame:
-    """Some columns of the due customers' sales, stored so that the extract is read only once."""
-    due = materialize(due_customers(inputs.spark, inputs, settings=settings))
-    return materialize(planned_sales(inputs["sales_extract"], due, settings).select(*columns))
+    return screening.gather_facts(lines, RuleLists(**lists), settings)
 
 
-def _learn_popularity(lines: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    return materialize_all(
-        members=popularity.group_members(lines, settings.model),
-        ranking=popularity.popularity_ranking(lines, settings.model),
+def _lines_and_history(inputs: Inputs, settings: Settings) -> list[DataFrame]:
+    inputs.require("sales_extract", "visit_plan", *rule_inputs(settings.rules))
+    return side_by_side(
+        inputs.spark, lambda: due_lines(inputs, settings, RULE_LINE_COLUMNS), lambda: published_lately(inputs, settings)
     )
 
 
@@ -92,28 +98,27 @@ class Screening:
     settings: Settings
 
     @classmethod
-    def of_candidates(cls, candidates: DataFrame, inputs: Inputs, lines: DataFrame, settings: Settings) -> Screening:
+    def of_candidates(cls, candidates: DataFrame, facts: RuleFacts, settings: Settings) -> Screening:
         """Screen any ranker's rows of ``customer_id``, ``sku`` and ``model_rank``."""
-        facts = load_facts(inputs, lines, settings)
         coded = with_customer_code(candidates, settings.scope).select("customer_code", "sku", "model_rank")
         return cls(screening.attach_evidence(screening.attach_context(coded, facts), facts), facts, settings)
 
     @classmethod
-    def by_popularity(
-        cls, inputs: Inputs, settings: Settings, lines: DataFrame | None = None, suggested: DataFrame | None = None
-    ) -> Screening:
-        """Screen the baseline ranker's candidates. ``lines`` and ``suggested`` default to those of the inputs."""
-        inputs.require(*rule_inputs(settings.rules))
-        lines = due_lines(inputs, settings) if lines is None else lines
-        facts, learnt = side_by_side(
+    def of_lines(cls, inputs: Inputs, settings: Settings, lines: DataFrame, suggested: DataFrame) -> Screening:
+        """Screen the popularity candidates of stored due sales, barring the ``suggested`` pairs."""
+        facts, popularity = side_by_side(
             inputs.spark,
-            lambda: load_facts(inputs, lines, settings, suggested),
-            lambda: _learn_popularity(lines, settings),
+            lambda: load_facts(inputs, settings, lines, suggested),
+            lambda: learn_popularity(lines, settings.model),
         )
-        # The context is joined to the customers before they fan out into candidates.
-        members = screening.attach_context(learnt["members"], facts)
-        candidates = popularity.offer_ranking(members, learnt["ranking"], settings.model)
-        return cls(screening.attach_evidence(candidates, facts), facts, settings)
+        # The customers already carry their context when they fan out, which saves the candidates a join.
+        buyers = complete(facts.customers, "first_sale").select("customer_code", "route", "branch")
+        return cls(screening.attach_evidence(popularity.candidates(buyers), facts), facts, settings)
+
+    @classmethod
+    def by_popularity(cls, inputs: Inputs, settings: Settings) -> Screening:
+        """Screen the popularity candidates, starting from the input tables."""
+        return cls.of_lines(inputs, settings, *_lines_and_history(inputs, settings))
 
     @property
     def rule_names(self) -> list[str]:
@@ -128,9 +133,9 @@ class Screening:
 
 def popularity_candidates(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank every product of a model group by its number of buyers, for each due customer."""
-    lines = due_lines(Inputs.of(spark, source), settings, ("route", "customer_code", "sku", "sale_date"))
-    learnt = _learn_popularity(lines, settings)
-    candidates = popularity.offer_ranking(learnt["members"], learnt["ranking"], settings.model)
+    lines = due_lines(Inputs.of(spark, source), settings, INTERACTION_COLUMNS)
+    buyers = complete(lines, "sale_date").select("route", "customer_code").distinct()
+    candidates = learn_popularity(lines, settings.model).candidates(buyers)
     return candidates.withColumn("customer_id", customer_id(settings.scope)).select(*CANDIDATE_COLUMNS)
 
 
@@ -140,6 +145,12 @@ def screen_candidates(spark: SparkSession, source: Source, *, settings: Settings
     return verdicts.select(customer_id(settings.scope), "sku", "model_rank", "category", "trend_rank", "dropped_by")
 
 
+def rerank_by_trend(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List all that a customer may be offered, rising products first: the fall-backs for a refused pick."""
+    survivors = screen_candidates(spark, source, settings=settings).where(F.isnull("dropped_by")).drop("dropped_by")
+    return selection.rank_by_trend(survivors)
+
+
 def apply_rules(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, candidates: str | None = None
 ) -> DataFrame:
@@ -149,7 +160,9 @@ def apply_rules(
     """
     inputs = Inputs.of(spark, source)
     if candidates:
-        screened = Screening.of_candidates(spark.read.parquet(candidates), inputs, due_lines(inputs, settings), settings)
+        ranked = spark.read.parquet(candidates)
+        facts = load_facts(inputs, settings, *_lines_and_history(inputs, settings))
+        screened = Screening.of_candidates(ranked, facts, settings)
     else:
         screened = Screening.by_popularity(inputs, settings)
     return screened.picks().select(*PICK_COLUMNS)

@@ -45,9 +45,8 @@ class Run:
     def due_sales(self, model_group: str | None = None) -> DataFrame:
         return read_model_groups(self.spark, self.path("due_sales"), model_group)
 
-    def has_finished(self, stage: str) -> bool:
-        """Whether a stage has run to its end with exactly these settings."""
-        return self._progress().get(stage) == repr(self.settings)
+    def finished_stages(self) -> list[str]:
+        return list(self._progress())
 
     def require_finished(self, stage: str) -> None:
         """Refuse to read a stage's files unless it has run to its end."""
@@ -55,12 +54,12 @@ class Run:
             raise InputError(f"stage {stage} of the run of {self.settings.run_date} has not finished in {self.output}")
 
     def perform(self, stage: str, work: Callable[[Run], None], resume: bool = False) -> None:
-        """Do a stage's work, unless ``resume`` is set and it is done.
+        """Do a stage's work, unless ``resume`` is set and it has been done with these same settings.
 
         Before any file is replaced, this stage and all later ones lose their mark. A stop can therefore
         leave partial or outdated files, but never ones that pass for finished.
         """
-        if resume and self.has_finished(stage):
+        if resume and self._progress().get(stage) == repr(self.settings):
             log.info("stage %s is already finished", stage)
             return
         earlier = {name: mark for name, mark in self._progress().items() if name in STAGES[: STAGES.index(stage)]}
@@ -73,7 +72,7 @@ class Run:
         record = SharedPath(self.spark, self.path("progress.json"))
         try:
             return json.loads(record.read_text()) if record.exists() else {}
-        except json.JSONDecodeError:
+        except ValueError:
             log.warning("the progress record was cut short, so no stage counts as finished")
             return {}
 

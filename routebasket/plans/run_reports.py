@@ -5,20 +5,27 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routebasket.functions.codes import customer_id
 from routebasket.operators import baskets, coverage, selection
-from routebasket.operators.customers import attach_segments, file_segments
+from routebasket.operators.customers import CUSTOMER, attach_segments, file_segments
+from routebasket.operators.orders import LABEL_COLUMNS, customer_labels
 from routebasket.operators.products import allowed_pairs
+from routebasket.operators.quality import profile_columns, value_counts
 from routebasket.operators.sales import attach_plan, company_lines
 from routebasket.operators.visits import due_tomorrow
 from routebasket.plans.daily import segment_file_rules
+from routebasket.plans.preparation import due_lines
+from routebasket.plans.publishing import popularity_detail
 from routebasket.plans.rules import Screening
 from routebasket.plans.visits import current_visit_plan, due_customers
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.storage import materialize
 
+MIX_COLUMNS = ("regularity_class", "regularity", "tenure", "trade", "cadence")
+
 
 def _picks(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     return Screening.by_popularity(Inputs.of(spark, source), settings).picks()
@@ -49,6 +56,24 @@ def top_category_baskets(
     return baskets.top_baskets(baskets.picked_baskets(_picks(spark, source, settings), "category"), count)
 
 
+def picked_basket_pareto(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank tomorrow's product baskets by their share of the customers, before the orders are published."""
+    picked = baskets.picked_baskets(_picks(spark, source, settings), "sku")
+    return baskets.basket_pareto(picked.withColumn("run_date", F.lit(settings.target_date)))
+
+
+def due_customer_mix(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count tomorrow's buying customers by regularity, tenure, trade and cadence."""
+    lines = due_lines(Inputs.of(spark, source), settings, (*CUSTOMER, "sale_date", *LABEL_COLUMNS))
+    counts = value_counts(customer_labels(lines, settings.run_date), MIX_COLUMNS)
+    return counts.toDF("label", "value", "customers")
+
+
+def profile_detail_columns(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the nulls and distinct values in every column of the detail, to catch gaps before it goes out."""
+    return profile_columns(popularity_detail(Inputs.of(spark, source), settings))
+
+
 def unserved_due_customers(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why a customer who is due tomorrow gets no order."""
     inputs = Inputs.of(spark, source)

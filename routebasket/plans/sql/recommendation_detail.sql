@@ -1,17 +1,10 @@
-WITH habits AS (
-  SELECT *,
-    len(list_intersect(active_months, ['2023-11', '2023-12', '2024-01', '2024-02', '2024-03', '2024-04'])) >= 4 AS regular
-  FROM due_profiles
-)
 SELECT k.customer_id, k.category, k.sku,
   (
     SELECT count(DISTINCT category) FROM screen_candidates s
     WHERE s.customer_id = k.customer_id AND coalesce(dropped_by, 'bought') = 'bought'
   )::INT AS category_count,
   (SELECT min(description) FROM load_active_products m WHERE m.sku = k.sku) AS description,
-  CASE WHEN regular THEN trade END AS trade, subtrade,
-  CASE WHEN regular THEN 'Regular' ELSE 'Irregular' END AS regularity, created,
-  CASE WHEN created IS NULL THEN 'nf' WHEN created > DATE '2023-05-17' THEN 'new_client' ELSE 'old_client' END AS tenure,
+  CASE regularity WHEN 'Regular' THEN trade END AS trade, subtrade, regularity, created, tenure,
   k.segment, visit_days, cadence, last_visit, company, branch, customer_code, module, route, weight, category_rank
 FROM apply_rules k
-JOIN habits USING (customer_id)
+JOIN due_profiles USING (customer_id)

@@ -16,6 +16,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job generates more classes than the default cache holds, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,7 +33,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that none leaves the cluster idle for the others."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

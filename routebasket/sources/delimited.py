@@ -8,41 +8,15 @@ the lines are split with Spark's string functions instead. No field spans lines.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.dates import iso_date
-from routebasket.sources.schemas import TABLES
+from routebasket.sources.layouts import Layout
 from routebasket.sources.storage import materialize
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One kind of delivered file.
-
-    Attributes:
-        prefix: how the names of such files start.
-        columns: the wanted columns and their types.
-        headings: the heading of each column that is not headed by its own name.
-        positional_without: if set, these headings are dropped and the rest bind by position.
-    """
-
-    prefix: str
-    separator: str
-    columns: Mapping[str, str]
-    headings: Mapping[str, str] = field(default_factory=dict)
-    positional_without: tuple[str, ...] | None = None
-
-
-SALES_FILES = Layout("sales_", ";", TABLES["sales_extract"])
-VISIT_FILES = Layout("visits_", ";", TABLES["visit_plan"])
-ASSORTMENT_FILES = Layout("assortment_", ";", TABLES["customer_assortment"])
-STOCK_FILES = Layout("stock_", ",", TABLES["stock_snapshot"], positional_without=("Fecha", "Database"))
-
-
 def parse_bodies(files: DataFrame, layout: Layout) -> DataFrame:
     """Parse the files of a listing that holds each one's text in ``body``.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebasket.session import side_by_side
 from routebasket.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
 
@@ -55,12 +58,16 @@ class Inputs:
 
     def require(self, *tables: str) -> None:
         """Raise one ``InputError`` that names every table that is missing or lacks a needed column."""
-        problems = []
-        for table in tables:
+
+        def problem_with(table: str) -> str | None:
             try:
                 self[table]
             except InputError as problem:
-                problems.append(str(problem))
+                return str(problem)
+            return None
+
+        unopened = (partial(problem_with, table) for table in tables if table not in self._opened)
+        problems = [problem for problem in side_by_side(self.spark, *unopened) if problem]
         if problems:
             raise InputError("; ".join(problems))
 

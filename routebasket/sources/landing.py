@@ -5,7 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.dates import business_date
@@ -18,19 +18,14 @@ MIN_FILE_BYTES = 1024
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_key``, ``size_bytes`` and ``last_modified`` of the files below a folder, without opening them."""
-
-    def file_key(uri: str) -> Column:
-        return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_key")
-
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    filled = files.select(
-        file_key("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified")
-    )
+    filled = files.select("path", "length", "modificationTime").toDF("file_key", "size_bytes", "last_modified")
     # Spark lists a zero-byte file but scans no row for it, so the time of each is looked up apart.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    unscanned = listed.select(file_key("path")).join(filled, "file_key", "left_anti")
+    keys = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_key": pa.array(keys, pa.string())}))
+    unscanned = listed.join(filled, "file_key", "left_anti")
     empty = spark.createDataFrame(
-        [(key, 0, SharedPath(spark, unquote(key)).modified_millis()) for (key,) in unscanned.toLocalIterator()],
+        [(key, 0, SharedPath(spark, key).modified_millis()) for (key,) in unscanned.toLocalIterator()],
         "file_key string, size_bytes bigint, last_modified bigint",
     )
     return filled.unionByName(empty.withColumn("last_modified", F.timestamp_millis("last_modified")))

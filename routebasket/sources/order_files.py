@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebasket.functions.dates import iso_date
+from routebasket.functions.dates import ISO_DATE
 from routebasket.operators.partitioning import number_rows
 from routebasket.sources.schemas import ddl
 from routebasket.sources.storage import SharedPath, materialize
@@ -31,9 +31,12 @@ def order_file(folder: str, target_date: date) -> str:
     return f"{folder}/orders_{target_date.isoformat()}.csv"
 
 
-def date_of_order_file(file_name: Column) -> Column:
-    """The date in a name that is exactly ``orders_<yyyy-MM-dd>.csv``; null for any other name."""
-    return iso_date(F.regexp_extract(file_name, r"\Aorders_(.{10})\.csv\z", 1))
+def with_run_date(lines: DataFrame) -> DataFrame:
+    """Keep the rows whose ``file_name`` is exactly ``orders_<yyyy-MM-dd>.csv``, and add that real ``run_date``."""
+    name = F.col("file_name")
+    named = lines.where(name.rlike(rf"\Aorders_{ISO_DATE}\.csv\z"))
+    dated = named.withColumn("run_date", name.substr(len("orders_") + 1, len("yyyy-MM-dd")).try_cast("date"))
+    return dated.where(F.col("run_date").isNotNull())
 
 
 def write_order_file(orders: DataFrame, folder: str, target_date: date) -> None:

@@ -6,6 +6,7 @@ import tempfile
 from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from routebasket.session import side_by_side
@@ -30,9 +31,14 @@ class SharedPath:
         return self._files.getFileStatus(self._path).getModificationTime()
 
     def read_text(self) -> str:
+        """The file's text. Raises ``ValueError`` if it disagrees with its checksum, as after a torn write."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"{self._path} is damaged") from error
+            raise
         finally:
             stream.close()
 
