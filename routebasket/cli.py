@@ -29,7 +29,6 @@ from routebasket.plans import (
 from routebasket.session import build_session
 from routebasket.settings import Model, Rules, Scope, Settings, WeightOverride
 from routebasket.sources.inputs import InputError, Inputs
-from routebasket.sources.order_files import read_order_folder
 
 DAILY_MODULES = (daily, preparation, modelling, rules, publishing, recovery)
 OTHER_MODULES = (ingestion, visits, features, run_reports, history_reports, data_reports, following)
@@ -40,7 +39,6 @@ JOB_OPTIONS = {
     "landing": {"help": "folder of delivered files, in place of the landing_files table"},
     "strict": {"action": "store_true", "help": "stop unless all landed files pass the audit"},
     "resume": {"action": "store_true", "help": "skip the stages that have finished"},
-    "candidates": {"help": "Parquet table of another ranker's candidates"},
     "first_date": {"type": date.fromisoformat, "help": "first run date of a backfill"},
     "live_table": {"choices": list(following.DELIVERED), "help": "the live table to update"},
     "inbox": {"help": "folder in which the live table's deliveries land"},
@@ -84,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-date", type=date.fromisoformat, help="the day before the visits")
     parser.add_argument("--batch-date", type=date.fromisoformat, help="the sales extract, if not the run date's")
     for option, example in {
-        "--table": "location of one input, such as sales_extract=PATH",
+        "--table": "location of one input, such as sales_extract=PATH or candidates=PATH",
         "--scope": "such as company=30 or routes=[20001,20002]",
         "--rule": "such as route_days=30 or stock_basis=null",
         "--model": "such as factors=20",
@@ -138,11 +136,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("routebasket").setLevel(logging.INFO)
 
     spark = build_session()
-    tables = dict(arguments.table)
-    if arguments.order_folder:
-        tables["order_history"] = read_order_folder(spark, arguments.order_folder)
     try:
-        result = jobs()[arguments.job](spark, Inputs(spark, arguments.input, **tables), **keywords)
+        inputs = Inputs(spark, arguments.input, arguments.order_folder, **dict(arguments.table))
+        result = jobs()[arguments.job](spark, inputs, **keywords)
     except InputError as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if arguments.result:

@@ -53,7 +53,7 @@ Report = Callable[[Block, int, Sequence[np.ndarray]], Mapping]
 def size_blocks(pairs: DataFrame, group: str, model: Model) -> GroupBlocks:
     """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
     cells = rough_count("customer_code") * (rough_count("sku") + model.factors**2)
-    return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, F.col("cells") / model.block_cells)
+    return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, model.block_cells)
 
 
 def fit_groups(
@@ -67,16 +67,16 @@ def fit_groups(
     pairs = pairs.select(group, "customer_code", "sku", *sorted({trial.rating for trial in trials}))
     schema = f"{group} {dict(pairs.dtypes)[group]}, {columns}"
     if blocks.split is None:
-        return _fit_whole_groups(pairs, group, trials, model, report, schema)
-    whole = _fit_whole_groups(pairs.join(blocks.split, group, "left_anti"), group, trials, model, report, schema)
+        return _fit_whole_groups(pairs, blocks, trials, model, report, schema)
+    whole = _fit_whole_groups(pairs.join(blocks.split, group, "left_anti"), blocks, trials, model, report, schema)
     split = _fit_split_groups(pairs.join(blocks.split, group, "left_semi"), blocks, trials, model, report, schema)
     return whole.unionByName(split)
 
 
 def _fit_whole_groups(
-    pairs: DataFrame, group: str, trials: Sequence[Trial], model: Model, report: Report, schema: str
+    pairs: DataFrame, blocks: GroupBlocks, trials: Sequence[Trial], model: Model, report: Report, schema: str
 ) -> DataFrame:
-    iterations, seed = model.iterations, model.seed
+    group, iterations, seed = blocks.group, model.iterations, model.seed
 
     def train(block: Block, trial: Trial) -> np.ndarray:
         ratings, sku_factors = block.matrix(trial.rating), trial.start(len(block.skus), seed)
@@ -88,7 +88,8 @@ def _fit_whole_groups(
         block = Block(rows, np.unique(rows["sku"].to_numpy()))
         return group_table(group, key[0], report(block, 0, [train(block, trial) for trial in trials]))
 
-    return pairs.groupBy(group).applyInArrow(fit_group, schema)
+    single_blocks = blocks.spread(pairs.withColumn("block", F.lit(0)), len(trials))
+    return single_blocks.groupBy(group, "block").applyInArrow(fit_group, schema)
 
 
 def _fit_split_groups(
@@ -119,7 +120,7 @@ def _fit_split_groups(
         return group_table(group, key[0], report(block, key[1].as_py(), list(sku_factors(state))))
 
     # Every iteration names this same grouping, so Spark shuffles the pairs once and rereads the result.
-    by_block = blocks.assign(pairs).groupBy(group, "block")
+    by_block = blocks.spread(blocks.assign(pairs), len(trials)).groupBy(group, "block")
 
     def on_blocks(state: DataFrame, task: Callable, result: str) -> DataFrame:
         copies = blocks.copy(state)

@@ -22,7 +22,7 @@ def holdout_hits(pairs: DataFrame, group: str, model: Model, top: int) -> DataFr
     by_buyers = Window.partitionBy(group).orderBy(F.desc("count"), "sku")
     learnt = materialize_all(
         factors=train_factors(training, blocks, "frequency", model),
-        popularity=training.groupBy(group, "sku").count().select(group, "sku", F.row_number().over(by_buyers).alias("place")),
+        popularity=training.groupBy(group, "sku").count().withColumn("place", F.row_number().over(by_buyers)),
     )
 
     # A product's place among the unseen ones is its place overall less the seen ones ahead of it.

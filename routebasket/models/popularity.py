@@ -25,7 +25,7 @@ class Popularity:
 
         The join multiplies rows, which the size of its input does not reveal, so large groups are salted.
         """
-        members = self.blocks.assign(customers.join(self.groups, "route"))
+        members = self.blocks.spread(self.blocks.assign(customers.join(self.groups, "route")))
         return members.join(self.blocks.copy(self.ranking), ["model_group", "block"]).drop("block")
 
 
@@ -48,7 +48,7 @@ def _groups(lines: DataFrame, model: Model) -> tuple[DataFrame, GroupBlocks]:
     cells = rough_count("customer_code") * skus
     routes = materialize(lines.groupBy("route").agg(model_group(skus, model.min_route_skus), cells.alias("cells")))
     sizes = routes.groupBy("model_group").agg(F.sum("cells").alias("cells"))
-    return routes.drop("cells"), GroupBlocks(sizes, "model_group", F.col("cells") / model.block_cells)
+    return routes.drop("cells"), GroupBlocks(sizes, "model_group", model.block_cells)
 
 
 def learn_popularity(lines: DataFrame, model: Model) -> Popularity:

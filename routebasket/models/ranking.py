@@ -51,4 +51,4 @@ def rank_products(
         return group_table(group, key[0], ranked)
 
     schema = f"{group} {dict(factors.dtypes)[group]}, customer_code bigint, sku bigint, score double, model_rank int"
-    return members.groupBy(group, "block").applyInArrow(rank_block, schema)
+    return blocks.spread(members).groupBy(group, "block").applyInArrow(rank_block, schema)

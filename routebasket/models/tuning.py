@@ -21,8 +21,8 @@ SETTING_COLUMNS = ("factors", "regularisation", "rating")
 class Grid:
     """The settings to try, in every combination, and the number of folds to try each on."""
 
-    factors: tuple[int, ...] = (3, 5, 10)
-    regularisations: tuple[float, ...] = (0.1, 0.5)
+    factors: tuple[int, ...] = (5, 10)
+    regularisations: tuple[float, ...] = (0.1, 0.5, 1.5)
     ratings: tuple[RatingScheme, ...] = ("banded", "frequency")
     folds: int = 3
 
@@ -55,7 +55,9 @@ def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> Da
         held_out, reciprocal_ranks = [], []
         for trial, sku_factors in zip(trials, fitted):
             ratings = block.matrix(trial.rating)
-            scores = np.where(ratings > 0, -np.inf, trial.customer_factors(ratings, sku_factors) @ sku_factors.T)
+            # Products with the same buyers tie, and noise in the last digits must not decide between them.
+            scores = (trial.customer_factors(ratings, sku_factors) @ sku_factors.T).round(9)
+            scores[ratings > 0] = -np.inf
             places = np.nonzero(np.take_along_axis(bought & (ratings == 0), best_first(scores), axis=1))[1]
             held_out.append(len(places))
             reciprocal_ranks.append((1 / (places + 1)).sum())

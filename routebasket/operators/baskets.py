@@ -35,10 +35,10 @@ def picked_baskets(picks: DataFrame, item: str) -> DataFrame:
 
 def top_baskets(baskets: DataFrame, count: int) -> DataFrame:
     """The ``count`` baskets with the most customers."""
-    order = [F.desc("customers"), F.asc("basket")]
-    leaders = baskets.groupBy("basket").agg(F.count("*").alias("customers")).orderBy(*order).limit(count)
-    listed = leaders.agg(F.sort_array(F.collect_list(F.struct(-F.col("customers"), "basket", "customers"))).alias("top"))
-    ranked = listed.select(F.posexplode("top").alias("place", "leader"))
+    counted = baskets.groupBy("basket").agg(F.count("*").alias("customers"))
+    standing = F.struct(-F.col("customers"), "basket", "customers")
+    leaders = counted.orderBy(standing).limit(count).agg(F.sort_array(F.collect_list(standing)).alias("leaders"))
+    ranked = leaders.select(F.posexplode("leaders").alias("place", "leader"))
     return ranked.select((F.col("place") + 1).alias("basket_rank"), "leader.basket", "leader.customers")
 
 

@@ -82,23 +82,17 @@ def attach_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return labelled.withColumn("segment", F.coalesce("segment", F.lit(DEFAULT_SEGMENT)))
 
 
-def _lacks_revenue() -> Column:
-    return or_false(F.col("net_amount") <= 0)
-
-
-def demote_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines without revenue in the default segment. A line of unknown amount keeps its own."""
-    return lines.withColumn("segment", F.when(_lacks_revenue(), DEFAULT_SEGMENT).otherwise(F.col("segment")))
-
-
 def segment_assignments(lines: DataFrame, segments: DataFrame, scope: Scope) -> DataFrame:
-    """Per customer: the file's segment, its number of demoted lines, and the label of its first line."""
-    kinds = lines.groupBy("customer_code", _lacks_revenue().alias("demoted")).agg(
+    """Per customer: the file's segment, its number of demoted lines, and the label of its first line.
+
+    A line without revenue is demoted to the default segment. One of unknown amount is not.
+    """
+    kinds = lines.groupBy("customer_code", or_false(F.col("net_amount") <= 0).alias("demoted")).agg(
         F.count("*").alias("lines"), F.min("sale_date").alias("since")
     )
     labelled = attach_segments(kinds.withColumn("customer_id", customer_id(scope)), segments)
     label = F.when(F.col("demoted"), DEFAULT_SEGMENT).otherwise(F.col("segment"))
-    return labelled.groupBy("customer_id", "segment").agg(
+    return labelled.groupBy("customer_code", "customer_id", "segment").agg(
         total(F.when(F.col("demoted"), F.col("lines"))).alias("demoted_lines"),
         earliest_value(label, F.col("since")).alias("demoted_segment"),
     )

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.functions.codes import customer_id, customer_key, last_token
+from routebasket.functions.codes import COMPANY_WIDTH, customer_id, customer_key, last_token, pad_code
 from routebasket.functions.values import ratio, total
 from routebasket.settings import Scope, Settings
 from routebasket.sources.order_files import with_run_date
@@ -25,6 +25,12 @@ def dated_orders(order_lines: DataFrame, scope: Scope) -> DataFrame:
     return with_run_date(order_lines).withColumns({"customer_id": key, "sku": F.col("producto")})
 
 
+def company_orders(orders: DataFrame, scope: Scope) -> DataFrame:
+    """``with_customer_code`` for ``dated_orders``, which still have the parts of the key and need no parsing."""
+    served = orders.where(F.col("compania") == pad_code(F.lit(scope.company), COMPANY_WIDTH))
+    return served.withColumn("customer_code", F.col("cliente"))
+
+
 def with_customer_code(rows: DataFrame, scope: Scope) -> DataFrame:
     """Keep the rows whose ``customer_id`` is a key of the served company, and add its ``customer_code``."""
     coded = rows.withColumn("customer_code", last_token(F.col("customer_id")).try_cast("bigint"))
@@ -44,10 +50,10 @@ def last_runs(history: DataFrame, settings: Settings, known_runs: Sequence[date]
     return history.where(F.col("run_date").isin(sorted(dates, reverse=True)[:count]))
 
 
-def recently_suggested(history: DataFrame, settings: Settings) -> DataFrame:
+def recently_suggested(history: DataFrame, settings: Settings, known_runs: Sequence[date] = ()) -> DataFrame:
     """The pairs offered in the last runs, with the number of those runs and the latest of them."""
     return (
-        last_runs(history, settings)
+        last_runs(history, settings, known_runs)
         .groupBy("customer_id", "sku")
         .agg(F.count_distinct("run_date").cast("int").alias("runs"), F.max("run_date").alias("last_run"))
     )
@@ -87,9 +93,9 @@ def early_repeats(history: DataFrame, runs: int) -> DataFrame:
     return early.withColumn("days_between", F.datediff("run_date", "previous_run"))
 
 
-def conversion(history: DataFrame, lines: DataFrame, settings: Settings, days: int = 7) -> DataFrame:
+def conversion(orders: DataFrame, lines: DataFrame, settings: Settings, days: int = 7) -> DataFrame:
     """Per past run and product, how many suggestions were bought within ``days`` days, and for how much."""
-    past = with_customer_code(history.where(F.col("run_date") < F.lit(settings.target_date)), settings.scope)
+    past = company_orders(orders.where(F.col("run_date") < F.lit(settings.target_date)), settings.scope)
     suggestions = past.select("run_date", "customer_code", "sku").distinct()
     first_run = past.agg(F.min("run_date")).scalar()
     # With one row per day, a pair's matches are bounded by the calendar and not by its number of lines.

@@ -7,9 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.functions.values import or_zero
+from routebasket.functions.values import or_zero, total
 from routebasket.sources.storage import materialize
 
+# As 64-bit keys, this many customers make a broadcast of under 100 MB.
+MAX_BROADCAST_CUSTOMERS = 2_000_000
+
+# Splitting a group has a price, so it starts late; but once it is paid, smaller pieces balance better.
+BLOCKS_PER_LOAD = 4
+TASKS_PER_LOAD = 16
+
+
+def thin_out(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows of all but some stored customers, if those are few enough to broadcast.
+
+    Otherwise all rows stay, as dropping them would itself take a shuffle. So this saves work but does
+    not replace the join with the customers, which belongs after the rows have been aggregated.
+    """
+    if customers.count() > MAX_BROADCAST_CUSTOMERS:
+        return rows
+    return rows.join(F.broadcast(customers.select("customer_code")), "customer_code", "left_semi")
+
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **amounts: Column) -> DataFrame:
     """For each named amount, add its running sum within ``keys`` and its sum there as ``<name>_total``.
@@ -55,17 +73,28 @@ class GroupBlocks:
     """Salting by size: the customers of each large group are hashed into as many blocks as it needs.
 
     Args:
-        sizes: one row per group.
-        needed: how many blocks a group needs, as an expression over ``sizes``; it is rounded up.
+        sizes: one row per group, with its ``cells``: the size of the matrices made for it.
+        max_cells: a group with more is split.
 
     Attributes:
         split: the groups with more than one block and their number of ``blocks``; ``None`` if there are none.
     """
 
-    def __init__(self, sizes: DataFrame, group: str, needed: Column) -> None:
+    def __init__(self, sizes: DataFrame, group: str, max_cells: int) -> None:
         self.group = group
-        split = sizes.select(group, F.ceil(needed).cast("int").alias("blocks")).where(F.col("blocks") > 1)
-        self.split = None if split.isEmpty() else materialize(split)
+        load = F.col("cells") / max_cells
+        self._total_load, oversized = sizes.agg(total(load), F.count_if(load > 1)).first()
+        blocks = F.ceil(load * BLOCKS_PER_LOAD).cast("int").alias("blocks")
+        self.split = materialize(sizes.where(load > 1).select(group, blocks)) if oversized else None
+
+    def spread(self, rows: DataFrame, passes: int = 1) -> DataFrame:
+        """Shuffle rows by group and ``block`` into as many tasks as ``passes`` over all cells are worth.
+
+        Spark would size the tasks by the bytes going in, which say little about the work done on them.
+        """
+        spark = rows.sparkSession
+        most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return rows.repartition(min(most, 1 + int(self._total_load * passes * TASKS_PER_LOAD)), self.group, "block")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``block`` of each row's ``customer_code``."""

@@ -83,16 +83,7 @@ def attach_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
     A line keeps its own branch or module where the plan has none. Pass a stored plan: Spark can then
     broadcast it while it is small, and split the lines of a huge customer when it is not.
     """
-    planned = plan.select(
-        "customer_code",
-        "route",
-        "visit_days",
-        "cadence",
-        "last_visit",
-        "segment",
-        F.col("branch").alias("planned_branch"),
-        F.col("module").alias("planned_module"),
-    )
+    planned = plan.drop("customer_id").withColumnsRenamed({"branch": "planned_branch", "module": "planned_module"})
     return (
         lines.drop("route")
         .join(planned, "customer_code")
@@ -102,14 +93,14 @@ def attach_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def planned_sales(sales: DataFrame, plan: DataFrame, settings: Settings) -> DataFrame:
-    """The cleaned history of a plan's customers: ``ENRICHED_COLUMNS`` apart from the description."""
+    """The cleaned history of a plan's customers. Of ``ENRICHED_COLUMNS`` it lacks only the description."""
     lines = clean_labels(attach_plan(company_lines(sales, settings), plan), settings.brand_aliases)
     derived = {
         "customer_id": customer_id(settings.scope),
         "sale_month": month_start(F.col("sale_date")),
         "created": date_from_number(F.col("created")),
     }
-    return lines.withColumns(derived).select(*(name for name in ENRICHED_COLUMNS if name != "description"))
+    return lines.withColumns(derived)
 
 
 def pilot_sales(sales: DataFrame, pilot_customers: DataFrame, scope: Scope) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebasket.functions.values import or_false
-from routebasket.operators.customers import first_values
+from routebasket.operators.customers import CUSTOMER, first_values
+from routebasket.operators.partitioning import thin_out
 from routebasket.operators.trend import NO_TREND_RANK, route_trends
 from routebasket.operators.weights import override_weights
 from routebasket.settings import Settings
@@ -23,7 +24,7 @@ from routebasket.sources.storage import materialize_all
 CUSTOMER_CONTEXT = ("route", "branch", "module", "subtrade", "segment")
 
 # The columns of the due customers' sales lines that the rules read.
-RULE_LINE_COLUMNS = ("company", "customer_code", *CUSTOMER_CONTEXT, "sku", "category", "sale_date", "cases", "net_amount")
+RULE_LINE_COLUMNS = (*CUSTOMER, *CUSTOMER_CONTEXT, "sku", "category", "sale_date", "cases", "net_amount")
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class RuleLists:
         allowed, suggested: ``customer_code`` and ``sku`` pairs in the assortment, and offered lately.
         active, blocked: the ``sku`` of the allow list and of the block list.
         in_stock, available: ``branch`` and ``sku`` pairs with enough stock, and with warehouse inventory.
+        segments: a ``segment`` per ``customer_code``, to use in place of the plan's.
     """
 
     weights: DataFrame
@@ -44,6 +46,7 @@ class RuleLists:
     blocked: DataFrame | None = None
     in_stock: DataFrame | None = None
     available: DataFrame | None = None
+    segments: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -82,18 +85,20 @@ def gather_facts(lines: DataFrame, lists: RuleLists, settings: Settings) -> Rule
     # A minimum of text taken straight over the lines would make Spark sort them all.
     spellings = lines.select("sku", "category").distinct()
     categories = spellings.groupBy("sku").agg(F.array_min(F.collect_list("category")).alias("category"))
+    customers = first_values(lines, CUSTOMER_CONTEXT)
+    if lists.segments is not None:
+        customers = customers.drop("segment").join(lists.segments, "customer_code")
     lookups = {
-        "customers": first_values(lines, CUSTOMER_CONTEXT),
+        "customers": customers,
         "weights": override_weights(lists.weights, settings.rules.weight_override),
         "skus": categories.join(_memberships(["sku"], active=lists.active, blocked=lists.blocked), "sku", "left"),
         "route_skus": route_trends(lines, settings).select("route", "sku", "last_sale", "trend_rank"),
         "branch_skus": _memberships(["branch", "sku"], in_stock=lists.in_stock, available=lists.available),
     }
     stored = materialize_all(**{name: rows for name, rows in lookups.items() if rows is not None})
-    due = stored["customers"].select("customer_code")
     customer_skus = _memberships(
         ["customer_code", "sku"],
-        allowed=lists.allowed.join(due, "customer_code", "left_semi"),
+        allowed=thin_out(lists.allowed, stored["customers"]),
         suggested=lists.suggested,
         bought=lines.where(F.col("sale_date") > F.lit(settings.days_ago(settings.rules.bought_days))),
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from routebasket.functions.codes import customer_id
 from routebasket.functions.text import look_up
 from routebasket.functions.values import nulls_last
-from routebasket.operators.products import keep_listed
 from routebasket.operators.screening import RuleFacts, rule_tests
 from routebasket.operators.weights import attach_weights
 from routebasket.settings import Rules, Settings
@@ -79,16 +78,3 @@ def top_slots(screened: DataFrame, slots: int) -> DataFrame:
         .agg(nulls_last(F.array(*by_rank)).alias("slots"))
     )
     return filled.select("customer_code", *(F.get("slots", slot).alias(f"r{slot + 1}") for slot in range(slots)))
-
-
-def cold_start_picks(
-    newcomers: DataFrame, lines: DataFrame, allowed: DataFrame, active: DataFrame, settings: Settings
-) -> DataFrame:
-    """For customers without a history, the permitted products with the most recent buyers on their route."""
-    recent = lines.where(F.col("sale_date") > F.lit(settings.days_ago(settings.rules.route_days)))
-    popular = keep_listed(recent, active).groupBy("route", "sku").agg(F.count_distinct("customer_code").alias("buyers"))
-    permitted = allowed.join(newcomers.select("customer_code", "route", "segment"), "customer_code").distinct()
-    by_buyers = Window.partitionBy("customer_code").orderBy(F.desc("buyers"), "sku")
-    ranked = permitted.join(popular, ["route", "sku"]).withColumn("pick_rank", F.row_number().over(by_buyers))
-    picks = ranked.where(within_quota(F.col("pick_rank"), settings.rules))
-    return picks.select(customer_id(settings.scope), "pick_rank", "sku", "buyers")

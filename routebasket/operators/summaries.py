@@ -45,7 +45,8 @@ def frequency_quantiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
     bars = (
         pairs.groupBy("sku", "frequency")
         .count()
-        .withColumns({"up_to": F.sum("count").over(product.orderBy("frequency")), "buyers": F.sum("count").over(product)})
+        .withColumn("up_to", F.sum("count").over(product.orderBy("frequency")))
+        .withColumn("buyers", F.sum("count").over(product))
     )
     quantiles = (
         F.min(F.when(F.col("up_to") * 100 >= F.col("buyers") * percent, F.col("frequency"))).alias(f"p{percent}")

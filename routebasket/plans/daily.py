@@ -29,6 +29,7 @@ from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Source
 from routebasket.sources.schemas import OPTIONAL_COLUMNS
+from routebasket.sources.storage import materialize
 from routebasket.sources.tables import read_csv, read_weights_json, write_table
 
 log = logging.getLogger(__name__)
@@ -61,11 +62,20 @@ def _choose(run: Run) -> None:
     """Write the run's labelled picks, from its stored due sales and candidates."""
     run.require_finished("prepare")
     run.require_finished("model")
-    lines, weights = run.due_sales(), read_weights_json(run.spark, run.path("category_weights"))
-    facts = load_facts(run.inputs, run.settings, lines, published_lately(run.inputs, run.settings), weights)
-    picks = Screening.of_candidates(run.table("candidates"), facts, run.settings).picks()
-    names = descriptions(read_csv(run.spark, run.path("active_products"), "sku bigint, description string"))
-    write_table(label_picks(picks, customer_labels(lines, run.settings.run_date), names), run.path("picks"))
+    spark, inputs, settings = run.spark, run.inputs, run.settings
+    lines, candidates, suggested = side_by_side(
+        spark, run.due_sales, lambda: run.table("candidates"), lambda: published_lately(inputs, settings)
+    )
+    weights = read_weights_json(spark, run.path("category_weights"))
+    products = read_csv(spark, run.path("active_products"), "sku bigint, description string")
+    facts, labels, names = side_by_side(
+        spark,
+        lambda: load_facts(inputs, settings, lines, suggested, weights),
+        lambda: materialize(customer_labels(lines, settings.run_date)),
+        lambda: materialize(descriptions(products)),
+    )
+    picks = Screening.of_candidates(candidates, facts, settings).picks()
+    write_table(label_picks(picks, labels, names), run.path("picks"))
 
 
 def _publish(run: Run) -> None:

@@ -41,7 +41,8 @@ def visit_plan_value_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def reconcile_sales_intake(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every extracted line and its revenue: kept for the model, or left out and why."""
-    return quality.intake_outcomes(_sales(spark, source), current_visit_plan(spark, source, settings=settings), settings)
+    plan = current_visit_plan(spark, source, settings=settings)
+    return quality.intake_outcomes(_sales(spark, source), plan, settings)
 
 
 def routes_without_sales(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -53,8 +53,8 @@ def override_category_weights(spark: SparkSession, source: Source, *, settings:
 
 def sales_trend(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Class each product on each route as rising, flat or falling."""
-    trends = trend.route_trends(sales.with_sku(_batch(spark, source, settings)).where(trend.in_periods(settings)), settings)
-    return trends.drop("last_sale")
+    lines = sales.with_sku(_batch(spark, source, settings)).where(trend.in_periods(settings))
+    return trend.route_trends(lines, settings).drop("last_sale")
 
 
 def customer_profile(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +73,8 @@ def assign_file_segments(spark: SparkSession, source: Source, *, settings: Setti
     """Take each customer's segment from the analyst's file, with and without demoting unpaid lines."""
     inputs = Inputs.of(spark, source)
     lines = sales.company_lines(inputs["sales_extract"], settings)
-    return customers.segment_assignments(lines, customers.file_segments(inputs["customer_segments"]), settings.scope)
+    labels = customers.file_segments(inputs["customer_segments"])
+    return customers.segment_assignments(lines, labels, settings.scope).drop("customer_code")
 
 
 def _stock_cover(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -122,5 +123,6 @@ def sellable_assortment(spark: SparkSession, source: Source, *, settings: Settin
 
 def recent_suggestions(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customer and product pairs of the latest runs, which must not be offered again."""
-    orders = history.dated_orders(Inputs.of(spark, source)["order_history"], settings.scope)
-    return history.recently_suggested(orders, settings)
+    inputs = Inputs.of(spark, source)
+    orders = history.dated_orders(inputs["order_history"], settings.scope)
+    return history.recently_suggested(orders, settings, inputs.known_runs())

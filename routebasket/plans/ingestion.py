@@ -16,7 +16,6 @@ from routebasket.sources import delimited, layouts
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.landing import audit_files, enforce_audit, list_folder
 from routebasket.sources.layouts import Layout
-from routebasket.sources.order_files import read_order_folder
 from routebasket.sources.storage import materialize, output_folder
 from routebasket.sources.tables import write_csv, write_table
 
@@ -131,14 +130,12 @@ def load_inventory_period(spark: SparkSession, source: Source, *, settings: Sett
     return inventory_period(Inputs.of(spark, source)["daily_inventory"], settings)
 
 
-def load_order_history(
-    spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, order_folder: str | None = None
-) -> DataFrame:
+def load_order_history(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the dated order files into one history, passing over stray files.
 
-    The lines come from the files in ``order_folder``, or else from the ``order_history`` table.
+    The lines come from the ``order_history`` table, or from real files if the source has an ``order_folder``.
     """
-    lines = read_order_folder(spark, order_folder) if order_folder else Inputs.of(spark, source)["order_history"]
+    lines = Inputs.of(spark, source)["order_history"]
     return dated_orders(lines, settings.scope).select("run_date", "line_no", "customer_id", "sku")
 
 

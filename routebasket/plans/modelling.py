@@ -11,10 +11,11 @@ from routebasket.models.als import size_blocks, train_factors
 from routebasket.models.evaluation import holdout_hits
 from routebasket.models.ranking import rank_products
 from routebasket.models.tuning import Grid, best_settings, cross_validate
-from routebasket.operators.interactions import INTERACTION_COLUMNS, dense_indexes, frequencies, model_groups
+from routebasket.operators.interactions import dense_indexes, frequencies, model_groups
+from routebasket.operators.partitioning import thin_out
 from routebasket.operators.sales import company_lines, complete
-from routebasket.plans.preparation import due_lines
 from routebasket.plans.run import Run
+from routebasket.plans.visits import due_customers
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
@@ -24,9 +25,8 @@ from routebasket.sources.tables import write_table
 CANDIDATE_COLUMNS = ("customer_id", "sku", "model_group", "score", "model_rank")
 
 
-def _write_candidates(run: Run, lines: DataFrame) -> None:
+def _write_candidates(run: Run, pairs: DataFrame) -> None:
     model = run.settings.model
-    pairs = materialize(frequencies(lines, ["model_group"]).drop("last_sale"))
     rated, blocks = side_by_side(
         run.spark, lambda: bands.rate(pairs, "model_group", model), lambda: size_blocks(pairs, "model_group", model)
     )
@@ -38,12 +38,17 @@ def _write_candidates(run: Run, lines: DataFrame) -> None:
 def train_and_rank(run: Run) -> None:
     """Write the run's factors and ranked candidates, from the model groups that stage one stored."""
     run.require_finished("prepare")
-    _write_candidates(run, run.due_sales())
+    _write_candidates(run, materialize(frequencies(run.due_sales(), ["model_group"]).drop("last_sale")))
 
 
 def _train_from_inputs(run: Run) -> None:
-    lines = due_lines(run.inputs, run.settings, INTERACTION_COLUMNS)
-    _write_candidates(run, lines.join(materialize(model_groups(lines, run.settings.model.min_route_skus)), "route"))
+    due = materialize(due_customers(run.spark, run.inputs, settings=run.settings).select("customer_code", "route"))
+    lines = thin_out(company_lines(run.inputs["sales_extract"], run.settings), due)
+    # Undated lines give pairs of frequency 0, which count towards a route's products but are not trained on.
+    counted = lines.groupBy("customer_code", "sku").agg(F.count_distinct("sale_date").cast("int").alias("frequency"))
+    pairs = materialize(counted.join(due, "customer_code"))
+    groups = materialize(model_groups(pairs, run.settings.model.min_route_skus))
+    _write_candidates(run, pairs.where(F.col("frequency") > 0).join(groups, "route"))
 
 
 def generate_candidates(
@@ -85,7 +90,7 @@ def frequency_ratings(spark: SparkSession, source: Source, *, settings: Settings
 def frequency_cluster_quality(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, fewest: int = 2, most: int = 8
 ) -> DataFrame:
-    """Judge how many frequency bands suit each route, by the error and silhouette of each choice."""
+    """Show how many frequency bands suit each route, by the error and silhouette of each choice."""
     return bands.band_quality(_route_pairs(spark, source, settings), "route", fewest, most)
 
 

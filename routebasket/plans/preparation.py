@@ -17,6 +17,7 @@ from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources import tables
 from routebasket.sources.inputs import Inputs, Source
+from routebasket.sources.schemas import OPTIONAL_COLUMNS
 from routebasket.sources.storage import materialize, materialize_all, output_folder
 
 PREPARE_INPUTS = ("sales_extract", "visit_plan", "product_master")
@@ -48,7 +49,7 @@ def split_by_model_group(
     """Size every route, pool those with too few products, and store the sales as ``sales_by_model_group``."""
     lines = company_lines(Inputs.of(spark, source)["sales_extract"], settings)
     routes = materialize(route_sizes(lines, settings.model.min_route_skus))
-    grouped = lines.join(routes.select("route", "model_group"), "route")
+    grouped = lines.drop(*OPTIONAL_COLUMNS["sales_extract"]).join(routes.select("route", "model_group"), "route")
     tables.write_by_model_group(grouped, f"{output_folder(spark, output)}/sales_by_model_group")
     return routes.select("route", "line_count", "customers", "skus", "model_group", "size_rank")
 
@@ -64,11 +65,11 @@ def prepare(run: Run) -> None:
         lambda: tables.write_csv(products, run.path("active_products")),
         lambda: back_up_visit_plan(spark, inputs, settings=settings, output=run.output),
     )
-    lines = planned_sales(inputs["sales_extract"], due, settings)
     # Finding the groups reads only the key columns of the sales, which is cheaper than writing them twice.
-    groups = materialize(model_groups(lines, settings.model.min_route_skus))
-    grouped = lines.join(names, "sku", "left").join(groups, "route").select(*ENRICHED_COLUMNS, "model_group")
-    tables.write_by_model_group(grouped, run.path("due_sales"))
+    groups = model_groups(planned_sales(inputs["sales_extract"], due, settings), settings.model.min_route_skus)
+    lines = planned_sales(inputs["sales_extract"], materialize(due.join(groups, "route")), settings)
+    described = lines.join(names, "sku", "left").select(*ENRICHED_COLUMNS, "model_group")
+    tables.write_by_model_group(described, run.path("due_sales"))
     tables.write_weights_json(tiered_weights(category_volumes(run.due_sales())), run.path("category_weights"))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that hand a run's picks over: to the sales system, to the analysts, and to the next run."""
+"""Jobs that hand a run's picks over: to the sales system, to the analysts, and to the next run.
+
+The picks are those of ``apply_rules``: from the source's ``candidates`` if it has any, else by popularity.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,8 @@ from routebasket.operators.history import dated_orders
 from routebasket.operators.orders import DETAIL_COLUMNS, LABEL_COLUMNS, customer_labels, label_picks, order_lines
 from routebasket.operators.products import active_products, descriptions
 from routebasket.operators.screening import RULE_LINE_COLUMNS
-from routebasket.plans.preparation import PREPARE_INPUTS, due_lines
-from routebasket.plans.rules import Screening, published_lately, rule_inputs, suggested_lately
+from routebasket.plans.preparation import due_lines
+from routebasket.plans.rules import Screening, lines_and_history, rule_inputs, suggested_lately
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.history_table import HistoryTable
@@ -39,26 +42,30 @@ def write_detail(labelled_picks: DataFrame, settings: Settings, output: str) ->
 def publish_orders(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the popularity picks as the order file that the sales system imports, and read it back."""
+    """Publish the picks as the order file that the sales system imports, and read it back."""
     folder = output_folder(spark, output)
-    write_orders(materialize(Screening.by_popularity(Inputs.of(spark, source), settings).picks()), settings, folder)
+    write_orders(materialize(Screening.of_inputs(Inputs.of(spark, source), settings).picks()), settings, folder)
     return read_order_file(spark, f"{folder}/{ORDER_FOLDERS[0]}", settings.target_date)
 
 
-def popularity_detail(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The popularity picks with their labels, in the columns of the detail file."""
-    inputs.require(*PREPARE_INPUTS, *rule_inputs(settings.rules))
-    names = descriptions(active_products(inputs["product_master"], settings.scope))
-    lines = due_lines(inputs, settings, (*RULE_LINE_COLUMNS, *LABEL_COLUMNS))
-    picks = Screening.of_lines(inputs, settings, lines, published_lately(inputs, settings)).picks()
-    return label_picks(picks, customer_labels(lines, settings.run_date), names).select(*DETAIL_COLUMNS)
+def detail_rows(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The picks with their labels, in the columns of the detail file."""
+    products = active_products(inputs["product_master"], settings.scope)
+    lines, suggested = lines_and_history(inputs, settings, LABEL_COLUMNS)
+    picks, labels, names = side_by_side(
+        inputs.spark,
+        lambda: Screening.of_lines(inputs, settings, lines, suggested).picks(),
+        lambda: materialize(customer_labels(lines, settings.run_date)),
+        lambda: materialize(descriptions(products)),
+    )
+    return label_picks(picks, labels, names).select(*DETAIL_COLUMNS)
 
 
 def recommendation_detail(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Write the analysts' dated detail file: each popularity pick with its product and customer labels."""
-    detail = materialize(popularity_detail(Inputs.of(spark, source), settings))
+    """Write the analysts' dated detail file: each pick with its product and customer labels."""
+    detail = materialize(detail_rows(Inputs.of(spark, source), settings))
     write_detail(detail, settings, output_folder(spark, output))
     return detail
 

@@ -38,7 +38,7 @@ def backfill_orders(
     output: str | None = None,
     first_date: date | None = None,
 ) -> DataFrame:
-    """Rebuild the popularity picks of the run dates from ``first_date`` to that of the settings, in turn.
+    """Rebuild the picks of ``apply_rules`` for the run dates from ``first_date`` to that of the settings, in turn.
 
     Each day sees the latest extract without the lines dated after it, and the picks of the days before
     it in place of any order files of theirs. A day's picks are stored in ``backfill`` before the next

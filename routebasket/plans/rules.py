@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from routebasket.functions.codes import customer_id
 from routebasket.models.popularity import learn_popularity
 from routebasket.operators import customers, screening, selection
-from routebasket.operators.history import dated_orders, last_runs, with_customer_code
+from routebasket.operators.history import company_orders, dated_orders, last_runs, with_customer_code
 from routebasket.operators.interactions import INTERACTION_COLUMNS
 from routebasket.operators.products import allowed_pairs
 from routebasket.operators.sales import complete
@@ -30,7 +30,6 @@ from routebasket.plans.preparation import due_lines
 from routebasket.session import side_by_side
 from routebasket.settings import CORNER_SHOP_WEIGHTS, DEFAULTS, Rules, Settings
 from routebasket.sources.inputs import Inputs, Source
-from routebasket.sources.storage import materialize
 
 
 def rule_inputs(rules: Rules) -> list[str]:
@@ -54,7 +53,8 @@ def suggested_lately(history: DataFrame, settings: Settings, known_runs: Sequenc
 
 def published_lately(inputs: Inputs, settings: Settings) -> DataFrame:
     """The pairs that the published order files bar from the next run."""
-    return suggested_lately(dated_orders(inputs["order_history"], settings.scope), settings)
+    orders = dated_orders(inputs["order_history"], settings.scope)
+    return company_orders(last_runs(orders, settings, inputs.known_runs()), settings.scope)
 
 
 def load_facts(
@@ -75,17 +75,19 @@ def load_facts(
     if rules.check_block_list:
         lists["blocked"] = inputs["blocked_skus"]
     if rules.segment_source != "plan":
-        segments = materialize(customers.file_segments(inputs["customer_segments"]))
-        lines = customers.attach_segments(lines.withColumn("customer_id", customer_id(settings.scope)), segments)
-    if rules.segment_source == "file_demoted":
-        lines = customers.demote_lines(lines)
+        labels = customers.file_segments(inputs["customer_segments"])
+        label = F.col("demoted_segment" if rules.segment_source == "file_demoted" else "segment").alias("segment")
+        lists["segments"] = customers.segment_assignments(lines, labels, settings.scope).select("customer_code", label)
     return screening.gather_facts(lines, RuleLists(**lists), settings)
 
 
-def _lines_and_history(inputs: Inputs, settings: Settings) -> list[DataFrame]:
+def lines_and_history(inputs: Inputs, settings: Settings, extra_columns: Sequence[str] = ()) -> list[DataFrame]:
+    """Check the rules' inputs, then return the stored due lines and the pairs that were suggested lately."""
     inputs.require("sales_extract", "visit_plan", *rule_inputs(settings.rules))
     return side_by_side(
-        inputs.spark, lambda: due_lines(inputs, settings, RULE_LINE_COLUMNS), lambda: published_lately(inputs, settings)
+        inputs.spark,
+        lambda: due_lines(inputs, settings, [*RULE_LINE_COLUMNS, *extra_columns]),
+        lambda: published_lately(inputs, settings),
     )
 
 
@@ -105,7 +107,9 @@ class Screening:
 
     @classmethod
     def of_lines(cls, inputs: Inputs, settings: Settings, lines: DataFrame, suggested: DataFrame) -> Screening:
-        """Screen the popularity candidates of stored due sales, barring the ``suggested`` pairs."""
+        """Screen the inputs' ``candidates``, or else the popularity ones, against stored due sales."""
+        if inputs.is_given("candidates"):
+            return cls.of_candidates(inputs["candidates"], load_facts(inputs, settings, lines, suggested), settings)
         facts, popularity = side_by_side(
             inputs.spark,
             lambda: load_facts(inputs, settings, lines, suggested),
@@ -116,9 +120,9 @@ class Screening:
         return cls(screening.attach_evidence(popularity.candidates(buyers), facts), facts, settings)
 
     @classmethod
-    def by_popularity(cls, inputs: Inputs, settings: Settings) -> Screening:
-        """Screen the popularity candidates, starting from the input tables."""
-        return cls.of_lines(inputs, settings, *_lines_and_history(inputs, settings))
+    def of_inputs(cls, inputs: Inputs, settings: Settings) -> Screening:
+        """Screen the candidates, starting from the input tables."""
+        return cls.of_lines(inputs, settings, *lines_and_history(inputs, settings))
 
     @property
     def rule_names(self) -> list[str]:
@@ -141,7 +145,7 @@ def popularity_candidates(spark: SparkSession, source: Source, *, settings: Sett
 
 def screen_candidates(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Pass every candidate through the availability and repetition rules, and record which removed it."""
-    verdicts = Screening.by_popularity(Inputs.of(spark, source), settings).verdicts()
+    verdicts = Screening.of_inputs(Inputs.of(spark, source), settings).verdicts()
     return verdicts.select(customer_id(settings.scope), "sku", "model_rank", "category", "trend_rank", "dropped_by")
 
 
@@ -160,12 +164,8 @@ def apply_rules(
     """
     inputs = Inputs.of(spark, source)
     if candidates:
-        ranked = spark.read.parquet(candidates)
-        facts = load_facts(inputs, settings, *_lines_and_history(inputs, settings))
-        screened = Screening.of_candidates(ranked, facts, settings)
-    else:
-        screened = Screening.by_popularity(inputs, settings)
-    return screened.picks().select(*PICK_COLUMNS)
+        inputs = inputs.replacing(candidates=candidates)
+    return Screening.of_inputs(inputs, settings).picks().select(*PICK_COLUMNS)
 
 
 def apply_optional_rules(
@@ -188,5 +188,5 @@ def candidate_slots_wide(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, slots: int = 10
 ) -> DataFrame:
     """Export each customer's best-ranked candidates as one wide row, closing the gaps that the rules leave."""
-    wide = selection.top_slots(Screening.by_popularity(Inputs.of(spark, source), settings).verdicts(), slots)
+    wide = selection.top_slots(Screening.of_inputs(Inputs.of(spark, source), settings).verdicts(), slots)
     return wide.select(customer_id(settings.scope), *wide.columns[1:])

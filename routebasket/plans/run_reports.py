@@ -1,4 +1,4 @@
-"""Reports on tomorrow's run, worked out with the popularity ranker."""
+"""Reports on tomorrow's run, from the source's ``candidates`` if it has any, else by popularity."""
 
 from __future__ import annotations
 
@@ -8,32 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.codes import customer_id
-from routebasket.operators import baskets, coverage, selection
+from routebasket.operators import baskets, cold_start, coverage, selection
 from routebasket.operators.customers import CUSTOMER, attach_segments, file_segments
 from routebasket.operators.orders import LABEL_COLUMNS, customer_labels
 from routebasket.operators.products import allowed_pairs
 from routebasket.operators.quality import profile_columns, value_counts
-from routebasket.operators.sales import attach_plan, company_lines
-from routebasket.operators.visits import due_tomorrow
+from routebasket.operators.sales import company_lines
 from routebasket.plans.daily import segment_file_rules
 from routebasket.plans.preparation import due_lines
-from routebasket.plans.publishing import popularity_detail
+from routebasket.plans.publishing import detail_rows
 from routebasket.plans.rules import Screening
 from routebasket.plans.visits import current_visit_plan, due_customers
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
-from routebasket.sources.storage import materialize
+from routebasket.sources.storage import materialize, materialize_all
 
 MIX_COLUMNS = ("regularity_class", "regularity", "tenure", "trade", "cadence")
 
 
 def _picks(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return Screening.by_popularity(Inputs.of(spark, source), settings).picks()
+    return Screening.of_inputs(Inputs.of(spark, source), settings).picks()
 
 
 def candidate_funnel(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many candidates, customers and products are left after each rule."""
-    screened = Screening.by_popularity(Inputs.of(spark, source), settings)
+    screened = Screening.of_inputs(Inputs.of(spark, source), settings)
     return coverage.funnel(screened.verdicts(), screened.rule_names)
 
 
@@ -71,13 +70,13 @@ def due_customer_mix(spark: SparkSession, source: Source, *, settings: Settings
 
 def profile_detail_columns(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the nulls and distinct values in every column of the detail, to catch gaps before it goes out."""
-    return profile_columns(popularity_detail(Inputs.of(spark, source), settings))
+    return profile_columns(detail_rows(Inputs.of(spark, source), settings))
 
 
 def unserved_due_customers(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why a customer who is due tomorrow gets no order."""
     inputs = Inputs.of(spark, source)
-    screened = Screening.by_popularity(inputs, settings)
+    screened = Screening.of_inputs(inputs, settings)
     due = due_customers(spark, inputs, settings=settings)
     return coverage.unserved_customers(due, screened.verdicts(), screened.rule_names)
 
@@ -91,26 +90,26 @@ def order_stock_exposure(spark: SparkSession, source: Source, *, settings: Setti
 def compare_rule_variants(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per customer and category what changes between the given rules and the older segment-file ones.
 
-    The candidates meet the rules' lookups once; both sets of rules then judge the same evidence.
+    The candidates meet the rules' lookups once; both sets of rules then use the same evidence.
     """
     inputs, older = Inputs.of(spark, source), segment_file_rules(settings)
     segments = file_segments(inputs["customer_segments"])
-    screened = Screening.by_popularity(inputs, settings)
+    screened = Screening.of_inputs(inputs, settings)
     evidence = materialize(screened.evidence.where(selection.is_offerable(settings) | selection.is_offerable(older)))
     keyed_customers = screened.facts.customers.withColumn("customer_id", customer_id(settings.scope))
     older_facts = replace(screened.facts, customers=attach_segments(keyed_customers, segments))
     return coverage.compare_picks(
-        selection.pick_products(evidence, screened.facts, settings), selection.pick_products(evidence, older_facts, older)
+        selection.pick_products(evidence, screened.facts, settings),
+        selection.pick_products(evidence, older_facts, older),
     )
 
 
 def cold_start_suggestions(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Offer their route's most widely bought products to due customers who have no sales history."""
     inputs = Inputs.of(spark, source)
-    plan = materialize(current_visit_plan(spark, inputs, settings=settings))
-    lines = company_lines(inputs["sales_extract"], settings)
-    newcomers = due_tomorrow(plan, settings).join(lines.select("customer_code").distinct(), "customer_code", "left_anti")
-    allowed = allowed_pairs(inputs["customer_assortment"], settings.scope)
-    return selection.cold_start_picks(
-        materialize(newcomers), attach_plan(lines, plan), allowed, inputs["active_skus"], settings
+    stored = materialize_all(
+        plan=current_visit_plan(spark, inputs, settings=settings),
+        purchases=cold_start.recent_purchases(company_lines(inputs["sales_extract"], settings), settings),
     )
+    allowed = allowed_pairs(inputs["customer_assortment"], settings.scope)
+    return cold_start.newcomer_picks(stored["plan"], stored["purchases"], allowed, inputs["active_skus"], settings)

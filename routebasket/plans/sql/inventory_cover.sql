@@ -7,7 +7,9 @@ WITH days AS (
 )
 SELECT branch, sku, unit_cases, sold::DOUBLE / n AS demand,
   CASE
-    WHEN unit_cases = 0 THEN 0 WHEN unit_cases IS NULL OR demand IS NULL THEN 1 ELSE unit_cases::DOUBLE / nullif(demand, 0)
+    WHEN unit_cases = 0 THEN 0
+    WHEN unit_cases IS NULL OR demand IS NULL THEN 1
+    ELSE unit_cases::DOUBLE / nullif(demand, 0)
   END AS cover_days,
   CASE
     WHEN unit_cases = 0 THEN demand IS NOT NULL

@@ -1,7 +1,8 @@
 WITH recent AS (
   SELECT * FROM lines_by_population WHERE branch IS NOT NULL AND sku IS NOT NULL AND sale_date >= (FROM run_day) - 12
 ), demands AS (
-  SELECT population, 'day' AS basis, company, branch, sku, sum(coalesce(cases, 0)) AS sold, count(DISTINCT sale_date) AS n
+  SELECT population, 'day' AS basis, company, branch, sku,
+    sum(coalesce(cases, 0)) AS sold, count(DISTINCT sale_date) AS n
   FROM recent
   GROUP BY ALL
   UNION ALL

@@ -117,7 +117,7 @@ class Model:
     regularisation: float = 0.1
     seed: int = 42
     min_route_skus: int = 10
-    block_cells: int = 4_000_000
+    block_cells: int = 2_000_000
 
     def __post_init__(self) -> None:
         _check_choice("rating", self.rating, get_args(RatingScheme))

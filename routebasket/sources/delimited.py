@@ -97,11 +97,8 @@ def _typed(text: Column, kind: str) -> Column:
 
 def _parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     fields = F.col("fields")
-    texts = {
-        f"{name}_text": F.nullif(F.get(fields, F.get("positions", index)), F.lit(""))
-        for index, name in enumerate(layout.columns)
-    }
-    values = {name: _typed(F.col(f"{name}_text"), kind) for name, kind in layout.columns.items()}
+    wanted = F.transform("positions", lambda position: F.nullif(F.get(fields, position), F.lit("")))
+    texts = {name: F.get("wanted", index) for index, name in enumerate(layout.columns)}
     reason = (
         F.when(F.col("positions").isNull(), "unusable header")
         .when(fields.isNull(), "broken quoting")
@@ -109,11 +106,11 @@ def _parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     for name, kind in layout.columns.items():
         if kind != "string":
-            reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"bad {name}")
+            reason = reason.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad {name}")
     return (
         lines.withColumn("fields", _split_fields(F.col("line"), layout.separator))
-        .withColumns(texts)
-        .withColumns(values)
+        .withColumn("wanted", wanted)
+        .withColumns({name: _typed(texts[name], kind) for name, kind in layout.columns.items()})
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .select("file_key", *layout.columns, "reason", "line")

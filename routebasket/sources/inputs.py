@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.session import side_by_side
-from routebasket.sources.schemas import OPTIONAL_COLUMNS, TABLES
+from routebasket.sources.order_files import published_dates, read_order_folder
+from routebasket.sources.schemas import OPTIONAL_COLUMNS, OPTIONAL_TABLES, TABLES
 
 
 class InputError(ValueError):
@@ -18,7 +20,7 @@ class InputError(ValueError):
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give rows the declared columns and types of a table, matching columns by name."""
-    declared, found = TABLES[table], dict(rows.dtypes)
+    declared, found = (TABLES | OPTIONAL_TABLES)[table], dict(rows.dtypes)
     missing = [name for name in declared if name not in found and name not in OPTIONAL_COLUMNS.get(table, ())]
     if missing:
         raise InputError(f"input {table} lacks the columns {', '.join(missing)}")
@@ -35,15 +37,19 @@ class Inputs:
     """The input tables by name, opened and checked on first use.
 
     A table is read from ``<folder>/<name>.parquet`` unless a keyword gives another Parquet path or a
-    DataFrame for it, such as a catalogue table or ``spark.read.jdbc(...)``.
+    DataFrame for it, such as a catalogue table or ``spark.read.jdbc(...)``. With ``order_folder``, the
+    order history is read from the files that earlier runs published there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame | str) -> None:
-        unknown = sorted(tables.keys() - TABLES.keys())
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, order_folder: str | None = None, **tables: DataFrame | str
+    ) -> None:
+        unknown = sorted(tables.keys() - TABLES.keys() - OPTIONAL_TABLES.keys())
         if unknown:
             raise InputError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
         self._folder = folder
+        self._order_folder = order_folder
         self._given = tables
         self._opened: dict[str, DataFrame] = {}
 
@@ -56,6 +62,9 @@ class Inputs:
             self._opened[table] = conform(self._open(table), table)
         return self._opened[table]
 
+    def is_given(self, table: str) -> bool:
+        return table in self._given
+
     def require(self, *tables: str) -> None:
         """Raise one ``InputError`` that names every table that is missing or lacks a needed column."""
 
@@ -71,13 +80,20 @@ class Inputs:
         if problems:
             raise InputError("; ".join(problems))
 
+    def known_runs(self) -> list[date]:
+        """The dates in the order folder. A table of order lines cannot show a run that suggested nothing."""
+        return published_dates(self.spark, self._order_folder) if self._order_folder else []
+
     def replacing(self, **tables: DataFrame | str) -> Inputs:
-        return Inputs(self.spark, self._folder, **{**self._given, **self._opened, **tables})
+        """These inputs with other locations or rows for some tables."""
+        return Inputs(self.spark, self._folder, self._order_folder, **{**self._given, **self._opened, **tables})
 
     def _open(self, table: str) -> DataFrame:
         given = self._given.get(table)
         if isinstance(given, DataFrame):
             return given
+        if given is None and table == "order_history" and self._order_folder:
+            return read_order_folder(self.spark, self._order_folder)
         if given is None and self._folder is None:
             raise InputError(f"no location is given for input {table}")
         path = str(given or f"{self._folder}/{table}.parquet")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +53,22 @@ def read_order_file(spark: SparkSession, folder: str, target_date: date) -> Data
     return read_csv(spark, order_file(folder, target_date), ddl(ORDER_COLUMNS))
 
 
+def published_dates(spark: SparkSession, folder: str) -> list[date]:
+    """The dates that have an order file in a folder, even one without lines."""
+    dates = []
+    for path in SharedPath(spark, f"{folder}/orders_????-??-??.csv").matches():
+        with suppress(ValueError):
+            dates.append(date.fromisoformat(path.removesuffix(".csv").rpartition("_")[2]))
+    return dates
+
+
 def read_order_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all dated order files in a folder, each with its ``file_name`` and ``line_no``.
 
     Single files and folders of parts are both read. Without either, the result is empty.
     """
-    digit = "[0-9]"
-    dated_files = f"{folder}/orders_{digit * 4}-{digit * 2}-{digit * 2}.csv"
-    if not SharedPath(spark, dated_files).matches():
+    dated_files = [order_file(folder, day) for day in published_dates(spark, folder)]
+    if not dated_files:
         return spark.createDataFrame([], ddl({"file_name": "string", "line_no": "bigint", **ORDER_COLUMNS}))
     lines = spark.read.csv(dated_files, ddl(ORDER_COLUMNS), header=True, enforceSchema=False, mode="FAILFAST")
     path = F.col("_metadata.file_path")

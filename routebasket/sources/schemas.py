@@ -75,6 +75,9 @@ TABLES: dict[str, dict[str, str]] = {
     "blocked_skus": {"sku": "bigint"},
 }
 
+# Tables that are used only if the caller gives them: ranked candidates to take the baseline ranker's place.
+OPTIONAL_TABLES = {"candidates": {"customer_id": "string", "sku": "bigint", "model_rank": "int"}}
+
 # Columns that are carried along but that no rule reads. A table may lack them.
 OPTIONAL_COLUMNS = {
     "sales_extract": (

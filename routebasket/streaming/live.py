@@ -50,16 +50,21 @@ class LiveTable(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream with its sink."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start following the stream from where it last stopped. State options of the session's own prevail."""
-        unset = {key: value for key, value in STATE_OPTIONS.items() if self._spark.conf.get(key, None) is None}
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start following the stream from where it last stopped. State options of the session's own prevail.
+
+        The number of ``state_partitions`` is fixed at the first start, and defaults to that of shuffle partitions.
+        """
+        options = {key: value for key, value in STATE_OPTIONS.items() if self._spark.conf.get(key, None) is None}
+        if state_partitions:
+            options["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer().option("checkpointLocation", f"{self._folder}/checkpoint")
-        with session_options(self._spark, unset):
+        with session_options(self._spark, options):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Take in all that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _empty(self) -> DataFrame:
         return self._spark.createDataFrame([], self._rows.schema)

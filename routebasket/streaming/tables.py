@@ -17,12 +17,13 @@ from routebasket.settings import Settings
 from routebasket.sources.storage import materialize
 from routebasket.streaming.live import AppendedTable, UpsertedTable
 
+DUE_LINE_COLUMNS = ("customer_id", "route", "segment", "sku", "sale_date", "cases", "net_amount")
+
 
 def live_due_sales(sales: DataFrame, visit_plan: DataFrame, folder: str, settings: Settings) -> AppendedTable:
     """The lines of tomorrow's customers, so that the model's input is ready when the last file lands."""
     due = materialize(due_tomorrow(current_plan(visit_plan, settings), settings))
-    lines = planned_sales(sales, due, settings)
-    return AppendedTable(lines.select("customer_id", "route", "segment", "sku", "sale_date", "cases", "net_amount"), folder)
+    return AppendedTable(planned_sales(sales, due, settings).select(*DUE_LINE_COLUMNS), folder)
 
 
 def live_purchase_frequency(sales: DataFrame, folder: str) -> UpsertedTable:

@@ -33,7 +33,8 @@ def silhouette(points: np.ndarray, maxima) -> float:
 
 
 def frequencies_by_route(folder: str) -> dict[int, np.ndarray]:
-    return {route: np.array(f) for route, f in select(folder, "SELECT route, list(frequency) FROM route_pairs GROUP BY 1")}
+    routes = select(folder, "SELECT route, list(frequency) FROM route_pairs GROUP BY route")
+    return {route: np.array(frequencies) for route, frequencies in routes}
 
 
 @for_all(st.dictionaries(st.integers(1, 400), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 6))
@@ -71,7 +72,8 @@ def test_a_frequency_on_a_cut_moves_up_and_few_bands_use_the_top_ratings(spark,
         for sku, count in enumerate(counts)
         for day in range(count)
     ]
-    rated = rows_of(modelling.frequency_ratings(spark, given(sales_extract=lines)), "route", "frequency", "rating", "cuts")
+    ratings = modelling.frequency_ratings(spark, given(sales_extract=lines))
+    rated = rows_of(ratings, "route", "frequency", "rating", "cuts")
     assert [rating for _, _, rating, _ in rated] == [4, 5, 5] + [5, 5] + [2, 2, 3, 4, 5, 5]
     assert {route: cuts for route, _, _, cuts in rated} == {1: [1, 2], 2: [], 3: [1, 10, 20, 30]}
 

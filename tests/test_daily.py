@@ -7,17 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from routebasket import Inputs
-from routebasket.operators.history import last_runs
 from routebasket.operators.orders import DETAIL_COLUMNS
 from routebasket.plans import daily, recovery
 from routebasket.plans.modelling import generate_candidates
 from routebasket.plans.preparation import prepare_due_sales
 from routebasket.plans.run import Run
+from routebasket.plans.run_reports import run_summary
 from routebasket.settings import DEFAULTS
 from routebasket.sources.inputs import InputError
-from routebasket.sources.order_files import read_order_folder
 from tests.awkward import awkward_tables
-from tests.support import RUN_DATE, TARGET_DATE, ago, assert_same_rows, csv_lines, file_stamps, order_line, rows_of, select, visit
+from tests.support import (
+    RUN_DATE,
+    TARGET_DATE,
+    ago,
+    assert_same_rows,
+    csv_lines,
+    file_stamps,
+    order_line,
+    rows_of,
+    select,
+    visit,
+)
 
 
 def with_stored_candidates(folder: str, output, query: str) -> list[tuple]:
@@ -34,7 +44,7 @@ def with_stored_candidates(folder: str, output, query: str) -> list[tuple]:
         (daily.suggest_orders_raw_frequency, "awkward", "file_demoted", "rule_set"),
     ],
 )
-def test_the_orders_are_the_rules_applied_to_the_models_ranking(spark, request, tmp_path, job, tables, rule_set, hidden):
+def test_orders_are_the_rules_applied_to_the_models_ranking(spark, request, tmp_path, job, tables, rule_set, hidden):
     folder = request.getfixturevalue(tables)
     orders = job(spark, folder, output=tmp_path).orderBy("cliente", "category_rank").collect()
     query = f"SELECT * EXCLUDE ({hidden}) FROM orders_by_variant WHERE rule_set = '{rule_set}'"
@@ -53,7 +63,7 @@ def test_the_orders_are_the_rules_applied_to_the_models_ranking(spark, request,
 
 def test_a_rerun_is_not_suppressed_by_its_own_file(spark, awkward, tmp_path):
     def run():
-        inputs = Inputs(spark, awkward, order_history=read_order_folder(spark, f"{tmp_path}/orders"))
+        inputs = Inputs(spark, awkward, order_folder=f"{tmp_path}/orders")
         return rows_of(daily.suggest_orders(spark, inputs, output=tmp_path))
 
     first = run()
@@ -93,10 +103,14 @@ def test_a_run_that_failed_in_the_rules_resumes_without_redoing_the_rest(spark,
     assert_same_rows(picks, with_stored_candidates(awkward, tmp_path, "SELECT customer_id, sku FROM apply_rules"))
 
 
-def test_the_restart_rehearsal_returns_the_picks(spark, awkward, tmp_path):
+def test_a_rehearsed_restart_gives_the_picks_and_reports_can_use_its_candidates(spark, awkward, tmp_path):
     picks = recovery.staged_run_with_restart(spark, awkward, output=tmp_path).collect()
     assert_same_rows(picks, with_stored_candidates(awkward, tmp_path, "FROM apply_rules"))
 
+    work = tmp_path / f"runs/{RUN_DATE}"
+    reported = run_summary(spark, Inputs(spark, awkward, candidates=f"{work}/candidates"))
+    assert rows_of(reported) == rows_of(spark.read.parquet(f"{work}/summary"))
+
 
 def test_a_stage_is_redone_when_its_settings_or_an_earlier_stage_change(spark, empty, tmp_path):
     run, done = Run.of(spark, empty, DEFAULTS, tmp_path), []
@@ -134,9 +148,3 @@ def test_a_backfill_equals_the_daily_rules_run_in_turn_and_can_be_resumed(spark,
     finished = file_stamps(tmp_path)
     assert_same_rows(recovery.backfill_orders(spark, source, output=tmp_path).collect(), expected)
     assert finished.items() <= file_stamps(tmp_path).items()
-
-
-def test_a_run_that_suggested_nothing_still_takes_a_place_in_the_window(spark):
-    history = spark.createDataFrame([(ago(5),), (ago(3),)], "run_date date")
-    two_runs = DEFAULTS.with_rules(suggested_runs=2)
-    assert rows_of(last_runs(history, two_runs, known_runs=[ago(1), TARGET_DATE])) == [(ago(3),)]

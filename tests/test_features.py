@@ -14,7 +14,9 @@ def test_the_plan_overrides_a_line_and_lookups_never_multiply_it(spark, given):
     source = given(
         sales_extract=[sale(route=9, branch=3, module=4, brand=" ZUMVREO\t")] * 2 + [sale(customer=2)],
         visit_plan=[visit(module=None)] * 2,
-        product_master=[{"sku": 100, "description": text, "status": "A", "instance": "MX"} for text in ("b", "B", None)],
+        product_master=[
+            {"sku": 100, "description": text, "status": "A", "instance": "MX"} for text in ("b", "B", None)
+        ],
     )
     enriched = enrich_sales(spark, source)
     assert rows_of(enriched, "route", "branch", "module", "brand", "description") == [(1, 7, 4, "ZUMBREO", "B")] * 2
@@ -98,7 +100,9 @@ def test_warehouse_availability_with_zero_unknown_and_negative_figures(spark, gi
     cases += [(3, 0, True), (-3, 0, False), (-6, -5, True), (6, -5, False)]
     today = {"inventory_date": RUN_DATE, "country": "MX", "period": "202405", "branch_key": "MX|7"}
     source = given(
-        daily_inventory=[{**today, "article_key": f"MX|{sku}", "unit_cases": case[0]} for sku, case in enumerate(cases)],
+        daily_inventory=[
+            {**today, "article_key": f"MX|{sku}", "unit_cases": case[0]} for sku, case in enumerate(cases)
+        ],
         sales_extract=[sale(sku=sku, unit_cases=case[1]) for sku, case in enumerate(cases) if case[1] is not None],
     )
     assert list(by_key(features.inventory_cover(spark, source), "sku", "available").values()) == [c[2] for c in cases]
@@ -111,7 +115,8 @@ def test_regularity_classes(spark, given):
 
     histories = [range(1, 13), range(0, 13), range(1, 7), range(1, 5), range(1, 4), range(-9, 13)]
     lines = [line for customer, ages in enumerate(histories) for line in active(customer, ages)]
-    classes = by_key(features.customer_regularity(spark, given(sales_extract=lines)), "customer_code", "regularity_class")
+    regularity = features.customer_regularity(spark, given(sales_extract=lines))
+    classes = by_key(regularity, "customer_code", "regularity_class")
     assert list(classes.values()) == ["Super", "Frecuente", "Regular", "Riesgo", "Irregular", "Irregular"]
 
 

@@ -28,7 +28,8 @@ def read_value(text: str, kind: str):
 
 def read_plainly(folder: str, layout: layouts.Layout) -> tuple[list[tuple], list[tuple]]:
     accepted, rejected = [], []
-    for key, body in select(folder, f"SELECT file_key, body FROM landing_files WHERE file_key LIKE '%/{layout.prefix}%'"):
+    files = f"SELECT file_key, body FROM landing_files WHERE file_key LIKE '%/{layout.prefix}%'"
+    for key, body in select(folder, files):
         lines = [line for line in re.split("\r?\n", body) if line]
         header, *records = [next(csv.reader([line], delimiter=layout.separator)) for line in lines] or [[]]
         dropped = layout.positional_without
@@ -115,7 +116,7 @@ def test_quoted_fields_stay_whole_however_long(spark):
 
 def test_stock_binds_by_position_and_needs_exactly_four_columns(spark):
     rows = parse(spark, layouts.STOCK_FILES, "a,Fecha,b,c,Database,d\n30,x,7,100,y,-1.5\n30,x,7,100,y,1e3")
-    assert [(row.sku, row.stock_cases, row.reason) for row in rows] == [(100, -1.5, None), (100, None, "bad stock_cases")]
+    assert [row[1:6] for row in rows] == [(30, 7, 100, -1.5, None), (30, 7, 100, None, "bad stock_cases")]
     assert [row.reason for row in parse(spark, layouts.STOCK_FILES, "a,b,c,d,e\n1,2,3,4,5")] == ["unusable header"]
 
 

@@ -91,11 +91,14 @@ def test_ranks_follow_the_dot_products_with_ties_by_sku(spark, block_cells):
     factors = spark.createDataFrame(rows[::-1], "route bigint, kind string, code bigint, factors array<float>")
     scores, blocks = sides["customer"] @ sides["sku"].T, size_blocks(pairs, "route", Model(block_cells=block_cells))
 
+    def ranking(customer, offered):
+        return sorted(np.flatnonzero(offered).tolist(), key=lambda sku: (-scores[customer, sku], sku))
+
     def expected(offered, top=None):
         return [
             (1, customer, sku, float(scores[customer, sku]), rank)
             for customer, row in enumerate(offered)
-            for rank, sku in enumerate(sorted(np.flatnonzero(row).tolist(), key=lambda s: -scores[customer, s])[:top], 1)
+            for rank, sku in enumerate(ranking(customer, row)[:top], 1)
         ]
 
     assert_same_rows(rank_products(factors, blocks).collect(), expected(np.ones_like(ratings)))
@@ -139,7 +142,10 @@ def test_the_holdout_counts_hits_by_their_definition_and_the_model_beats_chance(
         (seen if in_training else later)[route, customer].add(sku)
         if in_training:
             buyers[route][sku] += 1
-    unseen = {key: sorted(buyers[key[0]].keys() - skus, key=lambda s: (-buyers[key[0]][s], s)) for key, skus in seen.items()}
+    unseen = {
+        (route, customer): sorted(buyers[route].keys() - skus, key=lambda sku: (-buyers[route][sku], sku))
+        for (route, customer), skus in seen.items()
+    }
     held_out = {key: later[key] & set(skus) for key, skus in unseen.items() if later[key] & set(skus)}
 
     results = {row[:2]: row for row in modelling.evaluate_ranker_holdout(spark, sample).collect()}
@@ -170,7 +176,8 @@ def test_the_model_recovers_planted_tastes_and_later_lines_do_not_inform_it(spar
 
 
 def test_tuning_prefers_as_many_factors_as_there_are_tastes(spark, given, tmp_path):
-    source, grid = given(sales_extract=four_tastes() + [sale(route=2)]), Grid(factors=(1, 4, 10), regularisations=(0.1,))
+    source = given(sales_extract=[*four_tastes(), sale(route=2)])
+    grid = Grid(factors=(1, 4, 10), regularisations=(0.1,))
     winners = modelling.tune_ranker(spark, source, output=tmp_path, grid=grid)
     assert rows_of(winners, "route", "factors", "pairs") == [(1, 4, 64 * 7), (2, 1, 1)]
     assert winners.where(F.col("mean_reciprocal_rank") > F.col("current_reciprocal_rank")).count() == 1

@@ -42,7 +42,8 @@ def test_a_ranker_chooses_only_within_a_category_and_trend(spark, given, tmp_pat
     ranked = [(f"MX|0030|{SHOPPER}", sku, rank) for rank, sku in enumerate([777, 5, 4, 1, 2, 3], start=1)]
     strangers = [("MX|0030|55", 1, 1), (f"MX|30|{SHOPPER}", 4, 0)]
     stored = f"{tmp_path}/candidates"
-    spark.createDataFrame(ranked * 2 + strangers, "customer_id string, sku bigint, model_rank int").write.parquet(stored)
+    candidates = spark.createDataFrame(ranked * 2 + strangers, "customer_id string, sku bigint, model_rank int")
+    candidates.write.parquet(stored)
     picks = apply_rules(spark, given(**tables), candidates=stored)
     assert rows_of(picks, "category_rank", "category", "sku") == [(1, "WATER", 3), (2, "JUICE", 5)]
 

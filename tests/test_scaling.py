@@ -62,25 +62,21 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 
 def test_only_large_groups_are_salted_and_their_blocks_are_even(spark):
     customers = spark.range(1050).select(F.col("id").alias("customer_code"), (F.col("id") < 1000).alias("hot"))
-    blocks = GroupBlocks(customers.groupBy("hot").count(), "hot", F.col("count") / 200)
+    blocks = GroupBlocks(customers.groupBy("hot").agg(F.count("*").alias("cells")), "hot", max_cells=800)
     sizes = rows_of(blocks.assign(customers).groupBy("hot", "block").count())
     assert [size[:2] for size in sizes] == rows_of(blocks.copy(customers.select("hot").distinct()))
     assert len(sizes) == 1 + 5 and max(count for _, _, count in sizes) < 250
 
 
 def test_an_order_of_rare_length_is_counted_without_building_its_basket(spark):
-    lines = spark.range(1100).selectExpr("1 AS run_date", "'0030' AS compania", "least(id, 100) AS cliente", "id AS line_no")
-    orders = lines.withColumn("producto", (F.col("line_no") < 90).cast("bigint"))
+    orders = spark.range(1100).selectExpr(
+        "1 AS run_date", "30 AS compania", "least(id, 100) AS cliente", "id AS line_no", "int(id < 90) AS producto"
+    )
     assert rows_of(frequent_baskets(orders, order_sizes(orders), 0.05)) == [("0", 10, 101), ("1", 90, 101)]
 
 
 def test_sketches_roll_up_to_nearly_the_true_counts(spark, sample, empty):
-    exact = """
-        SELECT branch, sale_month, count(*), count(DISTINCT (company, customer_code)),
-          count(DISTINCT (company, customer_code, sku))
-        FROM (SELECT *, date_trunc('month', sale_date)::DATE AS sale_month FROM product_lines)
-        WHERE branch IS NOT NULL AND sale_date IS NOT NULL GROUP BY CUBE (branch, sale_month)"""
-    truth = {row[:2]: row[2:] for row in select(sample, exact)}
+    truth = {row[:2]: row[2:] for row in select(sample, "FROM exact_coverage_rollup")}
     estimates = {row[:2]: row[2:] for row in approx_coverage_rollup(spark, sample).collect()}
     assert estimates.keys() == truth.keys()
     for key, (lines, *counts) in truth.items():

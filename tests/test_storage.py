@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routebasket.operators.orders import order_lines
+from routebasket.plans.features import recent_suggestions
 from routebasket.plans.ingestion import load_active_products, load_order_history
 from routebasket.session import session_options
 from routebasket.settings import DEFAULTS
@@ -58,13 +59,13 @@ def orders(spark, count):
     return order_lines(picks.repartition(3), DEFAULTS)
 
 
-def test_order_lines_stand_in_order_across_parts_and_keep_zeros_and_nulls(spark, empty, tmp_path):
+def test_order_lines_stand_in_order_across_parts_and_keep_zeros_and_nulls(spark, tmp_path):
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_order_file(orders(spark, 60), str(tmp_path), TARGET_DATE)
     headers, lines = csv_lines(Path(order_file(tmp_path, TARGET_DATE)))
     assert headers == {ORDER_HEADER}
     assert lines == [f"MX,0030,{['07', '301', ''][n % 3]},{n // 2},,{1000 - n},1,0,2024-05-17" for n in range(60)]
-    history = load_order_history(spark, empty, order_folder=str(tmp_path))
+    history = load_order_history(spark, Inputs(spark, order_folder=tmp_path))
     assert rows_of(history) == [(TARGET_DATE, n + 1, f"MX|0030|{n // 2}", 1000 - n) for n in range(60)]
 
 
@@ -75,18 +76,27 @@ def test_an_empty_rerun_replaces_its_own_date_only(spark, tmp_path):
     assert read_order_file(spark, str(tmp_path), ago(0)).count() == 4
 
 
-def test_a_folder_of_plain_order_files_is_read_without_its_strays(spark, empty, tmp_path):
-    assert load_order_history(spark, empty, order_folder=str(tmp_path)).isEmpty()
-    for name in ["orders_2024-05-15.csv", "orders_2024-04-31.csv", "old_orders_2024-05-10.csv", "orders_2024-05-14.csv.bak"]:
+def test_a_folder_of_plain_order_files_is_read_without_its_strays(spark, tmp_path):
+    assert load_order_history(spark, Inputs(spark, order_folder=tmp_path)).isEmpty()
+    strays = ["orders_2024-04-31.csv", "old_orders_2024-05-10.csv", "orders_2024-05-14.csv.bak"]
+    for name in ["orders_2024-05-15.csv", *strays]:
         (tmp_path / name).write_text(f"{ORDER_HEADER}\nMX,0030,07,5,,100,1,0,2001-01-01\n")
-    assert rows_of(load_order_history(spark, empty, order_folder=str(tmp_path))) == [(ago(1), 1, "MX|0030|5", 100)]
+    assert rows_of(load_order_history(spark, Inputs(spark, order_folder=tmp_path))) == [(ago(1), 1, "MX|0030|5", 100)]
+
+
+def test_a_file_without_lines_still_takes_a_place_among_the_last_runs(spark, tmp_path):
+    for day, count in [(ago(5), 2), (ago(3), 1), (ago(1), 0), (TARGET_DATE, 0)]:
+        write_order_file(orders(spark, count), str(tmp_path), day)
+    two_runs = DEFAULTS.with_rules(suggested_runs=2)
+    barred = recent_suggestions(spark, Inputs(spark, order_folder=tmp_path), settings=two_runs)
+    assert rows_of(barred) == [("MX|0030|0", 1000, 1, ago(3))]
 
 
 def test_a_failed_merge_harms_no_other_run_and_an_empty_one_still_counts(spark, tmp_path):
     table = HistoryTable(spark, f"{tmp_path}/history")
     old = [(ago(1), "a", 1), (ago(1), "a", 1)]
     table.create(spark.createDataFrame([*old, (TARGET_DATE, "b", 2)], "run_date date, customer_id string, sku bigint"))
-    failing = spark.range(1).select(F.raise_error("stopped").cast("string").alias("customer_id"), F.col("id").alias("sku"))
+    failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS customer_id", "id AS sku")
     with pytest.raises(Exception, match="stopped"):
         table.replace_run(TARGET_DATE, failing)
     assert rows_of(table.read().where(F.col("run_date") != F.lit(TARGET_DATE))) == old

@@ -30,7 +30,8 @@ def test_a_cadence_is_due_from_its_last_day_of_rest(spark, given):
 def test_the_scope_decides_who_is_served_and_how_they_are_keyed(spark, given):
     rows = [visit(1), visit(2, company=47), visit(3, company=47, route=2)]
     settings = DEFAULTS.with_scope(country="PE", company=47, routes=(2,))
-    assert rows_of(current_visit_plan(spark, given(visit_plan=rows), settings=settings), "customer_id") == [("PE|0047|3",)]
+    plan = current_visit_plan(spark, given(visit_plan=rows), settings=settings)
+    assert rows_of(plan, "customer_id") == [("PE|0047|3",)]
 
 
 def test_each_projected_visit_restarts_the_cadence(spark, given):
