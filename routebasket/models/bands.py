@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routebasket.operators.partitioning import join_lookup
 from routebasket.settings import Model
 from routebasket.sources.storage import materialize
 
@@ -68,15 +69,15 @@ def band_cuts(pairs: DataFrame, group: str, bands: int) -> DataFrame:
     return maxima.select(group, F.slice("maxima", 1, F.array_size("maxima") - 1).alias("cuts"))
 
 
-def banded_rating(bands: int) -> Column:
+def banded_rating(cuts: str, bands: int) -> Column:
     """The top rating less the ``cuts`` above a row's ``frequency``. One equal to a cut thus moves up."""
-    return bands - F.array_size(F.filter("cuts", lambda cut: cut > F.col("frequency")))
+    return bands - F.array_size(F.filter(cuts, lambda cut: cut > F.col("frequency")))
 
 
 def rate_by_band(pairs: DataFrame, group: str, bands: int) -> DataFrame:
     """Add the group's ``cuts`` and the ``rating`` to stored pairs."""
     cuts = materialize(band_cuts(pairs, group, bands))
-    return pairs.join(cuts, group).withColumn("rating", banded_rating(bands))
+    return join_lookup(pairs, cuts, group).withColumn("rating", banded_rating("cuts", bands))
 
 
 def rate(pairs: DataFrame, group: str, model: Model) -> DataFrame:
@@ -92,7 +93,9 @@ def band_quality(pairs: DataFrame, group: str, fewest: int, most: int) -> DataFr
     A point's mean squared distance to a cluster is its squared distance to the centre plus the cluster's
     variance, so no two pairs are ever compared.
     """
-    trials = _histograms(pairs, group).withColumn("k", F.explode(F.sequence(F.lit(fewest), F.lit(most))))
+    # The histograms are so small that Spark would hand all the clustering to a single task.
+    histograms = _histograms(pairs, group).repartition(pairs.sparkSession.sparkContext.defaultParallelism, group)
+    trials = histograms.withColumn("k", F.explode(F.sequence(F.lit(fewest), F.lit(most))))
     bars = _clustered_bars(trials.where(F.col("k") <= F.array_size("histogram")), group)
     clustering, cluster = Window.partitionBy(group, "k"), Window.partitionBy(group, "k", "cluster_no")
     frequency, weight, size = F.col("frequency"), F.col("pairs"), F.col("size")

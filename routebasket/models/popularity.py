@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routebasket.operators.interactions import model_group
-from routebasket.operators.partitioning import GroupBlocks, rough_count
+from routebasket.operators.partitioning import GroupBlocks, join_lookup, rough_count
 from routebasket.session import side_by_side
 from routebasket.settings import Model
 from routebasket.sources.storage import materialize
@@ -25,7 +25,7 @@ class Popularity:
 
         The join multiplies rows, which the size of its input does not reveal, so large groups are salted.
         """
-        members = self.blocks.spread(self.blocks.assign(customers.join(self.groups, "route")))
+        members = self.blocks.spread(self.blocks.assign(join_lookup(customers, self.groups, "route")))
         return members.join(self.blocks.copy(self.ranking), ["model_group", "block"]).drop("block")
 
 

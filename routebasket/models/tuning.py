@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from routebasket.models.als import Trial, fit_groups, size_blocks
 from routebasket.models.bands import band_cuts, banded_rating
 from routebasket.models.blocks import Block, best_first
+from routebasket.operators.partitioning import join_lookup
 from routebasket.settings import Model, RatingScheme
-from routebasket.sources.storage import materialize_all
+from routebasket.sources.storage import materialize
 
 SETTING_COLUMNS = ("factors", "regularisation", "rating")
 
@@ -29,16 +31,18 @@ class Grid:
 
 def _fold_ratings(pairs: DataFrame, group: str, folds: int, model: Model) -> DataFrame:
     """Add ``<scheme>_<fold>``: the rating when that fold is held out, with bands learnt from the rest."""
-    rated = pairs.withColumn("fold", F.pmod(F.xxhash64("customer_code", "sku", F.lit(model.seed)), F.lit(folds)))
+    dealt = pairs.withColumn("fold", F.pmod(F.xxhash64("customer_code", "sku", F.lit(model.seed)), F.lit(folds)))
     trained_on = {fold: F.col("fold") != fold for fold in range(folds)}
-    cuts = materialize_all(
-        **{f"banded_{fold}": band_cuts(rated.where(kept), group, model.bands) for fold, kept in trained_on.items()}
+    cuts_by_fold = (
+        band_cuts(dealt.where(kept), group, model.bands).withColumnRenamed("cuts", f"cuts_{fold}")
+        for fold, kept in trained_on.items()
     )
+    cuts = materialize(reduce(lambda some, more: some.join(more, group, "full"), cuts_by_fold))
+    ratings = {}
     for fold, kept in trained_on.items():
-        ratings = {f"banded_{fold}": banded_rating(model.bands), f"frequency_{fold}": F.col("frequency")}
-        masked = {name: F.when(kept, rating).otherwise(0) for name, rating in ratings.items()}
-        rated = rated.join(cuts[f"banded_{fold}"], group, "left").withColumns(masked).drop("cuts")
-    return rated
+        ratings[f"banded_{fold}"] = F.when(kept, banded_rating(f"cuts_{fold}", model.bands)).otherwise(0)
+        ratings[f"frequency_{fold}"] = F.when(kept, F.col("frequency")).otherwise(0)
+    return join_lookup(dealt, cuts, group).withColumns(ratings)
 
 
 def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> DataFrame:

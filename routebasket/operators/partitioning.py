@@ -8,25 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routebasket.functions.values import or_zero, total
-from routebasket.sources.storage import materialize
+from routebasket.sources.storage import fits_broadcast, materialize
 
-# As 64-bit keys, this many customers make a broadcast of under 100 MB.
-MAX_BROADCAST_CUSTOMERS = 2_000_000
+# With this many of the most frequent keys set apart, no other key holds over a thousandth of the rows.
+HOT_KEYS = 1000
 
-# Splitting a group has a price, so it starts late; but once it is paid, smaller pieces balance better.
+# A row of group and block count is a few dozen bytes, so this many make a broadcast of a few megabytes.
+MAX_BROADCAST_GROUPS = 100_000
+
+# A load is the most cells that one task may hold. Splitting a group has a price, so it starts only beyond
+# one load; but once that is paid, smaller blocks and tasks balance better.
 BLOCKS_PER_LOAD = 4
 TASKS_PER_LOAD = 16
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table with one row per key, even if a single key holds most of the rows.
+
+    A small lookup is broadcast. With a large one, the rows of the most frequent keys stay where they are
+    and meet a broadcast of just their lookup rows, and only the rest are shuffled.
+    """
+    if fits_broadcast(lookup) or lookup.count() <= HOT_KEYS:
+        return rows.join(F.broadcast(lookup), key, how)
+    if rows.isStreaming:
+        return rows.join(lookup, key, how)
+    hot_keys = F.broadcast(materialize(rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(key)))
+    hot_lookup = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
+    hot_rows, other_rows = (rows.join(hot_keys, key, kind) for kind in ("left_semi", "left_anti"))
+    return hot_rows.join(hot_lookup, key, how).union(other_rows.join(lookup, key, how))
+
+
 def thin_out(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Ahead of a shuffle, drop the rows of all but some stored customers, if those are few enough to broadcast.
 
     Otherwise all rows stay, as dropping them would itself take a shuffle. So this saves work but does
     not replace the join with the customers, which belongs after the rows have been aggregated.
     """
-    if customers.count() > MAX_BROADCAST_CUSTOMERS:
-        return rows
-    return rows.join(F.broadcast(customers.select("customer_code")), "customer_code", "left_semi")
+    codes = customers.select("customer_code")
+    return rows.join(F.broadcast(codes), "customer_code", "left_semi") if fits_broadcast(codes) else rows
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **amounts: Column) -> DataFrame:
@@ -85,7 +104,10 @@ class GroupBlocks:
         load = F.col("cells") / max_cells
         self._total_load, oversized = sizes.agg(total(load), F.count_if(load > 1)).first()
         blocks = F.ceil(load * BLOCKS_PER_LOAD).cast("int").alias("blocks")
-        self.split = materialize(sizes.where(load > 1).select(group, blocks)) if oversized else None
+        self.split = None
+        if oversized:
+            stored = materialize(sizes.where(load > 1).select(group, blocks))
+            self.split = F.broadcast(stored) if oversized <= MAX_BROADCAST_GROUPS else stored
 
     def spread(self, rows: DataFrame, passes: int = 1) -> DataFrame:
         """Shuffle rows by group and ``block`` into as many tasks as ``passes`` over all cells are worth.

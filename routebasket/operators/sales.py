@@ -11,6 +11,7 @@ from routebasket.functions.codes import customer_id, is_code, last_token
 from routebasket.functions.dates import date_from_number, month_start
 from routebasket.functions.text import look_up, strip_text
 from routebasket.functions.values import or_false
+from routebasket.operators.partitioning import join_lookup
 from routebasket.settings import Scope, Settings
 
 ENRICHED_COLUMNS = (
@@ -80,13 +81,11 @@ def clean_labels(lines: DataFrame, brand_aliases: Mapping[str, str]) -> DataFram
 def attach_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
     """Keep the lines of a plan's customers and move them to the planned route, branch and module.
 
-    A line keeps its own branch or module where the plan has none. Pass a stored plan: Spark can then
-    broadcast it while it is small, and split the lines of a huge customer when it is not.
+    A line keeps its own branch or module where the plan has none. The plan should be stored.
     """
     planned = plan.drop("customer_id").withColumnsRenamed({"branch": "planned_branch", "module": "planned_module"})
     return (
-        lines.drop("route")
-        .join(planned, "customer_code")
+        join_lookup(lines.drop("route"), planned, "customer_code")
         .withColumns({name: F.coalesce(f"planned_{name}", name) for name in ("branch", "module")})
         .drop("planned_branch", "planned_module")
     )
@@ -109,9 +108,8 @@ def pilot_sales(sales: DataFrame, pilot_customers: DataFrame, scope: Scope) -> D
     The second test keeps the whole history of a customer who has moved onto one of the routes.
     ``matched_by`` tells which test passed.
     """
-    marked = sales.where(F.col("company") == scope.company).join(
-        pilot_customers.select("customer_code", F.lit(True).alias("in_pilot")), "customer_code", "left"
-    )
+    members = pilot_customers.withColumn("in_pilot", F.lit(True))
+    marked = join_lookup(sales.where(F.col("company") == scope.company), members, "customer_code", "left")
     by_route, by_customer = or_false(F.col("route").isin(*scope.routes)), or_false(F.col("in_pilot"))
     matched_by = F.when(by_route & by_customer, "both").when(by_route, "route").otherwise("customer")
     return marked.where(by_route | by_customer).select(*sales.columns, matched_by.alias("matched_by"))

@@ -33,7 +33,7 @@ class RuleLists:
 
     Attributes:
         weights: the computed ``weight`` of each ``subtrade`` and ``category``, once each.
-        allowed, suggested: ``customer_code`` and ``sku`` pairs in the assortment, and offered lately.
+        allowed: the ``customer_code`` and ``sku`` pairs of the assortment.
         active, blocked: the ``sku`` of the allow list and of the block list.
         in_stock, available: ``branch`` and ``sku`` pairs with enough stock, and with warehouse inventory.
         segments: a ``segment`` per ``customer_code``, to use in place of the plan's.
@@ -41,7 +41,6 @@ class RuleLists:
 
     weights: DataFrame
     allowed: DataFrame
-    suggested: DataFrame
     active: DataFrame
     blocked: DataFrame | None = None
     in_stock: DataFrame | None = None
@@ -51,14 +50,14 @@ class RuleLists:
 
 @dataclass(frozen=True)
 class RuleFacts:
-    """The lookups of the rules, each with one row per key.
+    """What the rules know, apart from the order history.
 
     Attributes:
         customers: ``CUSTOMER_CONTEXT`` per customer.
         weights: per subtrade and category.
         skus: ``category``, ``active`` and ``blocked`` per product.
         route_skus: ``last_sale`` and ``trend_rank`` per route and product.
-        customer_skus: ``allowed``, ``suggested`` and ``bought`` per customer and product.
+        allowed, bought: customer and product pairs in the assortment, and bought lately. They may repeat.
         branch_skus: ``in_stock`` and ``available`` per branch and product, if either rule is on.
     """
 
@@ -66,7 +65,8 @@ class RuleFacts:
     weights: DataFrame
     skus: DataFrame
     route_skus: DataFrame
-    customer_skus: DataFrame
+    allowed: DataFrame
+    bought: DataFrame
     branch_skus: DataFrame | None = None
 
 
@@ -96,13 +96,8 @@ def gather_facts(lines: DataFrame, lists: RuleLists, settings: Settings) -> Rule
         "branch_skus": _memberships(["branch", "sku"], in_stock=lists.in_stock, available=lists.available),
     }
     stored = materialize_all(**{name: rows for name, rows in lookups.items() if rows is not None})
-    customer_skus = _memberships(
-        ["customer_code", "sku"],
-        allowed=thin_out(lists.allowed, stored["customers"]),
-        suggested=lists.suggested,
-        bought=lines.where(F.col("sale_date") > F.lit(settings.days_ago(settings.rules.bought_days))),
-    )
-    return RuleFacts(customer_skus=customer_skus, **stored)
+    bought = lines.where(F.col("sale_date") > F.lit(settings.days_ago(settings.rules.bought_days)))
+    return RuleFacts(allowed=thin_out(lists.allowed, stored["customers"]), bought=bought, **stored)
 
 
 def attach_context(rows: DataFrame, facts: RuleFacts) -> DataFrame:
@@ -110,13 +105,14 @@ def attach_context(rows: DataFrame, facts: RuleFacts) -> DataFrame:
     return rows.join(facts.customers.select("customer_code", "route", "branch"), "customer_code", "left")
 
 
-def attach_evidence(candidates: DataFrame, facts: RuleFacts) -> DataFrame:
+def attach_evidence(candidates: DataFrame, facts: RuleFacts, suggested: DataFrame) -> DataFrame:
     """Add all that ``rule_tests`` looks at to candidates that have their context. No row is lost."""
     evidence = candidates.join(facts.skus, "sku", "left").join(facts.route_skus, ["route", "sku"], "left")
     if facts.branch_skus is not None:
         evidence = evidence.join(facts.branch_skus, ["branch", "sku"], "left")
-    evidence = evidence.join(facts.customer_skus, ["customer_code", "sku"], "left")
-    return evidence.fillna({"trend_rank": NO_TREND_RANK})
+    pair = ["customer_code", "sku"]
+    customer_skus = _memberships(pair, allowed=facts.allowed, suggested=suggested, bought=facts.bought)
+    return evidence.join(customer_skus, pair, "left").fillna({"trend_rank": NO_TREND_RANK})
 
 
 def rule_tests(settings: Settings) -> dict[str, Column]:

@@ -63,18 +63,17 @@ def _choose(run: Run) -> None:
     run.require_finished("prepare")
     run.require_finished("model")
     spark, inputs, settings = run.spark, run.inputs, run.settings
-    lines, candidates, suggested = side_by_side(
-        spark, run.due_sales, lambda: run.table("candidates"), lambda: published_lately(inputs, settings)
-    )
-    weights = read_weights_json(spark, run.path("category_weights"))
+    lines, weights = run.due_sales(), read_weights_json(spark, run.path("category_weights"))
     products = read_csv(spark, run.path("active_products"), "sku bigint, description string")
-    facts, labels, names = side_by_side(
+    candidates, facts, suggested, labels, names = side_by_side(
         spark,
-        lambda: load_facts(inputs, settings, lines, suggested, weights),
+        lambda: run.table("candidates"),
+        lambda: load_facts(inputs, settings, lines, weights),
+        lambda: published_lately(inputs, settings),
         lambda: materialize(customer_labels(lines, settings.run_date)),
         lambda: materialize(descriptions(products)),
     )
-    picks = Screening.of_candidates(candidates, facts, settings).picks()
+    picks = Screening.of_candidates(candidates, facts, suggested, settings).picks()
     write_table(label_picks(picks, labels, names), run.path("picks"))
 
 

@@ -12,7 +12,7 @@ from routebasket.models.evaluation import holdout_hits
 from routebasket.models.ranking import rank_products
 from routebasket.models.tuning import Grid, best_settings, cross_validate
 from routebasket.operators.interactions import dense_indexes, frequencies, model_groups
-from routebasket.operators.partitioning import thin_out
+from routebasket.operators.partitioning import join_lookup, thin_out
 from routebasket.operators.sales import company_lines, complete
 from routebasket.plans.run import Run
 from routebasket.plans.visits import due_customers
@@ -48,7 +48,7 @@ def _train_from_inputs(run: Run) -> None:
     counted = lines.groupBy("customer_code", "sku").agg(F.count_distinct("sale_date").cast("int").alias("frequency"))
     pairs = materialize(counted.join(due, "customer_code"))
     groups = materialize(model_groups(pairs, run.settings.model.min_route_skus))
-    _write_candidates(run, pairs.where(F.col("frequency") > 0).join(groups, "route"))
+    _write_candidates(run, join_lookup(pairs.where(F.col("frequency") > 0), groups, "route"))
 
 
 def generate_candidates(

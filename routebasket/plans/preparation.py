@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from routebasket.operators.interactions import model_groups, route_sizes
+from routebasket.operators.partitioning import join_lookup
 from routebasket.operators.products import active_products, descriptions
 from routebasket.operators.sales import ENRICHED_COLUMNS, company_lines, planned_sales
 from routebasket.operators.weights import category_volumes, tiered_weights
@@ -39,8 +40,9 @@ def enrich_sales(
         plan=current_visit_plan(spark, inputs, settings=settings),
         names=descriptions(active_products(inputs["product_master"], settings.scope)),
     )
-    lines = planned_sales(inputs["sales_extract"], lookups["plan"], settings).join(lookups["names"], "sku", "left")
-    return tables.write_table(lines.select(*ENRICHED_COLUMNS), f"{output_folder(spark, output)}/enriched_sales")
+    lines = planned_sales(inputs["sales_extract"], lookups["plan"], settings)
+    described = join_lookup(lines, lookups["names"], "sku", "left").select(*ENRICHED_COLUMNS)
+    return tables.write_table(described, f"{output_folder(spark, output)}/enriched_sales")
 
 
 def split_by_model_group(
@@ -49,7 +51,8 @@ def split_by_model_group(
     """Size every route, pool those with too few products, and store the sales as ``sales_by_model_group``."""
     lines = company_lines(Inputs.of(spark, source)["sales_extract"], settings)
     routes = materialize(route_sizes(lines, settings.model.min_route_skus))
-    grouped = lines.drop(*OPTIONAL_COLUMNS["sales_extract"]).join(routes.select("route", "model_group"), "route")
+    groups = routes.select("route", "model_group")
+    grouped = join_lookup(lines.drop(*OPTIONAL_COLUMNS["sales_extract"]), groups, "route")
     tables.write_by_model_group(grouped, f"{output_folder(spark, output)}/sales_by_model_group")
     return routes.select("route", "line_count", "customers", "skus", "model_group", "size_rank")
 
@@ -68,7 +71,7 @@ def prepare(run: Run) -> None:
     # Finding the groups reads only the key columns of the sales, which is cheaper than writing them twice.
     groups = model_groups(planned_sales(inputs["sales_extract"], due, settings), settings.model.min_route_skus)
     lines = planned_sales(inputs["sales_extract"], materialize(due.join(groups, "route")), settings)
-    described = lines.join(names, "sku", "left").select(*ENRICHED_COLUMNS, "model_group")
+    described = join_lookup(lines, names, "sku", "left").select(*ENRICHED_COLUMNS, "model_group")
     tables.write_by_model_group(described, run.path("due_sales"))
     tables.write_weights_json(tiered_weights(category_volumes(run.due_sales())), run.path("category_weights"))
 

@@ -5,6 +5,7 @@ The picks are those of ``apply_rules``: from the source's ``candidates`` if it h
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebasket.operators.history import dated_orders
 from routebasket.operators.orders import DETAIL_COLUMNS, LABEL_COLUMNS, customer_labels, label_picks, order_lines
 from routebasket.operators.products import active_products, descriptions
-from routebasket.operators.screening import RULE_LINE_COLUMNS
-from routebasket.plans.preparation import due_lines
-from routebasket.plans.rules import Screening, lines_and_history, rule_inputs, suggested_lately
+from routebasket.plans.rules import Screening, lines_and_history, suggested_lately
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.history_table import HistoryTable
@@ -70,20 +69,26 @@ def recommendation_detail(
     return detail
 
 
+def history_table(inputs: Inputs, settings: Settings, output: str | None) -> HistoryTable:
+    """The ``history`` table of an output folder. On first use it is filled from the order files."""
+    table = HistoryTable(inputs.spark, f"{output_folder(inputs.spark, output)}/history")
+    if not table.exists():
+        table.create(dated_orders(inputs["order_history"], settings.scope))
+    return table
+
+
+def merge_picks(screened: Screening, table: HistoryTable) -> None:
+    """Pick products with the table as their history, and make them its rows of the target date."""
+    suggested = suggested_lately(table.read(), screened.settings, table.runs())
+    picks = replace(screened, suggested=suggested).picks()
+    table.replace_run(screened.settings.target_date, materialize(picks.select("customer_id", "sku")))
+
+
 def merge_run_into_history(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Pick products against the ``history`` table, make them its rows of the target date, and return it.
-
-    On first use the table is filled from the order files.
-    """
+    """Merge a run's picks into the history table, replacing any of the same date, and return the table."""
     inputs = Inputs.of(spark, source)
-    inputs.require(*rule_inputs(settings.rules))
-    lines = due_lines(inputs, settings, RULE_LINE_COLUMNS)
-    table = HistoryTable(spark, f"{output_folder(spark, output)}/history")
-    if not table.exists():
-        table.create(dated_orders(inputs["order_history"], settings.scope))
-    suggested = suggested_lately(table.read(), settings, table.runs())
-    picks = Screening.of_lines(inputs, settings, lines, suggested).picks()
-    table.replace_run(settings.target_date, materialize(picks.select("customer_id", "sku")))
+    screened, table = Screening.of_inputs(inputs, settings), history_table(inputs, settings, output)
+    merge_picks(screened, table)
     return table.read()

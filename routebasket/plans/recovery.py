@@ -18,7 +18,7 @@ from routebasket.operators.selection import PICK_COLUMNS
 from routebasket.plans.daily import suggest_orders
 from routebasket.plans.modelling import generate_candidates
 from routebasket.plans.preparation import due_lines, prepare_due_sales
-from routebasket.plans.publishing import merge_run_into_history
+from routebasket.plans.publishing import history_table, merge_picks
 from routebasket.plans.rules import Screening, rule_inputs, suggested_lately
 from routebasket.plans.run import Run
 from routebasket.plans.visits import back_up_visit_plan
@@ -84,9 +84,11 @@ def upsert_order_history(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Rehearse a rerun: merge a run into the history table, then do it again against the updated table."""
-    inputs, folder = Inputs.of(spark, source), output_folder(spark, output)
-    merge_run_into_history(spark, inputs, settings=settings, output=folder)
-    return merge_run_into_history(spark, inputs, settings=settings, output=folder)
+    inputs = Inputs.of(spark, source)
+    screened, table = Screening.of_inputs(inputs, settings), history_table(inputs, settings, output)
+    merge_picks(screened, table)
+    merge_picks(screened, table)
+    return table.read()
 
 
 def snapshot_visit_plan(

@@ -57,15 +57,12 @@ def published_lately(inputs: Inputs, settings: Settings) -> DataFrame:
     return company_orders(last_runs(orders, settings, inputs.known_runs()), settings.scope)
 
 
-def load_facts(
-    inputs: Inputs, settings: Settings, lines: DataFrame, suggested: DataFrame, weights: DataFrame | None = None
-) -> RuleFacts:
+def load_facts(inputs: Inputs, settings: Settings, lines: DataFrame, weights: DataFrame | None = None) -> RuleFacts:
     """The rules' lookups for stored due sales. Their weights are worked out unless stage one hands them over."""
     rules = settings.rules
     lists = {
         "weights": tiered_weights(category_volumes(lines)) if weights is None else weights,
         "allowed": allowed_pairs(inputs["customer_assortment"], settings.scope),
-        "suggested": suggested,
         "active": inputs["active_skus"],
     }
     if rules.stock_basis is not None:
@@ -93,31 +90,30 @@ def lines_and_history(inputs: Inputs, settings: Settings, extra_columns: Sequenc
 
 @dataclass(frozen=True)
 class Screening:
-    """Candidates with the evidence on each, from which both the verdicts and the picks follow."""
+    """A run's candidates with all that is known about them. Both the verdicts and the picks follow from it."""
 
-    evidence: DataFrame
+    candidates: DataFrame
     facts: RuleFacts
+    suggested: DataFrame
     settings: Settings
 
     @classmethod
-    def of_candidates(cls, candidates: DataFrame, facts: RuleFacts, settings: Settings) -> Screening:
+    def of_candidates(cls, ranked: DataFrame, facts: RuleFacts, suggested: DataFrame, settings: Settings) -> Screening:
         """Screen any ranker's rows of ``customer_id``, ``sku`` and ``model_rank``."""
-        coded = with_customer_code(candidates, settings.scope).select("customer_code", "sku", "model_rank")
-        return cls(screening.attach_evidence(screening.attach_context(coded, facts), facts), facts, settings)
+        coded = with_customer_code(ranked, settings.scope).select("customer_code", "sku", "model_rank")
+        return cls(screening.attach_context(coded, facts), facts, suggested, settings)
 
     @classmethod
     def of_lines(cls, inputs: Inputs, settings: Settings, lines: DataFrame, suggested: DataFrame) -> Screening:
         """Screen the inputs' ``candidates``, or else the popularity ones, against stored due sales."""
         if inputs.is_given("candidates"):
-            return cls.of_candidates(inputs["candidates"], load_facts(inputs, settings, lines, suggested), settings)
+            return cls.of_candidates(inputs["candidates"], load_facts(inputs, settings, lines), suggested, settings)
         facts, popularity = side_by_side(
-            inputs.spark,
-            lambda: load_facts(inputs, settings, lines, suggested),
-            lambda: learn_popularity(lines, settings.model),
+            inputs.spark, lambda: load_facts(inputs, settings, lines), lambda: learn_popularity(lines, settings.model)
         )
         # The customers already carry their context when they fan out, which saves the candidates a join.
         buyers = complete(facts.customers, "first_sale").select("customer_code", "route", "branch")
-        return cls(screening.attach_evidence(popularity.candidates(buyers), facts), facts, settings)
+        return cls(popularity.candidates(buyers), facts, suggested, settings)
 
     @classmethod
     def of_inputs(cls, inputs: Inputs, settings: Settings) -> Screening:
@@ -128,11 +124,14 @@ class Screening:
     def rule_names(self) -> list[str]:
         return list(screening.rule_tests(self.settings))
 
+    def evidence(self) -> DataFrame:
+        return screening.attach_evidence(self.candidates, self.facts, self.suggested)
+
     def verdicts(self) -> DataFrame:
-        return screening.screen(self.evidence, self.settings)
+        return screening.screen(self.evidence(), self.settings)
 
     def picks(self) -> DataFrame:
-        return selection.pick_products(self.evidence, self.facts, self.settings)
+        return selection.pick_products(self.evidence(), self.facts, self.settings)
 
 
 def popularity_candidates(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:

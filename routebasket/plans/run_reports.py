@@ -95,7 +95,7 @@ def compare_rule_variants(spark: SparkSession, source: Source, *, settings: Sett
     inputs, older = Inputs.of(spark, source), segment_file_rules(settings)
     segments = file_segments(inputs["customer_segments"])
     screened = Screening.of_inputs(inputs, settings)
-    evidence = materialize(screened.evidence.where(selection.is_offerable(settings) | selection.is_offerable(older)))
+    evidence = materialize(screened.evidence().where(selection.is_offerable(settings) | selection.is_offerable(older)))
     keyed_customers = screened.facts.customers.withColumn("customer_id", customer_id(settings.scope))
     older_facts = replace(screened.facts, customers=attach_segments(keyed_customers, segments))
     return coverage.compare_picks(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.dates import iso_date
+from routebasket.operators.partitioning import join_lookup
 from routebasket.sources.layouts import Layout
 from routebasket.sources.storage import materialize
 
@@ -43,7 +44,7 @@ def parse_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     headers = lines.groupBy("file_key").agg(
         F.min("place").alias("header_place"), F.min_by("line", "place").alias("header")
     )
-    bound = lines.join(materialize(_bind_header(headers, layout)), "file_key")
+    bound = join_lookup(lines, materialize(_bind_header(headers, layout)), "file_key")
     return _parse_lines(bound.where(F.col("place") != F.col("header_place")), layout)
 
 

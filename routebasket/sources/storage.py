@@ -16,8 +16,7 @@ class SharedPath:
     """A path on any file system that Spark can write to, for the few steps that are not a table's I/O."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -78,8 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, and return that table.
 
     The table outlives any executor, and later steps read only the columns they need. Spark also learns
-    its true size: it broadcasts the table only if that is under the threshold, and otherwise shuffles
-    it afresh, which is the form of join whose hot keys adaptive execution can split.
+    its true size, and so broadcasts it in a join only if that is under the threshold.
     """
     spark = rows.sparkSession
     path = SharedPath(spark, shared_folder(spark)).new_temporary_child()
@@ -87,6 +85,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
     """Materialise independent tables at the same time."""
     spark = next(iter(tables.values())).sparkSession

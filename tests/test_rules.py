@@ -3,6 +3,7 @@
 import pytest
 
 from routebasket import Inputs, Rules, WeightOverride
+from routebasket.operators import partitioning
 from routebasket.plans.rules import apply_rules, screen_candidates
 from routebasket.session import session_options
 from routebasket.settings import DEFAULTS
@@ -68,7 +69,9 @@ def test_each_optional_rule_works_alone(spark, given, switch, expected):
     assert list(by_key(picks, "category_rank", "sku").values()) == expected
 
 
-def test_picks_are_the_same_when_shuffled_salted_and_never_broadcast(spark, awkward):
+def test_picks_are_the_same_on_the_paths_that_large_tables_take(spark, awkward, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEYS", 2)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_GROUPS", 0)
     plain = Inputs(spark, awkward)
     shuffled = Inputs(spark, **{table: plain[table].repartition(3) for table in TABLES})
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -1,22 +1,21 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
-from routebasket import Inputs
+from routebasket.operators import partitioning
 from routebasket.operators.baskets import frequent_baskets, order_sizes
-from routebasket.operators.partitioning import GroupBlocks, running_totals
-from routebasket.operators.sales import planned_sales
+from routebasket.operators.partitioning import GroupBlocks, join_lookup, running_totals
 from routebasket.plans.data_reports import approx_coverage_rollup
 from routebasket.plans.features import stock_cover_by_day
 from routebasket.plans.rules import apply_rules
-from routebasket.plans.visits import current_visit_plan
 from routebasket.session import session_options
-from routebasket.settings import DEFAULTS
 from routebasket.sources.storage import materialize
-from tests.support import final_plan, rows_of, select
+from tests.support import assert_same_rows, final_plan, rows_of, select
 
 
 def test_filters_and_the_column_list_reach_the_sales_scan(spark, sample):
@@ -32,20 +31,17 @@ def test_the_rules_run_in_the_jvm_on_equality_joins_without_rereading_the_extrac
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|sales_extract", final_plan(apply_rules(spark, sample)))
 
 
-def test_the_lines_of_a_huge_customer_are_split_when_the_plan_is_too_large_to_broadcast(spark, sample):
-    plan = materialize(current_visit_plan(spark, sample))
-    hot = F.when(F.dayofyear("sale_date") % 2 == 0, plan.first().customer_code).otherwise(F.col("customer_code"))
-    sales = materialize(Inputs(spark, sample)["sales_extract"].withColumn("customer_code", hot).repartition(8))
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "1m",
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with session_options(spark, scaled_down):
-        assert "skew=true" in final_plan(planned_sales(sales, plan, DEFAULTS))
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_stays_spread_out_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch, how):
+    monkeypatch.setattr(partitioning, "HOT_KEYS", 3)
+    # Keys 0 and 1 hold a third of the rows each, all copies. The lookup knows only the even keys.
+    rows = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 < 2, id % 3, id) AS key")
+    lookup = materialize(spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value"))
+    neither_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, neither_help):
+        joined = join_lookup(rows, lookup, "key", how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in joined], rows_of(rows.join(lookup, "key", how)))
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 10
 
 
 def test_running_totals_carry_over_from_range_to_range(spark):
