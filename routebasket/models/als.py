@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebasket.models.blocks import Block, group_table, normal_equations, solve, to_lists, to_matrix
-from routebasket.operators.partitioning import GroupBlocks, rough_count
+from routebasket.operators.partitioning import GroupBlocks
 from routebasket.settings import Model
 from routebasket.sources.storage import materialize
 
@@ -52,7 +52,8 @@ Report = Callable[[Block, int, Sequence[np.ndarray]], Mapping]
 
 def size_blocks(pairs: DataFrame, group: str, model: Model) -> GroupBlocks:
     """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
-    cells = rough_count("customer_code") * (rough_count("sku") + model.factors**2)
+    customers, skus = (F.approx_count_distinct(name, rsd=0.1) for name in ("customer_code", "sku"))
+    cells = customers * (skus + model.factors**2)
     return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, model.block_cells)
 
 

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.operators.interactions import model_group
-from routebasket.operators.partitioning import GroupBlocks, join_lookup, rough_count
-from routebasket.session import side_by_side
+from routebasket.operators.interactions import model_group, model_groups
+from routebasket.operators.partitioning import GroupBlocks, join_lookup
 from routebasket.settings import Model
-from routebasket.sources.storage import materialize
+from routebasket.sources.storage import materialize_all
 
 
 @dataclass(frozen=True)
@@ -40,20 +39,12 @@ def _ranking(lines: DataFrame, model: Model) -> DataFrame:
         .agg(F.sum("buyers").cast("double").alias("score"))
     )
     by_score = Window.partitionBy("model_group").orderBy(F.desc("score"), "sku")
-    return materialize(scores.withColumn("model_rank", F.row_number().over(by_score)))
-
-
-def _groups(lines: DataFrame, model: Model) -> tuple[DataFrame, GroupBlocks]:
-    skus = F.count_distinct("sku")
-    cells = rough_count("customer_code") * skus
-    routes = materialize(lines.groupBy("route").agg(model_group(skus, model.min_route_skus), cells.alias("cells")))
-    sizes = routes.groupBy("model_group").agg(F.sum("cells").alias("cells"))
-    return routes.drop("cells"), GroupBlocks(sizes, "model_group", model.block_cells)
+    return scores.withColumn("model_rank", F.row_number().over(by_score))
 
 
 def learn_popularity(lines: DataFrame, model: Model) -> Popularity:
     """Learn the baseline from stored lines in which every customer has one route."""
-    (groups, blocks), ranking = side_by_side(
-        lines.sparkSession, lambda: _groups(lines, model), lambda: _ranking(lines, model)
-    )
-    return Popularity(groups, blocks, ranking)
+    learnt = materialize_all(groups=model_groups(lines, model.min_route_skus), ranking=_ranking(lines, model))
+    # The buyers of a group's best seller stand in for its customers, which saves a pass over the lines.
+    sizes = learnt["ranking"].groupBy("model_group").agg((F.max("score") * F.count("*")).alias("cells"))
+    return Popularity(blocks=GroupBlocks(sizes, "model_group", model.block_cells), **learnt)

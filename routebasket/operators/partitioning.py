@@ -53,7 +53,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
     A plain window would sort a whole group in one task. Here the rows are cut into ranges of even size;
     each range is summed apart and starts from the sum of the ranges before it. ``order`` must leave
-    no ties.
+    no ties, and the keys must not be null.
     """
     # The range bounds come from a sample, so the ranges are stored to be the same for both passes.
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
@@ -83,11 +83,6 @@ def last_periods(periods: DataFrame, keys: Sequence[str], period: str, count: in
     return periods.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
 
 
-def rough_count(column: str) -> Column:
-    """Aggregate: distinct values to about a tenth, which is cheap and enough for sizing blocks."""
-    return F.approx_count_distinct(column, 0.1)
-
-
 class GroupBlocks:
     """Salting by size: the customers of each large group are hashed into as many blocks as it needs.
 

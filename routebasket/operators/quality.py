@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebasket.functions.values import or_false, total
+from routebasket.operators.partitioning import join_lookup
 from routebasket.operators.sales import complete, has_sku
 from routebasket.operators.visits import is_due
 from routebasket.settings import Settings
+from routebasket.sources.storage import materialize
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +77,9 @@ def intake_outcomes(sales: DataFrame, plan: DataFrame, settings: Settings) -> Da
 
 def customers_on_idle_routes(plan: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """The planned customers on routes where nobody has bought anything."""
-    buyers = lines.select("customer_code").distinct()
-    selling_routes = plan.join(buyers, "customer_code", "left_semi").select("route").distinct()
-    idle = plan.join(selling_routes, "route", "left_anti")
+    buyers = lines.select("customer_code", F.lit(True).alias("has_bought")).distinct()
+    routes = plan.join(buyers, "customer_code", "left").groupBy("route").agg(F.count("has_bought").alias("buyers"))
+    idle = join_lookup(plan, materialize(routes.where(F.col("buyers") == 0)), "route")
     return idle.select("customer_id", "route", "branch", is_due(settings.target_date).alias("is_due"))
 
 

@@ -13,7 +13,7 @@ from routebasket.operators.sales import ENRICHED_COLUMNS, company_lines, planned
 from routebasket.operators.weights import category_volumes, tiered_weights
 from routebasket.plans.ingestion import audit_input_files
 from routebasket.plans.run import Run
-from routebasket.plans.visits import back_up_visit_plan, current_visit_plan, due_customers
+from routebasket.plans.visits import current_visit_plan, due_customers, write_plan_backup
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources import tables
@@ -66,11 +66,12 @@ def prepare(run: Run) -> None:
         lambda: materialize(due_customers(spark, inputs, settings=settings)),
         lambda: materialize(descriptions(products)),
         lambda: tables.write_csv(products, run.path("active_products")),
-        lambda: back_up_visit_plan(spark, inputs, settings=settings, output=run.output),
+        lambda: write_plan_backup(inputs, settings, run.output),
     )
     # Finding the groups reads only the key columns of the sales, which is cheaper than writing them twice.
     groups = model_groups(planned_sales(inputs["sales_extract"], due, settings), settings.model.min_route_skus)
-    lines = planned_sales(inputs["sales_extract"], materialize(due.join(groups, "route")), settings)
+    grouped_due = materialize(join_lookup(due, materialize(groups), "route"))
+    lines = planned_sales(inputs["sales_extract"], grouped_due, settings)
     described = join_lookup(lines, names, "sku", "left").select(*ENRICHED_COLUMNS, "model_group")
     tables.write_by_model_group(described, run.path("due_sales"))
     tables.write_weights_json(tiered_weights(category_volumes(run.due_sales())), run.path("category_weights"))

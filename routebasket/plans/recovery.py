@@ -22,6 +22,7 @@ from routebasket.plans.publishing import history_table, merge_picks
 from routebasket.plans.rules import Screening, rule_inputs, suggested_lately
 from routebasket.plans.run import Run
 from routebasket.plans.visits import back_up_visit_plan
+from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.storage import output_folder
@@ -30,6 +31,18 @@ from routebasket.sources.tables import date_folder, is_finished, write_table
 DEFAULT_BACKFILL_DAYS = 4
 
 
+def _picks_as_of(inputs: Inputs, day: Settings, history: DataFrame, known_runs: list[date]) -> DataFrame:
+    """The picks of an earlier day, made without the sales that are dated after it."""
+    known = F.isnull("sale_date") | (F.col("sale_date") <= F.lit(day.run_date))
+    as_it_was = inputs.replacing(sales_extract=inputs["sales_extract"].where(known))
+    lines, suggested = side_by_side(
+        inputs.spark,
+        lambda: due_lines(as_it_was, day, RULE_LINE_COLUMNS),
+        lambda: suggested_lately(history, day, known_runs),
+    )
+    return Screening.of_lines(as_it_was, day, lines, suggested).picks().select(*PICK_COLUMNS)
+
+
 def backfill_orders(
     spark: SparkSession,
     source: Source,
@@ -42,7 +55,7 @@ def backfill_orders(
 
     Each day sees the latest extract without the lines dated after it, and the picks of the days before
     it in place of any order files of theirs. A day's picks are stored in ``backfill`` before the next
-    day starts, and days that are already there are not redone.
+    day starts, and a restart resumes at the first day that is not finished there.
     """
     first_date = first_date or settings.days_ago(DEFAULT_BACKFILL_DAYS - 1)
     if first_date > settings.run_date:
@@ -51,22 +64,20 @@ def backfill_orders(
     inputs.require("sales_extract", "visit_plan", *rule_inputs(settings.rules))
     published = dated_orders(inputs["order_history"], settings.scope).select(*HISTORY_COLUMNS)
     history = before = published.where(F.col("run_date") <= F.lit(first_date))
-    folders = {}
+    extract = settings.batch_date or settings.run_date
+    folders, resuming = {}, True
     for offset in range((settings.run_date - first_date).days + 1):
-        day = replace(
-            settings, run_date=first_date + timedelta(days=offset), batch_date=settings.batch_date or settings.run_date
-        )
+        day = replace(settings, run_date=first_date + timedelta(days=offset), batch_date=extract)
         folder = date_folder(table, "target_date", day.target_date)
-        if not is_finished(spark, folder):
-            known = F.isnull("sale_date") | (F.col("sale_date") <= F.lit(day.run_date))
-            as_it_was = inputs.replacing(sales_extract=inputs["sales_extract"].where(known))
-            suggested = suggested_lately(history, day, known_runs=list(folders))
-            screened = Screening.of_lines(as_it_was, day, due_lines(as_it_was, day, RULE_LINE_COLUMNS), suggested)
-            write_table(screened.picks().select(*PICK_COLUMNS), folder)
+        # Once one day is redone, the stored picks of the later ones rest on an outdated history.
+        resuming = resuming and is_finished(spark, folder)
+        if not resuming:
+            write_table(_picks_as_of(inputs, day, history, list(folders)), folder)
         folders[day.target_date] = folder
-        rebuilt = spark.read.option("basePath", table).parquet(*folders.values())
-        history = before.union(rebuilt.select(F.col("target_date").cast("date"), "customer_id", "sku"))
-    return rebuilt.select(F.col("target_date").cast("date"), *PICK_COLUMNS)
+        stored = spark.read.option("basePath", table).parquet(*folders.values())
+        rebuilt = stored.select(F.col("target_date").cast("date"), *PICK_COLUMNS)
+        history = before.union(rebuilt.select("target_date", "customer_id", "sku"))
+    return rebuilt
 
 
 def staged_run_with_restart(

@@ -34,12 +34,18 @@ def route_visit_calendar(
     return visits.visit_calendar(current_visit_plan(spark, source, settings=settings), settings.target_date, days)
 
 
+def write_plan_backup(inputs: Inputs, settings: Settings, output: str) -> str:
+    """Replace the run date's CSV copy of the scoped plan, and return the folder of all dates' copies."""
+    backups = f"{output}/visit_plan_backups"
+    scoped = visits.scope_visits(inputs["visit_plan"], settings.scope)
+    write_csv(scoped, date_folder(backups, "snapshot_date", settings.run_date))
+    return backups
+
+
 def back_up_visit_plan(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store the scoped plan as CSV under the run date, and return the backups of all dates."""
-    backups = f"{output_folder(spark, output)}/visit_plan_backups"
-    scoped = visits.scope_visits(Inputs.of(spark, source)["visit_plan"], settings.scope)
-    write_csv(scoped, date_folder(backups, "snapshot_date", settings.run_date))
+    backups = write_plan_backup(Inputs.of(spark, source), settings, output_folder(spark, output))
     columns = {"snapshot_date": "date", **TABLES["visit_plan"]}
     return read_csv(spark, backups, ddl(columns)).select(*columns)

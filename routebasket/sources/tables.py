@@ -81,8 +81,8 @@ def write_by_model_group(lines: DataFrame, path: str, buckets: int | None = None
         .withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash("model_group"), F.lit(buckets))})
         .sortWithinPartitions("buckets", "bucket", "model_group")
     )
-    stored = write_table(placed, path, ("buckets", "bucket"))
-    if not stored.inputFiles():
+    replacing(placed).partitionBy("buckets", "bucket").parquet(path)
+    if not SharedPath(spark, f"{path}/buckets={buckets}").exists():
         # A partitioned write of no rows leaves no file, and so no schema for the next stage to read.
         write_table(placed.limit(0), path)
 

@@ -80,6 +80,12 @@ def test_an_override_replaces_all_weights_of_its_subtrades_only(spark, given):
     ]
 
 
+def test_an_empty_override_leaves_only_the_default_weight(spark, given):
+    settings = DEFAULTS.with_rules(weight_override=WeightOverride((None,), {}))
+    weights = features.override_category_weights(spark, given(sales_extract=[sale(subtrade=None)]), settings=settings)
+    assert rows_of(weights) == [(None, "WATER", 5, "default")]
+
+
 def test_trend_periods_are_thirty_days_each(spark, given):
     amounts = {-1: 1000, 0: 1, 29: 2, 30: 10, 59: 20, 60: 1000}
     lines = [sale(days_ago=days, net_amount=amount) for days, amount in amounts.items()]

@@ -1,14 +1,17 @@
 """The rules stage on a shop floor small enough to follow by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from routebasket import Inputs, Rules, WeightOverride
 from routebasket.operators import partitioning
+from routebasket.plans.publishing import merge_run_into_history
 from routebasket.plans.rules import apply_rules, screen_candidates
 from routebasket.session import session_options
 from routebasket.settings import DEFAULTS
 from routebasket.sources.schemas import TABLES
-from tests.support import RUN_DATE, assert_same_rows, by_key, order_line, rows_of, sale, select, visit
+from tests.support import RUN_DATE, ago, assert_same_rows, by_key, order_line, rows_of, sale, select, visit
 
 SHOPPER, NEIGHBOUR = 1, 2
 OWN = f"customer_id = 'MX|0030|{SHOPPER}'"
@@ -79,6 +82,14 @@ def test_picks_are_the_same_on_the_paths_that_large_tables_take(spark, awkward,
     assert_same_rows(picks, select(awkward, "FROM apply_rules"))
 
 
+def test_a_merged_run_bars_its_picks_from_the_next_visit(spark, given, tmp_path):
+    source = given(**shop({1: "WATER", 2: "WATER"}))
+    next_week = replace(DEFAULTS, run_date=ago(-7), batch_date=RUN_DATE)
+    merge_run_into_history(spark, source, output=tmp_path)
+    history = merge_run_into_history(spark, source, settings=next_week, output=tmp_path)
+    assert rows_of(history, "run_date", "sku") == [(ago(-1), 1), (ago(-8), 2)]
+
+
 @pytest.mark.parametrize("mistake", [{"stock_basis": "week"}, {"segment_source": "crm"}, {"quotas": {"BLINDAR": 0}}])
 def test_senseless_rules_are_refused(mistake):
     with pytest.raises(ValueError):
