@@ -73,7 +73,7 @@ def history_table(inputs: Inputs, settings: Settings, output: str | None) -> His
     """The ``history`` table of an output folder. On first use it is filled from the order files."""
     table = HistoryTable(inputs.spark, f"{output_folder(inputs.spark, output)}/history")
     if not table.exists():
-        table.create(dated_orders(inputs["order_history"], settings.scope))
+        table.create(dated_orders(inputs.order_lines(), settings.scope))
     return table
 
 

@@ -62,7 +62,7 @@ def backfill_orders(
         raise ValueError(f"the first date {first_date} lies after the run date {settings.run_date}")
     inputs, table = Inputs.of(spark, source), f"{output_folder(spark, output)}/backfill"
     inputs.require("sales_extract", "visit_plan", *rule_inputs(settings.rules))
-    published = dated_orders(inputs["order_history"], settings.scope).select(*HISTORY_COLUMNS)
+    published = dated_orders(inputs.order_lines(), settings.scope).select(*HISTORY_COLUMNS)
     history = before = published.where(F.col("run_date") <= F.lit(first_date))
     extract = settings.batch_date or settings.run_date
     folders, resuming = {}, True

@@ -53,7 +53,7 @@ def suggested_lately(history: DataFrame, settings: Settings, known_runs: Sequenc
 
 def published_lately(inputs: Inputs, settings: Settings) -> DataFrame:
     """The pairs that the published order files bar from the next run."""
-    orders = dated_orders(inputs["order_history"], settings.scope)
+    orders = dated_orders(inputs.order_lines(), settings.scope)
     return company_orders(last_runs(orders, settings, inputs.known_runs()), settings.scope)
 
 

@@ -38,7 +38,7 @@ class Inputs:
 
     A table is read from ``<folder>/<name>.parquet`` unless a keyword gives another Parquet path or a
     DataFrame for it, such as a catalogue table or ``spark.read.jdbc(...)``. With ``order_folder``, the
-    order history is read from the files that earlier runs published there.
+    order history is read from the files published there, afresh on every use, since each run adds one.
     """
 
     def __init__(
@@ -47,6 +47,8 @@ class Inputs:
         unknown = sorted(tables.keys() - TABLES.keys() - OPTIONAL_TABLES.keys())
         if unknown:
             raise InputError(f"unknown input tables: {', '.join(unknown)}")
+        if order_folder and "order_history" in tables:
+            raise InputError("give either order_history or an order folder, not both")
         self.spark = spark
         self._folder = folder
         self._order_folder = order_folder
@@ -58,6 +60,8 @@ class Inputs:
         return source if isinstance(source, Inputs) else cls(spark, str(source))
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self._is_in_order_folder(table):
+            return read_order_folder(self.spark, self._order_folder)
         if table not in self._opened:
             self._opened[table] = conform(self._open(table), table)
         return self._opened[table]
@@ -75,11 +79,18 @@ class Inputs:
                 return str(problem)
             return None
 
-        unopened = (partial(problem_with, table) for table in tables if table not in self._opened)
-        problems = [problem for problem in side_by_side(self.spark, *unopened) if problem]
+        unchecked = (table for table in tables if table not in self._opened and not self._is_in_order_folder(table))
+        outcomes = side_by_side(self.spark, *(partial(problem_with, table) for table in unchecked))
+        problems = [problem for problem in outcomes if problem]
         if problems:
             raise InputError("; ".join(problems))
 
+    def order_lines(self) -> DataFrame:
+        """The ``order_history`` for uses that need no ``line_no``, which is costly to derive for real files."""
+        if self._order_folder:
+            return read_order_folder(self.spark, self._order_folder, numbered=False)
+        return self["order_history"]
+
     def known_runs(self) -> list[date]:
         """The dates in the order folder. A table of order lines cannot show a run that suggested nothing."""
         return published_dates(self.spark, self._order_folder) if self._order_folder else []
@@ -88,12 +99,13 @@ class Inputs:
         """These inputs with other locations or rows for some tables."""
         return Inputs(self.spark, self._folder, self._order_folder, **{**self._given, **self._opened, **tables})
 
+    def _is_in_order_folder(self, table: str) -> bool:
+        return table == "order_history" and bool(self._order_folder)
+
     def _open(self, table: str) -> DataFrame:
         given = self._given.get(table)
         if isinstance(given, DataFrame):
             return given
-        if given is None and table == "order_history" and self._order_folder:
-            return read_order_folder(self.spark, self._order_folder)
         if given is None and self._folder is None:
             raise InputError(f"no location is given for input {table}")
         path = str(given or f"{self._folder}/{table}.parquet")

@@ -62,20 +62,21 @@ def published_dates(spark: SparkSession, folder: str) -> list[date]:
     return dates
 
 
-def read_order_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_order_folder(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The lines of all dated order files in a folder, each with its ``file_name`` and ``line_no``.
 
-    Single files and folders of parts are both read. Without either, the result is empty.
+    Single files and folders of parts are both read. Without either, the result is empty. Numbering takes
+    a sort of all lines; without it ``line_no`` is null, and a filter on the name skips whole files.
     """
     dated_files = [order_file(folder, day) for day in published_dates(spark, folder)]
     if not dated_files:
         return spark.createDataFrame([], ddl({"file_name": "string", "line_no": "bigint", **ORDER_COLUMNS}))
     lines = spark.read.csv(dated_files, ddl(ORDER_COLUMNS), header=True, enforceSchema=False, mode="FAILFAST")
     path = F.col("_metadata.file_path")
-    placed = lines.select(
-        F.regexp_extract(path, r".*/(orders_[^/]+\.csv)(/|\z)", 1).alias("file_name"),
-        F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        *ORDER_COLUMNS,
-    )
-    numbered = number_rows(materialize(placed), ["file_name"], [F.col("place")], "line_no")
-    return numbered.select("file_name", "line_no", *ORDER_COLUMNS)
+    file_name = F.regexp_extract(path, r".*/(orders_[^/]+\.csv)(/|\z)", 1).alias("file_name")
+    if not numbered:
+        return lines.select(file_name, F.lit(None).cast("bigint").alias("line_no"), *ORDER_COLUMNS)
+    place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    placed = materialize(lines.select(file_name, place, *ORDER_COLUMNS))
+    in_order = number_rows(placed, ["file_name"], [F.col("place")], "line_no")
+    return in_order.select("file_name", "line_no", *ORDER_COLUMNS)

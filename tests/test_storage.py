@@ -92,6 +92,14 @@ def test_a_file_without_lines_still_takes_a_place_among_the_last_runs(spark, tmp
     assert rows_of(barred) == [("MX|0030|0", 1000, 1, ago(3))]
 
 
+def test_inputs_that_are_kept_see_the_files_of_later_runs(spark, tmp_path):
+    inputs = Inputs(spark, order_folder=tmp_path)
+    for runs, day in enumerate([ago(2), ago(1)], start=1):
+        write_order_file(orders(spark, 1), str(tmp_path), day)
+        assert rows_of(recent_suggestions(spark, inputs), "runs") == [(runs,)]
+        assert load_order_history(spark, inputs).count() == runs
+
+
 def test_a_failed_merge_harms_no_other_run_and_an_empty_one_still_counts(spark, tmp_path):
     table = HistoryTable(spark, f"{tmp_path}/history")
     old = [(ago(1), "a", 1), (ago(1), "a", 1)]
