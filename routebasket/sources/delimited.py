@@ -25,7 +25,8 @@ def parse_bodies(files: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` and the ``line`` itself.
     """
     mine = files.where(F.substring_index("file_key", "/", -1).startswith(layout.prefix))
-    split = mine.select("file_key", F.array_remove(F.split("body", r"\r?\n"), "").alias("lines"))
+    text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    split = mine.select("file_key", F.array_remove(F.split(text, "\n"), "").alias("lines"))
     bound = _bind_header(split.withColumn("header", F.get("lines", 0)), layout)
     lines = bound.select("file_key", "width", "positions", F.posexplode_outer("lines").alias("place", "line"))
     return _parse_lines(lines.where(F.col("place") > 0), layout)
