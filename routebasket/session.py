@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,7 +37,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that none leaves the cluster idle for the others."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

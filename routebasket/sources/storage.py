@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from routebasket.session import side_by_side
 
+# The folder of each working table that this process has made. No other folder is ever released.
+_working_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+
 
 class SharedPath:
     """A path on any file system that Spark can write to, for the few steps that are not a table's I/O."""
@@ -55,6 +63,15 @@ class SharedPath:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    def remove(self) -> None:
+        """Remove a file or folder. Only for those that this run has made itself."""
+        self._files.delete(self._path, True)
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='routebasket-')}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's place in the folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -63,8 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="routebasket-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return f"{folder.rstrip('/')}/routebasket"
 
 
@@ -73,7 +89,9 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen).rstrip("/") if chosen else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once into a Parquet table in the shared folder, and return that table.
 
     The table outlives any executor, and later steps read only the columns they need. Spark also learns
@@ -81,8 +99,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = SharedPath(spark, shared_folder(spark)).new_temporary_child()
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").partitionBy(*partition_by).options(**(options or {})).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _working_folders[table] = SharedPath(spark, path)
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _working_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Free every table that is materialised inside a ``with`` block when the block ends."""
+    made: list[DataFrame] = []
+    outer = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        release(*made)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
