@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from routebasket.llm import bpe
 from routebasket.llm.documents import read_table, whole_text
+from routebasket.llm.jaccard import Similarity, similarity_classes
 from routebasket.llm.lines import LineRule, dedup_lines
+from routebasket.llm.repeats import remove_repeats
 from routebasket.llm.search import top_k
 from routebasket.llm.secrets import scan_secrets
 from routebasket.llm.sharding import assign_shards
@@ -28,6 +30,11 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links, for four-word shingles and a similarity of 85%."""
+    return similarity_classes(_documents(spark, folder), Similarity(words=4, percent=85))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best other vectors, by inner product, for each vector whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
@@ -77,3 +84,14 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(entries, 16).select(
         *entries.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes and runs that lie in repeats of 200 bytes or more, and the SHA-256 of the rest."""
+    return remove_repeats(_documents(spark, folder), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
