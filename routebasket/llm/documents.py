@@ -34,7 +34,7 @@ def with_verdict(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
     key = unused_name(docs, "identity")
     keyed = verdicts.select(F.struct(*IDENTITY).alias(key), name)
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    return docs.drop(name).join(keyed, own == F.col(key), "left").drop(key)
+    return docs.drop(name).withColumn(key, own).join(keyed, key, "left").drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

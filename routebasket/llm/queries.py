@@ -9,17 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.llm import bpe
+from routebasket.llm.decontamination import find_leaks
 from routebasket.llm.documents import read_table, whole_text
+from routebasket.llm.extraction import extract_main_text, fit_labeller
 from routebasket.llm.jaccard import Similarity, similarity_classes
 from routebasket.llm.lines import LineRule, dedup_lines
 from routebasket.llm.repeats import remove_repeats
 from routebasket.llm.search import top_k
 from routebasket.llm.secrets import scan_secrets
 from routebasket.llm.sharding import assign_shards
+from routebasket.llm.toxicity import fit_toxicity, toxicity_score
 
 SHARED_LINES = LineRule(min_chars=20, min_documents=3, keep="last")
 TOKENIZER = "byte_bpe_50k.json"
 BASE_SECRET_KINDS = ("assign", "access", "hex")
+TOXIC_FROM = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +34,15 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from. A third of the ids, chosen by checksum, is held out to judge them."""
+    return read_table(spark, folder, "labels").where(~_held_out())
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component and number of links, for four-word shingles and a similarity of 85%."""
     return similarity_classes(_documents(spark, folder), Similarity(words=4, percent=85))
@@ -58,6 +71,21 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it contains benchmark items, and which."""
+    items = F.array_distinct("leaks.item_id")
+    return find_leaks(_documents(spark, folder), read_table(spark, folder, "benchmark")).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), _count(items).alias("n_items"), items.alias("item_ids")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts and a digest of the three base kinds of secret, and all spans as text."""
 
@@ -95,3 +123,11 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from learning."""
+    docs = _documents(spark, folder)
+    score = toxicity_score(F.col("text"), fit_toxicity(docs, training_labels(spark, folder)))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
