@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routebasket.functions.values import or_zero, total
 from routebasket.sources.storage import fits_broadcast, materialize
 
-# With this many of the most frequent keys set apart, no other key holds over a thousandth of the rows.
+# With this many of the most frequent keys salted, no other key holds over a thousandth of the rows.
 HOT_KEYS = 1000
+STREAM_SALTS = 16
+
+# At most 16 MB of rows. With ten million customers in it, one in seven of the others passes.
+BITMAP_WORDS = 1 << 20
 
 # A row of group and block count is a few dozen bytes, so this many make a broadcast of a few megabytes.
 MAX_BROADCAST_GROUPS = 100_000
@@ -22,30 +28,65 @@ BLOCKS_PER_LOAD = 4
 TASKS_PER_LOAD = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a stored table may be broadcast: by the session's threshold, or for having very few rows."""
+    return fits_broadcast(lookup) or lookup.count() <= HOT_KEYS
+
+
+def _salt_counts(counts: DataFrame, key: str, salts: int) -> DataFrame:
+    """Share out some salts among the most frequent keys, in proportion to their rows."""
+    hottest = counts.select(key, "count").orderBy(F.desc("count")).limit(HOT_KEYS).toArrow()
+    rows = hottest["count"].to_numpy()
+    shares = pa.array(np.ceil(salts * rows / rows.sum()), pa.int32())
+    return counts.sparkSession.createDataFrame(pa.table({key: hottest[key], "salts": shares}))
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a stored table with one row per key, even if a single key holds most of the rows.
 
-    A small lookup is broadcast. With a large one, the rows of the most frequent keys stay where they are
-    and meet a broadcast of just their lookup rows, and only the rest are shuffled.
+    A small lookup is broadcast. With a large one, the rows of the most frequent keys are salted, and their
+    lookup rows are copied for each salt. A stream cannot be counted, so all its keys are salted.
+
+    Args:
+        spread_by: columns whose values choose a row's salt. By default the task that holds the row does.
+        counts: each key's ``count`` of rows, if the caller has it. This saves a pass over the rows.
     """
-    if fits_broadcast(lookup) or lookup.count() <= HOT_KEYS:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if rows.isStreaming:
-        return rows.join(lookup, key, how)
-    hot_keys = F.broadcast(materialize(rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(key)))
-    hot_lookup = F.broadcast(lookup.join(hot_keys, key, "left_semi"))
-    hot_rows, other_rows = (rows.join(hot_keys, key, kind) for kind in ("left_semi", "left_anti"))
-    return hot_rows.join(hot_lookup, key, how).union(other_rows.join(lookup, key, how))
+        rows, lookup = (side.withColumn("salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        counts = rows.groupBy(key).count() if counts is None else counts
+        hot = _salt_counts(counts, key, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows, lookup = (side.join(F.broadcast(hot), key, "left").fillna({"salts": 1}) for side in (rows, lookup))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by or [F.spark_partition_id()]), F.col("salts")))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [key, "salt"], how).drop("salt")
 
 
 def thin_out(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Ahead of a shuffle, drop the rows of all but some stored customers, if those are few enough to broadcast.
+    """Ahead of a shuffle, drop rows that belong to none of some stored customers.
 
-    Otherwise all rows stay, as dropping them would itself take a shuffle. So this saves work but does
-    not replace the join with the customers, which belongs after the rows have been aggregated.
+    Customers too many to broadcast are sent as a bitmap of their hashed codes, which lets some other rows
+    through. So this saves work but does not replace the join with the customers.
     """
     codes = customers.select("customer_code")
-    return rows.join(F.broadcast(codes), "customer_code", "left_semi") if fits_broadcast(codes) else rows
+    if fits_broadcast(codes):
+        return rows.join(F.broadcast(codes), "customer_code", "left_semi")
+    hashed = F.hash("customer_code")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)), hashed.bitwiseAND(63)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = codes.groupBy(word.alias("bitmap_word")).agg(bits.alias("bitmap_bits"))
+    tested = rows.withColumn("bitmap_word", word).join(F.broadcast(bitmap), "bitmap_word")
+    return tested.where(F.getbit("bitmap_bits", bit) == 1).select(*rows.columns)
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **amounts: Column) -> DataFrame:
