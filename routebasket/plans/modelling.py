@@ -56,11 +56,11 @@ def generate_candidates(
 ) -> DataFrame:
     """Stage two: train a recommender per model group and rank all its products for each customer.
 
-    It reads the model groups that stage one stored in ``output``. Where there are none, it takes just
-    the columns that it needs from the sales and the plan.
+    It reads the model groups that stage one stored in ``output``, and fails unless that stage has finished
+    with the same settings. Without ``output``, it takes the columns that it needs from the sales and the plan.
     """
     run = Run.of(spark, source, settings, output)
-    if "prepare" in run.finished_stages():
+    if output:
         run.perform("model", train_and_rank)
     else:
         run.inputs.require("sales_extract", "visit_plan")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from routebasket.operators.selection import PICK_COLUMNS
 from routebasket.plans.daily import suggest_orders
 from routebasket.plans.modelling import generate_candidates
 from routebasket.plans.preparation import due_lines, prepare_due_sales
+from routebasket.plans.progress import Progress
 from routebasket.plans.publishing import history_table, merge_picks
 from routebasket.plans.rules import Screening, rule_inputs, suggested_lately
 from routebasket.plans.run import Run
@@ -25,22 +27,23 @@ from routebasket.plans.visits import back_up_visit_plan
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
-from routebasket.sources.storage import output_folder
+from routebasket.sources.storage import output_folder, working_scope
 from routebasket.sources.tables import date_folder, is_finished, write_table
 
 DEFAULT_BACKFILL_DAYS = 4
 
 
-def _picks_as_of(inputs: Inputs, day: Settings, history: DataFrame, known_runs: list[date]) -> DataFrame:
-    """The picks of an earlier day, made without the sales that are dated after it."""
+def _store_picks_as_of(inputs: Inputs, day: Settings, history: DataFrame, known_runs: list[date], folder: str) -> None:
+    """Store the picks of an earlier day, made without the sales that are dated after it."""
     known = F.isnull("sale_date") | (F.col("sale_date") <= F.lit(day.run_date))
     as_it_was = inputs.replacing(sales_extract=inputs["sales_extract"].where(known))
-    lines, suggested = side_by_side(
-        inputs.spark,
-        lambda: due_lines(as_it_was, day, RULE_LINE_COLUMNS),
-        lambda: suggested_lately(history, day, known_runs),
-    )
-    return Screening.of_lines(as_it_was, day, lines, suggested).picks().select(*PICK_COLUMNS)
+    with working_scope():
+        lines, suggested = side_by_side(
+            inputs.spark,
+            lambda: due_lines(as_it_was, day, RULE_LINE_COLUMNS),
+            lambda: suggested_lately(history, day, known_runs),
+        )
+        write_table(Screening.of_lines(as_it_was, day, lines, suggested).picks().select(*PICK_COLUMNS), folder)
 
 
 def backfill_orders(
@@ -55,7 +58,8 @@ def backfill_orders(
 
     Each day sees the latest extract without the lines dated after it, and the picks of the days before
     it in place of any order files of theirs. A day's picks are stored in ``backfill`` before the next
-    day starts, and a restart resumes at the first day that is not finished there.
+    day starts. A restart reuses a day only if it was finished with the same settings and first date, and
+    after the very picks that the day before it now has.
     """
     first_date = first_date or settings.days_ago(DEFAULT_BACKFILL_DAYS - 1)
     if first_date > settings.run_date:
@@ -65,14 +69,16 @@ def backfill_orders(
     published = dated_orders(inputs.order_lines(), settings.scope).select(*HISTORY_COLUMNS)
     history = before = published.where(F.col("run_date") <= F.lit(first_date))
     extract = settings.batch_date or settings.run_date
-    folders, resuming = {}, True
+    folders, predecessor = {}, None
     for offset in range((settings.run_date - first_date).days + 1):
         day = replace(settings, run_date=first_date + timedelta(days=offset), batch_date=extract)
         folder = date_folder(table, "target_date", day.target_date)
-        # Once one day is redone, the stored picks of the later ones rest on an outdated history.
-        resuming = resuming and is_finished(spark, folder)
-        if not resuming:
-            write_table(_picks_as_of(inputs, day, history, list(folders)), folder)
+        predecessor = Progress(spark, f"{folder}/_progress.json").perform(
+            step=day.run_date.isoformat(),
+            basis=repr((day, first_date, predecessor and predecessor.write_id)),
+            work=partial(_store_picks_as_of, inputs, day, history, list(folders), folder),
+            resume=is_finished(spark, folder),
+        )
         folders[day.target_date] = folder
         stored = spark.read.option("basePath", table).parquet(*folders.values())
         rebuilt = stored.select(F.col("target_date").cast("date"), *PICK_COLUMNS)
@@ -105,8 +111,11 @@ def upsert_order_history(
 def snapshot_visit_plan(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Rehearse the plan's backups: store it for the day before, for the run date, and for that date again."""
-    inputs, folder = Inputs.of(spark, source), output_folder(spark, output)
+    """Rehearse the plan's backups: store it for the day before, for the run date, and for that date again.
+
+    The copies go to ``rehearsal`` in the output folder, so that the real backup of the day before is safe.
+    """
+    inputs, folder = Inputs.of(spark, source), f"{output_folder(spark, output)}/rehearsal"
     back_up_visit_plan(spark, inputs, settings=replace(settings, run_date=settings.days_ago(1)), output=folder)
     back_up_visit_plan(spark, inputs, settings=settings, output=folder)
     return back_up_visit_plan(spark, inputs, settings=settings, output=folder)

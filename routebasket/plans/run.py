@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-import json
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebasket.plans.progress import Mark, Progress
 from routebasket.settings import Settings
 from routebasket.sources.inputs import InputError, Inputs, Source
-from routebasket.sources.storage import SharedPath, output_folder
+from routebasket.sources.storage import output_folder, working_scope
 from routebasket.sources.tables import read_model_groups
 
-log = logging.getLogger(__name__)
-
 # Every stage that a variant of the daily job may have, in order.
-STAGES = ("extract", "prepare", "model", "rules", "publish")
+STAGES = ("ingest", "extract", "prepare", "model", "rules", "publish")
 
 
 @dataclass(frozen=True)
 class Run:
-    """A run's inputs, settings and output folder. Its working files lie in ``runs/<run date>`` there."""
+    """A run's inputs, settings and output folder. Its working files lie in ``runs/<run date>`` there.
+
+    ``origin`` tells apart runs whose settings are equal but whose inputs are gathered in different ways.
+    """
 
     inputs: Inputs
     settings: Settings
     output: str
+    origin: str = ""
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, settings: Settings, output: str | None) -> Run:
@@ -45,36 +46,36 @@ class Run:
     def due_sales(self, model_group: str | None = None) -> DataFrame:
         return read_model_groups(self.spark, self.path("due_sales"), model_group)
 
-    def finished_stages(self) -> list[str]:
-        return list(self._progress())
-
     def require_finished(self, stage: str) -> None:
-        """Refuse to read a stage's files unless it has run to its end."""
-        if stage not in self._progress():
-            raise InputError(f"stage {stage} of the run of {self.settings.run_date} has not finished in {self.output}")
+        """Refuse to read a stage's files unless it has run to its end, with this run's settings."""
+        mark, name = self._progress().marks().get(stage), f"stage {stage} of the run of {self.settings.run_date}"
+        if mark is None:
+            raise InputError(f"{name} has not finished in {self.output}")
+        if mark.basis != self._basis(stage):
+            raise InputError(f"{name} in {self.output} was made with other settings: {mark.basis}")
 
-    def perform(self, stage: str, work: Callable[[Run], None], resume: bool = False) -> None:
-        """Do a stage's work, unless ``resume`` is set and it has been done with these same settings.
+    def perform(self, stage: str, work: Callable[[Run], None], resume: bool = False) -> Mark:
+        """Do a stage's work and free its working tables. Later stages then no longer count as finished.
 
-        Before any file is replaced, this stage and all later ones lose their mark. A stop can therefore
-        leave partial or outdated files, but never ones that pass for finished.
+        With ``resume``, a stage is skipped if it has finished with the same values of the settings it uses.
         """
-        if resume and self._progress().get(stage) == repr(self.settings):
-            log.info("stage %s is already finished", stage)
-            return
-        earlier = {name: mark for name, mark in self._progress().items() if name in STAGES[: STAGES.index(stage)]}
-        self._record(earlier)
-        log.info("stage %s starts", stage)
-        work(self)
-        self._record({**earlier, stage: repr(self.settings)})
-
-    def _progress(self) -> dict[str, str]:
-        record = SharedPath(self.spark, self.path("progress.json"))
-        try:
-            return json.loads(record.read_text()) if record.exists() else {}
-        except ValueError:
-            log.warning("the progress record was cut short, so no stage counts as finished")
-            return {}
-
-    def _record(self, progress: dict[str, str]) -> None:
-        SharedPath(self.spark, self.path("progress.json")).write_text(json.dumps(progress, indent=2))
+
+        def scoped_work() -> None:
+            with working_scope():
+                work(self)
+
+        return self._progress().perform(stage, self._basis(stage), scoped_work, resume, STAGES[: STAGES.index(stage)])
+
+    def _basis(self, stage: str) -> str:
+        """The settings on which a stage's files depend, through the stages before it too."""
+        settings, reached = self.settings, STAGES[: STAGES.index(stage) + 1]
+        first_used_by = {
+            "ingest": (self.origin, settings.batch, settings.scope),
+            "prepare": (settings.brand_aliases, settings.model.min_route_skus),
+            "model": settings.model,
+            "rules": settings.rules,
+        }
+        return repr([used for name, used in first_used_by.items() if name in reached])
+
+    def _progress(self) -> Progress:
+        return Progress(self.spark, self.path("progress.json"))

@@ -13,8 +13,10 @@ from routebasket.plans.modelling import generate_candidates
 from routebasket.plans.preparation import prepare_due_sales
 from routebasket.plans.run import Run
 from routebasket.plans.run_reports import run_summary
+from routebasket.plans.visits import back_up_visit_plan
 from routebasket.settings import DEFAULTS
 from routebasket.sources.inputs import InputError
+from routebasket.sources.storage import SharedPath, shared_folder
 from tests.awkward import awkward_tables
 from tests.support import (
     RUN_DATE,
@@ -25,6 +27,7 @@ from tests.support import (
     file_stamps,
     order_line,
     rows_of,
+    sale,
     select,
     visit,
 )
@@ -148,3 +151,80 @@ def test_a_backfill_equals_the_daily_rules_run_in_turn_and_can_be_resumed(spark,
     finished = file_stamps(tmp_path)
     assert_same_rows(recovery.backfill_orders(spark, source, output=tmp_path).collect(), expected)
     assert finished.items() <= file_stamps(tmp_path).items()
+
+
+@pytest.fixture
+def daily_visits(given) -> str:
+    """One customer who is visited every day and may be offered product 1 or, failing that, product 2."""
+    skus = (1, 2)
+    return given(
+        sales_extract=[sale(customer, sku, days_ago) for sku in skus for customer, days_ago in ((1, 40), (2, 5))],
+        visit_plan=[visit(customer, visit_days="1;2;3;4;5") for customer in (1, 2)],
+        customer_assortment=[{"customer_code": 1, "company": 30, "sku": sku} for sku in skus],
+        stock_snapshot=[{"company": 30, "branch": 7, "sku": sku, "stock_cases": 100} for sku in skus],
+        active_skus=[{"sku": sku} for sku in skus],
+        blocked_skus=[{"sku": 1}],
+    )
+
+
+def test_a_backfill_day_is_redone_after_a_stop_that_followed_a_new_earlier_day(spark, daily_visits, tmp_path):
+    def backfill(last_age, first_age):
+        last = replace(DEFAULTS, run_date=ago(last_age), batch_date=RUN_DATE)
+        picks = recovery.backfill_orders(spark, daily_visits, settings=last, output=tmp_path, first_date=ago(first_age))
+        return rows_of(picks, "target_date", "sku")
+
+    assert backfill(0, 0) == [(TARGET_DATE, 1)]
+    assert backfill(1, 1) == [(RUN_DATE, 1)]
+    assert backfill(0, 1) == [(RUN_DATE, 1), (TARGET_DATE, 2)]
+
+
+def test_a_backfill_follows_changed_settings_and_keeps_no_working_table(spark, daily_visits, tmp_path):
+    def working_tables():
+        return SharedPath(spark, f"{shared_folder(spark)}/work-*").matches()
+
+    before = working_tables()
+    for settings, sku in [(DEFAULTS, 1), (DEFAULTS.with_rules(check_block_list=True), 2)]:
+        picks = recovery.backfill_orders(spark, daily_visits, settings=settings, output=tmp_path, first_date=RUN_DATE)
+        assert rows_of(picks, "sku") == [(sku,)]
+    assert working_tables() == before
+
+
+def test_a_failed_preparation_stops_the_model_stage(spark, daily_visits, tmp_path):
+    inputs = Inputs(spark, daily_visits)
+    failing = inputs["sales_extract"].withColumn("category", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        prepare_due_sales(spark, inputs.replacing(sales_extract=failing), output=tmp_path)
+    with pytest.raises(InputError, match="stage prepare .* has not finished"):
+        generate_candidates(spark, inputs, output=tmp_path)
+
+
+def test_a_stage_refuses_the_files_of_another_scope(spark, daily_visits, tmp_path):
+    prepare_due_sales(spark, daily_visits, output=tmp_path)
+    for stage in (generate_candidates, daily.finish_orders):
+        with pytest.raises(InputError, match="other settings"):
+            stage(spark, daily_visits, settings=DEFAULTS.with_scope(company=31), output=tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("changed", "first_redone"),
+    [
+        (DEFAULTS.with_rules(other_quota=2), "rules"),
+        (DEFAULTS.with_model(factors=3), "model"),
+        (DEFAULTS.with_model(min_route_skus=3), "prepare"),
+    ],
+)
+def test_a_resumed_run_starts_at_the_first_stage_that_uses_a_changed_setting(spark, tmp_path, changed, first_redone):
+    stages, done = ["prepare", "model", "rules", "publish"], []
+    for settings in (DEFAULTS, changed):
+        for stage in stages:
+            Run(Inputs(spark), settings, str(tmp_path)).perform(stage, lambda _, name=stage: done.append(name), True)
+    assert done == stages + stages[stages.index(first_redone) :]
+
+
+def test_rehearsing_the_plan_backups_leaves_the_real_ones_alone(spark, given, tmp_path):
+    yesterday = replace(DEFAULTS, run_date=ago(1))
+    back_up_visit_plan(spark, given(visit_plan=[visit(1)]), settings=yesterday, output=tmp_path)
+    real = file_stamps(tmp_path)
+    rehearsed = recovery.snapshot_visit_plan(spark, given(visit_plan=[visit(2)]), output=tmp_path)
+    assert rows_of(rehearsed, "snapshot_date", "customer_code") == [(ago(1), 2), (RUN_DATE, 2)]
+    assert file_stamps(tmp_path / "visit_plan_backups") == real
