@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from routebasket.llm.arrays import binaries, flat_bytes, lists, offsets_of
 from routebasket.llm.documents import map_texts, unused_name
@@ -39,6 +42,15 @@ def _byte_of_symbol() -> dict[int, int]:
     return {256 + number: byte for number, byte in enumerate(hidden)}
 
 
+def _word_splitter(text: str) -> Callable[[str], list[str]]:
+    """A function that applies the word pattern to pieces of this text."""
+    if all(unicodedata.category(character) != "Cn" for character in set(text)):
+        return regex.compile(WORD_PATTERN).findall
+    # Regular-expression engines disagree on the newest characters, so the file format's own engine decides.
+    exact = Split(Regex(WORD_PATTERN), "isolated")
+    return lambda piece: [word for word, _ in exact.pre_tokenize_str(piece)]
+
+
 class WordTrie:
     """A trie of distinct words, laid out in depth-first order.
 
@@ -170,14 +182,15 @@ class Vocabulary:
 
     def _split(self, pieces: list[str]) -> pa.Array:
         """The words of each piece of text. Special tokens are cut out first and are words of their own."""
-        words_of = regex.compile(WORD_PATTERN).findall
+        everything = " ".join(pieces)
+        words_of = _word_splitter(everything)
         special = regex.compile(r"(\L<contents>)" if self.specials else r"(?!)\L<contents>", contents=[*self.specials])
 
         def around_specials(piece: str) -> list[str]:
             parts = special.split(piece)
             return [word for part in parts for word in ([part] if part in self.specials else words_of(part))]
 
-        split = around_specials if special.search(" ".join(pieces)) else words_of
+        split = around_specials if special.search(everything) else words_of
         return pa.array(map(split, pieces), pa.list_(pa.string()), size=len(pieces))
 
     def encode(self, texts: pa.Array) -> pa.Array:
