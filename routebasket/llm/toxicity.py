@@ -44,7 +44,7 @@ REPORTING = frozenset(
 OPEN_QUOTE = re.compile(r"""(?:[“„‘«]|(?<!\w)["'](?=\w|\Z))(?:[^"'“”’»\n]|['’](?=\w))*\Z""")
 CLOSING_QUOTE = re.compile(r"""[^\n]*?["'“”’»](?!\w)""")
 # The log-odds that a hit is abuse, and what each cue adds to them.
-PLAIN_USE, IF_ADDRESSED, IF_REPORTED, IF_QUOTED = 3.0, 1.5, -3.5, -5.0
+PLAIN_USE, IF_ADDRESSED, IF_REPORTED, IF_QUOTED = 3.0, 1.5, -4.5, -5.0
 
 FEATURES = ("constant", "abuse", "densest burst", "abuse per 100 words", "quotation", "misspelled abuse")
 # The regression is drawn towards these weights, which thus hold wherever the labels say nothing.
