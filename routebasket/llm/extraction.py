@@ -61,10 +61,17 @@ def _shapes(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
         while common is not other:
             common, other = (common.parent, other) if common.depth >= other.depth else (common, other.parent)
         yield (
-            *(1.0, math.log(len(block.text)) / 2 - 2, 2 * block.link_share, place / len(blocks), place + 1 == len(blocks)),
-            *(beside[box.parent] / total, beside[box.parent] / fullest_parent),
-            *(below[box.container] / total, below[box.container] / fullest_container),
-            *(math.log1p((previous or box).depth - common.depth), math.log1p(box.depth - common.depth)),
+            1.0,
+            math.log(len(block.text)) / 2 - 2,
+            2 * block.link_share,
+            place / len(blocks),
+            place + 1 == len(blocks),
+            beside[box.parent] / total,
+            beside[box.parent] / fullest_parent,
+            below[box.container] / total,
+            below[box.container] / fullest_container,
+            math.log1p((previous or box).depth - common.depth),
+            math.log1p(box.depth - common.depth),
             bool(previous) and previous.container is box.container,
         )
         previous = box

@@ -31,6 +31,25 @@ PARTS = {
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
 
+# Main content besides paragraphs: the markup around it, the tag of an item, and the most items and words of each.
+FEATURES = (
+    ("{}", "h2", 1, 9),
+    ("{}", "h2", 1, 9),
+    ("{}", "h3", 1, 9),
+    ("{}", "h4", 1, 9),
+    ("{}", "pre", 1, 40),
+    ("{}", "blockquote", 1, 50),
+    ("<blockquote>{}</blockquote>", "p", 2, 50),
+    ("<dl>{}</dl>", "dd", 4, 20),
+    ("<ul>{}</ul>", "li", 5, 20),
+    ("<ol>{}</ol>", "li", 5, 20),
+    ("<table><tr>{}</table>", "td", 6, 4),
+    ("<table><tbody><tr>{}</table>", "th", 4, 3),
+    ("<figure>{}</figure>", "figcaption", 1, 15),
+    ("<div>{}</div>", "p", 3, 60),
+    ("<section>{}</section>", "p", 3, 60),
+)
+
 
 class PageComposer:
     def __init__(self, words: Sequence[str], seed: int) -> None:
@@ -48,7 +67,8 @@ class PageComposer:
         columns = [self._some(0.25, self._sidebar), self._maybe_in("main", middle), self._some(0.4, self._sidebar)]
         if not self.semantic and self._sometimes(0.15):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu) + self._some(0.4, self._advert)
+        top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu)
+        top += self._some(0.4, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.2, self._notice)
         html = self._maybe_in("wrapper", top + self._maybe_in("wrapper", "".join(columns)) + bottom)
         if self._sometimes(0.05):
@@ -160,16 +180,7 @@ class PageComposer:
         return f"{text}<br>" if self.paragraph_tag == "br" else f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
 
     def _feature(self) -> str:
-        """Main content other than a paragraph."""
-        outer, inner, most, most_words = self.chance.choice(
-            [
-                *[("{}", "h2", 1, 9), ("{}", "h2", 1, 9), ("{}", "h3", 1, 9), ("{}", "h4", 1, 9), ("{}", "pre", 1, 40)],
-                *[("{}", "blockquote", 1, 50), ("<blockquote>{}</blockquote>", "p", 2, 50), ("<dl>{}</dl>", "dd", 4, 20)],
-                *[("<ul>{}</ul>", "li", 5, 20), ("<ol>{}</ol>", "li", 5, 20), ("<table><tr>{}</table>", "td", 6, 4)],
-                *[("<table><tbody><tr>{}</table>", "th", 4, 3), ("<figure>{}</figure>", "figcaption", 1, 15)],
-                *[("<div>{}</div>", "p", 3, 60), ("<section>{}</section>", "p", 3, 60)],
-            ]
-        )
+        outer, inner, most, most_words = self.chance.choice(FEATURES)
         return outer.format(self._several(1, most, lambda: f"<{inner}>{self._text(1, most_words, True)}</{inner}>"))
 
     def _interruption(self) -> str:

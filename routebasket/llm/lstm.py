@@ -65,7 +65,8 @@ class BiLstm:
                 earlier_states[:, now], earlier_cells[:, now] = states[:, going_on], cells[:, going_on]
             gate = gates[:, now]
             gate += earlier_states[:, now] @ w["recurrent"]
-            gate[..., :-size], gate[..., -size:] = 0.5 + 0.5 * np.tanh(gate[..., :-size] / 2), np.tanh(gate[..., -size:])
+            gate[..., :-size] = 0.5 + 0.5 * np.tanh(gate[..., :-size] / 2)
+            gate[..., -size:] = np.tanh(gate[..., -size:])
             cells[:, now] = gate[..., size : 2 * size] * earlier_cells[:, now] + gate[..., :size] * gate[..., -size:]
             states[:, now] = gate[..., 2 * size : -size] * np.tanh(cells[:, now])
         logits = embedded @ w["from_embedding"]

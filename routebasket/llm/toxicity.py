@@ -121,7 +121,8 @@ class ToxicityModel:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES)):
-        found = pa.array([WORD.findall(text) for text in pc.utf8_lower(docs["text"]).to_pylist()], pa.list_(pa.string()))
+        texts = pc.utf8_lower(docs["text"]).to_pylist()
+        found = pa.array(map(WORD.findall, texts), size=len(texts), type=pa.list_(pa.string()))
         words, owners = found.flatten().dictionary_encode(), pc.list_parent_indices(found).to_numpy()
         spellings, lengths = [words.dictionary], pc.utf8_length(words.dictionary)
         for length in STEM_LENGTHS:
@@ -198,7 +199,8 @@ def fit_toxicity(
         features = map_texts(F.col("text"), describe, "array<double>", SLICE_BYTES).alias("features")
         thinned = examples.where(F.pmod(draw, F.lit(every)) == 0).select(draw, features, "toxic")
         sample = materialize(thinned).orderBy("draw").limit(sample_rows).toArrow()
-    model.calibrate(pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES)), sample["toxic"].to_numpy())
+    described = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
+    model.calibrate(described, sample["toxic"].to_numpy())
     return model
 
 
