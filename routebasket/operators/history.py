@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from routebasket.functions.codes import COMPANY_WIDTH, customer_id, customer_key, last_token, pad_code
 from routebasket.functions.values import ratio, total
 from routebasket.settings import Scope, Settings
-from routebasket.sources.order_files import with_run_date
+from routebasket.sources.order_files import date_in_name, order_file_name, with_run_date
 
 HISTORY_COLUMNS = ("run_date", "customer_id", "sku")
 
 
+def _with_pair(order_lines: DataFrame, scope: Scope) -> DataFrame:
+    key = customer_key(scope.country, F.col("compania"), F.col("cliente"))
+    return order_lines.withColumns({"customer_id": key, "sku": F.col("producto")})
+
+
 def dated_orders(order_lines: DataFrame, scope: Scope) -> DataFrame:
     """The lines of properly named order files, with the ``run_date`` of the name, ``customer_id`` and ``sku``."""
-    key = customer_key(scope.country, F.col("compania"), F.col("cliente"))
-    return with_run_date(order_lines).withColumns({"customer_id": key, "sku": F.col("producto")})
+    return _with_pair(with_run_date(order_lines), scope)
 
 
 def company_orders(orders: DataFrame, scope: Scope) -> DataFrame:
@@ -37,26 +41,36 @@ def with_customer_code(rows: DataFrame, scope: Scope) -> DataFrame:
     return coded.where(F.col("customer_id") == customer_id(scope))
 
 
+def _last_run_dates(runs: DataFrame, settings: Settings, known_runs: Sequence[date]) -> list[date]:
+    """The latest of some distinct run dates. Few come back, and as constants they let Spark prune the history."""
+    count, target_date = settings.rules.suggested_runs, settings.target_date
+    latest = runs.where(F.col("run_date") < F.lit(target_date)).orderBy(F.desc("run_date")).take(count)
+    dates = {row.run_date for row in latest} | {day for day in known_runs if day < target_date}
+    return sorted(dates, reverse=True)[:count]
+
+
 def last_runs(history: DataFrame, settings: Settings, known_runs: Sequence[date] = ()) -> DataFrame:
     """The history of the latest runs before the target date, which keeps a rerun from suppressing itself.
 
     Runs are counted, not days. ``known_runs`` count too, even if they suggested nothing.
     """
-    count, target_date = settings.rules.suggested_runs, settings.target_date
-    earlier = history.where(F.col("run_date") < F.lit(target_date))
-    # At most ``count`` dates come back, and as constants they prune a history that is stored by date.
-    latest = earlier.select("run_date").distinct().orderBy(F.desc("run_date")).take(count)
-    dates = {row.run_date for row in latest} | {day for day in known_runs if day < target_date}
-    return history.where(F.col("run_date").isin(sorted(dates, reverse=True)[:count]))
+    dates = _last_run_dates(history.select("run_date").distinct(), settings, known_runs)
+    return history.where(F.col("run_date").isin(dates))
 
 
-def recently_suggested(history: DataFrame, settings: Settings, known_runs: Sequence[date] = ()) -> DataFrame:
-    """The pairs offered in the last runs, with the number of those runs and the latest of them."""
-    return (
-        last_runs(history, settings, known_runs)
-        .groupBy("customer_id", "sku")
-        .agg(F.count_distinct("run_date").cast("int").alias("runs"), F.max("run_date").alias("last_run"))
-    )
+def last_order_files(order_lines: DataFrame, settings: Settings, known_runs: Sequence[date] = ()) -> DataFrame:
+    """``last_runs`` of the ``dated_orders``, chosen by file name so that the choice reaches the scan."""
+    # Spark would move the test of a plain grouping key below the grouping, and so run it on every line.
+    names = order_lines.groupBy("file_name").count().select(F.when(F.col("count") > 0, F.col("file_name")))
+    dates = _last_run_dates(with_run_date(names.toDF("file_name")), settings, known_runs)
+    chosen = order_lines.where(F.col("file_name").isin([order_file_name(day) for day in dates]))
+    return _with_pair(chosen.withColumn("run_date", date_in_name(F.col("file_name"))), settings.scope)
+
+
+def times_suggested(history: DataFrame) -> DataFrame:
+    """Each pair with the number of runs that offered it, and the latest of them."""
+    runs = F.count_distinct("run_date").cast("int").alias("runs")
+    return history.groupBy("customer_id", "sku").agg(runs, F.max("run_date").alias("last_run"))
 
 
 def suggestion_ledger(history: DataFrame) -> DataFrame:

@@ -124,5 +124,4 @@ def sellable_assortment(spark: SparkSession, source: Source, *, settings: Settin
 def recent_suggestions(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customer and product pairs of the latest runs, which must not be offered again."""
     inputs = Inputs.of(spark, source)
-    orders = history.dated_orders(inputs.order_lines(), settings.scope)
-    return history.recently_suggested(orders, settings, inputs.known_runs())
+    return history.times_suggested(history.last_order_files(inputs.order_lines(), settings, inputs.known_runs()))

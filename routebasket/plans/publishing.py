@@ -6,7 +6,6 @@ The picks are those of ``apply_rules``: from the source's ``candidates`` if it h
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +19,20 @@ from routebasket.sources.history_table import HistoryTable
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.order_files import read_order_file, write_order_file
 from routebasket.sources.storage import materialize, output_folder
-from routebasket.sources.tables import date_folder, write_csv
+from routebasket.sources.tables import date_folder, write_csv_copies
 
-ORDER_FOLDERS = ("orders", "orders_backup")
+DETAIL_FOLDERS = ("detail_backup", "detail")
 
 
 def write_orders(picks: DataFrame, settings: Settings, output: str) -> None:
     """Replace the target date's order file, and its backup, by these stored picks."""
-    lines = order_lines(picks, settings)
-    copies = (partial(write_order_file, lines, f"{output}/{name}", settings.target_date) for name in ORDER_FOLDERS)
-    side_by_side(picks.sparkSession, *copies)
+    write_order_file(order_lines(picks, settings), f"{output}/orders", settings.target_date, f"{output}/orders_backup")
 
 
 def write_detail(labelled_picks: DataFrame, settings: Settings, output: str) -> None:
-    """Replace the target date's detail file."""
-    folder = date_folder(f"{output}/detail", "target_date", settings.target_date)
-    write_csv(labelled_picks.select(*DETAIL_COLUMNS), folder)
+    """Replace the target date's detail file and its backup."""
+    copies = (date_folder(f"{output}/{name}", "target_date", settings.target_date) for name in DETAIL_FOLDERS)
+    write_csv_copies(labelled_picks.select(*DETAIL_COLUMNS), *copies)
 
 
 def publish_orders(
@@ -44,7 +41,7 @@ def publish_orders(
     """Publish the picks as the order file that the sales system imports, and read it back."""
     folder = output_folder(spark, output)
     write_orders(materialize(Screening.of_inputs(Inputs.of(spark, source), settings).picks()), settings, folder)
-    return read_order_file(spark, f"{folder}/{ORDER_FOLDERS[0]}", settings.target_date)
+    return read_order_file(spark, f"{folder}/orders", settings.target_date)
 
 
 def detail_rows(inputs: Inputs, settings: Settings) -> DataFrame:

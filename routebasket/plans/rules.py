@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from routebasket.functions.codes import customer_id
 from routebasket.models.popularity import learn_popularity
 from routebasket.operators import customers, screening, selection
-from routebasket.operators.history import company_orders, dated_orders, last_runs, with_customer_code
+from routebasket.operators.history import company_orders, last_order_files, last_runs, with_customer_code
 from routebasket.operators.interactions import INTERACTION_COLUMNS
 from routebasket.operators.products import allowed_pairs
 from routebasket.operators.sales import complete
@@ -53,8 +53,7 @@ def suggested_lately(history: DataFrame, settings: Settings, known_runs: Sequenc
 
 def published_lately(inputs: Inputs, settings: Settings) -> DataFrame:
     """The pairs that the published order files bar from the next run."""
-    orders = dated_orders(inputs.order_lines(), settings.scope)
-    return company_orders(last_runs(orders, settings, inputs.known_runs()), settings.scope)
+    return company_orders(last_order_files(inputs.order_lines(), settings, inputs.known_runs()), settings.scope)
 
 
 def load_facts(inputs: Inputs, settings: Settings, lines: DataFrame, weights: DataFrame | None = None) -> RuleFacts:

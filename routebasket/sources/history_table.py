@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from routebasket.sources.storage import SharedPath
-from routebasket.sources.tables import date_folder, is_finished, replacing
+from routebasket.sources.tables import FINISHED_MARKER, date_folder, is_finished, replacing
 
 
 class HistoryTable:
@@ -25,17 +25,24 @@ class HistoryTable:
         replacing(rows).partitionBy("run_date").parquet(self._path)
 
     def read(self) -> DataFrame:
+        """The rows of the finished runs. The files of any other are never opened."""
         stored = self._spark.read.schema("customer_id string, sku bigint, run_date date").parquet(self._path)
-        return stored.select("run_date", "customer_id", "sku")
+        return stored.where(stored["run_date"].isin(self.runs())).select("run_date", "customer_id", "sku")
 
     def runs(self) -> list[date]:
-        """The dates of the stored runs, those without rows included."""
-        folders = SharedPath(self._spark, f"{self._path}/run_date=*").matches()
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        """The dates of the finished runs, those without rows included."""
+        stopped = self._dates("_replaced/run_date=*") - self._dates(f"run_date=*/{FINISHED_MARKER}")
+        return sorted(self._dates("run_date=*") - stopped)
 
     def replace_run(self, run_date: date, picks: DataFrame) -> None:
         """Make ``picks`` the only rows of a date. No other date is touched, so a stop cannot harm one.
 
         The picks must be stored elsewhere first if they were computed from this table.
         """
+        # From now on the table's own marker no longer vouches for this date.
+        SharedPath(self._spark, date_folder(f"{self._path}/_replaced", "run_date", run_date)).write_text("")
         replacing(picks.select("customer_id", "sku")).parquet(date_folder(self._path, "run_date", run_date))
+
+    def _dates(self, pattern: str) -> set[date]:
+        paths = SharedPath(self._spark, f"{self._path}/{pattern}").matches()
+        return {date.fromisoformat(path.rpartition("=")[2].partition("/")[0]) for path in paths}

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from functools import reduce
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.dates import business_date
 from routebasket.settings import Settings
 from routebasket.sources.inputs import InputError
-from routebasket.sources.storage import SharedPath
+from routebasket.sources.storage import SharedPath, materialize
 
 MIN_FILE_BYTES = 1024
+# Hadoop's tools give a file this ending until they have copied all of it.
+UNFINISHED_COPY = "._COPYING_"
+FILES_AT_ONCE = 100_000
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_key``, ``size_bytes`` and ``last_modified`` of the files below a folder, without opening them."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    filled = files.select("path", "length", "modificationTime").toDF("file_key", "size_bytes", "last_modified")
-    # Spark lists a zero-byte file but scans no row for it, so the time of each is looked up apart.
-    keys = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_key": pa.array(keys, pa.string())}))
-    unscanned = listed.join(filled, "file_key", "left_anti")
-    empty = spark.createDataFrame(
-        [(key, 0, SharedPath(spark, key).modified_millis()) for (key,) in unscanned.toLocalIterator()],
-        "file_key string, size_bytes bigint, last_modified bigint",
-    )
-    return filled.unionByName(empty.withColumn("last_modified", F.timestamp_millis("last_modified")))
+    """``file_key``, ``size_bytes`` and ``last_modified`` of the files below a folder, without opening them.
+
+    The file system is asked directly, as Spark's own listing hides empty, half-copied and ``_``-named files.
+    The listing is stored piece by piece, so its length is not limited by memory.
+    """
+    files, schema, pieces = SharedPath(spark, folder).walk(), "file_key string, size_bytes bigint, millis bigint", []
+    while len(piece := list(islice(files, FILES_AT_ONCE))) == FILES_AT_ONCE:
+        pieces.append(materialize(spark.createDataFrame(piece, schema)))
+    listing = reduce(DataFrame.union, pieces, spark.createDataFrame(piece, schema))
+    return listing.select("file_key", "size_bytes", F.timestamp_millis("millis").alias("last_modified"))
 
 
 def audit_files(listing: DataFrame, settings: Settings) -> DataFrame:
@@ -47,10 +48,10 @@ def audit_files(listing: DataFrame, settings: Settings) -> DataFrame:
 
 
 def enforce_audit(audit: DataFrame) -> None:
-    """Raise ``InputError`` if any audited file failed, or if there are no files at all."""
-    failed = F.when(~F.col("passed"), F.col("file_key"))
+    """Raise ``InputError`` if any audited file failed or is still being copied, or if there are no files at all."""
+    failed = F.when(~F.col("passed") | F.col("file_key").endswith(UNFINISHED_COPY), F.col("file_key"))
     files, failures, example = audit.agg(F.count("*"), F.count(failed), F.min(failed)).first()
     if not files:
         raise InputError("no input files have landed")
     if failures:
-        raise InputError(f"{failures} of {files} input files are empty, small or stale, such as {example}")
+        raise InputError(f"{failures} of {files} input files are unfinished, empty, small or stale, such as {example}")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.functions.dates import ISO_DATE
 from routebasket.operators.partitioning import number_rows
 from routebasket.sources.schemas import ddl
 from routebasket.sources.storage import SharedPath, materialize
-from routebasket.sources.tables import read_csv, write_csv
+from routebasket.sources.tables import FINISHED_MARKER, read_csv, write_csv_copies
 
 # The columns of an order file, in order. Its header writes each name with a capital.
 ORDER_COLUMNS = {
@@ -28,25 +28,33 @@ ORDER_COLUMNS = {
 }
 
 
+def order_file_name(target_date: date) -> str:
+    return f"orders_{target_date.isoformat()}.csv"
+
+
 def order_file(folder: str, target_date: date) -> str:
-    return f"{folder}/orders_{target_date.isoformat()}.csv"
+    return f"{folder}/{order_file_name(target_date)}"
+
+
+def date_in_name(name: Column) -> Column:
+    return name.substr(len("orders_") + 1, len("yyyy-MM-dd")).try_cast("date")
 
 
 def with_run_date(lines: DataFrame) -> DataFrame:
     """Keep the rows whose ``file_name`` is exactly ``orders_<yyyy-MM-dd>.csv``, and add that real ``run_date``."""
     name = F.col("file_name")
     named = lines.where(name.rlike(rf"\Aorders_{ISO_DATE}\.csv\z"))
-    dated = named.withColumn("run_date", name.substr(len("orders_") + 1, len("yyyy-MM-dd")).try_cast("date"))
-    return dated.where(F.col("run_date").isNotNull())
+    return named.withColumn("run_date", date_in_name(name)).where(F.col("run_date").isNotNull())
 
 
-def write_order_file(orders: DataFrame, folder: str, target_date: date) -> None:
-    """Replace one date's order file, its lines in order of customer and then ``category_rank``.
+def write_order_file(orders: DataFrame, folder: str, target_date: date, backup_folder: str | None = None) -> None:
+    """Replace one date's order file and any backup, the lines in order of customer and then ``category_rank``.
 
     The file is a folder of parts that are written in parallel. Read by name, they continue each other.
     """
     headed = [F.col(name).alias(name.capitalize()) for name in ORDER_COLUMNS]
-    write_csv(orders.orderBy("cliente", "category_rank").select(*headed), order_file(folder, target_date))
+    files = (order_file(place, target_date) for place in (backup_folder, folder) if place)
+    write_csv_copies(orders.orderBy("cliente", "category_rank").select(*headed), *files)
 
 
 def read_order_file(spark: SparkSession, folder: str, target_date: date) -> DataFrame:
@@ -54,9 +62,13 @@ def read_order_file(spark: SparkSession, folder: str, target_date: date) -> Data
 
 
 def published_dates(spark: SparkSession, folder: str) -> list[date]:
-    """The dates that have an order file in a folder, even one without lines."""
-    dates = []
-    for path in SharedPath(spark, f"{folder}/orders_????-??-??.csv").matches():
+    """The dates that have a finished order file in a folder, even one without lines.
+
+    A folder of parts is finished only with its marker. A plain file is taken as it is.
+    """
+    pattern, dates = f"{folder}/orders_????-??-??.csv", []
+    marked = (path.rpartition("/")[0] for path in SharedPath(spark, f"{pattern}/{FINISHED_MARKER}").matches())
+    for path in sorted([*marked, *SharedPath(spark, pattern).matches(files_only=True)]):
         with suppress(ValueError):
             dates.append(date.fromisoformat(path.removesuffix(".csv").rpartition("_")[2]))
     return dates

@@ -30,12 +30,21 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches(self) -> list[str]:
+    def matches(self, files_only: bool = False) -> list[str]:
         """The paths that this one matches when read as a glob pattern."""
-        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path) or [])
-
-    def modified_millis(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
+        found = (status for status in self._files.globStatus(self._path) or [] if not files_only or status.isFile())
+        return sorted(status.getPath().toString() for status in found)
+
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and modification time in milliseconds of every file below this folder, one by one."""
+        open_listings = [self._files.listStatusIterator(self._path)]
+        while open_listings:
+            if not open_listings[-1].hasNext():
+                open_listings.pop()
+            elif (status := open_listings[-1].next()).isDirectory():
+                open_listings.append(self._files.listStatusIterator(status.getPath()))
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
     def read_text(self) -> str:
         """The file's text. Raises ``ValueError`` if it disagrees with its checksum, as after a torn write."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     replacing(rows).options(**CSV_DIALECT).csv(path)
 
 
+def write_csv_copies(rows: DataFrame, *paths: str) -> None:
+    """Replace several copies of the same CSV files, computing the rows once.
+
+    One is written at a time, an unfinished one first, so a stop never takes the last whole copy.
+    """
+    rows.persist()
+    try:
+        for path in sorted(paths, key=partial(is_finished, rows.sparkSession)):
+            write_csv(rows, path)
+    finally:
+        rows.unpersist()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote, value for value."""
     # The reader puts its null text in place of bare empty fields. With the default, which is empty

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from routebasket.operators.orders import order_lines
 from routebasket.plans.features import recent_suggestions
 from routebasket.plans.ingestion import load_active_products, load_order_history
-from routebasket.session import session_options
+from routebasket.session import session_options, side_by_side
 from routebasket.settings import DEFAULTS
 from routebasket.sources import tables
 from routebasket.sources.history_table import HistoryTable
 from routebasket.sources.inputs import InputError, Inputs
 from routebasket.sources.order_files import order_file, read_order_file, write_order_file
-from routebasket.sources.storage import materialize, shared_folder
+from routebasket.sources.storage import materialize, release, shared_folder, working_scope
 from tests.support import TARGET_DATE, ago, csv_lines, rows_of
 
 ORDER_HEADER = "Pais,Compania,Sucursal,Cliente,Modulo,Producto,Cajas,Unidades,Fecha"
@@ -92,6 +92,37 @@ def test_a_file_without_lines_still_takes_a_place_among_the_last_runs(spark, tmp
     assert rows_of(barred) == [("MX|0030|0", 1000, 1, ago(3))]
 
 
+def test_an_order_folder_without_its_marker_is_neither_counted_nor_read(spark, tmp_path):
+    write_order_file(orders(spark, 1), str(tmp_path), ago(3))
+    (tmp_path / f"orders_{ago(2)}.csv/_temporary").mkdir(parents=True)
+    (tmp_path / f"orders_{ago(1)}.csv").mkdir()
+    (tmp_path / f"orders_{ago(1)}.csv/part-0.csv").write_text(f"{ORDER_HEADER}\nMX,0030,07,5,,100,1,0,2024-05-15\n")
+    one_run = DEFAULTS.with_rules(suggested_runs=1)
+    barred = recent_suggestions(spark, Inputs(spark, order_folder=tmp_path), settings=one_run)
+    assert rows_of(barred) == [("MX|0030|0", 1000, 1, ago(3))]
+
+
+def test_stopped_republishing_always_leaves_one_whole_copy(spark, tmp_path, monkeypatch):
+    copies, write_csv = [f"{tmp_path}/orders", f"{tmp_path}/backup"], tables.write_csv
+
+    def republish(count: int, writes_before_stop: int) -> list[int]:
+        allowed = iter(range(writes_before_stop))
+
+        def write_or_stop(rows, path):
+            write_csv(rows if next(allowed, None) is not None else rows.where("raise_error('stopped') IS NULL"), path)
+
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+            patched.setattr(tables, "write_csv", write_or_stop)
+            write_order_file(orders(spark, count), copies[0], TARGET_DATE, copies[1])
+        whole = [copy for copy in copies if tables.is_finished(spark, order_file(copy, TARGET_DATE))]
+        return [read_order_file(spark, copy, TARGET_DATE).count() for copy in whole]
+
+    write_order_file(orders(spark, 2), copies[0], TARGET_DATE, copies[1])
+    assert republish(3, writes_before_stop=0) == [2]
+    assert republish(4, writes_before_stop=1) == [4]
+    assert republish(5, writes_before_stop=0) == [4]
+
+
 def test_inputs_that_are_kept_see_the_files_of_later_runs(spark, tmp_path):
     inputs = Inputs(spark, order_folder=tmp_path)
     for runs, day in enumerate([ago(2), ago(1)], start=1):
@@ -107,7 +138,8 @@ def test_a_failed_merge_harms_no_other_run_and_an_empty_one_still_counts(spark,
     failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS customer_id", "id AS sku")
     with pytest.raises(Exception, match="stopped"):
         table.replace_run(TARGET_DATE, failing)
-    assert rows_of(table.read().where(F.col("run_date") != F.lit(TARGET_DATE))) == old
+    (tmp_path / f"history/run_date={TARGET_DATE}/part-0.parquet").write_text("half a file, made up for the test")
+    assert (rows_of(table.read()), table.runs()) == (old, [ago(1)])
 
     table.replace_run(TARGET_DATE, failing.limit(0))
     assert rows_of(table.read()) == old
@@ -128,6 +160,15 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_only_working_tables_are_ever_freed(spark, tmp_path):
+    outer, own = materialize(spark.range(3)), tables.write_table(spark.range(3), f"{tmp_path}/own")
+    with working_scope():
+        (inner,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+    release(own)
+    assert not Path(inner.inputFiles()[0].removeprefix("file://")).exists()
+    assert outer.count() == own.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
