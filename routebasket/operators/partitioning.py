@@ -56,7 +56,7 @@ def join_lookup(
     lookup rows are copied for each salt. A stream cannot be counted, so all its keys are salted.
 
     Args:
-        spread_by: columns whose values choose a row's salt. By default the task that holds the row does.
+        spread_by: columns whose values choose a row's salt, together with the task that holds the row.
         counts: each key's ``count`` of rows, if the caller has it. This saves a pass over the rows.
     """
     if is_small(lookup):
@@ -67,7 +67,7 @@ def join_lookup(
         counts = rows.groupBy(key).count() if counts is None else counts
         hot = _salt_counts(counts, key, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         rows, lookup = (side.join(F.broadcast(hot), key, "left").fillna({"salts": 1}) for side in (rows, lookup))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by or [F.spark_partition_id()]), F.col("salts")))
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.col("salts")))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return salted.drop("salts").join(copies.drop("salts"), [key, "salt"], how).drop("salt")
 

@@ -11,7 +11,7 @@ from routebasket.functions.codes import customer_id, is_code, last_token
 from routebasket.functions.dates import date_from_number, month_start
 from routebasket.functions.text import look_up, strip_text
 from routebasket.functions.values import or_false
-from routebasket.operators.partitioning import join_lookup
+from routebasket.operators.partitioning import is_small, join_lookup, thin_out
 from routebasket.settings import Scope, Settings
 
 ENRICHED_COLUMNS = (
@@ -78,22 +78,24 @@ def clean_labels(lines: DataFrame, brand_aliases: Mapping[str, str]) -> DataFram
     return stripped.withColumn("brand", look_up(F.col("brand"), brand_aliases, F.col("brand")))
 
 
-def attach_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
+def attach_plan(lines: DataFrame, plan: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Keep the lines of a plan's customers and move them to the planned route, branch and module.
 
     A line keeps its own branch or module where the plan has none. The plan should be stored.
+    ``counts`` has each customer's ``count`` of lines, if the caller knows it already.
     """
+    lines = lines if is_small(plan) else thin_out(lines, plan)
     planned = plan.drop("customer_id").withColumnsRenamed({"branch": "planned_branch", "module": "planned_module"})
     return (
-        join_lookup(lines.drop("route"), planned, "customer_code")
+        join_lookup(lines.drop("route"), planned, "customer_code", spread_by=("sku", "sale_date"), counts=counts)
         .withColumns({name: F.coalesce(f"planned_{name}", name) for name in ("branch", "module")})
         .drop("planned_branch", "planned_module")
     )
 
 
-def planned_sales(sales: DataFrame, plan: DataFrame, settings: Settings) -> DataFrame:
+def planned_sales(sales: DataFrame, plan: DataFrame, settings: Settings, counts: DataFrame | None = None) -> DataFrame:
     """The cleaned history of a plan's customers. Of ``ENRICHED_COLUMNS`` it lacks only the description."""
-    lines = clean_labels(attach_plan(company_lines(sales, settings), plan), settings.brand_aliases)
+    lines = clean_labels(attach_plan(company_lines(sales, settings), plan, counts), settings.brand_aliases)
     derived = {
         "customer_id": customer_id(settings.scope),
         "sale_month": month_start(F.col("sale_date")),

@@ -1,7 +1,8 @@
 """The rules that decide whether a candidate product may be offered to a customer.
 
 Candidates are by far the largest table of the job. All that the rules need to know is therefore first
-gathered into one lookup per key, and the candidates meet each lookup once, however many rules use it.
+gathered into one lookup per key. A lookup is either broadcast or first brought to the customers, so the
+candidates are shuffled at most once, by customer.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from routebasket.functions.values import or_false
 from routebasket.operators.customers import CUSTOMER, first_values
-from routebasket.operators.partitioning import thin_out
+from routebasket.operators.partitioning import is_small, join_lookup, thin_out
 from routebasket.operators.trend import NO_TREND_RANK, route_trends
 from routebasket.operators.weights import override_weights
 from routebasket.settings import Settings
-from routebasket.sources.storage import materialize_all
+from routebasket.sources.storage import materialize, materialize_all
 
 # A customer's attributes that the rules and the order file use.
 CUSTOMER_CONTEXT = ("route", "branch", "module", "subtrade", "segment")
@@ -105,14 +106,36 @@ def attach_context(rows: DataFrame, facts: RuleFacts) -> DataFrame:
     return rows.join(facts.customers.select("customer_code", "route", "branch"), "customer_code", "left")
 
 
+def _attach_by_place(candidates: DataFrame, customers: DataFrame, lookup: DataFrame, place: str) -> DataFrame:
+    """Add the columns of a stored lookup by product and ``place``, which is the customer's route or branch."""
+    if is_small(lookup):
+        return candidates.join(F.broadcast(lookup), [place, "sku"], "left")
+    # A place's map has at most an entry per product of the catalogue.
+    columns = lookup.drop(place, "sku").columns
+    by_sku = F.map_from_entries(F.collect_list(F.struct("sku", F.struct(*columns)))).alias("by_sku")
+    places = materialize(lookup.dropna(subset="sku").groupBy(place).agg(by_sku))
+    by_customer = join_lookup(customers.select("customer_code", place), places, place).drop(place)
+    found = {name: F.try_element_at("by_sku", "sku")[name] for name in columns}
+    return candidates.join(by_customer, "customer_code", "left").withColumns(found).drop("by_sku")
+
+
+def _attach_own_lists(candidates: DataFrame, **lists: DataFrame) -> DataFrame:
+    """Add a flag for each list of customer and product pairs. A customer's set is bounded by the catalogue."""
+    tagged = (rows.select("customer_code", "sku", F.lit(name).alias("list")) for name, rows in lists.items())
+    sets = (F.collect_set(F.when(F.col("list") == name, F.col("sku"))).alias(name) for name in lists)
+    by_customer = reduce(DataFrame.union, tagged).groupBy("customer_code").agg(*sets)
+    flags = {name: F.array_contains(name, F.col("sku")) for name in lists}
+    return candidates.join(by_customer, "customer_code", "left").withColumns(flags)
+
+
 def attach_evidence(candidates: DataFrame, facts: RuleFacts, suggested: DataFrame) -> DataFrame:
     """Add all that ``rule_tests`` looks at to candidates that have their context. No row is lost."""
-    evidence = candidates.join(facts.skus, "sku", "left").join(facts.route_skus, ["route", "sku"], "left")
-    if facts.branch_skus is not None:
-        evidence = evidence.join(facts.branch_skus, ["branch", "sku"], "left")
-    pair = ["customer_code", "sku"]
-    customer_skus = _memberships(pair, allowed=facts.allowed, suggested=suggested, bought=facts.bought)
-    return evidence.join(customer_skus, pair, "left").fillna({"trend_rank": NO_TREND_RANK})
+    evidence = join_lookup(candidates, facts.skus, "sku", "left")
+    for place, lookup in {"route": facts.route_skus, "branch": facts.branch_skus}.items():
+        if lookup is not None:
+            evidence = _attach_by_place(evidence, facts.customers, lookup, place)
+    own_lists = {"allowed": facts.allowed, "suggested": thin_out(suggested, facts.customers), "bought": facts.bought}
+    return _attach_own_lists(evidence, **own_lists).fillna({"trend_rank": NO_TREND_RANK})
 
 
 def rule_tests(settings: Settings) -> dict[str, Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from routebasket.functions.codes import customer_id
 from routebasket.functions.text import look_up
 from routebasket.functions.values import nulls_last
+from routebasket.operators.partitioning import is_small
 from routebasket.operators.screening import RuleFacts, rule_tests
 from routebasket.operators.weights import attach_weights
 from routebasket.settings import Rules, Settings
@@ -63,7 +64,8 @@ def rank_categories(weighed: DataFrame) -> DataFrame:
 def pick_products(evidence: DataFrame, facts: RuleFacts, settings: Settings) -> DataFrame:
     """The picks of a run: ``PICK_COLUMNS``, with the customer's context and ``category_count``."""
     best = best_per_category(evidence.where(is_offerable(settings)))
-    ranked = rank_categories(attach_weights(best.join(facts.customers, "customer_code"), facts.weights))
+    weights = F.broadcast(facts.weights) if is_small(facts.weights) else facts.weights
+    ranked = rank_categories(attach_weights(best.join(facts.customers, "customer_code"), weights))
     picks = ranked.where(within_quota(F.col("category_rank"), settings.rules))
     return picks.withColumn("customer_id", customer_id(settings.scope))
 

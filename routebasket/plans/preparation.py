@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routebasket.operators.interactions import model_groups, route_sizes
-from routebasket.operators.partitioning import join_lookup
+from routebasket.operators.partitioning import is_small, join_lookup, thin_out
 from routebasket.operators.products import active_products, descriptions
 from routebasket.operators.sales import ENRICHED_COLUMNS, company_lines, planned_sales
 from routebasket.operators.weights import category_volumes, tiered_weights
@@ -64,15 +65,19 @@ def prepare(run: Run) -> None:
     due, names, *_ = side_by_side(
         spark,
         lambda: materialize(due_customers(spark, inputs, settings=settings)),
-        lambda: materialize(descriptions(products)),
+        lambda: tables.write_table(descriptions(products), run.path("descriptions")),
         lambda: tables.write_csv(products, run.path("active_products")),
         lambda: write_plan_backup(inputs, settings, run.output),
     )
-    # Finding the groups reads only the key columns of the sales, which is cheaper than writing them twice.
-    groups = model_groups(planned_sales(inputs["sales_extract"], due, settings), settings.model.min_route_skus)
-    grouped_due = materialize(join_lookup(due, materialize(groups), "route"))
-    lines = planned_sales(inputs["sales_extract"], grouped_due, settings)
-    described = join_lookup(lines, names, "sku", "left").select(*ENRICHED_COLUMNS, "model_group")
+    # One pass over the key columns gives the groups and, if a join must be salted, the hot keys.
+    keys = thin_out(company_lines(inputs["sales_extract"], settings), due)
+    pairs = keys.groupBy("customer_code", "sku").count().join(due.select("customer_code", "route"), "customer_code")
+    pairs = pairs if is_small(due) and is_small(names) else materialize(pairs)
+    by_customer, by_sku = (pairs.groupBy(key).agg(F.sum("count").alias("count")) for key in ("customer_code", "sku"))
+    groups = materialize(model_groups(pairs, settings.model.min_route_skus))
+    grouped_due = materialize(join_lookup(due, groups, "route"))
+    lines = planned_sales(inputs["sales_extract"], grouped_due, settings, by_customer)
+    described = join_lookup(lines, names, "sku", "left", counts=by_sku).select(*ENRICHED_COLUMNS, "model_group")
     tables.write_by_model_group(described, run.path("due_sales"))
     tables.write_weights_json(tiered_weights(category_volumes(run.due_sales())), run.path("category_weights"))
 

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from routebasket.session import build_session
+from routebasket.operators import partitioning
+from routebasket.session import build_session, session_options
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -29,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic set of input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,3 +51,11 @@ def empty(tmp_path_factory) -> str:
 def given(tmp_path_factory):
     """Writes the rows that a test spells out as input tables, and returns their folder."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("given"), **tables)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes tiny lookups take the plans of those that are too large to broadcast."""
+    monkeypatch.setattr(partitioning, "HOT_KEYS", 3)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

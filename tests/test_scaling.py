@@ -7,12 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from routebasket import Inputs
 from routebasket.operators import partitioning
 from routebasket.operators.baskets import frequent_baskets, order_sizes
-from routebasket.operators.partitioning import GroupBlocks, join_lookup, running_totals
+from routebasket.operators.partitioning import GroupBlocks, join_lookup, running_totals, thin_out
 from routebasket.plans.data_reports import approx_coverage_rollup
-from routebasket.plans.features import stock_cover_by_day
-from routebasket.plans.rules import apply_rules
+from routebasket.plans.features import recent_suggestions, stock_cover_by_day
+from routebasket.plans.preparation import prepare_due_sales
+from routebasket.plans.rules import apply_rules, popularity_candidates, screen_candidates
 from routebasket.session import session_options
 from routebasket.sources.storage import materialize
 from tests.support import assert_same_rows, final_plan, rows_of, select
@@ -35,15 +37,64 @@ def test_the_rules_run_in_the_jvm_on_equality_joins_without_rereading_the_extrac
 def test_a_hot_key_stays_spread_out_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch, how):
     monkeypatch.setattr(partitioning, "HOT_KEYS", 3)
     # Keys 0 and 1 hold a third of the rows each, all copies. The lookup knows only the even keys.
-    rows = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 < 2, id % 3, id) AS key")
+    rows = spark.range(9000, numPartitions=64).selectExpr("if(id % 3 < 2, id % 3, id) AS key")
     lookup = materialize(spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value"))
     neither_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_options(spark, neither_help):
+    with session_options(spark, {**neither_help, "spark.sql.shuffle.partitions": "64"}):
         joined = join_lookup(rows, lookup, "key", how).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:2] for row in joined], rows_of(rows.join(lookup, "key", how)))
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 10
 
 
+def test_many_customers_thin_out_rows_by_a_bitmap_without_losing_any(spark, no_broadcasts):
+    rows = spark.range(-3000, 3000).toDF("customer_code")
+    kept = {code for (code,) in thin_out(rows, materialize(rows.where("customer_code % 3 = 0"))).collect()}
+    assert kept >= set(range(-3000, 3000, 3)) and len(kept) < 2020
+
+
+def test_preparation_reads_the_sales_twice_when_its_lookups_are_large(spark, awkward, no_broadcasts):
+    sales, read = Inputs(spark, awkward)["sales_extract"], spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = prepare_due_sales(spark, Inputs(spark, awkward, sales_extract=sales.mapInArrow(tally, sales.schema)))
+    assert_same_rows(lines.collect(), select(awkward, "FROM prepare_due_sales"))
+    assert read.value == 2 * sales.count()
+
+
+def shuffles_above(plan: str, scanned: str) -> int:
+    """The shuffles on the way from the one scan that reads some column to the root of a plan."""
+    lines, count = plan.splitlines(), 0
+    (start,) = [number for number, line in enumerate(lines) if "FileScan" in line and scanned in line]
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    depth = depths[start]
+    for number in reversed(range(start)):
+        if depths[number] < depth:
+            depth, count = depths[number], count + lines[number][depths[number] :].startswith("Exchange")
+    return count
+
+
+@pytest.mark.parametrize("job", [apply_rules, screen_candidates])
+def test_candidates_are_shuffled_once_when_only_the_catalogue_can_be_broadcast(spark, sample, monkeypatch, job):
+    # More rows than there are products or category weights, and fewer than there are products per route.
+    monkeypatch.setattr(partitioning, "HOT_KEYS", 300)
+    monkeypatch.setattr("routebasket.operators.screening.is_small", lambda _: False)
+    inputs = Inputs(spark, sample, candidates=materialize(popularity_candidates(spark, sample)))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = job(spark, inputs)
+        assert shuffles_above(final_plan(result), "model_rank") == 1
+        assert_same_rows(result.collect(), select(sample, f"FROM {job.__name__}"))
+
+
+def test_the_names_of_the_last_runs_reach_the_history_scan(spark, sample):
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(recent_suggestions(spark, sample))
+    assert "PushedFilters: [In(file_name, [orders_" in plan and "RLIKE" not in plan
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(900).select("id", F.least(F.col("id") % 10, F.lit(2)).alias("key"))
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
