@@ -29,6 +29,7 @@ from routebasket.plans import (
 from routebasket.session import build_session
 from routebasket.settings import Model, Rules, Scope, Settings, WeightOverride
 from routebasket.sources.inputs import InputError, Inputs
+from routebasket.sources.layouts import Naming
 
 DAILY_MODULES = (daily, preparation, modelling, rules, publishing, recovery)
 OTHER_MODULES = (ingestion, visits, features, run_reports, history_reports, data_reports, following)
@@ -37,9 +38,11 @@ OTHER_MODULES = (ingestion, visits, features, run_reports, history_reports, data
 JOB_OPTIONS = {
     "output": {"help": "folder for the job's files"},
     "landing": {"help": "folder of delivered files, in place of the landing_files table"},
+    "files_only": {"action": "store_true", "help": "use the delivered files alone, without the tables' rows"},
     "strict": {"action": "store_true", "help": "stop unless all landed files pass the audit"},
     "resume": {"action": "store_true", "help": "skip the stages that have finished"},
     "first_date": {"type": date.fromisoformat, "help": "first run date of a backfill"},
+    "tuned": {"help": "stored winners of tune_ranker, to train with instead of tuning again"},
     "live_table": {"choices": list(following.DELIVERED), "help": "the live table to update"},
     "inbox": {"help": "folder in which the live table's deliveries land"},
 }
@@ -86,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
         "--scope": "such as company=30 or routes=[20001,20002]",
         "--rule": "such as route_days=30 or stock_basis=null",
         "--model": "such as factors=20",
+        "--prefix": "how a table's delivered files are named, such as sales_extract=billing_",
+        "--heading": "a column's heading in them, such as sku=Article or visit_plan.route=Tour",
     }.items():
         parser.add_argument(option, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=example)
     parser.add_argument("--order-folder", help="folder of published order files, in place of order_history")
@@ -122,6 +127,11 @@ def _keywords(arguments: argparse.Namespace) -> dict[str, object]:
             raise ValueError(f"{arguments.job} needs {_flag(name)}")
     if "settings" in taken:
         keywords["settings"] = _settings(arguments)
+    if "naming" in taken:
+        given = (arguments.prefix, arguments.heading)
+        keywords["naming"] = Naming(*({name: str(text) for name, text in pairs} for pairs in given))
+    elif arguments.prefix or arguments.heading:
+        raise ValueError(f"{arguments.job} reads no delivered files")
     return keywords
 
 

@@ -7,6 +7,7 @@ be started on its own and an interrupted run can be resumed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
 from functools import partial
 
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 
 from routebasket.operators.baskets import summarise_run
 from routebasket.operators.orders import customer_labels, label_picks, order_lines
-from routebasket.operators.products import descriptions
-from routebasket.operators.sales import current_batch
+from routebasket.operators.sales import complete, current_batch
 from routebasket.operators.selection import PICK_COLUMNS
 from routebasket.operators.visits import scope_visits
-from routebasket.plans.ingestion import audit_input_files
+from routebasket.plans import ingestion
 from routebasket.plans.modelling import train_and_rank
 from routebasket.plans.preparation import PREPARE_INPUTS, prepare
 from routebasket.plans.publishing import write_detail, write_orders
@@ -28,9 +28,10 @@ from routebasket.plans.run import Run
 from routebasket.session import side_by_side
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Source
+from routebasket.sources.layouts import LAYOUTS, Naming
 from routebasket.sources.schemas import OPTIONAL_COLUMNS
 from routebasket.sources.storage import materialize
-from routebasket.sources.tables import read_csv, read_weights_json, write_table
+from routebasket.sources.tables import read_weights_json, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,20 +59,37 @@ def _prepare_from_extract(run: Run) -> None:
     prepare(replace(run, inputs=run.inputs.replacing(**copies)))
 
 
+def _ingest(run: Run, landing: str | None, naming: Naming) -> None:
+    """Parse all four kinds of delivered file into the run's folder, in place of any earlier parse."""
+    jobs = (
+        ingestion.ingest_sales_files,
+        partial(ingestion.ingest_visit_files, settings=run.settings),
+        partial(ingestion.ingest_assortment_files, settings=run.settings),
+        ingestion.ingest_stock_files,
+    )
+    options = {"output": run.path("deliveries"), "landing": landing, "naming": naming}
+    side_by_side(run.spark, *(partial(job, run.spark, run.inputs, **options) for job in jobs))
+
+
+def _with_deliveries(run: Run, table: str, files_only: bool) -> DataFrame:
+    rows = ingestion.kept_lines(run.spark, run.path("deliveries"), table).drop("file_key")
+    rows = complete(rows, "branch" if table == "stock_snapshot" else "customer_code")
+    return rows if files_only else run.inputs[table].unionByName(rows)
+
+
 def _choose(run: Run) -> None:
     """Write the run's labelled picks, from its stored due sales and candidates."""
     run.require_finished("prepare")
     run.require_finished("model")
     spark, inputs, settings = run.spark, run.inputs, run.settings
     lines, weights = run.due_sales(), read_weights_json(spark, run.path("category_weights"))
-    products = read_csv(spark, run.path("active_products"), "sku bigint, description string")
     candidates, facts, suggested, labels, names = side_by_side(
         spark,
         lambda: run.table("candidates"),
         lambda: load_facts(inputs, settings, lines, weights),
         lambda: published_lately(inputs, settings),
         lambda: materialize(customer_labels(lines, settings.run_date)),
-        lambda: materialize(descriptions(products)),
+        lambda: run.table("descriptions"),
     )
     picks = Screening.of_candidates(candidates, facts, suggested, settings).picks()
     write_table(label_picks(picks, labels, names), run.path("picks"))
@@ -89,10 +107,11 @@ def _publish(run: Run) -> None:
     log.info("published %s", summary.first().asDict())
 
 
-def _check_inputs(run: Run, landing: str | None, strict: bool) -> None:
+def _check_inputs(run: Run, landing: str | None, strict: bool, delivered: Collection[str] = ()) -> None:
     if strict:
-        audit_input_files(run.spark, run.inputs, settings=run.settings, landing=landing, strict=True)
-    run.inputs.require(*PREPARE_INPUTS, *rule_inputs(run.settings.rules))
+        ingestion.audit_input_files(run.spark, run.inputs, settings=run.settings, landing=landing, strict=True)
+    needed = (*PREPARE_INPUTS, *rule_inputs(run.settings.rules))
+    run.inputs.require(*(table for table in needed if table not in delivered))
 
 
 def _from_model_on(run: Run, resume: bool) -> DataFrame:
@@ -136,6 +155,35 @@ def suggest_orders(
     return _from_model_on(run, resume).drop("segment")
 
 
+def suggest_orders_from_files(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    landing: str | None = None,
+    naming: Naming = Naming(),
+    files_only: bool = False,
+    strict: bool = False,
+    resume: bool = False,
+) -> DataFrame:
+    """The daily job in one call, straight from the delivered sales, visit, assortment and stock files.
+
+    The files' rows are added to those of the source's four tables, or with ``files_only`` take their place.
+    Damaged lines are set aside with their file and reason in the run's ``deliveries``. No input table is
+    changed, so a rerun never counts a delivery twice.
+    """
+    run = replace(Run.of(spark, source, settings, output), origin=repr((landing, naming, files_only)))
+    _check_inputs(run, landing, strict, LAYOUTS if files_only else ())
+    if not landing:
+        run.inputs.require("landing_files")
+    run.perform("ingest", partial(_ingest, landing=landing, naming=naming), resume)
+    tables = {table: _with_deliveries(run, table, files_only) for table in LAYOUTS}
+    run = replace(run, inputs=run.inputs.replacing(**tables))
+    run.perform("prepare", prepare, resume)
+    return _from_model_on(run, resume).drop("segment")
+
+
 def suggest_orders_segment_file(
     spark: SparkSession,
     source: Source,

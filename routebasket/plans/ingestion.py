@@ -12,16 +12,25 @@ from routebasket.operators.sales import pilot_sales
 from routebasket.operators.stock import inventory_period
 from routebasket.operators.visits import is_served, scope_visits
 from routebasket.settings import DEFAULTS, Settings
-from routebasket.sources import delimited, layouts
+from routebasket.sources import delimited
 from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.landing import audit_files, enforce_audit, list_folder
-from routebasket.sources.layouts import Layout
+from routebasket.sources.layouts import Naming
+from routebasket.sources.schemas import TABLES, ddl
 from routebasket.sources.storage import materialize, output_folder
 from routebasket.sources.tables import write_csv, write_table
 
 # The routes that a pilot extract covers when the scope lists none.
 PILOT_ROUTES = (20001, 20002, 20003, 20004)
 
+# Where below its output folder each ingest job stores the lines of its table.
+LINE_TABLES = {
+    "sales_extract": "sales_lines",
+    "visit_plan": "visit_lines",
+    "customer_assortment": "assortment_lines",
+    "stock_snapshot": "stock_lines",
+}
+
 
 def audit_input_files(
     spark: SparkSession,
@@ -43,19 +52,28 @@ def audit_input_files(
     return audit
 
 
-def _ingest(inputs: Inputs, landing: str | None, layout: Layout, table: str, wanted: Column) -> DataFrame:
+def kept_lines(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The rows of an input table that its ingest job has accepted into a folder, each with its ``file_key``."""
+    reader = spark.read.schema(ddl({"file_key": "string", **TABLES[table], "status": "string"}))
+    return reader.parquet(f"{output}/{LINE_TABLES[table]}").where(F.col("status") == "kept").drop("status")
+
+
+def _ingest(
+    inputs: Inputs, table: str, landing: str | None, naming: Naming, output: str | None, wanted: Column
+) -> DataFrame:
     """Parse one kind of file in a single pass, and return the kept lines.
 
-    Every data line is stored in one partition of ``table``: ``status=kept``, ``status=out_of_scope``,
+    Every data line is stored in one partition of its line table: ``status=kept``, ``status=out_of_scope``,
     or ``status=rejected`` with its text and the reason.
     """
+    layout, folder = naming.layout(table), output_folder(inputs.spark, output)
     if landing:
         parsed = delimited.parse_folder(inputs.spark, landing, layout)
     else:
         parsed = delimited.parse_bodies(inputs["landing_files"], layout)
     status = F.when(F.col("reason").isNotNull(), "rejected").when(wanted, "kept").otherwise("out_of_scope")
-    stored = write_table(parsed.withColumn("status", status), table, partition_by=("status",))
-    return stored.where(F.col("status") == "kept").select("file_key", *layout.columns)
+    write_table(parsed.withColumn("status", status), f"{folder}/{LINE_TABLES[table]}", partition_by=("status",))
+    return kept_lines(inputs.spark, folder, table)
 
 
 def ingest_sales_files(
@@ -64,11 +82,10 @@ def ingest_sales_files(
     *,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = layouts.SALES_FILES,
+    naming: Naming = Naming(),
 ) -> DataFrame:
     """Load the sales files into the typed table ``sales_lines``, setting damaged lines aside."""
-    table = f"{output_folder(spark, output)}/sales_lines"
-    return _ingest(Inputs.of(spark, source), landing, layout, table, F.lit(True))
+    return _ingest(Inputs.of(spark, source), "sales_extract", landing, naming, output, F.lit(True))
 
 
 def ingest_visit_files(
@@ -78,11 +95,10 @@ def ingest_visit_files(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = layouts.VISIT_FILES,
+    naming: Naming = Naming(),
 ) -> DataFrame:
     """Load the served company and channel from the visit plan files into ``visit_lines``."""
-    table = f"{output_folder(spark, output)}/visit_lines"
-    return _ingest(Inputs.of(spark, source), landing, layout, table, is_served(settings.scope))
+    return _ingest(Inputs.of(spark, source), "visit_plan", landing, naming, output, is_served(settings.scope))
 
 
 def ingest_assortment_files(
@@ -92,11 +108,11 @@ def ingest_assortment_files(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = layouts.ASSORTMENT_FILES,
+    naming: Naming = Naming(),
 ) -> DataFrame:
     """Load the assortment files into ``assortment_lines``, and list the distinct pairs allowed for sale."""
-    table = f"{output_folder(spark, output)}/assortment_lines"
-    kept = _ingest(Inputs.of(spark, source), landing, layout, table, F.col("company") == settings.scope.company)
+    served = F.col("company") == settings.scope.company
+    kept = _ingest(Inputs.of(spark, source), "customer_assortment", landing, naming, output, served)
     return allowed_pairs(kept, settings.scope).distinct().select(customer_id(settings.scope), "sku")
 
 
@@ -106,11 +122,10 @@ def ingest_stock_files(
     *,
     output: str | None = None,
     landing: str | None = None,
-    layout: Layout = layouts.STOCK_FILES,
+    naming: Naming = Naming(),
 ) -> DataFrame:
     """Load the stock files, whose columns are known by position, into ``stock_lines``, and pad their codes."""
-    table = f"{output_folder(spark, output)}/stock_lines"
-    kept = _ingest(Inputs.of(spark, source), landing, layout, table, F.lit(True))
+    kept = _ingest(Inputs.of(spark, source), "stock_snapshot", landing, naming, output, F.lit(True))
     return kept.withColumns(
         {"company": pad_code(F.col("company"), COMPANY_WIDTH), "branch": pad_code(F.col("branch"), BRANCH_WIDTH)}
     )

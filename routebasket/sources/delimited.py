@@ -93,7 +93,9 @@ def _typed(text: Column, kind: str) -> Column:
     if kind == "date":
         return iso_date(text)
     if kind.startswith("decimal"):
-        return F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast(kind))
+        # A cast would round digits beyond the scale in silence, so only zeros may stand there.
+        scale = int(kind.removesuffix(")").partition(",")[2])
+        return F.when(text.rlike(rf"\A[+-]?(?=\.?[0-9])[0-9]*(\.[0-9]{{0,{scale}}}0*)?\z"), text.try_cast(kind))
     return F.when(text.rlike(r"\A[+-]?[0-9]+(\.0)?\z"), F.substring_index(text, ".", 1).try_cast(kind))
 
 

@@ -31,49 +31,32 @@ VISIT_FILES = Layout("visits_", ";", TABLES["visit_plan"])
 ASSORTMENT_FILES = Layout("assortment_", ";", TABLES["customer_assortment"])
 STOCK_FILES = Layout("stock_", ",", TABLES["stock_snapshot"], positional_without=("Fecha", "Database"))
 
-# The headings under which the billing and sales systems export these columns in Spanish.
-SPANISH_SALES_HEADINGS = {
-    "customer_code": "cod_cliente",
-    "company": "cod_compania",
-    "source_customer_id": "id_cliente",
-    "product_key": "id_producto",
-    "sale_date": "fecha_liquidacion",
-    "batch_date": "fecha_proceso",
-    "cases": "cant_cajafisicavta",
-    "unit_cases": "cant_cajaunitvta",
-    "net_amount": "imp_netovta",
-    "branch": "cod_sucursal",
-    "route": "cod_ruta",
-    "module": "cod_modulo",
-    "brand": "desc_marca",
-    "category": "desc_categoria",
-    "trade": "desc_giro",
-    "subtrade": "desc_subgiro",
-    "created": "fecha_creacion_cliente",
-    "country": "cod_pais",
-    "company_name": "desc_compania",
-    "branch_key": "id_sucursal",
-    "branch_name": "desc_sucursal",
-    "zone_code": "cod_zona",
-    "pack_format": "desc_formato",
-    "trade_code": "cod_giro",
-    "subtrade_code": "cod_subgiro",
+LAYOUTS = {
+    "sales_extract": SALES_FILES,
+    "visit_plan": VISIT_FILES,
+    "customer_assortment": ASSORTMENT_FILES,
+    "stock_snapshot": STOCK_FILES,
 }
-SPANISH_VISIT_HEADINGS = {
-    "customer_code": "codigo_cliente__c",
-    "company": "compania__c",
-    "channel": "codigo_canal__c",
-    "branch": "sucursal__c",
-    "route": "cod_ruta",
-    "module": "cod_modulo",
-    "visit_days": "dias_de_visita__c",
-    "cadence": "periodo_de_visita__c",
-    "last_visit": "ultima_visita",
-    "segment_code": "eje_potencial__c",
-    "notes": "personalizacion",
-}
-SPANISH_ASSORTMENT_HEADINGS = {"customer_code": "cod_cliente", "company": "cod_compania", "sku": "cod_articulo_magic"}
 
-SPANISH_SALES_FILES = replace(SALES_FILES, headings=SPANISH_SALES_HEADINGS)
-SPANISH_VISIT_FILES = replace(VISIT_FILES, headings=SPANISH_VISIT_HEADINGS)
-SPANISH_ASSORTMENT_FILES = replace(ASSORTMENT_FILES, headings=SPANISH_ASSORTMENT_HEADINGS)
+
+@dataclass(frozen=True)
+class Naming:
+    """What the delivering systems call their files and columns, where that differs from the standard layouts.
+
+    Attributes:
+        prefixes: by table, how the names of its files start.
+        headings: by column, its heading in all files; or by ``table.column``, in the files of that table.
+    """
+
+    prefixes: Mapping[str, str] = field(default_factory=dict)
+    headings: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        columns = {key for table in LAYOUTS for name in TABLES[table] for key in (name, f"{table}.{name}")}
+        if unknown := sorted([*self.prefixes.keys() - LAYOUTS.keys(), *self.headings.keys() - columns]):
+            raise ValueError(f"no delivered table or column is called {', '.join(unknown)}")
+
+    def layout(self, table: str) -> Layout:
+        standard = LAYOUTS[table]
+        headings = {name: self.headings.get(f"{table}.{name}", self.headings.get(name, name)) for name in TABLES[table]}
+        return replace(standard, prefix=self.prefixes.get(table, standard.prefix), headings=headings)

@@ -24,6 +24,8 @@ def test_a_job_runs_with_the_given_date_scope_and_locations(spark, given, tmp_pa
         ("due_customers --run-date 2024-05-16 --resume", "takes no --resume"),
         ("apply_rules --run-date 2024-05-16 --rule stock_basis=week", "stock_basis must be one of"),
         ("apply_rules --run-date 2024-05-16 --rule colour=red", "colour"),
+        ("ingest_sales_files --heading colour=Farbe", "no delivered table or column is called colour"),
+        ("due_customers --run-date 2024-05-16 --prefix visit_plan=tours_", "reads no delivered files"),
         ("due_customers --run-date 2024-05-16", "no location is given for input visit_plan"),
     ],
 )

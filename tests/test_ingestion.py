@@ -121,10 +121,18 @@ def test_stock_binds_by_position_and_needs_exactly_four_columns(spark):
 
 
 def test_files_with_spanish_headings(spark):
-    (row,) = parse(spark, layouts.SPANISH_SALES_FILES, "fecha_liquidacion;cod_cliente\n2024-05-01;12")
+    headings = {"sale_date": "fecha", "customer_code": "tienda", "sales_extract.customer_code": "cliente"}
+    (row,) = parse(spark, layouts.Naming(headings=headings).layout("sales_extract"), "fecha;cliente\n2024-05-01;12")
     assert (row.customer_code, row.sale_date) == (12, date(2024, 5, 1))
 
 
+def test_a_number_with_too_many_decimals_is_set_aside_and_not_rounded(spark):
+    lines = {"1.23456;1": "bad cases", "1;0.004": "bad net_amount", ".;1": "bad cases", "+1.234500;-.50000": None}
+    rows = parse(spark, layouts.SALES_FILES, "\n".join(["cases;net_amount", *lines]))
+    assert [row.reason for row in rows] == list(lines.values())
+    assert (rows[-1].cases, rows[-1].net_amount) == (Decimal("1.2345"), Decimal("-0.5"))
+
+
 def test_a_real_folder_gives_the_same_rows_even_when_files_are_split(spark, sample, tmp_path):
     for key, body in select(sample, "SELECT file_key, body FROM landing_files WHERE body IS NOT NULL"):
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
@@ -161,3 +169,13 @@ def test_auditing_a_real_folder_finds_zero_byte_files(spark, empty, tmp_path):
     ]
     with pytest.raises(InputError, match="3 of 4"):
         audit(strict=True)
+
+
+@pytest.mark.parametrize(("name", "size"), [("_sales_2", 0), ("sales_3._COPYING_", 1), ("sales_3._COPYING_", 5000)])
+def test_a_hidden_or_half_copied_file_fails_the_strict_gate(spark, empty, tmp_path, monkeypatch, name, size):
+    monkeypatch.setattr("routebasket.sources.landing.FILES_AT_ONCE", 2)
+    for path, length in [(tmp_path / "sales_0", 2000), (tmp_path / "sales_1", 2000), (tmp_path / name, size)]:
+        path.write_bytes(b"x" * length)
+        os.utime(path, (0, datetime(2024, 5, 16, 12, tzinfo=timezone.utc).timestamp()))
+    with pytest.raises(InputError, match=f"1 of 3 .*{name}"):
+        ingestion.audit_input_files(spark, empty, landing=str(tmp_path), strict=True)
