@@ -8,6 +8,7 @@ from routebasket.operators import baskets, history
 from routebasket.operators.coverage import reach_by_run
 from routebasket.operators.quality import repeated_products
 from routebasket.operators.sales import company_lines
+from routebasket.operators.uplift import uplift
 from routebasket.plans.visits import current_visit_plan
 from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Inputs, Source
@@ -52,3 +53,12 @@ def suggestion_conversion(
     """Measure how many past suggestions the customer went on to buy within some days, per run and product."""
     lines = company_lines(Inputs.of(spark, source)["sales_extract"], settings)
     return history.conversion(_orders(spark, source, settings), lines, settings, days)
+
+
+def suggestion_uplift(
+    spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS, days: int = 7
+) -> DataFrame:
+    """Estimate per product whether suggesting it adds buyers, against customers of the same route and day."""
+    inputs = Inputs.of(spark, source)
+    lines, plan = company_lines(inputs["sales_extract"], settings), current_visit_plan(spark, inputs, settings=settings)
+    return uplift(history.dated_orders(inputs.order_lines(), settings.scope), lines, plan, settings, days)

@@ -24,6 +24,7 @@ from routebasket.sources.inputs import Inputs, Source
 from routebasket.sources.storage import materialize, materialize_all
 
 MIX_COLUMNS = ("regularity_class", "regularity", "tenure", "trade", "cadence")
+SCHEDULE_COLUMNS = ("visit_days", "cadence", "last_visit")
 
 
 def _picks(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
@@ -68,6 +69,14 @@ def due_customer_mix(spark: SparkSession, source: Source, *, settings: Settings
     return counts.toDF("label", "value", "customers")
 
 
+def pick_schedule_counts(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count tomorrow's picks by visit days, cadence, last visit and category, as a check before publishing."""
+    inputs = Inputs.of(spark, source)
+    schedules = due_customers(spark, inputs, settings=settings).select("customer_code", *SCHEDULE_COLUMNS)
+    picks = _picks(spark, inputs, settings).join(schedules, "customer_code")
+    return value_counts(picks, (*SCHEDULE_COLUMNS, "category")).toDF("column_name", "value_text", "picks")
+
+
 def profile_detail_columns(spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the nulls and distinct values in every column of the detail, to catch gaps before it goes out."""
     return profile_columns(detail_rows(Inputs.of(spark, source), settings))
