@@ -24,9 +24,8 @@ from routebasket.llm.lstm import BiLstm, Sequences
 from routebasket.llm.markup import Block, Element, leaf_blocks
 
 SLICE_BYTES = 1 << 20
-PATH_SYMBOLS = 8192
 WORD_BUCKETS = 128
-SHAPE_MEASURES = 12
+SHAPE_MEASURES = 16
 # Class names are compared by their first letters, so that "comment" also covers "comments" and "commentlist".
 NAME_LETTERS = 6
 PAGES_PER_STEP = 24
@@ -43,23 +42,32 @@ class _Paths(dict):
 
 
 def _symbol(name: str) -> int:
-    return crc32(name.encode()) % PATH_SYMBOLS
+    return crc32(name.encode())
+
+
+def _lies_in(element: Element, box: Element) -> bool:
+    while element.depth > box.depth:
+        element = element.parent
+    return element is box
 
 
 def _shapes(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
-    """Each block's size, links and place, and how much of the page's plain text stands beside it."""
-    beside, below = Counter(), Counter()
+    """Each block's size, links and place in the tree, and what kind of text stands beside it."""
+    beside, plain, linked, members = Counter(), Counter(), Counter(), Counter()
     for block in blocks:
-        size, box = len(block.text) * (1 - block.link_share), block.element.block
-        beside[box.parent] += size
-        below[box.container] += size
-    total, previous = beside.total() + 1, None
-    fullest_parent, fullest_container = (max(sizes.values(), default=0) + 1 for sizes in (beside, below))
+        box, in_links = block.element.block, len(block.text) * block.link_share
+        beside[box.parent] += len(block.text) - in_links
+        plain[box.container] += len(block.text) - in_links
+        linked[box.container] += in_links
+        members[box.container] += 1
+    total, most_beside = beside.total() + 1, max(beside.values(), default=0) + 1
+    fullest, titled, previous = max(plain, key=plain.get, default=None), None, None
     for place, block in enumerate(blocks):
         box = common = block.element.block
-        other = previous or box
+        other, container = previous or box, box.container
         while common is not other:
             common, other = (common.parent, other) if common.depth >= other.depth else (common, other.parent)
+        titled = container if box.tag == "h1" else titled
         yield (
             1.0,
             math.log(len(block.text)) / 2 - 2,
@@ -67,12 +75,16 @@ def _shapes(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
             place / len(blocks),
             place + 1 == len(blocks),
             beside[box.parent] / total,
-            beside[box.parent] / fullest_parent,
-            below[box.container] / total,
-            below[box.container] / fullest_container,
+            beside[box.parent] / most_beside,
+            plain[container] / total,
+            plain[container] / (plain[fullest] + 1),
+            linked[container] / (linked[container] + plain[container]),
+            min(members[container], 8) / 4 - 1,
             math.log1p((previous or box).depth - common.depth),
             math.log1p(box.depth - common.depth),
-            bool(previous) and previous.container is box.container,
+            bool(previous) and previous.container is container,
+            bool(titled) and _lies_in(box, titled),
+            _lies_in(box, fullest),
         )
         previous = box
 
@@ -130,7 +142,8 @@ class BlockLabeller:
             drawn = [described[page] for page in chance.choice(strata[step % len(strata)], PAGES_PER_STEP)]
             return Sequences.join([page for page, _ in drawn]), np.concatenate([labels for _, labels in drawn])
 
-        self.network = BiLstm(PATH_SYMBOLS, SHAPE_MEASURES + WORD_BUCKETS, seed=seed)
+        symbols = np.concatenate([np.unique(page.symbols) for page, _ in described])
+        self.network = BiLstm(symbols, SHAPE_MEASURES + WORD_BUCKETS, seed=seed)
         self.network.train(map(batch, range(steps)), steps)
 
     def main_texts(self, html: pa.Array) -> pa.Array:
@@ -145,8 +158,8 @@ def fit_labeller(
     *,
     sample_pages: int = 300,
     sample_page_chars: int = 100_000,
-    composed_pages: int = 1500,
-    steps: int = 400,
+    composed_pages: int = 2500,
+    steps: int = 600,
     seed: int = 42,
 ) -> BlockLabeller:
     """Train a labeller; no hand-made labels are needed.

@@ -1,6 +1,6 @@
 """Training pages whose main text is known, because they are composed here: corpus words in common web layouts.
 
-A page marks its parts with semantic tags, with telling class names, with meaningless ones, or with a mixture.
+A page marks its parts with semantic tags, with telling class names, with both, or not at all.
 A labeller thus learns to use the markup where it says something, and the shape of the page where it does not.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 # The semantic tag, if there is one, and the usual class names of each part of a web page.
@@ -59,23 +59,33 @@ class PageComposer:
     def page(self) -> tuple[str, str]:
         """A new page's HTML and its main text."""
         self.main_text: list[str] = []
-        self.semantic, self.telling = self.chance.choice([(1, 0), (1, 1), (0, 1), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
+        self.semantic, self.telling = self.chance.choice([(1, 0), (1, 1), (0, 1), (0.5, 0.7), (0, 0), (0, 0), (0, 0)])
         self.paragraph_words = self.chance.choice([12, 40, 80, 150])
-        self.paragraph_tag = self.chance.choice(["p"] * 6 + ["div", "br"])
-        after = self._some(0.35, self._related, self._tools, self._advert) + self._some(0.5, self._comments)
-        middle = self._some(0.15, self._menu, self._advert) + self._article() + after + self._some(0.15, self._form)
-        columns = [self._some(0.25, self._sidebar), self._maybe_in("main", middle), self._some(0.4, self._sidebar)]
-        if not self.semantic and self._sometimes(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        top = self._some(0.3, self._notice) + self._some(0.65, self._masthead, self._menu)
-        top += self._some(0.4, self._advert)
-        bottom = self._some(0.85, self._footer) + self._some(0.2, self._notice)
-        html = self._maybe_in("wrapper", top + self._maybe_in("wrapper", "".join(columns)) + bottom)
+        self.paragraph_form = self.chance.choice(["<p>{}</p>"] * 9 + ["<div>{}</div>", "<div><p>{}</div>", "{}<br>"])
         if self._sometimes(0.05):
-            self.main_text = []
-            html = self._maybe_in("article", self._several(1, 4, self._paragraph))
+            return self._maybe_in("article", self._several(1, 4, self._paragraph)), "\n".join(self.main_text)
+
+        def chosen(*parts: tuple[float, Callable[[], str]]) -> list[str]:
+            order = self.chance.sample(parts, len(parts)) if self._sometimes(0.4) else parts
+            return [make() for share, make in order if self._sometimes(share)]
+
+        top = chosen((0.3, self._notice), (0.6, self._masthead), (0.7, self._menu), (0.4, self._advert))
+        before = chosen((0.25, self._sidebar), (0.15, self._menu), (0.15, self._advert))
+        after = chosen(*((0.3, make) for make in (self._tools, self._related, self._advert)), (0.55, self._comments))
+        aside = chosen((0.15, self._form), (0.4, self._sidebar))
+        bottom = chosen((0.85, self._footer), (0.2, self._notice))
+        if not self.semantic and self._sometimes(0.2):
+            html = self._table([*top, *before, self._article(), *after, *aside, *bottom])
+        else:
+            middle = "".join([*before, self._maybe_in("main", self._article() + "".join(after)), *aside])
+            html = self._maybe_in("wrapper", "".join([*top, self._maybe_in("wrapper", middle), *bottom]))
         return html, "\n".join(self.main_text)
 
+    def _table(self, parts: list[str]) -> str:
+        """Parts that are each one ``div``, laid out as the cells of a table instead."""
+        cells = (f"<td{part.removeprefix('<div').removesuffix('</div>')}</td>" for part in parts)
+        return f"<table><tr>{''.join(cell + '</tr><tr>' * self._sometimes(0.5) for cell in cells)}</tr></table>"
+
     def _sometimes(self, share: float) -> bool:
         return self.chance.random() < share
 
@@ -97,14 +107,11 @@ class PageComposer:
     def _part(self, kind: str, content: str, always_telling: bool = False) -> str:
         tag, names = PARTS[kind]
         tag = tag if self._sometimes(self.semantic * (0.4 if kind in ("advert", "notice", "comment") else 1)) else "div"
-        if always_telling or self._sometimes(self.telling):
-            name = self.chance.choice(names.split())
-        else:
-            name = self._letters() * self._sometimes(0.4)
+        name = self.chance.choice(names.split()) if always_telling or self._sometimes(self.telling) else ""
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _maybe_in(self, kind: str, content: str) -> str:
-        return self._part(kind, content) if self._sometimes(0.5) else content
+        return self._part(kind, content) if self._sometimes(0.4) else content
 
     def _line(self, least: int, most: int) -> str:
         line = self._text(least, most) + self._some(0.25, lambda: self._link(3))
@@ -156,14 +163,17 @@ class PageComposer:
         return self._part("sidebar", self._several(1, 3, box) + self._some(0.2, self._advert, self._form))
 
     def _comments(self, always_telling: bool = False) -> str:
-        author = self.chance.choice(["", "<b>{}</b><br>", '<div><a href="/">{}</a></div>', "<div>{}</div>"])
+        authors = ["", "<b>{}</b>", "<span>{}</span>", '<a href="/">{}</a>', "<div>{}</div>", "<h4>{}</h4>"]
+        author, most_words = self.chance.choice(authors), self.chance.choice([25, 70, 150])
+        form = self.chance.choice(["<p>{}</p>", "<p>{}</p>", " {}<br>", "<div>{}</div>"])
+        framing = self.chance.choice(["boxed", "boxed", "listed", "bare"])
 
         def comment() -> str:
-            content = author.format(self._text(1, 4)) + self._line(3, 70)
-            return f"<li>{content}</li>" if listed else self._part("comment", content)
+            content = author.format(self._text(1, 4)) + form.format(self._text(3, most_words))
+            return {"boxed": self._part("comment", content), "listed": f"<li>{content}</li>", "bare": content}[framing]
 
-        listed = self._sometimes(0.25)
-        thread = ("<ol>{}</ol>" if listed else "{}").format(self._several(1, 6, comment))
+        thread = self._several(1, self.chance.choice([3, 10]), comment)
+        thread = f"<ol>{thread}</ol>" if framing == "listed" else thread
         return self._part("comments", self._heading() + thread + self._some(0.3, self._form), always_telling)
 
     def _footer(self) -> str:
@@ -177,7 +187,7 @@ class PageComposer:
             words[at : at + 3] = [f'<a href="/">{" ".join(words[at : at + 3])}</a>']
         text, style = " ".join(words), self.chance.choice(["b", "i", "em", "strong", "span", "font"])
         text = f"<{style}>{text}</{style}>" if self._sometimes(0.15) else text
-        return f"{text}<br>" if self.paragraph_tag == "br" else f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        return self.paragraph_form.format(text)
 
     def _feature(self) -> str:
         outer, inner, most, most_words = self.chance.choice(FEATURES)
@@ -198,6 +208,9 @@ class PageComposer:
         title = self._some(0.9, lambda: f"<h{level}>{self._text(1, 14, is_main=True)}</h{level}>")
         title += self._some(0.3 * self.telling, lambda: self._part("byline", self._line(2, 8), always_telling=True))
         title = f"<header>{title}</header>" if self._sometimes(0.3 * self.semantic) else title
-        body = self._maybe_in("body", self._several(1, self.chance.choice([3, 8, 16]), passage))
+        if self._sometimes(0.15):
+            body = self._several(2, 4, lambda: self._part("body", self._several(1, 5, passage)))
+        else:
+            body = self._maybe_in("body", self._several(1, self.chance.choice([3, 8, 16]), passage))
         end = self._some(0.2, self._tools) + self._some(0.2 * self.telling, lambda: self._comments(always_telling=True))
         return self._part("article", title + body + end + self._some(0.15 * (self.semantic == 1), self._footer))

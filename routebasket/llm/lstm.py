@@ -34,14 +34,16 @@ class Sequences:
 
 
 class BiLstm:
-    """An embedding layer, one LSTM per direction, and a linear read-out of both states and the embedding."""
+    """An embedding layer, one LSTM per direction, and a linear read-out of both states and the embedding.
 
-    def __init__(self, symbols: int, dense: int, width: int = 32, hidden: int = 16, seed: int = 0) -> None:
+    Only the given ``symbols`` have an embedding. Any other means nothing.
+    """
+
+    def __init__(self, symbols: np.ndarray, dense: int, width: int = 32, hidden: int = 16, seed: int = 0) -> None:
         normal = np.random.default_rng(seed).normal
-        self.hidden = hidden
+        self.hidden, self.known = hidden, np.unique(symbols)
         weights = {
-            # A symbol that training never meets stays zero, and so means nothing.
-            "symbols": np.zeros((symbols, width)),
+            "symbols": np.zeros((len(self.known) + 1, width)),
             "dense": normal(0, 0.2, (dense, width)),
             "input": normal(0, width**-0.5, (2, width, 4 * hidden)),
             "recurrent": normal(0, 0.1, (2, hidden, 4 * hidden)),
@@ -52,9 +54,14 @@ class BiLstm:
         }
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
+    def _rows(self, symbols: np.ndarray) -> np.ndarray:
+        """Each symbol's row of the embedding. The last row is for unknown ones, and stays zero."""
+        rows = np.searchsorted(self.known, symbols)
+        return np.where(self.known.take(rows, mode="clip") == symbols, rows, len(self.known))
+
     def _forward(self, batch: Sequences) -> tuple:
         w, size = self.weights, self.hidden
-        summed = np.add.reduceat(w["symbols"][batch.symbols], offsets_of(batch.symbol_counts)[:-1])
+        summed = np.add.reduceat(w["symbols"][self._rows(batch.symbols)], offsets_of(batch.symbol_counts)[:-1])
         embedded = np.tanh(summed + batch.dense @ w["dense"])
         order, steps = batch.by_step()
         gates = embedded[order] @ w["input"] + w["bias"]
@@ -106,7 +113,7 @@ class BiLstm:
             d_embedded[items] += part
         d_embedded *= 1 - embedded**2
         d_symbols = np.zeros_like(w["symbols"])
-        np.add.at(d_symbols, batch.symbols, np.repeat(d_embedded, batch.symbol_counts, axis=0))
+        np.add.at(d_symbols, self._rows(batch.symbols), np.repeat(d_embedded, batch.symbol_counts, axis=0))
         return {
             "symbols": d_symbols,
             "dense": batch.dense.T @ d_embedded,

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from html import unescape
 
 # Classes of HTML elements.
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section".split())
+CONTAINERS = frozenset("article aside details dialog div fieldset footer form header main nav section td".split())
 BLOCKS = CONTAINERS | frozenset(
-    "address blockquote body br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html legend li menu "
-    "ol p pre summary table tbody td tfoot th thead tr ul".split()
+    "address blockquote body br caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html legend "
+    "li menu ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 NO_TEXT = frozenset("button iframe noscript object script select style svg template textarea title".split())
