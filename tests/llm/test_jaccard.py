@@ -22,7 +22,7 @@ def brute_force(rows, similarity):
     sets = [shingles(text, similarity.words) for _, text in rows]
     components, links = [{place} for place in range(len(rows))], [0] * len(rows)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= similarity.percent * (len(a) + len(b) - len(a & b)):
+        if (common := len(a & b)) and 100 * common >= similarity.percent * (len(a) + len(b) - common):
             links[i], links[j] = links[i] + 1, links[j] + 1
             joined = components[i] | components[j]
             components = [joined if place in joined else own for place, own in enumerate(components)]
