@@ -88,13 +88,15 @@ class UpsertedTable(LiveTable):
 
     Parquet cannot be updated in place. A micro-batch stores just the rows that it changed, under its own
     number, so a replay after a failure overwrites itself; a reader takes each key's latest row. Every
-    ``snapshot_every`` batches the whole table is stored, and older folders are no longer read.
+    ``snapshot_every`` batches the whole table is stored, and older folders are no longer read. Those that this
+    object has written itself are removed one snapshot later, which leaves a reader time to finish.
     """
 
     def __init__(self, rows: DataFrame, folder: str, key: Sequence[str], snapshot_every: int = 20) -> None:
         super().__init__(rows, folder)
         self._key = key
         self._snapshot_every = snapshot_every
+        self._own_layers: set[tuple[str, int]] = set()
 
     def read(self) -> DataFrame:
         return self._merge(self._finished("snapshots"))
@@ -103,11 +105,22 @@ class UpsertedTable(LiveTable):
         return self._rows.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, changes: DataFrame, batch: int) -> None:
-        replacing(changes).parquet(f"{self._folder}/changes/{batch}")
+        self._store(changes, "changes", batch)
         if (batch + 1) % self._snapshot_every == 0:
             snapshots = self._finished("snapshots")
             if batch not in snapshots:
-                replacing(self._merge(snapshots)).parquet(f"{self._folder}/snapshots/{batch}")
+                self._store(self._merge(snapshots), "snapshots", batch)
+                self._remove_layers_within(max(snapshots, default=-1))
+
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        replacing(rows).parquet(f"{self._folder}/{kind}/{batch}")
+        self._own_layers.add((kind, batch))
+
+    def _remove_layers_within(self, snapshot: int) -> None:
+        replaced = {layer for layer in self._own_layers if layer[1] <= snapshot} - {("snapshots", snapshot)}
+        for kind, batch in replaced:
+            SharedPath(self._spark, f"{self._folder}/{kind}/{batch}").remove()
+        self._own_layers -= replaced
 
     def _finished(self, kind: str) -> list[int]:
         markers = SharedPath(self._spark, f"{self._folder}/{kind}/*/{FINISHED_MARKER}").matches()

@@ -2,12 +2,14 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from routebasket import Inputs
 from routebasket.plans.following import DELIVERED, update_live_table
+from routebasket.session import session_options
 from routebasket.streaming.live import UpsertedTable, read_deliveries
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, select, write_rows
+from tests.support import assert_same_rows, rows_of, sale, select, visit, write_rows
 
 
 @pytest.mark.parametrize("name", DELIVERED)
@@ -68,3 +70,23 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(counter,
         counter.catch_up()
     counter.catch_up()
     assert rows_of(counter.read()) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_the_stored_layers_do_not_grow_with_the_batches(counter, tmp_path):
+    for number in range(6):
+        deliver(tmp_path, f"{number}.parquet", 9)
+    counter.catch_up(state_partitions=1)
+    layers = {f"{path.parent.name}/{path.name}" for path in tmp_path.glob("counts/*s/*")}
+    assert layers == {"snapshots/3", "changes/4", "changes/5", "snapshots/5"}
+    assert rows_of(counter.read()) == [(9, 6)]
+
+
+def test_a_hot_customer_is_spread_over_tasks_and_counted_once_across_restarts(spark, given, tmp_path, no_broadcasts):
+    source = given(visit_plan=[visit(customer) for customer in range(100)])
+    lines = [sale(number % 100 if number % 3 else 0, number) for number in range(600)]
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for number, delivery in enumerate([lines[:300], lines[300:]]):
+            write_rows(tmp_path / f"inbox/{number}.parquet", "sales_extract", delivery)
+            live = update_live_table(spark, source, live_table="due_sales", inbox=f"{tmp_path}/inbox", output=tmp_path)
+    assert rows_of(live, "sku") == [(number,) for number in range(600)]
+    assert live.where("customer_id = 'MX|0030|0'").select(F.input_file_name()).distinct().count() > 8
