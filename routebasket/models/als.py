@@ -10,7 +10,7 @@ customer: in each iteration every block solves its own customers and emits its s
 equations, which Spark adds up and hands back to the blocks. Both ways give the same model.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from routebasket.models.blocks import Block, group_table, normal_equations, solve, to_lists, to_matrix
 from routebasket.operators.partitioning import GroupBlocks
 from routebasket.settings import Model
+from routebasket.sources.schemas import ddl
 from routebasket.sources.storage import materialize
 
 # Split groups store their state after this many iterations, which keeps the plan and its lineage short.
@@ -30,11 +31,21 @@ ITERATIONS_PER_CHECKPOINT = 8
 
 
 class Trial(NamedTuple):
-    """One model to fit per group. ``rating`` names a column of the pairs, in which 0 means not bought."""
+    """One model to fit per group. ``rating`` names a column of the pairs, in which 0 means not bought.
+
+    A setting that differs between groups is given as the name of the column of the pairs that holds it.
+    """
 
     rating: str
-    factors: int
-    regularisation: float
+    factors: int | str
+    regularisation: float | str
+
+    def setting_columns(self) -> list[str]:
+        return [setting for setting in self[1:] if isinstance(setting, str)]
+
+    def of_group(self, rows: pa.Table) -> "Trial":
+        """This trial with the settings of the group that some rows belong to."""
+        return Trial(self.rating, *(rows[one][0].as_py() if isinstance(one, str) else one for one in self[1:]))
 
     def start(self, skus: int, seed: int) -> np.ndarray:
         return np.random.default_rng(seed).standard_normal((skus, self.factors)) / np.sqrt(self.factors)
@@ -46,17 +57,23 @@ class Trial(NamedTuple):
         return normal_equations(ratings.T, self.customer_factors(ratings, sku_factors), self.regularisation)
 
 
-# Turns a block, its number and each trial's final product factors into output columns.
-Report = Callable[[Block, int, Sequence[np.ndarray]], Mapping]
+Fitted = Sequence[tuple[Trial, np.ndarray]]
+# Turns a block, its number and each trial with its final product factors into output columns.
+Report = Callable[[Block, int, Fitted], Mapping]
 
 
-def size_blocks(pairs: DataFrame, group: str, model: Model) -> GroupBlocks:
+def size_blocks(pairs: DataFrame, group: str, model: Model, factors_column: str | None = None) -> GroupBlocks:
     """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
     customers, skus = (F.approx_count_distinct(name, rsd=0.1) for name in ("customer_code", "sku"))
-    cells = customers * (skus + model.factors**2)
+    factors = F.max(factors_column) if factors_column else model.factors
+    cells = customers * (skus + factors * factors)
     return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, model.block_cells)
 
 
+def _varying(trials: Sequence[Trial]) -> list[str]:
+    return sorted({column for trial in trials for column in trial.setting_columns()})
+
+
 def fit_groups(
     pairs: DataFrame, blocks: GroupBlocks, trials: Sequence[Trial], model: Model, report: Report, columns: str
 ) -> DataFrame:
@@ -65,7 +82,7 @@ def fit_groups(
     ``pairs`` has one row per group, ``customer_code`` and ``sku``. ``columns`` declares the output of ``report``.
     """
     group = blocks.group
-    pairs = pairs.select(group, "customer_code", "sku", *sorted({trial.rating for trial in trials}))
+    pairs = pairs.select(group, "customer_code", "sku", *sorted({trial.rating for trial in trials}), *_varying(trials))
     schema = f"{group} {dict(pairs.dtypes)[group]}, {columns}"
     if blocks.split is None:
         return _fit_whole_groups(pairs, blocks, trials, model, report, schema)
@@ -79,15 +96,15 @@ def _fit_whole_groups(
 ) -> DataFrame:
     group, iterations, seed = blocks.group, model.iterations, model.seed
 
-    def train(block: Block, trial: Trial) -> np.ndarray:
+    def train(block: Block, trial: Trial) -> tuple[Trial, np.ndarray]:
         ratings, sku_factors = block.matrix(trial.rating), trial.start(len(block.skus), seed)
         for _ in range(iterations):
             sku_factors = solve(trial.sku_equations(ratings, sku_factors))
-        return sku_factors
+        return trial, sku_factors
 
     def fit_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         block = Block(rows, np.unique(rows["sku"].to_numpy()))
-        return group_table(group, key[0], report(block, 0, [train(block, trial) for trial in trials]))
+        return group_table(group, key[0], report(block, 0, [train(block, trial.of_group(rows)) for trial in trials]))
 
     single_blocks = blocks.spread(pairs.withColumn("block", F.lit(0)), len(trials))
     return single_blocks.groupBy(group, "block").applyInArrow(fit_group, schema)
@@ -97,28 +114,30 @@ def _fit_split_groups(
     pairs: DataFrame, blocks: GroupBlocks, trials: Sequence[Trial], model: Model, report: Report, schema: str
 ) -> DataFrame:
     """The state is one row per group and product, holding the ``equations`` of all trials end to end."""
-    group, seed = blocks.group, model.seed
+    group, seed, varying = blocks.group, model.seed, _varying(trials)
 
-    def sku_factors(state: pa.Table) -> Iterator[np.ndarray]:
+    def fitted(state: pa.Table) -> Fitted:
+        own = [trial.of_group(state) for trial in trials]
         if "equations" not in state.column_names:
-            return (trial.start(state.num_rows, seed) for trial in trials)
-        ends = np.cumsum([trial.factors * (trial.factors + 1) for trial in trials])
+            return [(trial, trial.start(state.num_rows, seed)) for trial in own]
+        ends = np.cumsum([trial.factors * (trial.factors + 1) for trial in own])
         parts = np.split(to_matrix(state["equations"]), ends[:-1], axis=1)
-        return (solve(part.reshape(len(part), trial.factors, -1)) for part, trial in zip(parts, trials))
+        return [(trial, solve(part.reshape(len(part), trial.factors, -1))) for part, trial in zip(parts, own)]
 
     def iterate(key: tuple[pa.Scalar, ...], rows: pa.Table, state: pa.Table) -> pa.Table:
         state = state.sort_by("sku")
         block = Block(rows, state["sku"].to_numpy())
         shares = [
             trial.sku_equations(block.matrix(trial.rating), factors).reshape(state.num_rows, -1)
-            for trial, factors in zip(trials, sku_factors(state))
+            for trial, factors in fitted(state)
         ]
-        return group_table(group, key[0], {"sku": block.skus, "equations": to_lists(np.hstack(shares))})
+        kept = {name: state[name] for name in ("sku", *varying)}
+        return group_table(group, key[0], {**kept, "equations": to_lists(np.hstack(shares))})
 
     def finish(key: tuple[pa.Scalar, ...], rows: pa.Table, state: pa.Table) -> pa.Table:
         state = state.sort_by("sku")
         block = Block(rows, state["sku"].to_numpy())
-        return group_table(group, key[0], report(block, key[1].as_py(), list(sku_factors(state))))
+        return group_table(group, key[0], report(block, key[1].as_py(), fitted(state)))
 
     # Every iteration names this same grouping, so Spark shuffles the pairs once and rereads the result.
     by_block = blocks.spread(blocks.assign(pairs), len(trials)).groupBy(group, "block")
@@ -128,28 +147,33 @@ def _fit_split_groups(
         # The state derives from the pairs; naming its columns afresh lets Spark tell the two sides apart.
         return by_block.cogroup(copies.toDF(*copies.columns).groupBy(group, "block")).applyInArrow(task, result)
 
-    state_schema = f"{group} {dict(pairs.dtypes)[group]}, sku bigint, equations array<double>"
+    keys = [group, "sku", *varying]
+    state_schema = ddl({**dict(pairs.select(*keys).dtypes), "equations": "array<double>"})
     added_up = vector_to_array(Summarizer.sum(array_to_vector("equations"))).alias("equations")
-    state = pairs.select(group, "sku").distinct()
+    state = pairs.select(*keys).distinct()
     for iteration in range(1, model.iterations + 1):
-        state = on_blocks(state, iterate, state_schema).groupBy(group, "sku").agg(added_up)
+        state = on_blocks(state, iterate, state_schema).groupBy(*keys).agg(added_up)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             state = materialize(state)
     return on_blocks(state, finish, schema)
 
 
-def train_factors(pairs: DataFrame, blocks: GroupBlocks, rating: str, model: Model) -> DataFrame:
-    """Each group's model, as the ``factors`` of every ``code`` of ``kind`` customer or sku."""
-    trial = Trial(rating, model.factors, model.regularisation)
+def train_factors(pairs: DataFrame, blocks: GroupBlocks, rating: str, model: Model, tuned: bool = False) -> DataFrame:
+    """Each group's model, as the ``factors`` of every ``code`` of ``kind`` customer or sku.
+
+    With ``tuned``, the pairs bring their group's ``factors`` and ``regularisation`` in place of the model's.
+    """
+    asked = Trial(rating, "factors", "regularisation") if tuned else Trial(rating, model.factors, model.regularisation)
 
-    def export(block: Block, block_no: int, fitted: Sequence[np.ndarray]) -> Mapping:
-        customer_factors = trial.customer_factors(block.matrix(rating), fitted[0])
+    def export(block: Block, block_no: int, fitted: Fitted) -> Mapping:
+        ((trial, sku_factors),) = fitted
+        customer_factors = trial.customer_factors(block.matrix(rating), sku_factors)
         # All blocks of a group hold the same product factors, so only the first reports them.
         skus = len(block.skus) if block_no == 0 else 0
         return {
             "kind": pa.array(["customer"] * len(block.customers) + ["sku"] * skus, pa.string()),
             "code": np.concatenate([block.customers, block.skus[:skus]]),
-            "factors": to_lists(np.vstack([customer_factors, fitted[0][:skus]]).astype(np.float32)),
+            "factors": to_lists(np.vstack([customer_factors, sku_factors[:skus]]).astype(np.float32)),
         }
 
-    return fit_groups(pairs, blocks, [trial], model, export, "kind string, code bigint, factors array<float>")
+    return fit_groups(pairs, blocks, [asked], model, export, "kind string, code bigint, factors array<float>")

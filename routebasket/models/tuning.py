@@ -1,6 +1,6 @@
 """Cross-validation of the recommender's settings, group by group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.models.als import Trial, fit_groups, size_blocks
-from routebasket.models.bands import band_cuts, banded_rating
+from routebasket.models.als import Fitted, Trial, fit_groups, size_blocks
+from routebasket.models.bands import band_cuts, banded_rating, rate_by_band
 from routebasket.models.blocks import Block, best_first
 from routebasket.operators.partitioning import join_lookup
 from routebasket.settings import Model, RatingScheme
@@ -23,7 +23,7 @@ SETTING_COLUMNS = ("factors", "regularisation", "rating")
 class Grid:
     """The settings to try, in every combination, and the number of folds to try each on."""
 
-    factors: tuple[int, ...] = (5, 10)
+    factors: tuple[int, ...] = (5, 10, 20, 30)
     regularisations: tuple[float, ...] = (0.1, 0.5, 1.5)
     ratings: tuple[RatingScheme, ...] = ("banded", "frequency")
     folds: int = 3
@@ -54,10 +54,10 @@ def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> Da
     runs = list(product(grid.factors, grid.regularisations, grid.ratings, range(grid.folds)))
     trials = [Trial(f"{scheme}_{fold}", factors, regularisation) for factors, regularisation, scheme, fold in runs]
 
-    def validate(block: Block, _: int, fitted: Sequence[np.ndarray]) -> Mapping:
+    def validate(block: Block, _: int, fitted: Fitted) -> Mapping:
         bought = sum(block.matrix(rating) for rating in {trial.rating for trial in trials}) > 0
         held_out, reciprocal_ranks = [], []
-        for trial, sku_factors in zip(trials, fitted):
+        for trial, sku_factors in fitted:
             ratings = block.matrix(trial.rating)
             # Products with the same buyers tie, and noise in the last digits must not decide between them.
             scores = (trial.customer_factors(ratings, sku_factors) @ sku_factors.T).round(9)
@@ -97,3 +97,23 @@ def best_settings(scores: DataFrame, group: str, model: Model) -> DataFrame:
         .where(F.col("place") == 1)
         .drop("place")
     )
+
+
+def group_settings(pairs: DataFrame, winners: DataFrame, model: Model) -> DataFrame:
+    """Each model group's ``factors``, ``regularisation`` and ``rating_scheme``, which is bands or frequency.
+
+    ``winners`` is what ``best_settings`` gave per route. The pool and any route without one keep those of ``model``.
+    """
+    stored = winners.groupBy(F.col("route").cast("string").alias("model_group"))
+    chosen = stored.agg(F.min(F.struct(*SETTING_COLUMNS)).alias("chosen")).select("model_group", "chosen.*")
+    groups = pairs.select("model_group").distinct().join(chosen, "model_group", "left")
+    scheme = F.when(F.col("rating") == "frequency", "frequency").otherwise("bands").alias("rating_scheme")
+    filled = groups.fillna({name: getattr(model, name) for name in SETTING_COLUMNS})
+    return filled.select("model_group", F.col("factors").cast("int"), F.col("regularisation").cast("double"), scheme)
+
+
+def rate_as_tuned(pairs: DataFrame, chosen: DataFrame, model: Model) -> DataFrame:
+    """Add the stored ``group_settings`` to stored pairs, and the ``rating`` that their scheme gives."""
+    tuned = join_lookup(rate_by_band(pairs, "model_group", model.bands), chosen, "model_group")
+    rating = F.when(F.col("rating_scheme") == "bands", F.col("rating")).otherwise(F.col("frequency"))
+    return tuned.withColumn("rating", rating)

@@ -10,7 +10,7 @@ from routebasket.models import bands
 from routebasket.models.als import size_blocks, train_factors
 from routebasket.models.evaluation import holdout_hits
 from routebasket.models.ranking import rank_products
-from routebasket.models.tuning import Grid, best_settings, cross_validate
+from routebasket.models.tuning import Grid, best_settings, cross_validate, group_settings, rate_as_tuned
 from routebasket.operators.interactions import dense_indexes, frequencies, model_groups
 from routebasket.operators.partitioning import join_lookup, thin_out
 from routebasket.operators.sales import company_lines, complete
@@ -41,14 +41,16 @@ def train_and_rank(run: Run) -> None:
     _write_candidates(run, materialize(frequencies(run.due_sales(), ["model_group"]).drop("last_sale")))
 
 
-def _train_from_inputs(run: Run) -> None:
-    due = materialize(due_customers(run.spark, run.inputs, settings=run.settings).select("customer_code", "route"))
-    lines = thin_out(company_lines(run.inputs["sales_extract"], run.settings), due)
+def _due_pairs(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The due customers' purchase frequencies by model group, without the rest of stage one."""
+    inputs.require("sales_extract", "visit_plan")
+    due = materialize(due_customers(inputs.spark, inputs, settings=settings).select("customer_code", "route"))
+    lines = thin_out(company_lines(inputs["sales_extract"], settings), due)
     # Undated lines give pairs of frequency 0, which count towards a route's products but are not trained on.
     counted = lines.groupBy("customer_code", "sku").agg(F.count_distinct("sale_date").cast("int").alias("frequency"))
     pairs = materialize(counted.join(due, "customer_code"))
-    groups = materialize(model_groups(pairs, run.settings.model.min_route_skus))
-    _write_candidates(run, join_lookup(pairs.where(F.col("frequency") > 0), groups, "route"))
+    groups = materialize(model_groups(pairs, settings.model.min_route_skus))
+    return join_lookup(pairs.where(F.col("frequency") > 0), groups, "route")
 
 
 def generate_candidates(
@@ -63,8 +65,7 @@ def generate_candidates(
     if output:
         run.perform("model", train_and_rank)
     else:
-        run.inputs.require("sales_extract", "visit_plan")
-        run.perform("model", _train_from_inputs)
+        run.perform("model", lambda _: _write_candidates(run, _due_pairs(run.inputs, settings)))
     return run.table("candidates")
 
 
@@ -150,3 +151,29 @@ def tune_ranker(
     pairs = materialize(_route_pairs(spark, source, settings))
     scores = write_table(cross_validate(pairs, "route", grid or Grid(), settings.model), f"{folder}/tuning_scores")
     return write_table(best_settings(scores, "route", settings.model), f"{folder}/tuned_settings")
+
+
+def train_with_stored_settings(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    tuned: str | None = None,
+) -> DataFrame:
+    """Rank tomorrow's candidates with each route's winning settings, and write them as ``tuned_candidates``.
+
+    ``tuned`` is the path of the ``tuned_settings`` of an earlier ``tune_ranker``; without it, that job runs first.
+    ``apply_rules`` and the publishing jobs take the result as their ``candidates``.
+    """
+    inputs, folder, model = Inputs.of(spark, source), output_folder(spark, output), settings.model
+    pairs = _due_pairs(inputs, settings)
+    winners = spark.read.parquet(str(tuned)) if tuned else tune_ranker(spark, inputs, settings=settings, output=folder)
+    chosen = write_table(group_settings(pairs, winners, model), f"{folder}/settings_used")
+    rated = rate_as_tuned(pairs, chosen, model)
+    blocks = size_blocks(rated, "model_group", model, "factors")
+    ranked = rank_products(materialize(train_factors(rated, blocks, "rating", model, tuned=True)), blocks)
+    ranked = ranked.withColumn("customer_id", customer_id(settings.scope))
+    candidates = write_table(ranked.select(*CANDIDATE_COLUMNS), f"{folder}/tuned_candidates")
+    described = join_lookup(candidates, chosen, "model_group")
+    return described.select("customer_id", "sku", *chosen.columns, "score", "model_rank")

@@ -12,6 +12,7 @@ from routebasket.models.als import Trial, size_blocks, train_factors
 from routebasket.models.ranking import rank_products
 from routebasket.models.tuning import Grid
 from routebasket.plans import modelling
+from routebasket.plans.rules import apply_rules
 from routebasket.settings import DEFAULTS
 from routebasket.sources.storage import materialize
 from tests.support import assert_same_rows, final_plan, rows_of, sale, select
@@ -198,3 +199,31 @@ def test_tuning_scores_do_not_depend_on_the_blocks(spark, sample, tmp_path):
 )
 def test_no_sales_give_no_rows(spark, empty, job):
     assert job(spark, empty).isEmpty()
+
+
+def test_stored_settings_change_their_own_route_only_however_it_is_split(spark, sample, tmp_path):
+    plain = modelling.generate_candidates(spark, sample)
+    route = plain.where("model_group != 'pool'").agg(F.min("model_group")).first()[0]
+    schema = "route bigint, factors int, regularisation double, rating string"
+    spark.createDataFrame([(int(route), 4, 0.5, "frequency")], schema).write.parquet(f"{tmp_path}/winners")
+    as_stored = DEFAULTS.with_model(factors=4, regularisation=0.5, rating="frequency")
+    own = F.col("model_group") == route
+    expected = plain.where(~own).union(modelling.generate_candidates(spark, sample, settings=as_stored).where(own))
+    scores = {(row.customer_id, row.sku): row.score for row in expected.collect()}
+    for settings in (DEFAULTS, SMALL_BLOCKS):
+        tuned = modelling.train_with_stored_settings(spark, sample, settings=settings, tuned=f"{tmp_path}/winners")
+        assert {(row.customer_id, row.sku): row.score for row in tuned.collect()} == pytest.approx(scores, abs=1e-4)
+        shown = tuned.select(own, "factors", "regularisation", "rating_scheme").distinct()
+        assert set(rows_of(shown)) == {(False, 10, 0.1, "bands"), (True, 4, 0.5, "frequency")}
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_tuned_candidates_are_stored_for_the_rules_with_their_settings(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    ranked = modelling.train_with_stored_settings(spark, folder, output=tmp_path)
+    pairs = select(folder, "SELECT customer_id, sku FROM popularity_candidates")
+    assert_same_rows(rows_of(ranked, "customer_id", "sku"), pairs)
+    assert (tmp_path / "tuned_settings/_SUCCESS").exists()
+    picks = apply_rules(spark, folder, candidates=f"{tmp_path}/tuned_candidates")
+    categories = select(folder, "SELECT customer_id, category FROM apply_rules")
+    assert_same_rows(rows_of(picks, "customer_id", "category"), categories)
