@@ -1,7 +1,7 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Every shingle is counted over the corpus, and each set gets the signatures of its prefix (see ``prefixes``).
-2. Documents with equal sets become one node, however many they are.
+2. Interchangeable documents become one node, however many they are: copies, and pages of one template.
 3. The smallest node with a signature is its leader. All nodes that hold any signature of one leader are that
    leader's neighbourhood, so a set travels once per neighbourhood and not once per signature or partner.
 4. A large neighbourhood is cut into blocks. A task takes two blocks, finds the pairs that share a signature and
@@ -49,11 +49,21 @@ class Similarity:
             raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
 
 
+def _set_key(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> bytes:
+    """Equal for documents that link with each other and overlap alike with every other document.
+
+    Besides equal sets, those are sets of one size that differ only in a few tokens that no one else has.
+    """
+    shared = tokens[ranks > 0]
+    decisive = shared if 100 * len(shared) >= percent * (2 * len(tokens) - len(shared)) else tokens
+    return blake2b(decisive, digest_size=16, salt=len(tokens).to_bytes(8, "little")).digest()
+
+
 def _profile(similarity: Similarity, chunk: Chunk, answers: pa.Table) -> pa.Table:
     """A row per document. Only the first holder of a set carries it, and only if it may have a partner."""
     sizes, keys, prefixes, sets, seen = [], [], [], [], set()
     for tokens, ranks in ranked_sets(chunk, similarity.words, answers):
-        key = blake2b(tokens, digest_size=16).digest() if len(tokens) else None
+        key = _set_key(tokens, ranks, similarity.percent) if len(tokens) else None
         prefix = tokens[:0] if key in seen else signatures(tokens, ranks, similarity.percent)
         seen.add(key)
         sizes.append(len(tokens))
@@ -220,17 +230,17 @@ def similarity_classes(
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
 ) -> tuple[DataFrame, DataFrame]:
-    """Every link between two different sets, and which documents have which set.
+    """All links, without spelling out those of copies: pairs of groups, and which documents form each group.
 
-    A set is named by the smallest id that has it. The links are ``left_id``, ``right_id``, ``intersection`` and
-    ``union``; the membership is ``doc_id`` and ``set_id``, which is null for an empty set. Odd rows are treated
-    as in ``similarity_classes``.
+    A group's members all link with each other and have the same overlap with any other document. It is named by
+    its smallest id. The pairs are ``left_id``, ``right_id``, ``intersection`` and ``union``; the membership is
+    ``doc_id`` and ``group_id``, which is null for an empty set. Odd rows are treated as in ``similarity_classes``.
     """
     index = _Index(docs, similarity, block_sets)
     links = index.verified(_all_links, "a long, b long, intersection long, `union` long")
     ends = F.sort_array(F.array("a", "b"))
     pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "intersection", "union")
-    return pairs, index.per_document(index.nodes).select("doc_id", F.col("first_id").alias("set_id"))
+    return pairs, index.per_document(index.nodes).select("doc_id", F.col("first_id").alias("group_id"))
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

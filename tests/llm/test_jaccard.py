@@ -46,13 +46,19 @@ def test_classes_and_link_counts_equal_all_pairs(spark, similarity, block_sets):
     assert in_any_order(found.collect()) == brute_force(families(), similarity)
 
 
-def test_pairs_lose_no_link_between_different_sets(spark):
-    first_ids = {}
-    members = [(doc_id, first_ids.setdefault(frozenset(shingles(text, 5)), doc_id)) for doc_id, text in families()]
-    links = [(i, j, len(a & b), len(a | b)) for (a, i), (b, j) in combinations(first_ids.items(), 2)]
+def test_pairs_and_membership_spell_out_every_link(spark):
     pairs, membership = similar_pairs(documents(spark, families()), block_sets=16)
-    assert in_any_order(pairs.collect()) == in_any_order(link for link in links if 100 * link[2] >= 80 * link[3])
-    assert in_any_order(membership.collect()) == in_any_order(members)
+    between, group = {(row[0], row[1]): row[2:] for row in pairs.collect()}, dict(membership.collect())
+    assert len(between) == pairs.count() and all(group[leader] == leader for pair in between for leader in pair)
+    for (i, a), (j, b) in combinations([(doc_id, shingles(text, 5)) for doc_id, text in families()], 2):
+        expected = (len(a & b), len(a | b)) if 100 * len(a & b) >= 80 * len(a | b) else None
+        assert expected if group[i] == group[j] else between.get(tuple(sorted([group[i], group[j]]))) == expected
+
+
+def test_pages_of_one_template_are_one_group_and_need_no_comparison(spark):
+    rows = [(number, f"{prose('head', 60)} {number} {prose('foot', 60)}") for number in range(3000)]
+    pairs, membership = similar_pairs(documents(spark, rows))
+    assert pairs.isEmpty() and {row.group_id for row in membership.collect()} == {0}
 
 
 @settings(max_examples=500, deadline=None)
