@@ -8,6 +8,7 @@ by the first bytes of the suffix, and a task scans one shard at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,14 +16,14 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebasket.llm import arrays, suffixes
 from routebasket.llm.chunks import LARGE_ROWS, Chunk, map_chunks, revisit_chunks, store_chunks
 from routebasket.llm.documents import map_groups, parts_for
 from routebasket.llm.suffixes import ENTRY, HEAD_BYTES, MATCH, merge_scan
-from routebasket.sources.storage import materialize, release
+from routebasket.sources.storage import SharedPath, materialize, release
 
 TEXT_BYTES_PER_SHARD = 6 << 20
 # A level is merged into a newer one unless it is more than this many times as large.
@@ -161,7 +162,7 @@ class SuffixIndex:
         crowded_head: chooses between two ways of comparing, and never changes the result.
 
     Attributes:
-        levels: oldest and largest first. Like all tables of the index, they last until the application ends.
+        levels: oldest and largest first. Unless it is saved, an index lasts until the application ends.
     """
 
     def __init__(self, min_bytes: int = 200, expected_bytes: int = 0, crowded_head: int = CROWDED_HEAD) -> None:
@@ -184,6 +185,32 @@ class SuffixIndex:
             self._next_chunk = max(self._next_chunk, last_chunk + 1)
             self._insert(chunks.where(F.col("batch") == batch), size)
 
+    def save(self, folder: str) -> None:
+        """Copy the index to a new folder, from which a later application can ``load`` it and add more."""
+        chunks, matches = self._tables()
+        tables = {"texts": chunks, "matches": matches} | {f"level-{n}": one.table for n, one in enumerate(self.levels)}
+        for name, table in tables.items():
+            table.write.options(**LARGE_ROWS).parquet(f"{folder}/{name}")
+        state = [self.window, self._shards, self._next_chunk, [level.n_bytes for level in self.levels]]
+        SharedPath(chunks.sparkSession, f"{folder}/index.json").write_text(json.dumps(state))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuffixIndex:
+        """Open a saved index. Its files are only ever read."""
+        window, shards, next_chunk, sizes = json.loads(SharedPath(spark, f"{folder}/index.json").read_text())
+        index = cls(window)
+        index._shards, index._next_chunk = shards, next_chunk
+        index._texts, index._matches = ([spark.read.parquet(f"{folder}/{name}")] for name in ("texts", "matches"))
+        index.levels = [Level(spark.read.parquet(f"{folder}/level-{n}"), size) for n, size in enumerate(sizes)]
+        return index
+
+    def _tables(self) -> tuple[DataFrame, DataFrame]:
+        """All chunks and all matches so far."""
+        if not self._texts:
+            raise ValueError("nothing has been added to the index")
+        chunks = reduce(DataFrame.union, self._texts)
+        return chunks, reduce(DataFrame.union, self._matches or [chunks.sparkSession.createDataFrame([], MATCHES)])
+
     def _insert(self, chunks: DataFrame, n_bytes: int) -> None:
         staying = len(self.levels)
         while staying and self.levels[staying - 1].n_bytes <= ABOUT_EQUAL * n_bytes:
@@ -209,10 +236,7 @@ class SuffixIndex:
 
     def deduplicated(self) -> DataFrame:
         """What ``remove_repeats`` returns, for all documents that have been added."""
-        if not self._texts:
-            raise ValueError("nothing has been added to the index")
-        chunks = reduce(DataFrame.union, self._texts)
-        matches = reduce(DataFrame.union, self._matches or [chunks.sparkSession.createDataFrame([], MATCHES)])
+        chunks, matches = self._tables()
         whole = F.col("whole") == 1
         runs = matches.where(whole).select("chunk", "start", "windows")
         runs = runs.union(self._extended(chunks, matches.where(~whole)))

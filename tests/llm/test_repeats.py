@@ -6,6 +6,7 @@ import pytest
 
 from routebasket.llm.repeats import SuffixIndex, remove_repeats
 from tests.llm.support import documents, in_any_order, prose, reworded
+from tests.support import file_stamps
 
 
 def brute_force(rows, length):
@@ -72,3 +73,13 @@ def test_levels_carry_like_a_binary_counter_and_crowded_heads_change_nothing(spa
         shapes.append(len(index.levels))
     assert shapes == [1, 1, 2, 1, 2]
     assert plain(index.deduplicated()) == in_any_order(brute_force(rows, 200))
+
+
+def test_a_saved_index_takes_further_batches_and_stays_as_it_was(spark, tmp_path):
+    rows, index = passages(), SuffixIndex(200)
+    index.add(documents(spark, rows[::2]))
+    index.save(f"{tmp_path}/index")
+    saved, loaded = file_stamps(tmp_path), SuffixIndex.load(spark, f"{tmp_path}/index")
+    loaded.add(documents(spark, rows[1::2]))
+    assert len(loaded.levels) == 1 and file_stamps(tmp_path) == saved
+    assert plain(loaded.deduplicated()) == in_any_order(brute_force(rows, 200))
