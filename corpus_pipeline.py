@@ -7,6 +7,8 @@ what else happens to odd rows is stated by each operator.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from routebasket.llm.jaccard import Similarity, remove_near_duplicates
 from routebasket.llm.lines import remove_shared_lines
 from routebasket.llm.queries import SHARED_LINES, TOKENIZER, TOXIC_FROM, training_labels
 from routebasket.llm.toxicity import fit_toxicity, remove_toxic
+from routebasket.session import build_session
 from routebasket.sources.storage import materialize, release
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("result", help="new Parquet folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.result)
