@@ -137,7 +137,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms.dictionary, **sums})
 
 
-def _lexicon(counts: DataFrame, max_terms: int) -> dict[str, float]:
+def _lexicon(counts: DataFrame, min_documents: float, max_terms: int) -> dict[str, float]:
     """The terms whose uses are mostly toxic, beyond what chance would give among this many terms."""
     tested, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
@@ -145,7 +145,7 @@ def _lexicon(counts: DataFrame, max_terms: int) -> dict[str, float]:
     toxic, clean, usual = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     share = toxic / (toxic + clean)
     log_odds = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0.0))
-    chosen = counts.where(F.col("toxic_documents") >= MIN_TOXIC_DOCUMENTS).where(
+    chosen = counts.where(F.col("toxic_documents") >= max(MIN_TOXIC_DOCUMENTS, min_documents)).where(
         (share >= max(MIN_TOXIC_SHARE, (1 + usual) / 2)) & (log_odds > math.log(tested))
     )
     strongest = chosen.orderBy(log_odds.desc(), "term").limit(max_terms)
@@ -169,16 +169,20 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     seed_terms: Iterable[str] = (),
+    min_support: float = 0.003,
     max_terms: int = 2000,
     max_harmless: int = 100_000,
     sample_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Terms are counted over all labelled documents, and copies of a text count once. The model holds the
-    ``seed_terms``, at most ``max_terms`` learnt ones and ``max_harmless`` lookalikes. Only its six weights are
-    fitted on a sample, of at most ``sample_rows`` documents. Null ids and null labels teach nothing, and an id with
-    both labels is toxic. Without any labels the model is the seed terms with the prior weights.
+    Terms are counted over all labelled documents, and copies of a text count once. A learnt term must stand in a
+    share of ``min_support`` of the toxic ones, which keeps out the rare words of one much-edited text. The model
+    holds the ``seed_terms``, at most ``max_terms`` learnt ones and ``max_harmless`` lookalikes. Only its six weights
+    are fitted on a sample, of at most ``sample_rows`` documents.
+
+    Null ids and null labels teach nothing, and an id with both labels is toxic. Without any labels the model is
+    the seed terms with the prior weights.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     with working_scope():
@@ -188,7 +192,8 @@ def fit_toxicity(
         examples = materialize(labelled.select("text", "toxic").distinct(), options={"compression": "zstd"})
         uses = examples.mapInArrow(_count_terms, "term string, toxic_documents long, toxic long, clean long")
         counts = materialize(uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:])))
-        strengths = _lexicon(counts, max_terms) | {term.lower(): 1.0 for term in seed_terms}
+        min_documents = min_support * examples.where(F.col("toxic") == 1).count()
+        strengths = _lexicon(counts, min_documents, max_terms) | {term.lower(): 1.0 for term in seed_terms}
         model = ToxicityModel(strengths, _harmless_lookalikes(counts, list(strengths), max_harmless))
 
         def describe(texts: pa.Array) -> pa.Array:
