@@ -30,7 +30,7 @@ from routebasket.settings import DEFAULTS, Settings
 from routebasket.sources.inputs import Source
 from routebasket.sources.layouts import LAYOUTS, Naming
 from routebasket.sources.schemas import OPTIONAL_COLUMNS
-from routebasket.sources.storage import materialize
+from routebasket.sources.storage import materialize, working_scope
 from routebasket.sources.tables import read_weights_json, write_table
 
 log = logging.getLogger(__name__)
@@ -77,21 +77,25 @@ def _with_deliveries(run: Run, table: str, files_only: bool) -> DataFrame:
     return rows if files_only else run.inputs[table].unionByName(rows)
 
 
-def _choose(run: Run) -> None:
-    """Write the run's labelled picks, from its stored due sales and candidates."""
-    run.require_finished("prepare")
-    run.require_finished("model")
-    spark, inputs, settings = run.spark, run.inputs, run.settings
-    lines, weights = run.due_sales(), read_weights_json(spark, run.path("category_weights"))
-    candidates, facts, suggested, labels, names = side_by_side(
-        spark,
-        lambda: run.table("candidates"),
+def _rule_lookups(run: Run) -> list:
+    """All that the rules stage needs besides the candidates: facts, recent suggestions, labels and descriptions."""
+    inputs, settings = run.inputs, run.settings
+    lines, weights = run.due_sales(), read_weights_json(run.spark, run.path("category_weights"))
+    return side_by_side(
+        run.spark,
         lambda: load_facts(inputs, settings, lines, weights),
         lambda: published_lately(inputs, settings),
         lambda: materialize(customer_labels(lines, settings.run_date)),
         lambda: run.table("descriptions"),
     )
-    picks = Screening.of_candidates(candidates, facts, suggested, settings).picks()
+
+
+def _choose(run: Run, lookups: list | None = None) -> None:
+    """Write the run's labelled picks, from its stored due sales and candidates."""
+    run.require_finished("prepare")
+    run.require_finished("model")
+    facts, suggested, labels, names = lookups or _rule_lookups(run)
+    picks = Screening.of_candidates(run.table("candidates"), facts, suggested, run.settings).picks()
     write_table(label_picks(picks, labels, names), run.path("picks"))
 
 
@@ -116,8 +120,11 @@ def _check_inputs(run: Run, landing: str | None, strict: bool, delivered: Collec
 
 def _from_model_on(run: Run, resume: bool) -> DataFrame:
     """Take a prepared run to its end, and return its order lines."""
-    run.perform("model", train_and_rank, resume)
-    run.perform("rules", _choose, resume)
+    with working_scope():
+        # The rules' lookups do not depend on the model, so a run that is sure to need them gathers them meanwhile.
+        training = partial(run.perform, "model", train_and_rank, resume)
+        _, lookups = side_by_side(run.spark, training, lambda: None if resume else _rule_lookups(run))
+        run.perform("rules", partial(_choose, lookups=lookups), resume)
     run.perform("publish", _publish, resume)
     return order_lines(run.table("picks"), run.settings)
 
