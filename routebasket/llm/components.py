@@ -27,8 +27,8 @@ def _flattened(parents: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node that is not itself that smallest.
 
-    ``edges`` has the non-null nodes ``a`` and ``b``, in any order and with any repeats or loops. In each round
-    every tree hooks onto its smallest neighbouring tree, which at least halves their number every two rounds.
+    ``edges`` has the non-null nodes ``a`` and ``b``, in any order and with any repeats or loops. In each step
+    every tree hooks onto its smallest neighbouring tree, which at least halves their number every two steps.
     """
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
     between = None

@@ -21,7 +21,7 @@ from tests.llm.support import CLASHING, documents, in_any_order, prose, reworded
 
 
 def table(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values(), strict=True))
+    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=[*columns]).to_pydict().values(), strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -146,6 +146,22 @@ def test_toxicity_report_is_accurate_on_labels_that_it_never_saw(spark, sample,
     assert_result(queries.toxicity_report(spark, str(tmp_path)), columns, rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.near_duplicate_classes, (0, 7, 0)),
+        (queries.shared_line_report, (1, 0, digest(""))),
+        (queries.token_report, (0, digest(""), digest(""))),
+        (queries.contamination_report, (False, 0, [])),
+        (queries.repeated_passage_report, (0, 0, 0, digest(""))),
+    ],
+)
+def test_a_table_without_any_text(spark, tmp_path, query, expected):
+    pq.write_table(pa.table({"doc_id": [7, 7], "text": [None, ""]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [prose("item", 30)]}), tmp_path / "benchmark.parquet")
+    assert in_any_order(query(spark, str(tmp_path)).collect()) == [(7, *expected)] * 2
+
+
 @pytest.fixture
 def planted(tmp_path):
     """Documents 0 to 29 use a made-up insult, and those from 200 on are the cases of the later stages."""
