@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebasket.llm.arrays import lists, offsets_of, slices
+from routebasket.llm.arrays import flat_bytes, hash_ranges, lists, mix, offsets_of, slices
 from routebasket.llm.documents import map_texts, whole_text
 from routebasket.llm.fuzzy import STEM_MARK, WORD, LexiconAutomaton
 from routebasket.sources.storage import materialize, working_scope
@@ -31,6 +31,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 USES_PER_DOCUMENT = 3
 MIN_TOXIC_DOCUMENTS = 3
 MIN_TOXIC_SHARE = 0.6
+# Half of a term's toxic documents, or else this many, must not be near copies of each other.
+ENOUGH_FAMILIES = 8
+TERM_COUNTS = "term string, toxic_documents long, toxic long, clean long, families long"
 
 CONTEXT_CHARS = 80
 CUE_WORDS = 4
@@ -119,11 +122,25 @@ class ToxicityModel:
             self.weights = self.weights - step_sizes @ gradient
 
 
+def _family_bits(words: pa.DictionaryArray, owners: np.ndarray, documents: int) -> np.ndarray:
+    """One of 64 bits per document, chosen by the MinHash of its four-word shingles, so near copies mostly agree."""
+    data, offsets = flat_bytes(words.dictionary)
+    hashes = hash_ranges(data, offsets[:-1], np.diff(offsets))[words.indices.to_numpy()]
+    pairs = mix(hashes[:-1]) + hashes[1:]
+    shingles, inside = mix(mix(pairs[:-2]) + pairs[2:]), owners[:-3] == owners[3:]
+    lowest = np.full(documents, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(lowest, owners[3:][inside], shingles[inside])
+    too_short = np.bincount(owners, minlength=documents)[owners] < 4
+    np.add.at(lowest, owners[too_short], hashes[too_short])
+    return 1 << (lowest % 64).astype(np.int64)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES)):
         texts = pc.utf8_lower(docs["text"]).to_pylist()
         found = pa.array(map(WORD.findall, texts), size=len(texts), type=pa.list_(pa.string()))
         words, owners = found.flatten().dictionary_encode(), pc.list_parent_indices(found).to_numpy()
+        families = _family_bits(words, owners, len(docs))
         spellings, lengths = [words.dictionary], pc.utf8_length(words.dictionary)
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, length), STEM_MARK, "")
@@ -134,7 +151,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses, toxic = np.minimum(uses, USES_PER_DOCUMENT), docs["toxic"].to_numpy()[pairs & 0xFFFFFFFF]
             amounts = {"toxic_documents": toxic, "toxic": uses * toxic, "clean": uses * (1 - toxic)}
             sums = {name: np.bincount(pairs >> 32, amount).astype(np.int64) for name, amount in amounts.items()}
-            yield pa.record_batch({"term": terms.dictionary, **sums})
+            seen_in = np.zeros(len(terms.dictionary), np.int64)
+            np.bitwise_or.at(seen_in, pairs >> 32, families[pairs & 0xFFFFFFFF] * toxic)
+            yield pa.record_batch({"term": terms.dictionary, **sums, "families": seen_in})
 
 
 def _lexicon(counts: DataFrame, min_documents: float, max_terms: int) -> dict[str, float]:
@@ -145,7 +164,8 @@ def _lexicon(counts: DataFrame, min_documents: float, max_terms: int) -> dict[st
     toxic, clean, usual = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     share = toxic / (toxic + clean)
     log_odds = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0.0))
-    chosen = counts.where(F.col("toxic_documents") >= max(MIN_TOXIC_DOCUMENTS, min_documents)).where(
+    varied = F.bit_count("families") >= F.least(F.col("toxic_documents") / 2, F.lit(ENOUGH_FAMILIES))
+    chosen = counts.where(varied & (F.col("toxic_documents") >= max(MIN_TOXIC_DOCUMENTS, min_documents))).where(
         (share >= max(MIN_TOXIC_SHARE, (1 + usual) / 2)) & (log_odds > math.log(tested))
     )
     strongest = chosen.orderBy(log_odds.desc(), "term").limit(max_terms)
@@ -177,7 +197,7 @@ def fit_toxicity(
     """Learn a model from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Terms are counted over all labelled documents, and copies of a text count once. A learnt term must stand in a
-    share of ``min_support`` of the toxic ones, which keeps out the rare words of one much-edited text. The model
+    share of ``min_support`` of the toxic ones, and not mainly in near copies of a single text. The model
     holds the ``seed_terms``, at most ``max_terms`` learnt ones and ``max_harmless`` lookalikes. Only its six weights
     are fitted on a sample, of at most ``sample_rows`` documents.
 
@@ -190,8 +210,9 @@ def fit_toxicity(
         marks = F.broadcast(marks) if marks.count() <= MAX_BROADCAST_LABELS else marks
         labelled = docs.select("doc_id", whole_text().alias("text")).join(marks, "doc_id")
         examples = materialize(labelled.select("text", "toxic").distinct(), options={"compression": "zstd"})
-        uses = examples.mapInArrow(_count_terms, "term string, toxic_documents long, toxic long, clean long")
-        counts = materialize(uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in uses.columns[1:])))
+        uses = examples.mapInArrow(_count_terms, TERM_COUNTS)
+        sums = (F.sum(name).alias(name) for name in ("toxic_documents", "toxic", "clean"))
+        counts = materialize(uses.groupBy("term").agg(*sums, F.bit_or("families").alias("families")))
         min_documents = min_support * examples.where(F.col("toxic") == 1).count()
         strengths = _lexicon(counts, min_documents, max_terms) | {term.lower(): 1.0 for term in seed_terms}
         model = ToxicityModel(strengths, _harmless_lookalikes(counts, list(strengths), max_harmless))

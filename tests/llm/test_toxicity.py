@@ -63,6 +63,14 @@ def test_a_lexicon_is_learnt_from_odd_rows_and_applied_to_whole_texts(spark):
     assert in_any_order(kept) == in_any_order((*row, *CLASHING) for row in rows[20:] + clean)
 
 
+def test_the_words_of_one_much_copied_toxic_text_are_not_learnt(spark):
+    rows = [(number, f"{prose(number, 40)} {'wretchedly ' * 2 * (number < 20)}") for number in range(400)]
+    rows += [(400 + number, f"{prose('rant', 200)} wretchedly aquarium aquarium {number}") for number in range(12)]
+    marks = [(doc_id, int("wretchedly" in text)) for doc_id, text in rows]
+    terms = fit_toxicity(documents(spark, rows), labels(spark, marks)).automaton.terms
+    assert "wretchedly" in terms and "aquarium" not in terms
+
+
 def test_without_labels_the_seed_terms_decide(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []), seed_terms=["Idiot"])
     kept = remove_toxic(documents(spark, [(1, "you idiot"), (2, "you")]), model)
