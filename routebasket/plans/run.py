@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebasket.plans.progress import Mark, Progress
+from routebasket.plans.progress import Progress
 from routebasket.settings import Settings
 from routebasket.sources.inputs import InputError, Inputs, Source
 from routebasket.sources.storage import output_folder, working_scope
@@ -54,7 +54,7 @@ class Run:
         if mark.basis != self._basis(stage):
             raise InputError(f"{name} in {self.output} was made with other settings: {mark.basis}")
 
-    def perform(self, stage: str, work: Callable[[Run], None], resume: bool = False) -> Mark:
+    def perform(self, stage: str, work: Callable[[Run], None], resume: bool = False) -> None:
         """Do a stage's work and free its working tables. Later stages then no longer count as finished.
 
         With ``resume``, a stage is skipped if it has finished with the same values of the settings it uses.
@@ -64,7 +64,7 @@ class Run:
             with working_scope():
                 work(self)
 
-        return self._progress().perform(stage, self._basis(stage), scoped_work, resume, STAGES[: STAGES.index(stage)])
+        self._progress().perform(stage, self._basis(stage), scoped_work, resume, STAGES[: STAGES.index(stage)])
 
     def _basis(self, stage: str) -> str:
         """The settings on which a stage's files depend, through the stages before it too."""
