@@ -3,28 +3,35 @@
 Every vector's distances to some pivots are computed once. By the triangle inequality, the largest difference
 between a query's and a candidate's pivot distances is a lower bound of their distance, and hence gives an upper
 bound of their inner product. Candidates are scored in the order of that bound until none can enter the result.
-How many are spared depends on the data: most if it is clustered, hardly any if it fills many dimensions evenly.
+
+The same bound works ahead of the shuffle. The candidates nearest to one pivot form a cell, and the ranges of their
+pivot distances bound them all at once. A query first searches a sample, whose last score is a floor for its result,
+and then travels only to the cells that can reach that floor.
+
+How much is spared depends on the data: most if it is clustered, hardly any if it fills many dimensions evenly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from routebasket.llm.arrays import lists, offsets_of
-from routebasket.sources.storage import materialize_all
+from routebasket.sources.storage import materialize
 
 # Below this squared length every inner product fits a 64-bit integer.
 MAX_SQUARED_LENGTH = 9.2e18
 # Bounds are widened by this share of the squared lengths involved, far more than doubles can err.
 ROUNDING_MARGIN = 1e-9
 FIRST_STEP = 64
+NO_FLOOR = np.iinfo(np.int64).min
+MEASURED = "vec_id long, vector array<long>, distances array<double>"
 HITS = "row_no long, query_id long, vec_id long, score long"
 
 
@@ -63,57 +70,146 @@ def _add_pivot_distances(pivots: np.ndarray, batches: Iterator[pa.RecordBatch])
         yield batch.append_column("distances", lists(table.ravel(), offsets_of([len(pivots)] * len(batch))))
 
 
+def _squared_lengths(distances: np.ndarray) -> np.ndarray:
+    """From the distances to the pivots, of which the first is the origin. Never too small, despite rounding."""
+    return distances[..., 0] ** 2 + ROUNDING_MARGIN * distances.max(axis=-1) ** 2
+
+
 class PivotTable:
-    """One block of candidates with their distances to the pivots, of which the first is the origin."""
+    """One block of candidates with their distances to the pivots."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
         self.ids, self.vectors, self.by_pivot = ids, vectors, np.ascontiguousarray(distances.T)
-        self.squared_lengths = distances[:, 0] ** 2 + ROUNDING_MARGIN * distances.max(axis=1) ** 2
+        self.squared_lengths = _squared_lengths(distances)
         self.scored = 0
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> PivotTable:
+        return cls(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["distances"]))
+
     def score_bounds(self, distances: np.ndarray) -> np.ndarray:
         apart = np.zeros(len(self.ids))
-        for column, distance in zip(self.by_pivot, distances, strict=True):
+        for column, distance in zip(self.by_pivot, distances, strict=False):
             np.maximum(apart, np.abs(column - distance), out=apart)
-        return (self.squared_lengths + distances[0] ** 2 + ROUNDING_MARGIN * distances.max() ** 2 - apart**2) / 2
+        return (self.squared_lengths + _squared_lengths(distances) - apart**2) / 2
 
-    def search(self, query: np.ndarray, distances: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, ...]:
-        """The ids and scores of the best ``k`` candidates whose id is not ``skip``."""
+    def search(
+        self, query: np.ndarray, distances: np.ndarray, k: int, skip: int | None, floor: int = NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` candidates that score at least ``floor`` and are not ``skip``."""
         bounds = self.score_bounds(distances)
-        waiting = np.argsort(-bounds)
-        if skip is not None:
-            waiting = waiting[self.ids[waiting] != skip]
+        waiting = np.flatnonzero((bounds >= floor) & (self.ids != skip))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         ids, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), max(k, FIRST_STEP)
-        to_reach = np.iinfo(np.int64).min
-        # A candidate whose bound only equals the last score can still win the tie.
-        while len(rows := waiting[:step][bounds[waiting[:step]] >= to_reach]):
+        # A candidate whose bound only equals the floor can still win the tie.
+        while len(rows := waiting[:step][bounds[waiting[:step]] >= floor]):
             self.scored += len(rows)
             fresh = self.vectors.take(rows, axis=0) @ query
-            entering = fresh >= to_reach
+            entering = fresh >= floor
             ids, scores = np.append(ids, self.ids[rows[entering]]), np.append(scores, fresh[entering])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, waiting, step = ids[best], scores[best], waiting[step:], 2 * step
-            to_reach = scores[-1]
+            floor = scores[-1] if len(scores) == k else floor
         return ids, scores
 
+    def search_all(self, queries: pa.Table | pa.RecordBatch, floors, k: int, skip_own_id: bool) -> Iterator[tuple]:
+        """The result of ``search`` for each row of measured queries."""
+        width = self.vectors.shape[1]
+        asked = _matrix(queries["vector"], width)[:, :width], _matrix(queries["distances"])
+        for query, distances, own_id, floor in zip(*asked, queries["vec_id"].to_pylist(), floors, strict=True):
+            yield self.search(query, distances, k, own_id if skip_own_id else None, floor)
+
+
+def _sample(rows: DataFrame, key: str, total: int, size: int) -> pa.Table:
+    """At most ``size`` of ``total`` rows. Thinning first keeps every task from sending that many of its own."""
+    draw = F.xxhash64(key)
+    return rows.where(F.pmod(draw, F.lit(max(total // size, 1))) == 0).orderBy(draw).limit(size).toArrow()
+
+
+def _route(
+    sample: PivotTable, cells: pa.Table, k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add each query's ``floor``, and the ``cells`` in which a candidate may reach it."""
+    numbers, nearest, farthest = cells["cell"].to_numpy(), _matrix(cells["nearest"]), _matrix(cells["farthest"])
+    longest = _squared_lengths(farthest)
+    for batch in batches:
+        found = sample.search_all(batch, [NO_FLOOR] * len(batch), k, skip_own_id)
+        floors, reached = [scores[-1] if len(scores) == k else NO_FLOOR for _, scores in found], []
+        for distances, floor in zip(_matrix(batch["distances"]), floors, strict=True):
+            apart = np.maximum(nearest - distances, distances - farthest).max(axis=1, initial=0)
+            reached.append(numbers[(longest + _squared_lengths(distances) - apart**2) / 2 >= floor])
+        batch = batch.append_column("floor", pa.array(floors, pa.int64()))
+        yield batch.append_column("cells", pa.array(reached, pa.list_(pa.int64())))
+
 
 def _search_tile(candidates: pa.Table, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     hits = [np.empty((4, 0), np.int64)]
     if len(candidates) and len(queries):
-        vectors = _matrix(candidates["vector"])
-        table = PivotTable(candidates["vec_id"].to_numpy(), vectors, _matrix(candidates["distances"]))
-        asked = _matrix(queries["vector"], vectors.shape[1])[:, : vectors.shape[1]]
+        found = PivotTable.of(candidates).search_all(queries, queries["floor"].to_numpy(), k, skip_own_id)
         names = queries["row_no"].to_pylist(), queries["vec_id"].to_pylist()
-        for row, query_id, query, distances in zip(*names, asked, _matrix(queries["distances"]), strict=True):
-            ids, scores = table.search(query, distances, k, query_id if skip_own_id else None)
+        for row, query_id, (ids, scores) in zip(*names, found, strict=True):
             hits.append(np.stack(np.broadcast_arrays(row, query_id, ids, scores)))
     return pa.table(list(np.hstack(hits)), ["row_no", "query_id", "vec_id", "score"])
 
 
-def _tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-    block = F.pmod(F.xxhash64("row_no"), F.lit(own_blocks)).cast("int")
-    copied = rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-    return copied.groupBy("candidate_block", "query_block")
+def _blocks_of_cell(sizes: Mapping[int, int], block_rows: int) -> Column:
+    """Into how many blocks a row's cell is cut; null for a cell that has no size."""
+    counts = [F.lit(number) for cell, size in sizes.items() for number in (cell, -(-size // block_rows))]
+    return F.try_element_at(F.create_map(*counts).cast("map<long, long>"), F.col("cell"))
+
+
+def _tiles(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> GroupedData:
+    blocked = rows.withColumn(own, F.pmod(F.xxhash64("row_no"), own_blocks))
+    copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    return copied.groupBy("cell", "candidate_block", "query_block")
+
+
+def _usable(rows: DataFrame, scale: int) -> DataFrame:
+    return rows.select(F.col("vec_id").cast("long"), quantize(F.col("embedding"), scale).alias("vector")).dropna()
+
+
+class PivotIndex:
+    """All candidates, stored with their pivot distances for any number of searches. ``top_k`` has the arguments."""
+
+    def __init__(
+        self, candidates: DataFrame, scale: int = 1024, pivots: int = 32, sample: int = 4096, block_rows: int = 8192
+    ) -> None:
+        self.scale, self.block_rows, total = scale, block_rows, candidates.count()
+        drawn = _sample(_usable(candidates, scale), "vec_id", total, sample)
+        self.pivots = choose_pivots(_matrix(drawn["vector"]), pivots)
+        # More cells than blocks would only make the blocks small. The origin is no cell's centre.
+        to_centres = F.slice("distances", 2, 1 + total // block_rows)
+        cell = F.coalesce(F.array_position(to_centres, F.array_min(to_centres)), F.lit(0))
+        placed = self._measured(candidates).withColumns({"cell": cell, "row_no": F.monotonically_increasing_id()})
+        self.rows = materialize(placed)
+        columns = [F.col("distances")[pivot] for pivot in range(len(self.pivots))]
+        ranges = F.array(*map(F.min, columns)).alias("nearest"), F.array(*map(F.max, columns)).alias("farthest")
+        self.cells = self.rows.groupBy("cell").agg(F.count("*").alias("size"), *ranges).toArrow()
+        self.sample = PivotTable.of(_sample(self.rows, "row_no", total, sample))
+
+    def _measured(self, rows: DataFrame) -> DataFrame:
+        return _usable(rows, self.scale).mapInArrow(partial(_add_pivot_distances, self.pivots), MEASURED)
+
+    def visits(self, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
+        """A row for each query and each ``cell`` that may hold one of its best ``k`` candidates."""
+        route = partial(_route, self.sample, self.cells, k, skip_own_id)
+        routed = self._measured(queries).mapInArrow(route, f"{MEASURED}, floor long, cells array<long>")
+        stored = materialize(routed.withColumn("row_no", F.monotonically_increasing_id()))
+        return stored.withColumn("cell", F.explode("cells")).drop("cells")
+
+    def search(self, queries: DataFrame, k: int = 10, skip_own_id: bool = True) -> DataFrame:
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        visits = self.visits(queries, k, skip_own_id)
+        asked = _blocks_of_cell(dict(visits.groupBy("cell").count().collect()), self.block_rows)
+        held = _blocks_of_cell({cell["cell"]: cell["size"] for cell in self.cells.to_pylist()}, self.block_rows)
+        hits = (
+            _tiles(self.rows, "candidate_block", held, "query_block", asked)
+            .cogroup(_tiles(visits, "query_block", asked, "candidate_block", held))
+            .applyInArrow(lambda block, visitors: _search_tile(block, visitors, k, skip_own_id), HITS)
+        )
+        rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
+        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def top_k(
@@ -130,33 +226,12 @@ def top_k(
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the integer inner
-    product of the quantised vectors, and ties go to the smaller id. Both sides are cut into blocks of about
-    ``block_rows``, and a task searches one block for another, so neither side is broadcast. The pivots come
-    from ``pivot_sample`` candidates and affect only the speed.
+    product of the quantised vectors, and ties go to the smaller id. A cell's candidates and visiting queries are
+    cut into blocks of about ``block_rows``, and a task searches one block for another, so a crowded cell is split
+    and neither side is broadcast. Pivots and floors come from ``pivot_sample`` candidates and affect only the speed.
 
     Rows with a null id, or without a vector that ``quantize`` accepts, take no part. Shorter vectors are padded
     with zeros. Repeated rows count apart: each is a candidate, and each query row gets its own list. With
     ``skip_own_id``, no row with the query's id is returned. A query with fewer candidates gets them all.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-
-    def usable(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("vec_id").cast("long"), quantize(F.col("embedding"), scale).alias("vector")).dropna()
-
-    sample = usable(candidates).orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
-    measure = partial(_add_pivot_distances, choose_pivots(_matrix(sample["vector"]), pivots))
-
-    def indexed(rows: DataFrame) -> DataFrame:
-        measured = usable(rows).mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>")
-        return measured.withColumn("row_no", F.monotonically_increasing_id())
-
-    queries, candidates = materialize_all(queries=indexed(queries), candidates=indexed(candidates)).values()
-    query_blocks, candidate_blocks = (1 + rows.count() // block_rows for rows in (queries, candidates))
-    hits = (
-        _tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-        .cogroup(_tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks))
-        .applyInArrow(lambda block, asked: _search_tile(block, asked, k, skip_own_id), HITS)
-    )
-    rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return PivotIndex(candidates, scale, pivots, pivot_sample, block_rows).search(queries, k, skip_own_id)

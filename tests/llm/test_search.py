@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from routebasket.llm.search import PivotTable, choose_pivots, top_k
+from routebasket.llm.search import PivotIndex, PivotTable, choose_pivots, top_k
 from tests.llm.support import frame, in_any_order
 
 
@@ -22,11 +23,12 @@ def brute_force(queries, candidates, k):
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
-def test_blocks_of_vectors_of_any_length_with_many_ties_equal_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"pivot_sample": 40}, {"pivots": 1, "pivot_sample": 3}])
+def test_blocks_of_vectors_of_any_length_with_many_ties_equal_brute_force(spark, options):
     chance = np.random.default_rng(0)
     points = chance.integers(-2, 3, (900, 4)) * chance.choice([0.001, 1, 30], (900, 1))
     rows = list(enumerate(points.tolist()))
-    found = top_k(vectors(spark, rows[::3]), vectors(spark, rows), 10, block_rows=250)
+    found = top_k(vectors(spark, rows[::3]), vectors(spark, rows), 10, block_rows=250, **options)
     assert in_any_order(found.collect()) == in_any_order(brute_force(rows[::3], rows, 10))
 
 
@@ -41,6 +43,23 @@ def test_bounds_spare_most_of_clustered_data():
     assert table.scored < 0.1 * 20 * 4000
 
 
+def test_queries_travel_to_few_cells_of_clustered_data_and_a_crowded_cell_loses_nothing(spark):
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=(20, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    points = np.repeat(centres, 50, axis=0) + chance.normal(scale=0.01, size=(1000, 16))
+    rows = list(enumerate(points.tolist() + [points[0].tolist()] * 500))
+    index, queries = PivotIndex(vectors(spark, rows), sample=700, block_rows=70), vectors(spark, rows[::25])
+    assert index.visits(queries, 10).count() < 0.15 * len(rows[::25]) * len(index.cells)
+    assert in_any_order(index.search(queries).collect()) == in_any_order(brute_force(rows[::25], rows, 10))
+
+
+def test_a_query_may_find_its_own_id(spark):
+    table = vectors(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    found = top_k(table, table, 1, skip_own_id=False).collect()
+    assert in_any_order(found) == [(1, 1, 1, 1024**2), (2, 1, 2, 1024**2)]
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, -0.3]), (2, [0.5]), (2, [0.5]), (3, []), (4, [2e6, 1e6]), (5, [0.01] * 5000)]
     unusable = [(None, [9.0]), (6, None), (7, [None]), (8, [math.nan]), (9, [1.0, -math.inf]), (10, [1e30])]
