@@ -69,6 +69,11 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed:
     return np.add.reduceat(mix(values), bounds[:-1]) + lengths.astype(np.uint64) * GOLDEN
 
 
+def visible_lower(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, without the characters that do not show, such as soft hyphens and zero-width spaces."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"\p{Cf}+", "")
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries in one array, and the offsets between them. A null is empty."""
     if isinstance(values, pa.ChunkedArray):

@@ -25,14 +25,19 @@ SPACE = 32
 MAX_REACH = 32
 SAMPLED_SHARE = 0.8
 KEY_SHIFT = 16
-SIEVE_BITS = 22
+# A bitmap of the keys turns away nearly all windows before the search in a table.
+MIN_SIEVE_BITS = 1 << 22
+SIEVE_BITS_PER_KEY = 16
 
 _SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
+# The characters beyond ASCII that are no part of a word, such as no-break spaces, dashes and curly quotes.
+_WIDE_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
 
 
 def normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of texts in lower case, with one space after each word and no ASCII punctuation."""
-    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
+    """The bytes and offsets of texts in lower case, with one space after each word and no punctuation."""
+    spaced = pc.replace_substring_regex(arrays.visible_lower(texts), _WIDE_SEPARATORS, " ")
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(spaced, "", " "))
     data = np.frombuffer(data.tobytes().translate(_SEPARATORS_TO_SPACE), np.uint8)
     spare = np.flatnonzero((data == SPACE) & np.roll(data == SPACE, 1))
     return np.delete(data, spare), offsets - np.searchsorted(spare, offsets)
@@ -76,6 +81,10 @@ class SampledWalk:
         return state >> KEY_SHIFT
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
+
+
 class HashTable:
     """One repetition: the keys of the items' windows under one sampled walk."""
 
@@ -83,8 +92,9 @@ class HashTable:
         keys = walk.keys(columns)
         order = np.lexsort((shifts, items, keys))
         order = order[arrays.run_starts(keys[order], items[order])]
-        self.walk, self.keys, self.items, self.shifts = walk, keys[order], items[order], shifts[order]
-        sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.walk, self.keys = walk, keys[order]
+        self.items, self.shifts = (_narrowed(values[order]) for values in (items, shifts))
+        sieve = np.zeros(max(MIN_SIEVE_BITS, SIEVE_BITS_PER_KEY << len(keys).bit_length()), bool)
         sieve[keys % len(sieve)] = True
         self._sieve = np.packbits(sieve, bitorder="little")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routebasket.llm import arrays, cgk
 from routebasket.llm.documents import IDENTITY, identified, unused_name, whole_text, with_verdict
-from routebasket.sources.storage import materialize
+from routebasket.sources.storage import materialize, release
 
 SLICE_BYTES = 1 << 20
 MAX_REPETITIONS = 24
@@ -33,15 +33,15 @@ class LeakRule:
             random. Hashing is repeated until trial copies are found this often. Verbatim copies always are.
         excerpt_bytes: a stretch of an item that is this long, about 14 words, counts even without the rest.
         min_item_bytes: a shorter item, such as "yes", is no evidence of a leak and matches nothing.
-        block_bytes: how much of the benchmark is indexed and sent to the tasks at once. A larger benchmark is
-            searched for in several passes, with the same result.
+        block_bytes: how much of the benchmark is indexed and sent to the tasks at once; its index takes about
+            ten times as much. A larger benchmark is searched for in several passes, by the same rule.
     """
 
     edit_rate: float = 0.1
     recall: float = 0.95
     excerpt_bytes: int = 80
     min_item_bytes: int = 24
-    block_bytes: int = 2 << 20
+    block_bytes: int = 8 << 20
     seed: int = 42
 
 
@@ -143,7 +143,9 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, na
         index = ItemIndex(some.sort_by([("item_id", "ascending"), ("text", "ascending")]), rule)
         passes.append(materialize(identified(docs).mapInArrow(partial(_search, index), LEAKS)))
     leaks = F.sort_array(F.collect_set(F.struct("item_id", "whole", "edits")))
-    return materialize(reduce(DataFrame.union, passes).groupBy(*IDENTITY).agg(leaks.alias(name)))
+    by_document = materialize(reduce(DataFrame.union, passes).groupBy(*IDENTITY).agg(leaks.alias(name)))
+    release(items, *passes)
+    return by_document
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -58,6 +58,13 @@ def test_repetitions_reach_the_target_recall_on_copies_that_they_were_not_tuned_
     assert len(found) >= 0.95 * len(copies) and all(item == row % 30 for row, item in found)
 
 
+@pytest.mark.parametrize(("plain", "typeset"), [(" ", "\xa0"), (" ", " — "), (" ", "”\u2009“"), ("a", "a\xad")])
+def test_typesetting_does_not_hide_a_copy(plain, typeset):
+    index = ItemIndex(pa.table(list(zip(*ITEMS, strict=True)), ["item_id", "text"]), LeakRule())
+    copies = [f"{prose(number, 10)} {text.replace(plain, typeset)}" for number, text in ITEMS]
+    assert index.leaks(pa.array(copies)) == {(number, number): (True, 0) for number, _ in ITEMS}
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_bytes=4000)])
 def test_copies_and_long_excerpts_are_found_and_chance_overlaps_are_not(spark, rule):
     words = ITEMS[20][1].split()
