@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebasket.llm.arrays import flat_bytes, hash_ranges, lists, mix, offsets_of, slices
+from routebasket.llm.arrays import flat_bytes, hash_ranges, lists, mix, offsets_of, slices, visible_lower
 from routebasket.llm.documents import map_texts, whole_text
 from routebasket.llm.fuzzy import STEM_MARK, WORD, LexiconAutomaton
 from routebasket.sources.storage import materialize, working_scope
@@ -86,7 +86,7 @@ class ToxicityModel:
 
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, float, float, bool]]]]:
         """Per text, its number of words and its hits: which word, its weight, its chance of abuse, if misspelled."""
-        lowered = pc.utf8_lower(texts).to_pylist()
+        lowered = visible_lower(texts).to_pylist()
         starts, lengths, terms, edits = self.automaton.search("\n".join(lowered))
         begins = offsets_of([len(text) + 1 for text in lowered])
         for text, begin, (first, end) in zip(lowered, begins, pairwise(np.searchsorted(starts, begins)), strict=False):
@@ -137,7 +137,7 @@ def _family_bits(words: pa.DictionaryArray, owners: np.ndarray, documents: int)
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES)):
-        texts = pc.utf8_lower(docs["text"]).to_pylist()
+        texts = visible_lower(docs["text"]).to_pylist()
         found = pa.array(map(WORD.findall, texts), size=len(texts), type=pa.list_(pa.string()))
         words, owners = found.flatten().dictionary_encode(), pc.list_parent_indices(found).to_numpy()
         families = _family_bits(words, owners, len(docs))

@@ -53,6 +53,12 @@ def test_misspelled_abuse_is_toxic_and_quotation_is_not():
     assert [score >= 0.7 for score in scores] == [True] * len(abuse) + [False] * len(innocent)
 
 
+def test_invisible_characters_do_not_hide_a_term():
+    texts = pa.array(["you idiot", "you id\u00adi\u00adot", "you i\u200bd\u200di\ufeffot"])
+    plain, *hidden = ToxicityModel({"idiot": 1}).scores(texts).to_pylist()
+    assert plain >= 0.7 and hidden == [plain] * 2
+
+
 def test_a_lexicon_is_learnt_from_odd_rows_and_applied_to_whole_texts(spark):
     rows = [(number, f"{prose(number, 40)} {'Wretchedly, wretchedly' * (number < 20)}") for number in range(150)]
     clean = [(200, None), (201, ""), (None, "fine"), (202, prose(202, 200_000)), rows[100]]
