@@ -72,7 +72,8 @@ class Rule:
             match, is the secret itself.
         keywords: lower-case triggers, found in either case. Every match starts with one.
         run_of: for a kind without keywords, the characters of which ``min_chars`` in a row are the trigger.
-        min_chars, checksum: what the secret must pass. A match that fails still uses up its text.
+        min_chars, checksum: what the secret must pass. A match that fails still uses up its text. A value
+            written in groups may run on into the next word, so it is tried again without its last groups.
     """
 
     kind: str
@@ -82,6 +83,20 @@ class Rule:
     min_chars: int = 1
     checksum: Callable[[str], bool] | None = None
 
+    def confirmed(self, match: re.Match | None) -> re.Match | None:
+        """The match, or the longest one that ends at a space within its value, if that value passes."""
+        while match:
+            value = _value_group(match)
+            if len(match[value]) >= self.min_chars and (not self.checksum or self.checksum(match[value])):
+                return match
+            last_space = match.string.rfind(" ", *match.span(value))
+            match = match.re.match(match.string, match.start(), last_space) if last_space >= 0 else None
+        return None
+
+
+def _value_group(match: re.Match) -> int:
+    return match.re.groupindex.get("value", 0)
+
 
 RULES = (
     Rule(
@@ -140,10 +155,9 @@ class Scanner:
         for start, number in sorted(self.triggers(text)):
             if start < used_up[number] or not (match := self.patterns[number].match(text, start)):
                 continue
-            used_up[number] = match.end()
-            rule, value = self.rules[number], match.re.groupindex.get("value", 0)
-            if len(match[value]) >= rule.min_chars and (not rule.checksum or rule.checksum(match[value])):
-                found.append((rule.kind, start, match.end(), match.start(value)))
+            if secret := self.rules[number].confirmed(match):
+                found.append((self.rules[number].kind, start, secret.end(), secret.start(_value_group(secret))))
+            used_up[number] = (secret or match).end()
         return found
 
     def redacted(self, text: str, mask: str) -> str:

@@ -70,3 +70,14 @@ def test_redaction_masks_the_value_once(spark):
     rows = [(1, f'é token = "{"a1" * 20}" end'), (2, None), (3, "nothing")]
     redacted = redact_secrets(documents(spark, rows)).select("doc_id", "text").collect()
     assert in_any_order(redacted) == [(1, 'é token = "[SECRET]" end'), *rows[1:]]
+
+
+def test_a_number_written_in_groups_is_found_whatever_follows_it():
+    # Specimen numbers, made up for the test.
+    redacted = {
+        "card 4111 1111 1111 1111 12/30": "card # 12/30",
+        "IBAN DE89 3704 0044 0532 0130 00 BIC TESTDEFF": "IBAN # BIC TESTDEFF",
+        "IBAN DE89370400440532013000 IBAN DE89370400440532013000": "IBAN # IBAN #",
+        "card 4111 1111 1111 1112 12/30": "card 4111 1111 1111 1112 12/30",
+    }
+    assert {text: Scanner(RULES).redacted(text, "#") for text in redacted} == redacted
