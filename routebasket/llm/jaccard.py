@@ -246,12 +246,14 @@ def similar_pairs(
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns: one that has the smallest id."""
     lead = F.struct(F.col("doc_id").isNull(), *IDENTITY)
-    grouped = _classes(docs, similarity, BLOCK_SETS).where(F.col("n_links") > 0)
+    classes = _classes(docs, similarity, BLOCK_SETS)
+    grouped = classes.where(F.col("n_links") > 0)
     keepers = materialize(grouped.groupBy("root").agg(F.min(lead).alias("keeper")))
     verdict = unused_name(docs, "verdict")
     stays = F.bool_or(lead == F.col("keeper")).alias("stays")
     outcome = F.struct(stays, F.count("*").alias("rows"), F.min("root").alias("root")).alias(verdict)
     verdicts = materialize(grouped.join(keepers, "root").groupBy(*IDENTITY).agg(outcome))
+    release(classes, keepers)
     kept = with_verdict(docs, verdicts, verdict).where(F.coalesce(F.col(verdict)["stays"], F.lit(True)))
     has_twins = F.coalesce(F.col(verdict)["stays"] & (F.col(verdict)["rows"] > 1), F.lit(False))
     if verdicts.where(has_twins).isEmpty():
