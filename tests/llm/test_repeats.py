@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 
+from routebasket.llm import repeats
 from routebasket.llm.repeats import SuffixIndex, remove_repeats
 from tests.llm.support import documents, in_any_order, prose, reworded
 from tests.support import file_stamps
@@ -75,6 +76,18 @@ def test_levels_carry_like_a_binary_counter_and_crowded_heads_change_nothing(spa
     assert plain(index.deduplicated()) == in_any_order(brute_force(rows, 200))
 
 
+@pytest.mark.parametrize("variants_per_chunk", [1, 20])
+def test_a_crowded_passage_is_answered_in_a_few_rows_not_one_per_window(spark, monkeypatch, variants_per_chunk):
+    answers, revisit = [], repeats.revisit_chunks
+    monkeypatch.setattr(repeats, "revisit_chunks", lambda *given: answers.append(given[1]) or revisit(*given))
+    rows = [(n, reworded(prose("common", 300), 3, n)) for n in range(2 * variants_per_chunk)]
+    index = SuffixIndex(200, crowded_head=1)
+    for half in range(2):
+        index.add(documents(spark, rows[half::2], 1))
+    assert plain(index.deduplicated()) == in_any_order(brute_force(rows, 200))
+    assert answers[-1].count() <= 60 * len(rows) + 8 * spark.sparkContext.defaultParallelism
+
+
 def test_a_saved_index_takes_further_batches_and_stays_as_it_was(spark, tmp_path):
     rows, index = passages(), SuffixIndex(200)
     index.add(documents(spark, rows[::2]))
