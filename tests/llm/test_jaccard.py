@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from routebasket.llm import jaccard
 from routebasket.llm.components import connected_components
+from routebasket.llm.documents import split_by_key
 from routebasket.llm.jaccard import Similarity, remove_near_duplicates, similar_pairs, similarity_classes
 from routebasket.llm.prefixes import signatures
 from tests.llm.support import CLASHING, documents, frame, in_any_order, prose, reworded
@@ -106,6 +108,26 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert in_any_order(kept) == in_any_order((*row, *CLASHING) for row in expected)
 
 
+def test_unlinked_texts_stay_out_of_the_join_with_verdicts_too_large_to_broadcast(spark, no_broadcasts, monkeypatch):
+    joined, join = [], jaccard.with_verdict
+    monkeypatch.setattr(jaccard, "with_verdict", lambda *given: joined.append(given[0]) or join(*given))
+    originals = [*((n, prose(n, 30)) for n in range(300)), (None, prose("no id", 30)), (300, prose("same id", 30))]
+    copies = [*((300 + n, prose(n, 30)) for n in range(5)), (None, prose(5, 30))]
+    kept = remove_near_duplicates(documents(spark, originals + copies))
+    assert in_any_order(kept.collect()) == in_any_order((*row, *CLASHING) for row in originals)
+    assert sum(rows.count() for rows in joined) < 40
+
+
+@pytest.mark.parametrize("stored", [[], [None, 7, 7], range(0, 2000, 3)])
+def test_a_split_by_key_loses_no_row_and_misses_no_stored_key(spark, stored):
+    rows = [(key, "own") for key in [None, 7, *range(2000)]]
+    table = frame(spark, rows, key=pa.int32(), bitmap_word=pa.string())
+    parts = split_by_key(table, frame(spark, [(key,) for key in stored], key=pa.int64()), "key")
+    suspects, others = (part.collect() for part in parts)
+    assert in_any_order(suspects + others) == in_any_order(rows)
+    assert not {row.key for row in others} & set(stored) and len(suspects) < len(stored) + 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
