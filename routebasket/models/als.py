@@ -7,10 +7,13 @@ and a single model over all routes would count every other route's products as r
 
 A group that fits in one block is trained where it lands, after a single shuffle. A larger one is split by
 customer: in each iteration every block solves its own customers and emits its share of the products'
-equations, which Spark adds up and hands back to the blocks. Both ways give the same model.
+equations, which Spark adds up and hands back to the blocks.
+Both ways give the same model. Several trials on one block are fitted together (see ``batched``).
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +23,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebasket.models.batched import Side
 from routebasket.models.blocks import Block, group_table, normal_equations, solve, to_lists, to_matrix
 from routebasket.operators.partitioning import GroupBlocks
 from routebasket.settings import Model
@@ -28,6 +32,8 @@ from routebasket.sources.storage import materialize
 
 # Split groups store their state after this many iterations, which keeps the plan and its lineage short.
 ITERATIONS_PER_CHECKPOINT = 8
+# As many trials are fitted together as have about this many ratings, factors and product equations in all.
+BATCH_CELLS = 1 << 22
 
 
 class Trial(NamedTuple):
@@ -62,6 +68,58 @@ Fitted = Sequence[tuple[Trial, np.ndarray]]
 Report = Callable[[Block, int, Fitted], Mapping]
 
 
+class _Batch(NamedTuple):
+    """Trials with equally many factors that are fitted together on one block."""
+
+    trials: Sequence[Trial]
+    sku_factors: np.ndarray
+    customers: Side
+    skus: Side
+
+
+def _batches(block: Block, fitted: Fitted) -> Iterator[_Batch]:
+    shape = (len(block.customers), len(block.skus))
+
+    # Consecutive batches that differ only in their number of factors share their sides.
+    @lru_cache(maxsize=1)
+    def sides(ratings: tuple[str, ...], regularisations: tuple[float, ...]) -> tuple[Side, Side]:
+        by_trial = np.array([block.values(rating) for rating in ratings], float), np.array(regularisations)
+        return Side(*block.cells, shape, *by_trial), Side(*block.cells[::-1], shape[::-1], *by_trial)
+
+    for rank, alike in groupby(fitted, lambda one: one[0].factors):
+        # A rating is held in several arrays on either side.
+        cells = 8 * len(block.cells[0]) + rank * (len(block.customers) + rank * len(block.skus))
+        alike, step = list(alike), max(BATCH_CELLS // cells, 1)
+        for at in range(0, len(alike), step):
+            trials, sku_factors = zip(*alike[at : at + step], strict=True)
+            ratings, _, regularisations = zip(*trials, strict=True)
+            yield _Batch(trials, np.stack(sku_factors), *sides(ratings, regularisations))
+
+
+def fit_block(block: Block, trials: Sequence[Trial], iterations: int, seed: int) -> Fitted:
+    """Each trial with its final product factors, for a block that holds its whole group."""
+    if len(trials) == 1:
+        (trial,) = trials
+        ratings, sku_factors = block.matrix(trial.rating), trial.start(len(block.skus), seed)
+        for _ in range(iterations):
+            sku_factors = solve(trial.sku_equations(ratings, sku_factors))
+        return [(trial, sku_factors)]
+    by_rank = {trial.factors: trial for trial in trials}
+    starts, fitted = {rank: trial.start(len(block.skus), seed) for rank, trial in by_rank.items()}, []
+    for batch in _batches(block, [(trial, starts[trial.factors]) for trial in trials]):
+        sku_factors = batch.sku_factors
+        for _ in range(iterations):
+            sku_factors = batch.skus.solve(batch.customers.solve(sku_factors))
+        fitted += zip(batch.trials, sku_factors, strict=True)
+    return fitted
+
+
+def all_customer_factors(block: Block, fitted: Fitted) -> Iterator[np.ndarray]:
+    """The factors of a block's customers in one trial after another."""
+    for batch in _batches(block, fitted):
+        yield from batch.customers.solve(batch.sku_factors)
+
+
 def size_blocks(pairs: DataFrame, group: str, model: Model, factors_column: str | None = None) -> GroupBlocks:
     """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
     customers, skus = (F.approx_count_distinct(name, rsd=0.1) for name in ("customer_code", "sku"))
@@ -96,15 +154,10 @@ def _fit_whole_groups(
 ) -> DataFrame:
     group, iterations, seed = blocks.group, model.iterations, model.seed
 
-    def train(block: Block, trial: Trial) -> tuple[Trial, np.ndarray]:
-        ratings, sku_factors = block.matrix(trial.rating), trial.start(len(block.skus), seed)
-        for _ in range(iterations):
-            sku_factors = solve(trial.sku_equations(ratings, sku_factors))
-        return trial, sku_factors
-
     def fit_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         block = Block(rows, np.unique(rows["sku"].to_numpy()))
-        return group_table(group, key[0], report(block, 0, [train(block, trial.of_group(rows)) for trial in trials]))
+        fitted = fit_block(block, [trial.of_group(rows) for trial in trials], iterations, seed)
+        return group_table(group, key[0], report(block, 0, fitted))
 
     single_blocks = blocks.spread(pairs.withColumn("block", F.lit(0)), len(trials))
     return single_blocks.groupBy(group, "block").applyInArrow(fit_group, schema)

@@ -15,13 +15,17 @@ class Block:
     def __init__(self, pairs: pa.Table, skus: np.ndarray) -> None:
         self.skus = skus
         self.customers, rows = np.unique(pairs["customer_code"].to_numpy(), return_inverse=True)
-        self._cells = (rows, np.searchsorted(skus, pairs["sku"].to_numpy()))
+        self.cells = (rows, np.searchsorted(skus, pairs["sku"].to_numpy()))
         self._pairs = pairs
 
+    def values(self, column: str) -> np.ndarray:
+        """A column's values in the order of ``cells``."""
+        return self._pairs[column].to_numpy()
+
     def matrix(self, column: str) -> np.ndarray:
         """A column's values by customer and product, 0 where there is no pair."""
         values = np.zeros((len(self.customers), len(self.skus)))
-        values[self._cells] = self._pairs[column].to_numpy()
+        values[self.cells] = self.values(column)
         return values
 
 

@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routebasket.models.als import Fitted, Trial, fit_groups, size_blocks
+from routebasket.models.als import Fitted, Trial, all_customer_factors, fit_groups, size_blocks
 from routebasket.models.bands import band_cuts, banded_rating, rate_by_band
-from routebasket.models.blocks import Block, best_first
+from routebasket.models.blocks import Block
 from routebasket.operators.partitioning import join_lookup
 from routebasket.settings import Model, RatingScheme
 from routebasket.sources.storage import materialize
@@ -45,6 +45,18 @@ def _fold_ratings(pairs: DataFrame, group: str, folds: int, model: Model) -> Dat
     return join_lookup(dealt, cuts, group).withColumns(ratings)
 
 
+def _held_out_places(scores: np.ndarray, trained_on: np.ndarray, bought: np.ndarray) -> np.ndarray:
+    """The places, from 0, of the held-out products among those not trained on. Ties keep the columns' order."""
+    skus = scores.shape[1]
+    # Products with the same buyers tie, and noise in the last digits must not decide between them.
+    rounded = np.rint(scores * 1e9).astype(np.int64)
+    # Score, column and mark form one integer, since sorting values is much faster than a stable sort of indexes.
+    keys = rounded * (-2 * skus) + (2 * np.arange(skus) + bought)
+    keys[trained_on] = np.iinfo(np.int64).max - 1
+    keys.sort(axis=1)
+    return np.flatnonzero((keys & 1).astype(bool)) % skus
+
+
 def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> DataFrame:
     """Per group and setting, the mean reciprocal rank of held-out products among those not trained on.
 
@@ -55,14 +67,11 @@ def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> Da
     trials = [Trial(f"{scheme}_{fold}", factors, regularisation) for factors, regularisation, scheme, fold in runs]
 
     def validate(block: Block, _: int, fitted: Fitted) -> Mapping:
-        bought = sum(block.matrix(rating) for rating in {trial.rating for trial in trials}) > 0
+        trained_on = {rating: block.matrix(rating) > 0 for rating in {trial.rating for trial in trials}}
+        bought = reduce(np.logical_or, trained_on.values())
         held_out, reciprocal_ranks = [], []
-        for trial, sku_factors in fitted:
-            ratings = block.matrix(trial.rating)
-            # Products with the same buyers tie, and noise in the last digits must not decide between them.
-            scores = (trial.customer_factors(ratings, sku_factors) @ sku_factors.T).round(9)
-            scores[ratings > 0] = -np.inf
-            places = np.nonzero(np.take_along_axis(bought & (ratings == 0), best_first(scores), axis=1))[1]
+        for (trial, sku_factors), customer_factors in zip(fitted, all_customer_factors(block, fitted), strict=True):
+            places = _held_out_places(customer_factors @ sku_factors.T, trained_on[trial.rating], bought)
             held_out.append(len(places))
             reciprocal_ranks.append((1 / (places + 1)).sum())
         factors, regularisations, schemes, _folds = zip(*runs)

@@ -3,14 +3,16 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from routebasket import Model
-from routebasket.models.als import Trial, size_blocks, train_factors
+from routebasket.models.als import Trial, all_customer_factors, fit_block, size_blocks, train_factors
+from routebasket.models.blocks import Block, best_first
 from routebasket.models.ranking import rank_products
-from routebasket.models.tuning import Grid
+from routebasket.models.tuning import Grid, _held_out_places
 from routebasket.plans import modelling
 from routebasket.plans.rules import apply_rules
 from routebasket.settings import DEFAULTS
@@ -68,6 +70,47 @@ def test_each_group_gets_the_textbook_model_of_its_own_ratings(spark, model):
         np.testing.assert_allclose(trained[route, "sku"], skus, atol=1e-5)
 
 
+def as_block(**ratings: np.ndarray) -> Block:
+    cells = sum(ratings.values()).nonzero()
+    columns = {"customer_code": cells[0], "sku": cells[1], **{name: own[cells] for name, own in ratings.items()}}
+    return Block(pa.table(columns), np.unique(cells[1]))
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (3, 2), (60, 45), (270, 12)])
+def test_trials_fitted_together_each_get_the_textbook_model(shape):
+    whole = random_ratings(5, *shape)
+    ratings = {"whole": whole, "part": 40 * whole * (random_ratings(6, *shape) > 1), "none": 0 * whole}
+    block = as_block(**ratings)
+    trials = [Trial(name, factors, penalty) for factors, penalty, name in product((1, 5, 20), (0.1, 1.5), ratings)]
+    fitted = fit_block(block, trials, iterations=2, seed=Model().seed)
+    assert [trial for trial, _ in fitted] == trials
+    for (trial, skus), customers in zip(fitted, all_customer_factors(block, fitted), strict=True):
+        model = Model(factors=trial.factors, regularisation=trial.regularisation, iterations=2)
+        ((_, alone),) = fit_block(block, [trial], model.iterations, model.seed)
+        np.testing.assert_allclose(skus, alone, atol=1e-9)
+        np.testing.assert_allclose(customers, trial.customer_factors(ratings[trial.rating], alone), atol=1e-9)
+        if trial.rating == "whole":
+            np.testing.assert_allclose(skus, textbook_als(whole, model)[1], atol=1e-5)
+
+
+def test_a_search_solves_no_full_size_system_for_a_customer_with_few_purchases(monkeypatch):
+    shapes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda left, right: shapes.append(left.shape) or solve(left, right))
+    block = as_block(rating=sum(np.roll(np.eye(10), shift, axis=1) for shift in range(3)))
+    fit_block(block, [Trial("rating", 30, penalty) for penalty in Grid().regularisations], iterations=1, seed=1)
+    assert shapes == [(30, 3, 3)] * 2
+
+
+def test_held_out_places_ignore_noise_and_break_ties_by_sku():
+    draw = np.random.default_rng(7)
+    scores, bought = draw.integers(-3, 4, (40, 25)) / 4, draw.random((40, 25)) < 0.5
+    trained_on = bought & (draw.random(bought.shape) < 0.6)
+    order = best_first(np.where(trained_on, -np.inf, scores))
+    expected = np.nonzero(np.take_along_axis(bought & ~trained_on, order, axis=1))[1]
+    noisy = scores + 1e-13 * draw.standard_normal(scores.shape)
+    assert _held_out_places(noisy, trained_on, bought).tolist() == expected.tolist()
+
+
 def test_a_split_group_is_shuffled_once_for_all_iterations(spark):
     pairs, model = as_pairs(spark, {1: random_ratings(1, 40, 12)}), SMALL_BLOCKS.model
     plan = final_plan(train_factors(pairs, size_blocks(pairs, "route", model), "rating", model))
