@@ -7,7 +7,7 @@ and a single model over all routes would count every other route's products as r
 
 A group that fits in one block is trained where it lands, after a single shuffle. A larger one is split by
 customer: in each iteration every block solves its own customers and emits its share of the products'
-equations, which Spark adds up and hands back to the blocks.
+equations. Spark adds these up, each sum is solved once, and only the resulting factors go back to the blocks.
 Both ways give the same model. Several trials on one block are fitted together (see ``batched``).
 """
 
@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebasket.models.batched import Side
-from routebasket.models.blocks import Block, group_table, normal_equations, solve, to_lists, to_matrix
+from routebasket.models.blocks import (
+    Block,
+    group_table,
+    halve,
+    normal_equations,
+    solve,
+    solve_halved,
+    to_lists,
+    to_matrix,
+)
 from routebasket.operators.partitioning import GroupBlocks
 from routebasket.settings import Model
 from routebasket.sources.schemas import ddl
@@ -120,11 +129,25 @@ def all_customer_factors(block: Block, fitted: Fitted) -> Iterator[np.ndarray]:
         yield from batch.customers.solve(batch.sku_factors)
 
 
-def size_blocks(pairs: DataFrame, group: str, model: Model, factors_column: str | None = None) -> GroupBlocks:
-    """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``."""
+def _all_sku_equations(block: Block, fitted: Fitted) -> Iterator[np.ndarray]:
+    if len(fitted) == 1:
+        ((trial, sku_factors),) = fitted
+        yield trial.sku_equations(block.matrix(trial.rating), sku_factors)
+        return
+    for batch in _batches(block, fitted):
+        yield from batch.skus.equations(batch.customers.solve(batch.sku_factors))
+
+
+def size_blocks(
+    pairs: DataFrame, group: str, model: Model, factors_column: str | None = None, trials: int = 1
+) -> GroupBlocks:
+    """Split groups until a block's ratings and its customers' equations are within ``model.block_cells``.
+
+    With several ``trials`` the equations are built a slice at a time, so only the customers' factors count.
+    """
     customers, skus = (F.approx_count_distinct(name, rsd=0.1) for name in ("customer_code", "sku"))
     factors = F.max(factors_column) if factors_column else model.factors
-    cells = customers * (skus + factors * factors)
+    cells = customers * (skus + (factors * factors if trials == 1 else factors))
     return GroupBlocks(pairs.groupBy(group).agg(cells.alias("cells")), group, model.block_cells)
 
 
@@ -166,27 +189,35 @@ def _fit_whole_groups(
 def _fit_split_groups(
     pairs: DataFrame, blocks: GroupBlocks, trials: Sequence[Trial], model: Model, report: Report, schema: str
 ) -> DataFrame:
-    """The state is one row per group and product, holding the ``equations`` of all trials end to end."""
+    """The state is one row per group and product, holding the ``sku_factors`` of all trials end to end."""
     group, seed, varying = blocks.group, model.seed, _varying(trials)
 
     def fitted(state: pa.Table) -> Fitted:
         own = [trial.of_group(state) for trial in trials]
-        if "equations" not in state.column_names:
+        if "sku_factors" not in state.column_names:
             return [(trial, trial.start(state.num_rows, seed)) for trial in own]
-        ends = np.cumsum([trial.factors * (trial.factors + 1) for trial in own])
-        parts = np.split(to_matrix(state["equations"]), ends[:-1], axis=1)
-        return [(trial, solve(part.reshape(len(part), trial.factors, -1))) for part, trial in zip(parts, own)]
+        ends = np.cumsum([trial.factors for trial in own])
+        return list(zip(own, np.split(to_matrix(state["sku_factors"]), ends[:-1], axis=1), strict=True))
 
     def iterate(key: tuple[pa.Scalar, ...], rows: pa.Table, state: pa.Table) -> pa.Table:
         state = state.sort_by("sku")
         block = Block(rows, state["sku"].to_numpy())
-        shares = [
-            trial.sku_equations(block.matrix(trial.rating), factors).reshape(state.num_rows, -1)
-            for trial, factors in fitted(state)
-        ]
+        shares = [halve(equations) for equations in _all_sku_equations(block, fitted(state))]
         kept = {name: state[name] for name in ("sku", *varying)}
         return group_table(group, key[0], {**kept, "equations": to_lists(np.hstack(shares))})
 
+    def solve_alike(sums: pa.Table) -> pa.Table:
+        ranks = [trial.of_group(sums).factors for trial in trials]
+        ends = np.cumsum([rank * (rank + 3) // 2 for rank in ranks])
+        solved = map(solve_halved, np.split(to_matrix(sums["equations"]), ends[:-1], axis=1), ranks)
+        return sums.drop_columns("equations").append_column("sku_factors", to_lists(np.hstack(list(solved))))
+
+    def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in map(pa.table, batches):
+            settings = np.column_stack([np.zeros(len(sums)), *(sums[name].to_numpy() for name in varying)])
+            for own in np.unique(settings, axis=0):
+                yield from solve_alike(sums.filter((settings == own).all(axis=1))).to_batches()
+
     def finish(key: tuple[pa.Scalar, ...], rows: pa.Table, state: pa.Table) -> pa.Table:
         state = state.sort_by("sku")
         block = Block(rows, state["sku"].to_numpy())
@@ -201,11 +232,13 @@ def _fit_split_groups(
         return by_block.cogroup(copies.toDF(*copies.columns).groupBy(group, "block")).applyInArrow(task, result)
 
     keys = [group, "sku", *varying]
-    state_schema = ddl({**dict(pairs.select(*keys).dtypes), "equations": "array<double>"})
+    key_types = dict(pairs.select(*keys).dtypes)
+    share_schema, state_schema = (ddl({**key_types, name: "array<double>"}) for name in ("equations", "sku_factors"))
     added_up = vector_to_array(Summarizer.sum(array_to_vector("equations"))).alias("equations")
     state = pairs.select(*keys).distinct()
     for iteration in range(1, model.iterations + 1):
-        state = on_blocks(state, iterate, state_schema).groupBy(*keys).agg(added_up)
+        sums = on_blocks(state, iterate, share_schema).groupBy(*keys).agg(added_up)
+        state = sums.mapInArrow(solve_sums, state_schema)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             state = materialize(state)
     return on_blocks(state, finish, schema)

@@ -47,6 +47,22 @@ def solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(left + RIDGE * np.eye(left.shape[1]), right)[:, :, 0]
 
 
+def _upper_half(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that determine an augmented symmetric system, and which of them each of its cells equals."""
+    rows, columns = np.indices((rank, rank + 1))
+    kept, source = np.unique(np.minimum(rows, columns) * (rank + 1) + np.maximum(rows, columns), return_inverse=True)
+    return kept, source.reshape(rank, rank + 1)
+
+
+def halve(equations: np.ndarray) -> np.ndarray:
+    """Each system as one row of ``rank * (rank + 3) / 2`` values, without those that symmetry repeats."""
+    return equations.reshape(len(equations), -1).take(_upper_half(equations.shape[1])[0], axis=1)
+
+
+def solve_halved(halves: np.ndarray, rank: int) -> np.ndarray:
+    return solve(halves.take(_upper_half(rank)[1], axis=1))
+
+
 def best_first(scores: np.ndarray) -> np.ndarray:
     """Each row's column numbers by score descending, ties in column order."""
     return np.argsort(-scores, axis=1, kind="stable")

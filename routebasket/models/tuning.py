@@ -84,7 +84,7 @@ def cross_validate(pairs: DataFrame, group: str, grid: Grid, model: Model) -> Da
         }
 
     columns = "factors int, regularisation double, rating string, pairs bigint, reciprocal_ranks double"
-    blocks = size_blocks(pairs, group, replace(model, factors=max(grid.factors)))
+    blocks = size_blocks(pairs, group, replace(model, factors=max(grid.factors)), trials=len(trials))
     per_block = fit_groups(_fold_ratings(pairs, group, grid.folds, model), blocks, trials, model, validate, columns)
     return per_block.groupBy(group, *SETTING_COLUMNS).agg(
         F.sum("pairs").alias("pairs"), (F.sum("reciprocal_ranks") / F.sum("pairs")).alias("mean_reciprocal_rank")

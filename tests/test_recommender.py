@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from collections import defaultdict
 from dataclasses import replace
 from itertools import product
@@ -5,12 +7,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from routebasket import Model
 from routebasket.models.als import Trial, all_customer_factors, fit_block, size_blocks, train_factors
-from routebasket.models.blocks import Block, best_first
+from routebasket.models.blocks import Block, best_first, halve, solve_halved
 from routebasket.models.ranking import rank_products
 from routebasket.models.tuning import Grid, _held_out_places
 from routebasket.plans import modelling
@@ -260,6 +263,26 @@ def test_stored_settings_change_their_own_route_only_however_it_is_split(spark,
         assert set(rows_of(shown)) == {(False, 10, 0.1, "bands"), (True, 4, 0.5, "frequency")}
 
 
+def test_the_solvers_reach_executors_that_do_not_have_the_library(tmp_path):
+    load = "import pickle, sys; sys.modules['routebasket'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([fit_block, all_customer_factors, halve, solve_halved])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
+def test_blocks_are_sent_solved_factors_whatever_settings_their_groups_have(spark, monkeypatch):
+    routes, model = {2: random_ratings(1, 40, 12), 6: random_ratings(2, 30, 9)}, Model(block_cells=300, iterations=2)
+    settings = {"factors": F.col("route").cast("int"), "regularisation": F.col("route") / 10}
+    pairs = as_pairs(spark, routes).withColumns(settings)
+    blocks = size_blocks(pairs, "route", model, "factors")
+    sent, copy = [], blocks.copy
+    monkeypatch.setattr(blocks, "copy", lambda state: sent.append(state) or copy(state))
+    trained = matrices(train_factors(pairs, blocks, "rating", model, tuned=True))
+    for route, ratings in routes.items():
+        _, skus = textbook_als(ratings, replace(model, factors=route, regularisation=route / 10))
+        np.testing.assert_allclose(trained[route, "sku"], skus, atol=1e-5)
+    assert {(row.route, len(row[-1])) for row in sent[-1].collect()} == {(2, 2), (6, 6)}
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_tuned_candidates_are_stored_for_the_rules_with_their_settings(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
