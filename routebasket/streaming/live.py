stream_daily_demand: upsert each delivery's sums without a state store

Symptom: Keeping daily demand current took 826 CPU seconds per input GB, and each delivery cost more than the one before.
Evidence: On 4 million lines the three state store stages took 10, 14 and 18 of about 62 CPU seconds. RocksDB held a second copy of a table whose stored layers are merged by key anyway, and rebuilt it at every restart.
Fix: UpsertedTable can apply an aggregate of counts and sums to each micro-batch and add the result to the changed keys, with no streaming state; daily demand does so. A replayed batch still overwrites itself. A folder that holds the earlier running totals is refused, not summed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 945 -> 483 s, shuffle 1.28 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5042 -> 2059 s, shuffle 7.59 -> 7.39 GB, spill 0.71 -> 0.71 GB, read 3.45 -> 3.48 GB, longest task 133 -> 29 s, peak JVM execution memory of a task 2114 -> 738 MB; with hot keys, at 1 GB of input CPU 947 -> 490 s, shuffle 1.28 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -90,22 +90,41 @@ class UpsertedTable(LiveTable):
     number, so a replay after a failure overwrites itself; a reader takes each key's latest row. Every
     ``snapshot_every`` batches the whole table is stored, and older folders are no longer read. Those that this
     object has written itself are removed one snapshot later, which leaves a reader time to finish.
+
+    For counts and sums, the stream's state would only be a second copy of the table. Give such an aggregate as
+    ``sums``, with its input as ``rows``. It is applied to each micro-batch, and an upsert then adds to a key's
+    figures instead of replacing them: a reader takes the sum of a key's rows, and no state is kept.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, key: Sequence[str], snapshot_every: int = 20) -> None:
-        super().__init__(rows, folder)
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        snapshot_every: int = 20,
+        sums: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        super().__init__(sums(rows) if sums else rows, folder)
+        if sums and SharedPath(self._spark, f"{folder}/checkpoint/state").exists():
+            raise ValueError(f"{folder} holds running totals, which must not be added up; use a new folder")
+        self._stream = rows
         self._key = key
         self._snapshot_every = snapshot_every
+        self._sums = sums
         self._own_layers: set[tuple[str, int]] = set()
 
     def read(self) -> DataFrame:
         return self._merge(self._finished("snapshots"))
 
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        # Without state, each micro-batch is partitioned like any other query of the session.
+        return super().start(None if self._sums else state_partitions, **trigger)
+
     def _writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.outputMode("update").foreachBatch(self._upsert)
+        return self._stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
-    def _upsert(self, changes: DataFrame, batch: int) -> None:
-        self._store(changes, "changes", batch)
+    def _upsert(self, rows: DataFrame, batch: int) -> None:
+        self._store(self._sums(rows) if self._sums else rows, "changes", batch)
         if (batch + 1) % self._snapshot_every == 0:
             snapshots = self._finished("snapshots")
             if batch not in snapshots:
@@ -138,5 +157,9 @@ class UpsertedTable(LiveTable):
             .withColumn("batch", F.lit(batch))
             for kind, batch in layers
         )
-        latest = (F.max_by(name, "batch").alias(name) for name in self._rows.columns if name not in self._key)
-        return reduce(DataFrame.union, versions).groupBy(*self._key).agg(*latest).select(*self._rows.columns)
+        current = (self._current(name).alias(name) for name in self._rows.columns if name not in self._key)
+        return reduce(DataFrame.union, versions).groupBy(*self._key).agg(*current).select(*self._rows.columns)
+
+    def _current(self, name: str) -> Column:
+        """Aggregate: the value of a column, from all the stored rows of a key."""
+        return F.sum(name).cast(self._rows.schema[name].dataType) if self._sums else F.max_by(name, "batch")

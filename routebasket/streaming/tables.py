@@ -33,7 +33,7 @@ def live_purchase_frequency(sales: DataFrame, folder: str) -> UpsertedTable:
 
 def live_daily_demand(sales: DataFrame, folder: str, settings: Settings) -> UpsertedTable:
     """Each branch's daily demand per product. A late settlement corrects its own day, however old."""
-    return UpsertedTable(daily_demand(product_lines(sales, settings)), folder, [*STOCK_KEY, "sale_date"])
+    return UpsertedTable(product_lines(sales, settings), folder, [*STOCK_KEY, "sale_date"], sums=daily_demand)
 
 
 def live_visit_plan(visits: DataFrame, folder: str, settings: Settings) -> UpsertedTable:

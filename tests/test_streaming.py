@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from routebasket import Inputs
 from routebasket.plans.following import DELIVERED, update_live_table
 from routebasket.session import session_options
+from routebasket.settings import DEFAULTS
 from routebasket.streaming.live import UpsertedTable, read_deliveries
+from routebasket.streaming.tables import live_daily_demand
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, sale, select, visit, write_rows
+from tests.support import ago, assert_same_rows, rows_of, sale, select, visit, write_rows
 
 
 @pytest.mark.parametrize("name", DELIVERED)
@@ -32,12 +34,39 @@ def test_an_empty_inbox_gives_an_empty_table(spark, awkward, tmp_path, name):
     assert update_live_table(spark, source, live_table=name, inbox=f"{tmp_path}/inbox", output=str(tmp_path)).isEmpty()
 
 
-@pytest.fixture
-def counter(spark, tmp_path):
+def test_daily_demand_stores_only_the_changed_days_and_keeps_no_state(spark, tmp_path):
+    odd = [sale(branch=None), sale(days_ago=None), sale(product_key=None), sale(sku="x"), sale(batch_date=20240509)]
+    deliveries = [
+        [sale(cases=5), sale(cases=5), sale(days_ago=1), sale(company=None, cases=None)],
+        odd,
+        [],
+        [sale(cases=-10, unit_cases=None), sale(company=None, cases=None)],
+    ]
+    (tmp_path / "inbox").mkdir()
+    sales = read_deliveries(spark, f"{tmp_path}/inbox", "sales_extract")
+    table = live_daily_demand(sales, f"{tmp_path}/demand", DEFAULTS)
+    for number, delivery in enumerate(deliveries):
+        write_rows(tmp_path / f"inbox/{number}.parquet", "sales_extract", delivery)
+        table.catch_up()
+    days = [(30, 7, 100, ago(20), 3, 0, 2), (30, 7, 100, ago(1), 1, 1, 1), (None, 7, 100, ago(20), 2, 0, 2)]
+    assert set(rows_of(table.read())) == set(days)
+    assert [kind for _, kind in table.read().dtypes[-3:]] == ["bigint", "decimal(28,4)", "decimal(28,4)"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/demand/changes/3"), "sale_date") == [(ago(20),)] * 2
+    assert not (tmp_path / "demand/checkpoint/state").exists()
+
+
+def sku_counts(rows):
+    return rows.groupBy("sku").count()
+
+
+@pytest.fixture(params=["replacing", "adding"])
+def counter(spark, tmp_path, request):
     """Counts the delivered rows of each SKU, with a snapshot after every second batch."""
     (tmp_path / "inbox").mkdir()
-    counts = read_deliveries(spark, f"{tmp_path}/inbox", "active_skus", files_per_batch=1).groupBy("sku").count()
-    return UpsertedTable(counts, f"{tmp_path}/counts", ["sku"], snapshot_every=2)
+    rows = read_deliveries(spark, f"{tmp_path}/inbox", "active_skus", files_per_batch=1)
+    if request.param == "adding":
+        return UpsertedTable(rows, f"{tmp_path}/counts", ["sku"], snapshot_every=2, sums=sku_counts)
+    return UpsertedTable(sku_counts(rows), f"{tmp_path}/counts", ["sku"], snapshot_every=2)
 
 
 def deliver(tmp_path, name: str, *skus: int):
@@ -81,6 +110,15 @@ def test_the_stored_layers_do_not_grow_with_the_batches(counter, tmp_path):
     assert rows_of(counter.read()) == [(9, 6)]
 
 
+@pytest.mark.parametrize("counter", ["replacing"], indirect=True)
+def test_stored_running_totals_are_never_added_up(spark, counter, tmp_path):
+    deliver(tmp_path, "first.parquet", 1)
+    counter.catch_up(state_partitions=1)
+    rows = read_deliveries(spark, f"{tmp_path}/inbox", "active_skus")
+    with pytest.raises(ValueError, match="running totals"):
+        UpsertedTable(rows, f"{tmp_path}/counts", ["sku"], sums=sku_counts)
+
+
 def test_a_hot_customer_is_spread_over_tasks_and_counted_once_across_restarts(spark, given, tmp_path, no_broadcasts):
     source = given(visit_plan=[visit(customer) for customer in range(100)])
     lines = [sale(number % 100 if number % 3 else 0, number) for number in range(600)]
