stream_purchase_frequency: keep sale dates in the table, not a state store

Symptom: Keeping purchase frequencies current took 540 CPU seconds per input GB (491 in an earlier run), and each delivery cost more than the one before.
Evidence: On 4 million lines the three state store stages took 6, 8 and 9 of about 41 CPU seconds. Each passed every date set through three sorting aggregates and RocksDB, which was rebuilt at every restart. Tuning the store or the aggregate alone gained nothing beyond noise.
Fix: Each stored row carries its sale dates, and a delivery is aggregated as a plain batch and combined with them. A large delivery stores the finished table, a small one only its own pairs. A folder with the earlier streaming state is refused, so an existing table must be built again in a new folder.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 741 -> 554 s, shuffle 1.05 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3994 -> 2217 s, shuffle 6.30 -> 6.01 GB, spill 6.38 -> 0.00 GB, read 2.73 -> 3.42 GB, longest task 104 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 700 -> 577 s, shuffle 0.92 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -26,15 +26,26 @@ def frequencies(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def running_frequencies(lines: DataFrame) -> DataFrame:
-    """Frequencies in a form that a stream can keep up: the state of a pair is its set of calendar days."""
-    return (
-        complete(lines, "sale_date")
-        .groupBy("company", "customer_code", "sku")
-        .agg(
-            F.array_size(F.collect_set("sale_date")).alias("frequency"),
-            F.min("sale_date").alias("first_sale"),
-            F.max("sale_date").alias("last_sale"),
-        )
+    """Frequencies in a form that a stream can keep up: each pair carries its set of ``sale_dates``."""
+    return _frequencies_from_dates(complete(lines, "sale_date"), F.collect_set("sale_date"))
+
+
+def combined_frequencies(parts: DataFrame) -> DataFrame:
+    """One row per pair from the ``running_frequencies`` of several deliveries. A date that they share counts once."""
+    return _frequencies_from_dates(parts, F.array_distinct(F.flatten(F.collect_list("sale_dates"))))
+
+
+def _frequencies_from_dates(rows: DataFrame, distinct_dates: Column) -> DataFrame:
+    # Spark gathers sets by sorting on the key, which is quickest if its first column tells most rows apart.
+    pairs = rows.groupBy("customer_code", "sku", "company").agg(distinct_dates.alias("sale_dates"))
+    return pairs.select(
+        "company",
+        "customer_code",
+        "sku",
+        F.array_size("sale_dates").alias("frequency"),
+        F.array_min("sale_dates").alias("first_sale"),
+        F.array_max("sale_dates").alias("last_sale"),
+        "sale_dates",
     )
 
 

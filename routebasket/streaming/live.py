@@ -125,12 +125,15 @@ class UpsertedTable(LiveTable):
 
     def _upsert(self, rows: DataFrame, batch: int) -> None:
         self._store(self._sums(rows) if self._sums else rows, "changes", batch)
-        if (batch + 1) % self._snapshot_every == 0:
+        if self._snapshot_is_due(batch):
             snapshots = self._finished("snapshots")
             if batch not in snapshots:
                 self._store(self._merge(snapshots), "snapshots", batch)
                 self._remove_layers_within(max(snapshots, default=-1))
 
+    def _snapshot_is_due(self, batch: int) -> bool:
+        return (batch + 1) % self._snapshot_every == 0
+
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
         replacing(rows).parquet(f"{self._folder}/{kind}/{batch}")
         self._own_layers.add((kind, batch))
@@ -145,10 +148,14 @@ class UpsertedTable(LiveTable):
         markers = SharedPath(self._spark, f"{self._folder}/{kind}/*/{FINISHED_MARKER}").matches()
         return sorted(int(marker.split("/")[-2]) for marker in markers)
 
-    def _merge(self, snapshots: list[int]) -> DataFrame:
-        """The latest of the snapshots, overlaid with the changes after it."""
+    def _layers(self, snapshots: list[int]) -> list[tuple[str, int]]:
         layers = [("snapshots", batch) for batch in snapshots[-1:]]
         layers += [("changes", batch) for batch in self._finished("changes") if batch > max(snapshots, default=-1)]
+        return layers
+
+    def _merge(self, snapshots: list[int]) -> DataFrame:
+        """The latest of the snapshots, overlaid with the changes after it."""
+        layers = self._layers(snapshots)
         if not layers:
             return self._empty()
         versions = (
@@ -157,9 +164,52 @@ class UpsertedTable(LiveTable):
             .withColumn("batch", F.lit(batch))
             for kind, batch in layers
         )
+        stored = reduce(DataFrame.union, versions)
+        return (self._one_per_key(stored) if len(layers) > 1 else stored).select(*self._rows.columns)
+
+    def _one_per_key(self, stored: DataFrame) -> DataFrame:
         current = (self._current(name).alias(name) for name in self._rows.columns if name not in self._key)
-        return reduce(DataFrame.union, versions).groupBy(*self._key).agg(*current).select(*self._rows.columns)
+        return stored.groupBy(*self._key).agg(*current)
 
     def _current(self, name: str) -> Column:
         """Aggregate: the value of a column, from all the stored rows of a key."""
         return F.sum(name).cast(self._rows.schema[name].dataType) if self._sums else F.max_by(name, "batch")
+
+
+class CombinedTable(UpsertedTable):
+    """An upserted table without streaming state, for figures that do not simply add up, such as distinct counts.
+
+    Combining costs more than adding, so a snapshot is also stored once the changes reach half the table's size.
+    A large delivery thus leaves a table that is read without a merge, and a small one does not rewrite it.
+
+    Args:
+        aggregate: gives the figures of a micro-batch, with one row per key.
+        combine: turns any number of such rows into one per key.
+        carried: the column that is stored only for ``combine``. Readers do not see it.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        aggregate: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
+        carried: str,
+    ) -> None:
+        super().__init__(rows, folder, key, sums=aggregate)
+        self._combine = combine
+        self._carried = carried
+
+    def read(self) -> DataFrame:
+        return super().read().drop(self._carried)
+
+    def _one_per_key(self, stored: DataFrame) -> DataFrame:
+        return self._combine(stored)
+
+    def _snapshot_is_due(self, batch: int) -> bool:
+        table, *changes = (self._size(*layer) for layer in self._layers(self._finished("snapshots")))
+        return sum(changes) >= table / 2 or super()._snapshot_is_due(batch)
+
+    def _size(self, kind: str, batch: int) -> int:
+        return sum(size for _, size, _ in SharedPath(self._spark, f"{self._folder}/{kind}/{batch}").walk())

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from routebasket.operators.history import dated_orders, suggestion_ledger
-from routebasket.operators.interactions import running_frequencies
+from routebasket.operators.interactions import combined_frequencies, running_frequencies
 from routebasket.operators.sales import planned_sales, product_lines, with_sku
 from routebasket.operators.stock import STOCK_KEY, daily_demand
 from routebasket.operators.visits import current_plan, due_tomorrow
 from routebasket.settings import Settings
 from routebasket.sources.storage import materialize
-from routebasket.streaming.live import AppendedTable, UpsertedTable
+from routebasket.streaming.live import AppendedTable, CombinedTable, UpsertedTable
 
 DUE_LINE_COLUMNS = ("customer_id", "route", "segment", "sku", "sale_date", "cases", "net_amount")
 
@@ -28,7 +28,8 @@ def live_due_sales(sales: DataFrame, visit_plan: DataFrame, folder: str, setting
 
 def live_purchase_frequency(sales: DataFrame, folder: str) -> UpsertedTable:
     """Purchase frequencies over overlapping daily extracts. A sale that is sent again counts once."""
-    return UpsertedTable(running_frequencies(with_sku(sales)), folder, ["company", "customer_code", "sku"])
+    pair = ["company", "customer_code", "sku"]
+    return CombinedTable(with_sku(sales), folder, pair, running_frequencies, combined_frequencies, "sale_dates")
 
 
 def live_daily_demand(sales: DataFrame, folder: str, settings: Settings) -> UpsertedTable:

@@ -9,9 +9,9 @@ from routebasket.plans.following import DELIVERED, update_live_table
 from routebasket.session import session_options
 from routebasket.settings import DEFAULTS
 from routebasket.streaming.live import UpsertedTable, read_deliveries
-from routebasket.streaming.tables import live_daily_demand
+from routebasket.streaming.tables import live_daily_demand, live_purchase_frequency
 from tests.awkward import awkward_tables
-from tests.support import ago, assert_same_rows, rows_of, sale, select, visit, write_rows
+from tests.support import ago, assert_same_rows, final_plan, rows_of, sale, select, visit, write_rows
 
 
 @pytest.mark.parametrize("name", DELIVERED)
@@ -55,6 +55,48 @@ def test_daily_demand_stores_only_the_changed_days_and_keeps_no_state(spark, tmp
     assert not (tmp_path / "demand/checkpoint/state").exists()
 
 
+@pytest.fixture
+def frequencies_after(spark, tmp_path):
+    """Delivers some sales to a newly opened table of purchase frequencies, and returns that table's rows."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def after(lines: list[dict]):
+        write_rows(inbox / f"{len(list(inbox.iterdir()))}.parquet", "sales_extract", lines)
+        table = live_purchase_frequency(read_deliveries(spark, str(inbox), "sales_extract"), f"{tmp_path}/pairs")
+        table.catch_up()
+        return table.read()
+
+    return after
+
+
+def test_frequencies_are_stored_whole_after_a_large_delivery_but_not_a_small_one(frequencies_after, tmp_path):
+    frequencies_after([sale(customer, days_ago=day) for customer in range(5000) for day in (3, 2)])
+    pairs = frequencies_after([sale(customer, days_ago=day) for customer in range(5000) for day in (2, 1)])
+    assert rows_of(pairs) == [(30, customer, 100, 3, ago(3), ago(1)) for customer in range(5000)]
+    assert "Exchange" not in final_plan(pairs)
+    pairs = frequencies_after([sale(7, days_ago=900), sale(7, days_ago=1)])
+    assert rows_of(pairs.where("frequency != 3")) == [(30, 7, 100, 4, ago(900), ago(1))]
+    assert {"/".join(file.split("/")[-3:-1]) for file in pairs.inputFiles()} == {"snapshots/1", "changes/2"}
+    assert not (tmp_path / "pairs/checkpoint/state").exists()
+
+
+def test_frequencies_survive_odd_rows_and_a_stop_before_the_commit(frequencies_after, monkeypatch):
+    assert frequencies_after([sale(days_ago=None), sale(product_key=None), sale(sku=""), sale(sku="x")]).isEmpty()
+    frequencies_after([sale(), sale(), sale(None, company=None)])
+    upsert = UpsertedTable._upsert
+
+    def store_then_stop(table, rows, batch):
+        upsert(table, rows, batch)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(UpsertedTable, "_upsert", store_then_stop)
+        frequencies_after([sale(sku="0100"), sale(None, days_ago=1, company=None)])
+    expected = [(30, 1, 100, 1, ago(20), ago(20)), (None, None, 100, 2, ago(20), ago(1))]
+    assert_same_rows(frequencies_after([]).collect(), expected)
+
+
 def sku_counts(rows):
     return rows.groupBy("sku").count()
 
