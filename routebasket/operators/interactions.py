@@ -61,11 +61,17 @@ def model_groups(lines: DataFrame, min_skus: int) -> DataFrame:
 
 def route_sizes(lines: DataFrame, min_skus: int) -> DataFrame:
     """Each route's lines, customers, products and model group, and its rank by customers in its company."""
-    pairs = complete(lines, "route").groupBy("company", "route", "customer_code", "sku").count()
-    sizes = pairs.groupBy("company", "route").agg(
-        F.sum("count").alias("line_count"),
-        F.count_distinct("customer_code").alias("customers"),
-        F.count_distinct("sku").alias("skus"),
+    route = ["company", "route"]
+    # One row for each customer of a route and one for each product. Only the latter count its lines.
+    members = (
+        complete(lines, "route")
+        .groupingSets([[*route, "customer_code"], [*route, "sku"]], *route, "customer_code", "sku")
+        .agg(F.when(F.grouping("sku") == 0, F.count("*")).alias("line_count"))
+    )
+    sizes = members.groupBy(*route).agg(
+        F.sum("line_count").alias("line_count"),
+        F.count("customer_code").alias("customers"),
+        F.count("sku").alias("skus"),
     )
     grouped = sizes.withColumn("model_group", model_group(F.col("skus"), min_skus))
     ranked = number_rows(grouped, ["company"], [F.desc("customers"), F.asc("route")], "size_rank")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routebasket import Inputs
-from routebasket.operators import partitioning
+from routebasket.operators import interactions, partitioning
 from routebasket.operators.baskets import frequent_baskets, order_sizes
 from routebasket.operators.partitioning import GroupBlocks, join_lookup, running_totals, thin_out
 from routebasket.plans.data_reports import approx_coverage_rollup
@@ -95,6 +95,15 @@ def test_the_names_of_the_last_runs_reach_the_history_scan(spark, sample):
     assert "PushedFilters: [In(file_name, [orders_" in plan and "RLIKE" not in plan
 
 
+def test_routes_are_sized_in_two_shuffles_despite_nulls_and_repeats(spark, monkeypatch):
+    monkeypatch.setattr(interactions, "number_rows", lambda rows, keys, order, name: rows.withColumn(name, F.lit(1)))
+    lines = [(30, 1, 5, 7), (30, 1, 5, 7), (30, 1, 5, 8), (30, 1, None, 8), (30, 2, None, None), (30, None, 5, 7)]
+    stored = materialize(spark.createDataFrame(lines, "company int, route long, customer_code long, sku long"))
+    sizes = interactions.route_sizes(stored, min_skus=2)
+    assert shuffles_above(final_plan(sizes), "customer_code") == 2
+    assert_same_rows(sizes.drop("size_rank").collect(), [(30, 1, 4, 1, 2, "1"), (30, 2, 1, 0, 0, "pool")])
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(900).select("id", F.least(F.col("id") % 10, F.lit(2)).alias("key"))
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
