@@ -24,6 +24,13 @@ from routebasket.sources.storage import materialize, materialize_all, output_fol
 
 PREPARE_INPUTS = ("sales_extract", "visit_plan", "product_master")
 
+# A grouped line's labels by what they describe: its extract and day, its customer, and its product.
+RELATED_COLUMNS = (
+    *("company", "batch_date", "sale_date"),
+    *("branch", "route", "module", "customer_code", "created", "model_group", "trade", "subtrade"),
+    *("product_key", "brand", "category", "sku"),
+)
+
 
 def due_lines(inputs: Inputs, settings: Settings, columns: Sequence[str]) -> DataFrame:
     """Some columns of the due customers' sales as a working table, so that the extract is read only once."""
@@ -54,7 +61,8 @@ def split_by_model_group(
     routes = materialize(route_sizes(lines, settings.model.min_route_skus))
     groups = routes.select("route", "model_group")
     grouped = join_lookup(lines.drop(*OPTIONAL_COLUMNS["sales_extract"]), groups, "route")
-    tables.write_by_model_group(grouped, f"{output_folder(spark, output)}/sales_by_model_group")
+    path = f"{output_folder(spark, output)}/sales_by_model_group"
+    tables.write_by_model_group(grouped, path, adjacent=RELATED_COLUMNS)
     return routes.select("route", "line_count", "customers", "skus", "model_group", "size_rank")
 
 

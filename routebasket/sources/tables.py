@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from routebasket.session import session_options
 from routebasket.sources.storage import SharedPath
 
 FINISHED_MARKER = "_SUCCESS"
 
+# A task writes rows to their folders as they come. Only when it has opened this many files does it sort the rest.
+DIRECT_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Standard CSV with doubled quotes, in which outer white space is part of the value.
 CSV_DIALECT = {
     "header": True,
@@ -81,21 +86,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_DIALECT).csv(path, schema, multiLine=True, nullValue=unused_text)
 
 
-def write_by_model_group(lines: DataFrame, path: str, buckets: int | None = None) -> None:
+def write_by_model_group(lines: DataFrame, path: str, buckets: int | None = None, adjacent: Sequence[str] = ()) -> None:
     """Replace a table from which ``read_model_groups`` can fetch one ``model_group`` cheaply.
 
     A folder per group would mean a tiny file for each of thousands of routes. Groups are instead hashed
-    into ``buckets`` folders, by default one per shuffle partition, and sorted within the files. The
-    rebalance spreads a huge group over many tasks.
+    into ``buckets`` folders, by default one per shuffle partition. The rebalance gives a task the lines of
+    one folder or a few, so it need not sort them, and spreads a huge group over many tasks.
+
+    The ``adjacent`` columns are shuffled side by side, in that order: values that repeat together then
+    compress as one. The stored columns keep their own order.
     """
     spark = lines.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        lines.hint("rebalance", "model_group")
+        lines.select(*adjacent, *(name for name in lines.columns if name not in adjacent))
+        .hint("rebalance", "model_group")
+        .select(*lines.columns)
         .withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash("model_group"), F.lit(buckets))})
-        .sortWithinPartitions("buckets", "bucket", "model_group")
     )
-    replacing(placed).partitionBy("buckets", "bucket").parquet(path)
+    with session_options(spark, DIRECT_WRITES):
+        replacing(placed).partitionBy("buckets", "bucket").parquet(path)
     if not SharedPath(spark, f"{path}/buckets={buckets}").exists():
         # A partitioned write of no rows leaves no file, and so no schema for the next stage to read.
         write_table(placed.limit(0), path)

@@ -1,13 +1,15 @@
 """The figures behind the rules, on cases worked out by hand."""
 
+import re
 from datetime import date
+from unittest.mock import patch
 
 from routebasket.plans import features
 from routebasket.plans.ingestion import extract_pilot_sales
-from routebasket.plans.preparation import enrich_sales, split_by_model_group
+from routebasket.plans.preparation import RELATED_COLUMNS, enrich_sales, split_by_model_group
 from routebasket.settings import DEFAULTS, WeightOverride
-from routebasket.sources.tables import read_model_groups, read_weights_json
-from tests.support import RUN_DATE, ago, by_key, order_line, rows_of, sale, visit
+from routebasket.sources.tables import read_model_groups, read_weights_json, replacing
+from tests.support import RUN_DATE, ago, assert_same_rows, by_key, final_plan, order_line, rows_of, sale, visit
 
 
 def test_the_plan_overrides_a_line_and_lookups_never_multiply_it(spark, given):
@@ -43,6 +45,20 @@ def test_a_route_needs_ten_products_for_its_own_group_and_a_rerun_drops_old_grou
     assert rows_of(stored.groupBy("model_group").count()) == [("2", 10), ("pool", 9)]
 
 
+def test_grouped_lines_are_shuffled_with_related_columns_together_and_stored_unchanged(spark, given, tmp_path):
+    lines = [sale(), sale(), sale(None, days_ago=None, category=None), sale(route=None), sale(product_key=None)]
+    with patch("routebasket.sources.tables.replacing", wraps=replacing) as writer:
+        split_by_model_group(spark, given(sales_extract=lines), output=tmp_path)
+    plan = final_plan(writer.call_args.args[0])
+    shuffled = re.search(r"REBALANCE.*\n.*Project \[(.*)\]", plan)[1]
+    assert tuple(re.findall(r"(\w+)#", shuffled))[: len(RELATED_COLUMNS)] == RELATED_COLUMNS
+    assert "Sort" not in plan
+    stored = read_model_groups(spark, f"{tmp_path}/sales_by_model_group", "pool")
+    assert stored.columns[:3] == ["route", "customer_code", "company"] and stored.columns[-2:] == ["sku", "model_group"]
+    expected = [(1, ago(20), "WATER"), (1, ago(20), "WATER"), (None, None, None)]
+    assert_same_rows(rows_of(stored, "customer_code", "sale_date", "category"), expected)
+
+
 def test_frequency_counts_days_and_not_lines(spark, given):
     lines = [sale(days_ago=14), sale(days_ago=14, product_key="MX|00100"), sale(days_ago=15), sale(days_ago=None)]
     assert rows_of(features.purchase_frequency(spark, given(sales_extract=lines))) == [(30, 1, 100, 2, ago(14), False)]
